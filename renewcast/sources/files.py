@@ -1,0 +1,40 @@
+"""The few file operations that DataFrames lack, on any file system that Hadoop can address."""
+
+from pyspark.sql import SparkSession
+
+
+def join(folder: str, *names: str) -> str:
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The names inside a folder, sorted; none if it doesn't exist."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file; fails if it is there already."""
+    system, location = _locate(spark, path)
+    system.create(location, False).close()
+
+
+def create_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that didn't exist before, to be removed when the application ends."""
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        raise FileExistsError(path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
