@@ -1,4 +1,4 @@
-"""When subscriptions are cancelled, and what goes with it: plan, promotion, trial and experience."""
+"""When subscriptions are cancelled, and what goes with it: plan, promotion, trial, experience."""
 
 from datetime import datetime
 
@@ -148,10 +148,12 @@ def churn_by_experience(tables: Tables, dates: RunDates) -> DataFrame:
 
 def issue_impact(tables: Tables, dates: RunDates) -> DataFrame:
     """Per kind of issue, the cancellation rate of training subscriptions with and without it."""
-    orders = counted_orders(tables, cohorts.training_cohort(tables, dates))
     kinds = tables.issues.select("order_id", "issue_id").dropna().distinct()
+    orders = tables.orders.join(kinds, "order_id", "left")
     met = materialize(
-        orders.join(kinds, "order_id", "left").groupBy(PERIOD_ID, LABEL, "issue_id").count()
+        counted_orders(orders, cohorts.training_cohort(tables, dates), tables.busy_periods)
+        .groupBy(PERIOD_ID, LABEL, "issue_id")
+        .count()
     )
     outcomes = [
         F.count("*").alias("subscription_count"),

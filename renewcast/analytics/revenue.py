@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from renewcast.features.behaviour import delivered_savings, with_fee
 from renewcast.features.cohorts import is_long_over, is_paid, paid_periods, start_order
-from renewcast.functions.numbers import holds, money, or_zero, ratio
+from renewcast.functions.numbers import from_cents, holds, money, or_zero, ratio
 from renewcast.functions.times import moment, month_of, months_through, plus_days
 from renewcast.operators.sequences import Next, Position, Sequences
 from renewcast.operators.statistics import with_rank_from_top
@@ -32,7 +32,7 @@ def lifetime_value(tables: Tables, today: datetime) -> DataFrame:
     savings = (
         delivered_savings(tables, periods.where(F.isnotnull("fee")))
         .groupBy("user_id")
-        .agg(F.sum("order_saving").alias("total_saving"))
+        .agg(F.sum("saving_cents").alias("total_saving"))
     )
     users = (
         periods.groupBy("user_id")
@@ -43,7 +43,7 @@ def lifetime_value(tables: Tables, today: datetime) -> DataFrame:
             money(F.sum("fee")).alias("total_fees"),
         )
         .join(savings, "user_id", "left")
-        .withColumn("total_saving", money("total_saving"))
+        .withColumn("total_saving", from_cents("total_saving"))
     )
     ranked = with_rank_from_top(users, "total_fees", "user_id", name="value_rank")
     return ranked.select(*users.columns, "value_rank")

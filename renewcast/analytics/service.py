@@ -3,8 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from renewcast.features.behaviour import delivery_log, in_period_orders
-from renewcast.features.order_facts import top_status_history, with_issues, with_ratings
+from renewcast.features.behaviour import delivery_log
+from renewcast.features.order_facts import (
+    in_own_period,
+    top_status_history,
+    with_issues,
+    with_ratings,
+)
 from renewcast.functions.numbers import holds, ratio
 from renewcast.functions.orders import (
     is_declined,
@@ -168,8 +173,7 @@ def approx_ordering_users(tables: Tables) -> DataFrame:
     Orders are sketched once per month; the longer spans merge those sketches.
     """
     months = (
-        in_period_orders(tables)
-        .where(is_received())
+        in_own_period(tables.orders.where(is_received()), tables)
         .groupBy(month_of("schedule_on").alias("month"))
         .agg(
             F.count("*").alias("orders"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from renewcast.features import measures
 from renewcast.features.measures import amount_if, at_least_one
-from renewcast.functions.numbers import money, ratio
+from renewcast.functions.numbers import ratio, to_cents
 from renewcast.functions.orders import is_delivered
 
 FEATURES = (
@@ -65,7 +65,7 @@ def feature_totals(facts: DataFrame, keys: Sequence[str], counting: Counting) ->
     amounts = {
         **measures.activity_amounts(weight),
         **measures.rating_amounts(weight),
-        "gross_saving": F.when(is_delivered(), F.col("order_saving")),
+        "saving_cents": amount_if(is_delivered(), F.col("saving_cents")),
         "late_orders": amount_if(~F.col("otif"), late_weight),
         "timed_orders": late_weight,
         "qualifying_orders": amount_if(qualifies),
@@ -79,7 +79,7 @@ def with_own_features(totals: DataFrame, silent_until: Column) -> DataFrame:
     return totals.where("qualifying_orders > 0").withColumns(
         {
             **measures.last_order_columns(silent_until),
-            "saving": (money("gross_saving") - F.col("fee")).cast("double"),
+            "saving": (F.col("saving_cents") - to_cents("fee")) / 100,
             "otif_late": ratio("late_orders", "timed_orders"),
         }
     )

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from renewcast.features import measures
 from renewcast.features.order_facts import (
     counted_orders,
+    in_own_period,
     with_issues,
     with_punctuality,
     with_ratings,
     with_savings,
 )
-from renewcast.functions.numbers import money, ratio
+from renewcast.functions.numbers import from_cents, money, ratio
 from renewcast.functions.orders import DELIVERED, is_delivered, valid_rating
 from renewcast.operators.sequences import Position, Sequences, with_position
 from renewcast.operators.skew import find_hot_keys, join_lookup, join_parent
@@ -23,10 +24,6 @@ from renewcast.runtime import materialize
 from renewcast.sources.tables import PERIOD_ID, Tables
 
 
-def in_period_orders(tables: Tables) -> DataFrame:
-    return counted_orders(tables, tables.periods)
-
-
 def delivery_log(tables: Tables) -> DataFrame:
     """The log rows that decide whether an order's top status is a delivery; a scan can filter."""
     return tables.histories.where(F.col("status") >= DELIVERED)
@@ -39,19 +36,20 @@ def daily_activity(tables: Tables) -> DataFrame:
     for flag, count in measures.TIME_COUNTS.items():
         total = F.sum(amounts[count])
         columns += [total.alias(count), (total > 0).alias(flag)]
-    orders = with_issues(in_period_orders(tables), tables.issues)
+    orders = in_own_period(with_issues(tables.orders, tables.issues), tables)
     return orders.groupBy(PERIOD_ID, "schedule_on").agg(*columns)
 
 
 def activity_totals(tables: Tables) -> DataFrame:
     """Order counts per subscription, and on how many distinct timestamps things went wrong."""
-    orders = with_issues(in_period_orders(tables), tables.issues)
+    orders = in_own_period(with_issues(tables.orders, tables.issues), tables)
     return measures.totals_with_times(orders, [PERIOD_ID], measures.activity_amounts())
 
 
 def delivered_savings(tables: Tables, periods: DataFrame) -> DataFrame:
-    """The delivered in-period orders of ``periods``, each with its ``order_saving``."""
-    return with_savings(counted_orders(tables, periods).where(is_delivered()), tables.details)
+    """The delivered in-period orders of ``periods``, each with its saving."""
+    deliveries = with_savings(tables.orders.where(is_delivered()), tables.details)
+    return counted_orders(deliveries, periods, tables.busy_periods)
 
 
 def with_fee(periods: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:
@@ -60,11 +58,11 @@ def with_fee(periods: DataFrame, tables: Tables, how: str = "inner") -> DataFram
 
 
 def net_saving(tables: Tables) -> DataFrame:
-    """What each subscription on a known plan saved on delivered orders, before and after its fee."""
+    """What each subscription on a known plan saved on its deliveries, before and after its fee."""
     return (
         delivered_savings(tables, with_fee(tables.periods, tables))
         .groupBy(PERIOD_ID, "fee")
-        .agg(money(F.sum("order_saving")).alias("gross_saving"))
+        .agg(from_cents(F.sum("saving_cents")).alias("gross_saving"))
         .select(
             PERIOD_ID,
             "gross_saving",
@@ -77,18 +75,22 @@ def net_saving(tables: Tables) -> DataFrame:
 def order_saving_totals(tables: Tables) -> DataFrame:
     """Each delivered order's saving, its subscription's total ``ac``, and its share of that."""
     orders = materialize(
-        delivered_savings(tables, tables.periods).select("order_id", PERIOD_ID, "order_saving")
+        delivered_savings(tables, tables.periods).select("order_id", PERIOD_ID, "saving_cents")
     )
-    totals = orders.groupBy(PERIOD_ID).agg(money(F.sum("order_saving")).alias("ac"))
+    totals = orders.groupBy(PERIOD_ID).agg(F.sum("saving_cents").alias("total_cents"))
     return join_parent(orders, totals, tables.busy_periods, spread_by=["order_id"]).select(
-        *orders.columns, "ac", ratio("order_saving", "ac").alias("share")
+        "order_id",
+        PERIOD_ID,
+        from_cents("saving_cents").alias("order_saving"),
+        from_cents("total_cents").alias("ac"),
+        ratio("saving_cents", "total_cents").alias("share"),
     )
 
 
 def average_rating(tables: Tables) -> DataFrame:
     """The mean of each subscription's distinct valid ratings; unrated ones are ``imputed``."""
     totals = (
-        with_ratings(in_period_orders(tables), tables.ratings)
+        in_own_period(with_ratings(tables.orders, tables.ratings), tables)
         .groupBy(PERIOD_ID)
         .agg(*measures.sums(measures.rating_amounts()))
     )
@@ -110,8 +112,7 @@ def filled_ratings(tables: Tables) -> DataFrame:
         .rows()
     )
     given = materialize(
-        in_period_orders(tables)
-        .join(numbered, "order_id", "left")
+        in_own_period(tables.orders.join(numbered, "order_id", "left"), tables)
         .select("order_id", "rating_no", PERIOD_ID, "given_rating")
         .fillna(1, ["rating_no"])
     )
@@ -130,7 +131,7 @@ def late_rate_ranking(tables: Tables) -> DataFrame:
     Too early counts as late. Undelivered orders and missing times count as on time.
     """
     rates = (
-        with_punctuality(in_period_orders(tables), delivery_log(tables))
+        in_own_period(with_punctuality(tables.orders, delivery_log(tables)), tables)
         .groupBy(PERIOD_ID)
         .agg(F.count("*").alias("order_count"), F.count_if(~F.col("otif")).alias("late_orders"))
         .withColumn("otif_late", ratio("late_orders", "order_count"))
@@ -141,7 +142,7 @@ def late_rate_ranking(tables: Tables) -> DataFrame:
 def last_order_features(tables: Tables) -> DataFrame:
     """How each subscription's last order went, and the days of silence from it to the end."""
     last_orders = (
-        in_period_orders(tables)
+        in_own_period(tables.orders, tables)
         .groupBy(PERIOD_ID, "end_date")
         .agg(F.max(F.struct("schedule_on", "order_id")).alias("last"))
         .select(PERIOD_ID, "end_date", "last.*")

@@ -144,6 +144,16 @@ def training_cohort(
     return _decided_in_window(tables, dates, rules).where(~is_paused())
 
 
+def for_training(tables: Tables, dates: RunDates) -> Tables:
+    """The tables without the orders that no unpaused period of the training window can hold."""
+    return tables.for_orders_between(dates.train_start, dates.train_end + timedelta(PAUSE_DAYS))
+
+
+def for_scoring(tables: Tables, first_as_of: datetime, last_as_of: datetime) -> Tables:
+    """The tables without the orders that no unpaused period active on these days can count."""
+    return tables.for_orders_between(first_as_of - timedelta(PAUSE_DAYS), last_as_of)
+
+
 def label_counts(tables: Tables, dates: RunDates, rules: CohortRules = TRAINING_RULES) -> DataFrame:
     """Count and share of each label in the training window, paused periods included."""
     labels = (CANCEL, RENEW)

@@ -35,7 +35,7 @@ def training_funnel(tables: Tables, dates: RunDates) -> DataFrame:
     in_window = decided & cohorts.starts_in_training_window(dates)
     in_cohort = in_window & ~cohorts.is_paused()
     ordered = (
-        counted_orders(tables, labelled.where(in_cohort))
+        counted_orders(tables.orders, labelled.where(in_cohort), tables.busy_periods)
         .groupBy(PERIOD_ID, "user_id")
         .agg(F.bool_or(is_delivered()).alias("delivered"))
     )
@@ -84,11 +84,11 @@ def training_funnel(tables: Tables, dates: RunDates) -> DataFrame:
 def scoring_exclusions(
     tables: Tables, as_of: datetime, rules: CohortRules = SCORING_RULES
 ) -> DataFrame:
-    """For every active subscription: ``reported``, or the first reason that today's report lacks it."""
+    """For every active subscription: ``reported``, or the first reason why the report lacks it."""
     active = tables.periods.where(cohorts.is_active(as_of))
     detailed = tables.details.select("order_id").distinct().withColumn("detailed", F.lit(True))
     ordered = (
-        counted_orders(tables, active, until=moment(as_of))
+        counted_orders(tables.orders, active, tables.busy_periods, until=moment(as_of))
         .join(detailed, "order_id", "left")
         .groupBy(PERIOD_ID)
         .agg(F.bool_or(holds(is_delivered() & F.col("detailed"))).alias("delivered"))

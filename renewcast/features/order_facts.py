@@ -8,10 +8,10 @@ distinct value; null equals null and text is compared exactly.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from renewcast.functions.numbers import ColumnOrName, column, money, or_zero
+from renewcast.functions.numbers import ColumnOrName, column, from_cents, or_zero, to_cents
 from renewcast.functions.orders import delivery_offset, is_delivered, is_off_time, valid_rating
 from renewcast.functions.rows import nulls_last
-from renewcast.operators.skew import join_parent
+from renewcast.operators.skew import HotKeys, join_parent
 from renewcast.sources.tables import PERIOD_ID, Tables
 
 ORDER_FACT_COLUMNS = (
@@ -33,13 +33,22 @@ ORDER_FACT_COLUMNS = (
 
 
 def counted_orders(
-    tables: Tables, periods: DataFrame, until: ColumnOrName = "end_date"
+    orders: DataFrame, periods: DataFrame, busy: HotKeys, until: ColumnOrName = "end_date"
 ) -> DataFrame:
-    """The orders of ``periods`` from their start through ``until``, with the periods' columns."""
-    joined = join_parent(tables.orders, periods, tables.busy_periods, spread_by=["order_id"])
+    """The orders of ``periods`` from their start through ``until``, with the periods' columns.
+
+    Add facts to the orders first. This join leaves a period's orders together, so that the sums
+    that follow fold on the spot instead of shuffling every order once more.
+    """
+    joined = join_parent(orders, periods, busy, spread_by=["order_id"])
     return joined.where(F.col("schedule_on").between(F.col("start_date"), column(until)))
 
 
+def in_own_period(orders: DataFrame, tables: Tables) -> DataFrame:
+    """The orders that lie within the subscription they name, whatever its kind."""
+    return counted_orders(orders, tables.periods, tables.busy_periods)
+
+
 def top_status() -> Column:
     """Aggregate: the log row with the highest status code, which needn't be the latest.
 
@@ -75,21 +84,23 @@ def top_status_history(histories: DataFrame) -> DataFrame:
 
 
 def with_savings(orders: DataFrame, details: DataFrame) -> DataFrame:
-    """Add ``detail_rows``, ``order_saving`` and the least detail row as ``first_detail``."""
+    """Add ``detail_rows``, ``order_saving`` (also as ``saving_cents``) and the least detail row."""
     per_order = (
         details.select("order_id", "user_delivery_time", "total_saving")
         .distinct()
         .groupBy("order_id")
         .agg(
             F.count("*").alias("detail_rows"),
-            F.sum("total_saving").alias("order_saving"),
+            F.sum(to_cents("total_saving")).alias("saving_cents"),
             F.min(F.struct(*nulls_last("user_delivery_time", "total_saving"))).alias(
                 "first_detail"
             ),
         )
     )
-    return orders.join(per_order, "order_id", "left").withColumns(
-        {"detail_rows": or_zero("detail_rows"), "order_saving": money("order_saving")}
+    return (
+        orders.join(per_order, "order_id", "left")
+        .fillna(0, ["detail_rows", "saving_cents"])
+        .withColumn("order_saving", from_cents("saving_cents"))
     )
 
 

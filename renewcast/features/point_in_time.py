@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from renewcast.features import measures
 from renewcast.features.behaviour import delivery_log
-from renewcast.features.cohorts import LABEL, training_cohort
+from renewcast.features.cohorts import LABEL, for_training, training_cohort
 from renewcast.features.order_facts import counted_orders
 from renewcast.functions.numbers import holds, ratio
 from renewcast.functions.orders import is_delivered, is_off_time, valid_rating
@@ -27,6 +27,7 @@ def point_in_time_features(
     Every order has its own cutoff, but the child tables are still reduced before the join: each
     fact is stored with the time at which it first became true.
     """
+    tables = for_training(tables, dates)
     cohort = (
         training_cohort(tables, dates)
         .withColumn("cutoff", plus_days("end_date", -warning_days))
@@ -34,7 +35,8 @@ def point_in_time_features(
         .select(PERIOD_ID, "start_date", "cutoff", LABEL)
     )
     orders = (
-        _with_known_ratings(counted_orders(tables, cohort, until="cutoff"), tables.ratings)
+        counted_orders(tables.orders, cohort, tables.busy_periods, until="cutoff")
+        .transform(_with_known_ratings, tables.ratings)
         .join(_first_issues(tables.issues), "order_id", "left")
         .join(_first_deliveries(delivery_log(tables)), "order_id", "left")
     )

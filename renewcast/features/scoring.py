@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from renewcast.features.assembly import FEATURES, SCORING_COUNTING, feature_totals, with_features
-from renewcast.features.cohorts import LABEL, scoring_cohort
+from renewcast.features.cohorts import LABEL, for_scoring, scoring_cohort
 from renewcast.features.order_facts import counted_orders, with_all_facts
 from renewcast.functions.numbers import round_tenth
 from renewcast.functions.times import floor_days, moment, plus_days
@@ -28,8 +28,7 @@ def scoring_features(tables: Tables, as_of: datetime, today: datetime) -> DataFr
     Every order from the period's start through ``as_of`` counts once. The late rate is in percent;
     it, the saving and both ratings have one decimal.
     """
-    cohort = scoring_cohort(tables, as_of, today)
-    facts = with_all_facts(counted_orders(tables, cohort, until=moment(as_of)), tables)
+    facts = _cohort_facts(tables, as_of, as_of, today)
     totals = feature_totals(facts, _PERIOD_COLUMNS, SCORING_COUNTING)
     return _with_scoring_features(totals, moment(as_of)).select(*SCORING_COLUMNS, "fee")
 
@@ -45,8 +44,7 @@ def scoring_features_by_day(
     if last_day < first_day:
         raise ValueError(f"The range ends on {last_day}, before its first day {first_day}.")
     keys = (*_PERIOD_COLUMNS, "scored_until")
-    cohort = scoring_cohort(tables, midnight(first_day), today)
-    facts = with_all_facts(counted_orders(tables, cohort, until=moment(last_day)), tables)
+    facts = _cohort_facts(tables, midnight(first_day), midnight(last_day), today)
     counted_from = F.greatest(-floor_days("schedule_on", moment(first_day)), F.lit(0))
     changes = feature_totals(
         facts.withColumn("day", counted_from), (*keys, "day"), SCORING_COUNTING
@@ -76,6 +74,13 @@ def scoring_features_by_day(
     return features.select(F.to_date(as_of).alias("as_of"), *SCORING_COLUMNS)
 
 
+def _cohort_facts(tables: Tables, first: datetime, last: datetime, today: datetime) -> DataFrame:
+    """The facts of the orders through ``last``, for the cohort of ``first``."""
+    tables = for_scoring(tables, first, last)
+    facts, cohort = with_all_facts(tables.orders, tables), scoring_cohort(tables, first, today)
+    return counted_orders(facts, cohort, tables.busy_periods, until=moment(last))
+
+
 def _with_scoring_features(
     totals: DataFrame, as_of: Column, per_day: str | None = None
 ) -> DataFrame:

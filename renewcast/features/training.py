@@ -13,7 +13,7 @@ from renewcast.features.assembly import (
     with_features,
     with_own_features,
 )
-from renewcast.features.cohorts import LABEL, LAPSED, training_cohort
+from renewcast.features.cohorts import LABEL, LAPSED, for_training, training_cohort
 from renewcast.features.order_facts import counted_orders, with_all_facts
 from renewcast.functions.orders import is_delivered
 from renewcast.operators.skew import join_parent
@@ -30,8 +30,8 @@ def dated_training_features(
     tables: Tables, dates: RunDates, counting: Counting = TRAINING_COUNTING
 ) -> DataFrame:
     """:func:`training_features` along with each period's dates and the sums behind the features."""
-    totals = feature_totals(_cohort_facts(tables, dates), _PERIOD_COLUMNS, counting)
-    return _with_training_features(totals)
+    facts = _cohort_facts(for_training(tables, dates), dates)
+    return _with_training_features(feature_totals(facts, _PERIOD_COLUMNS, counting))
 
 
 def training_features(tables: Tables, dates: RunDates) -> DataFrame:
@@ -57,7 +57,8 @@ def unfilled_training_features(tables: Tables, dates: RunDates) -> DataFrame:
 
     Nothing is stored on the way, so Spark skips every table that the caller's columns don't need.
     """
-    totals = feature_totals(_cohort_facts(tables, dates), _PERIOD_COLUMNS, TRAINING_COUNTING)
+    facts = _cohort_facts(for_training(tables, dates), dates)
+    totals = feature_totals(facts, _PERIOD_COLUMNS, TRAINING_COUNTING)
     return with_own_features(totals, silent_until=F.col("end_date"))
 
 
@@ -68,7 +69,8 @@ def training_table(tables: Tables, dates: RunDates) -> DataFrame:
     mean rating. The log columns are set only if the order's top status is a delivery.
     """
     period_columns = (*_PERIOD_COLUMNS, "user_id", "cancelled_at", "lapsed")
-    facts = materialize(_cohort_facts(tables, dates))
+    tables = for_training(tables, dates)
+    facts = materialize(_cohort_facts(tables, dates).drop("subscription_id", "order_saving"))
     features = _with_training_features(feature_totals(facts, period_columns, TRAINING_COUNTING))
     orders = facts.drop(*period_columns[1:])
     return join_parent(orders, features, tables.busy_periods, spread_by=["order_id"]).select(
@@ -98,8 +100,8 @@ def training_table(tables: Tables, dates: RunDates) -> DataFrame:
 
 
 def _cohort_facts(tables: Tables, dates: RunDates) -> DataFrame:
-    cohort = training_cohort(tables, dates).drop("subscription_id")
-    return with_all_facts(counted_orders(tables, cohort), tables)
+    facts = with_all_facts(tables.orders, tables)
+    return counted_orders(facts, training_cohort(tables, dates), tables.busy_periods)
 
 
 def _with_training_features(totals: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Numeric expressions with the null and rounding behaviour that the reports rely on."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +28,15 @@ def money(amount: ColumnOrName) -> Column:
     return or_zero(amount).cast(MONEY)
 
 
+def to_cents(amount: ColumnOrName) -> Column:
+    """A ``decimal(12,2)`` as whole cents, exactly. These sum far faster than wide decimals."""
+    return F.rint(column(amount).cast("double") * 100).cast("long")
+
+
+def from_cents(cents: ColumnOrName) -> Column:
+    return money(column(cents) * F.lit(Decimal("0.01")))
+
+
 def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """A fraction in double arithmetic; null if ``whole`` is 0."""
     return F.try_divide(column(part).cast("double"), column(whole).cast("double"))

@@ -24,7 +24,9 @@ def subscriber_segments(features: DataFrame, seed: int, segments: int = 5) -> Da
     row_count = features.count()
     scaled = standardized(features, {name: as_damped_number(name) for name in SEGMENT_INPUTS})
     points = materialize(in_fixed_layout(features.select(PERIOD_ID, LABEL, *scaled), row_count))
-    if row_count:
+    # MLlib can't make more clusters than there are distinct points, nor fewer than two.
+    segments = points.select(*SEGMENT_INPUTS).distinct().limit(segments).count()
+    if segments > 1:
         vectors = points.withColumn("features", array_to_vector(F.array(*SEGMENT_INPUTS)))
         k_means = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster")
         clustered = k_means.fit(vectors).transform(vectors)

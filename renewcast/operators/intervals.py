@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from renewcast.functions.numbers import ColumnOrName
+from renewcast.functions.numbers import ColumnOrName, floor_div
 from renewcast.operators.sequences import MaxBefore, RunningSum, Sequences
 from renewcast.operators.skew import find_hot_keys
 from renewcast.runtime import materialize
@@ -34,7 +34,9 @@ def chain_intervals(
     )
 
 
-def latest_covering(points: DataFrame, intervals: DataFrame, key: str) -> DataFrame:
+def latest_covering(
+    points: DataFrame, intervals: DataFrame, key: str, points_per_task: int = 2**16
+) -> DataFrame:
     """For each distinct point, the covering interval of its group that starts last.
 
     ``points`` has the columns ``key`` and ``time``. ``intervals`` has ``key``, a unique ``id``,
@@ -72,7 +74,7 @@ def latest_covering(points: DataFrame, intervals: DataFrame, key: str) -> DataFr
         .select(key, "time", "level", "number", F.expr("shiftright(number, level)").alias("block"))
     )
     return (
-        _join_blocks(questions, best_per_block, key)
+        _join_blocks(questions, best_per_block, key, points_per_task)
         .groupBy(key, "time")
         .agg(F.max("best")["id"].alias("id"))
     )
@@ -104,9 +106,9 @@ def _levels(size: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), F.length(F.bin(size)) - 1))
 
 
-def _join_blocks(questions: DataFrame, blocks: DataFrame, key: str) -> DataFrame:
-    """A wide block is asked by many points, so it is repeated once for every 65,536 of them."""
-    pieces = F.expr("shiftleft(1L, greatest(level - 16, 0))")
+def _join_blocks(questions: DataFrame, blocks: DataFrame, key: str, per_task: int) -> DataFrame:
+    """A wide block is asked by many points, so it is repeated for every ``per_task`` of them."""
+    pieces = F.greatest(floor_div(F.expr("shiftleft(1L, level)"), per_task), F.lit(1))
     return questions.withColumn("piece", F.col("number") % pieces).join(
         blocks.withColumn("piece", F.explode(F.sequence(F.lit(0).cast("long"), pieces - 1))),
         [key, "level", "block", "piece"],

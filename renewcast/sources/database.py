@@ -9,7 +9,9 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
-from itertools import pairwise
+from decimal import Decimal
+from itertools import chain, pairwise
+from operator import floordiv, truediv
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -19,20 +21,17 @@ from renewcast.sources.tables import Tables
 
 SETTINGS_PREFIX = "spark.renewcast.source."
 
-# The column that divides the rows of a single oversized key, where keys can repeat.
-_SECOND_COLUMN = {
-    "order_details": "total_saving",
-    "order_issue": "created_at",
-    "meal_ratings": "created_at",
-    "order_histories": "created_at",
-}
+# Databases differ in how they compare these types, so no slice is cut by them.
+_UNDIVIDED = ("string", "double")
 _READ_OPTIONS = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
-_RANGES_PER_QUERY = 64
+_PARTS_PER_CUT = 32
 
+Value = int | Decimal | datetime
 
-class KeyRange(NamedTuple):
-    low: int
-    high: int
+
+class ValueRange(NamedTuple):
+    low: Value
+    high: Value
     rows: int
 
 
@@ -76,70 +75,86 @@ class Database:
         return rows.toDF(*[column.lower() for column in rows.columns]).coalesce(self.connections)
 
     def slices(self, name: str) -> list[str]:
-        """SQL conditions of which any row meets exactly one, also a row added after the count."""
-        table, key = name_at_source(name), next(iter(SOURCE_TABLES[name]))
-        (whole,) = self._ask(f"SELECT {_extent(key)} FROM {table}")
-        ranges = self._packed(self._refined(table, key, KeyRange(*whole)))
+        """SQL conditions of which any row meets exactly one, also a row added after the count.
+
+        They divide by the table's key, and the rows of an oversized key by its other columns.
+        """
+        columns = [column for column, kind in SOURCE_TABLES[name].items() if kind not in _UNDIVIDED]
+        return self._divide(name_at_source(name), "1 = 1", columns)
+
+    def _divide(self, table: str, within: str, columns: Sequence[str]) -> list[str]:
+        if not columns:
+            return [within]
+        column, rows = columns[0], f"{table} WHERE {within}"
+        ((*whole, total),) = self._ask(f"SELECT {_extent(column)}, COUNT(*) AS total FROM {rows}")
+        if total <= self.slice_rows:
+            return [within]
+        ranges = self._packed(self._refined(rows, column, ValueRange(*whole)))
+        sizes = dict(zip(_stretches(column, ranges), [values.rows for values in ranges]))
+        sizes[f"{column} IS NULL"] = total - sum(sizes.values())
         conditions = []
-        for keys, within in zip(ranges, _cut(key, [str(keys.low) for keys in ranges[1:]])):
-            pieces = math.ceil(keys.rows / self.slice_rows)
-            if pieces > 1 and name in _SECOND_COLUMN:
-                parts = self._even_cuts(table, within, _SECOND_COLUMN[name], pieces)
-                conditions += [f"({within}) AND ({part})" for part in parts]
-            else:
-                conditions.append(within)
+        for stretch, size in sizes.items():
+            further = columns[1:] if size > self.slice_rows else []
+            conditions += self._divide(table, f"{within} AND {stretch}", further)
         return conditions
 
-    def _select(self, table: str, slices: list[str] | None = None) -> DataFrame:
-        options = {**_READ_OPTIONS, **self.options}
-        return self.spark.read.jdbc(self.url, table, predicates=slices, properties=options)
-
-    def _ask(self, query: str) -> list[Row]:
-        """Run an aggregate in the database; none returns more than a few dozen rows."""
-        return self._select(f"({query}) answer").collect()
-
-    def _refined(self, table: str, key: str, keys: KeyRange) -> list[KeyRange]:
-        """Divide a range until each part fits in a slice or is a single key."""
-        if keys.rows <= self.slice_rows or keys.low == keys.high:
-            return [keys]
-        width = (keys.high - keys.low) // _RANGES_PER_QUERY + 1
+    def _refined(self, rows: str, column: str, values: ValueRange) -> list[ValueRange]:
+        """Cut a range evenly, again and again, until each part fits in a slice or is one value."""
+        low, high, size = values
+        if size <= self.slice_rows or low == high:
+            return [values]
+        cases = " ".join(
+            f"WHEN {column} <= {_literal(point)} THEN {part}"
+            for part, point in enumerate(_even_points(low, high), start=1)
+        )
         parts = self._ask(
-            f"SELECT {_extent('k')} FROM (SELECT {key} AS k, {key} - MOD({key}, {width}) AS part"
-            f" FROM {table} WHERE {key} BETWEEN {keys.low} AND {keys.high}) parted GROUP BY part"
+            f"SELECT {_extent('v')} FROM (SELECT {column} AS v, CASE {cases} ELSE 0 END AS part"
+            f" FROM {rows} AND {column} BETWEEN {_literal(low)} AND {_literal(high)}) parted"
+            " GROUP BY part"
         )
-        return [
-            finer for part in sorted(parts) for finer in self._refined(table, key, KeyRange(*part))
-        ]
+        if len(parts) < 2:
+            return [values]
+        finer = [self._refined(rows, column, ValueRange(*part)) for part in sorted(parts)]
+        return list(chain.from_iterable(finer))
 
-    def _packed(self, ranges: Sequence[KeyRange]) -> list[KeyRange]:
+    def _packed(self, ranges: Sequence[ValueRange]) -> list[ValueRange]:
         """Join neighbouring ranges for as long as they fit in one slice."""
         packed = [ranges[0]]
-        for keys in ranges[1:]:
+        for values in ranges[1:]:
             last = packed[-1]
-            if last.rows + keys.rows <= self.slice_rows:
-                packed[-1] = KeyRange(last.low, keys.high, last.rows + keys.rows)
+            if last.rows + values.rows <= self.slice_rows:
+                packed[-1] = ValueRange(last.low, values.high, last.rows + values.rows)
             else:
-                packed.append(keys)
+                packed.append(values)
         return packed
 
-    def _even_cuts(self, table: str, within: str, column: str, pieces: int) -> list[str]:
-        ((low, high, _),) = self._ask(f"SELECT {_extent(column)} FROM {table} WHERE {within}")
-        if low == high:
-            return _cut(column, [])
-        points = sorted({low + (high - low) * piece / pieces for piece in range(1, pieces)})
-        return _cut(
-            column,
-            [f"'{point}'" if isinstance(point, datetime) else f"{point:.4f}" for point in points],
-        )
+    def _select(self, table: str, slices: list[str] | None = None) -> DataFrame:
+        options = {**_READ_OPTIONS, **self.options}
+        return self.spark.read.jdbc(self.url, table, predicates=slices, properties=options)
+
+    def _ask(self, query: str) -> list[Row]:
+        """Run an aggregate in the database; none returns more than a few dozen rows."""
+        return self._select(f"({query}) answer").collect()
 
 
 def _extent(column: str) -> str:
-    return f"MIN({column}) AS lowest, MAX({column}) AS highest, COUNT(*) AS row_total"
+    return f"MIN({column}) AS lowest, MAX({column}) AS highest, COUNT({column}) AS filled"
+
+
+def _even_points(low: Value, high: Value) -> list[Value]:
+    divide = truediv if isinstance(low, Decimal) else floordiv
+    offsets = {divide((high - low) * part, _PARTS_PER_CUT) for part in range(1, _PARTS_PER_CUT)}
+    return [low + offset for offset in sorted(offsets)]
+
+
+def _literal(value: Value) -> str:
+    return f"'{value}'" if isinstance(value, datetime) else f"{Decimal(value):f}"
 
 
-def _cut(column: str, points: Sequence[str]) -> list[str]:
-    """Conditions for the stretches before, between and after ascending points; null goes first."""
-    if not points:
-        return ["1 = 1"]
-    between = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(points)]
-    return [f"{column} < {points[0]} OR {column} IS NULL", *between, f"{column} >= {points[-1]}"]
+def _stretches(column: str, ranges: Sequence[ValueRange]) -> list[str]:
+    """One condition per range, widened so that together they cover every non-null value."""
+    starts = [_literal(values.low) for values in ranges[1:]]
+    if not starts:
+        return [f"{column} IS NOT NULL"]
+    between = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(starts)]
+    return [f"{column} < {starts[0]}", *between, f"{column} >= {starts[-1]}"]

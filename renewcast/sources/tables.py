@@ -1,11 +1,13 @@
 """The seven source tables as one object that every job starts from."""
 
 from collections.abc import Callable, Mapping
+from datetime import datetime
 from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from renewcast.functions.times import moment
 from renewcast.operators.skew import HotKeys, find_hot_keys
 from renewcast.sources import csv_files, files
 from renewcast.sources.schemas import SOURCE_TABLES, Schema, ddl
@@ -48,6 +50,22 @@ class Tables:
         """The same tables, but for those given here under their stored names."""
         return Tables(self.spark, lambda name: tables[name] if name in tables else self[name])
 
+    def for_orders_between(self, first: datetime, last: datetime) -> "Tables":
+        """The tables with just the orders scheduled in this span, and all of their child rows.
+
+        Child tables have no delivery date, so they are narrowed to the range of these orders' ids.
+        That never loses a row, and where ids grow with time, scans skip most of the files.
+        """
+        orders = self["meal_orders"].where(F.col("schedule_on").between(moment(first), moment(last)))
+        in_range = F.col("order_id").between(*orders.agg(F.min("id"), F.max("id")).first())
+
+        def open_table(name: str) -> DataFrame:
+            if name == "meal_orders":
+                return orders
+            return self[name].where(in_range) if "order_id" in SOURCE_TABLES[name] else self[name]
+
+        return Tables(self.spark, open_table)
+
     @property
     def plans(self) -> DataFrame:
         return self["subscriptions"].withColumnRenamed("id", "subscription_id")

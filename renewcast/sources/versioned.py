@@ -48,7 +48,9 @@ class VersionedTable:
         if len(live) > 2:
             newest = F.max_by(F.struct(*changes.columns), "_version").alias("newest")
             changes = changes.groupBy(*self.key).agg(newest).select("newest.*")
-        return self._apply(full, changes)
+        untouched = full.join(changes.select(*self.key), self.key, "left_anti")
+        current = changes.where(~F.col("_removed"))
+        return untouched.select(*self.schema).union(current.select(*self.schema))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The stored rows that match ``keys`` on all of its columns."""
@@ -61,20 +63,23 @@ class VersionedTable:
     def upsert(
         self, rows: DataFrame, version: int | None = None, remove: DataFrame | None = None
     ) -> None:
-        """Insert or overwrite ``rows``, one per key, and drop the other keys given in ``remove``."""
+        """Insert or overwrite ``rows``, one per key, and drop the other keys named in ``remove``.
+
+        ``rows`` are evaluated exactly once.
+        """
         version = self._next_version(version)
         live = self._live_folders()
+        if not live:
+            self.replace(rows, version)
+            return
         changes = self._typed(rows).withColumn("_removed", F.lit(False))
         if remove is not None:
             removals = remove.select(*self.key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        if not live:
-            self.replace(rows, version)
-        elif len(live) > _MAX_CHANGE_SETS:
-            self.replace(self._apply(self.read(), changes), version)
-        else:
-            stamped = changes.withColumn("_version", F.lit(version).cast("long"))
-            self._commit(stamped, "changes", version)
+        stamped = changes.withColumn("_version", F.lit(version).cast("long"))
+        self._commit(stamped, "changes", version)
+        if len(live) >= _MAX_CHANGE_SETS:
+            self._commit(self.read(), "full", version)
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], version: int | None = None
@@ -87,7 +92,7 @@ class VersionedTable:
         """The newest committed full version, followed by the committed changes since."""
         names = filter(_VERSION_FOLDER.fullmatch, files.children(self.spark, self.path))
         live = []
-        for name in sorted(names, key=_number, reverse=True):
+        for name in sorted(names, key=lambda name: (_number(name), name), reverse=True):
             if files.exists(self.spark, files.join(self.path, name, _MARKER)):
                 live.insert(0, name)
                 if name.startswith("full"):
@@ -103,11 +108,6 @@ class VersionedTable:
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.select([F.col(name).cast(kind) for name, kind in self.schema.items()])
 
-    def _apply(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = stored.join(changes.select(*self.key), self.key, "left_anti")
-        current = changes.where(~F.col("_removed"))
-        return untouched.select(*self.schema).union(current.select(*self.schema))
-
     def _commit(self, rows: DataFrame, kind: str, version: int) -> None:
         folder = files.join(self.path, f"{kind}-{version:010d}")
         rows.write.mode("overwrite").parquet(folder)

@@ -83,12 +83,25 @@ class LiveTable(ABC):
         """The streaming part of the job: what each batch hands to :meth:`store`."""
 
     def store(self, batch: DataFrame, version: int) -> None:
-        """Commit a batch as this version. By default its rows are the new values of their keys."""
+        """Commit a batch as this version; its rows are the new values of their keys."""
         self.table.upsert(batch, version)
 
     def _commit(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id == self.table.version():
+            batch.write.format("noop").mode("overwrite").save()
+        else:
+            self.store(batch, batch_id)
+
+
+class AccumulatingTable(LiveTable):
+    """A live table whose batches hold only new rows, which are added to what is stored."""
+
+    def store(self, batch: DataFrame, version: int) -> None:
         with cached(batch):
-            # Every partition must run once to commit its state, whatever ``store`` reads of it.
+            # Every partition must run to commit its state, whatever ``add`` goes on to read.
             batch.count()
-            if batch_id != self.table.version():
-                self.store(batch, batch_id)
+            self.add(batch, version)
+
+    @abstractmethod
+    def add(self, batch: DataFrame, version: int) -> None:
+        """Commit the stored rows that the batch changes as this version."""

@@ -16,7 +16,7 @@ from renewcast.operators.intervals import chain_intervals
 from renewcast.operators.sequences import Sequences
 from renewcast.operators.skew import find_hot_keys
 from renewcast.runtime import cached
-from renewcast.streaming.base import LiveTable
+from renewcast.streaming.base import AccumulatingTable, LiveTable
 
 SESSION_GAP_MINUTES = 30
 
@@ -71,7 +71,7 @@ class HourlyPunctuality(LiveTable):
         )
 
 
-class PaymentRetrySessions(LiveTable):
+class PaymentRetrySessions(AccumulatingTable):
     """Each order's distinct declined payments, in bursts with at most 30 minutes between attempts.
 
     A late attempt can join two stored sessions into one. ``session_window`` would need a watermark
@@ -92,7 +92,7 @@ class PaymentRetrySessions(LiveTable):
         attempts = stream.where(is_declined() & F.isnotnull("created_at"))
         return attempts.select("order_id", "status", "created_at").distinct()
 
-    def store(self, batch: DataFrame, version: int) -> None:
+    def add(self, batch: DataFrame, version: int) -> None:
         slots = batch.groupBy("order_id", time_slot("created_at", SESSION_GAP_MINUTES)).agg(
             F.min("created_at").alias("first_attempt"),
             F.max("created_at").alias("last_attempt"),

@@ -8,14 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from renewcast.features import measures
-from renewcast.features.behaviour import in_period_orders
+from renewcast.features.order_facts import counted_orders
 from renewcast.functions.orders import valid_rating
+from renewcast.operators.skew import find_hot_keys
 from renewcast.runtime import cached
 from renewcast.sources.tables import PERIOD_ID, Tables
-from renewcast.streaming.base import LiveTable
+from renewcast.streaming.base import AccumulatingTable
 
 
-class ActivityCounters(LiveTable):
+def _in_period(orders: DataFrame, fixed: Tables) -> DataFrame:
+    return counted_orders(orders, fixed.periods, find_hot_keys(orders, PERIOD_ID))
+
+
+class ActivityCounters(AccumulatingTable):
     """From a stream of orders: each subscription's in-period order counts and its last order."""
 
     schema = {
@@ -34,10 +39,10 @@ class ActivityCounters(LiveTable):
         self.fixed = fixed
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return stream.dropna(subset=[PERIOD_ID, "schedule_on"])
+        return stream.dropna(subset=[PERIOD_ID, "schedule_on"]).withColumnRenamed("id", "order_id")
 
-    def store(self, batch: DataFrame, version: int) -> None:
-        each_order = in_period_orders(self.fixed.replacing(meal_orders=batch)).withColumns(
+    def add(self, batch: DataFrame, version: int) -> None:
+        each_order = _in_period(batch, self.fixed).withColumns(
             {
                 **measures.status_amounts(),
                 "last_order_id": F.col("order_id"),
@@ -60,7 +65,7 @@ class ActivityCounters(LiveTable):
         )
 
 
-class RatingAverages(LiveTable):
+class RatingAverages(AccumulatingTable):
     """From a stream of ratings: the count, mean and least of each subscription's valid ratings.
 
     The same rating of the same order counts once, however far apart its repeats arrive.
@@ -87,16 +92,17 @@ class RatingAverages(LiveTable):
         rating = (valid_rating() + 0.0).alias("rating")
         return stream.select("order_id", rating).dropna().distinct()
 
-    def store(self, batch: DataFrame, version: int) -> None:
-        per_order = batch.groupBy(F.col("order_id").alias("id")).agg(
+    def add(self, batch: DataFrame, version: int) -> None:
+        per_order = batch.groupBy("order_id").agg(
             F.count("*").alias("rating_count"),
             F.sum("rating").alias("rating_total"),
             F.min("rating").alias("low_rating"),
         )
-        with cached(self.fixed["meal_orders"].join(per_order, "id")) as rated:
-            counted = in_period_orders(self.fixed.replacing(meal_orders=rated))
-            with cached(self._add_up(counted)) as totals:
-                self.table.merge(totals, self._add_up, version)
+        with (
+            cached(per_order.join(self.fixed.orders, "order_id")) as rated,
+            cached(self._add_up(_in_period(rated, self.fixed))) as totals,
+        ):
+            self.table.merge(totals, self._add_up, version)
 
     @staticmethod
     def _add_up(totals: DataFrame) -> DataFrame:

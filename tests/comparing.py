@@ -24,6 +24,11 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(folder: str | Path, statement: str) -> list[tuple]:
+    with connect(folder) as connection:
+        return connection.sql(statement).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, folder: str | Path, statement: str) -> None:
     """The same column names, types and rows, in any row order."""
     with connect(folder) as connection:
