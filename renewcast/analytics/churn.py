@@ -5,10 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from renewcast.features import cohorts
+from renewcast.features import cohorts, measures
 from renewcast.features.cohorts import CANCEL, LABEL, LAPSED, RENEW, has_label
-from renewcast.features.order_facts import counted_orders
-from renewcast.features.training import unfilled_training_features
+from renewcast.features.order_facts import counted_orders, with_issues, with_punctuality
+from renewcast.features.training import last_training_orders
 from renewcast.functions.numbers import money, ratio
 from renewcast.functions.times import days_apart, month_of, plus_days
 from renewcast.operators.sequences import Next, Sequences
@@ -17,7 +17,7 @@ from renewcast.runtime import materialize
 from renewcast.settings import LAPSE_DAYS, WARNING_DAYS, RunDates
 from renewcast.sources.tables import PERIOD_ID, Tables
 
-EXPERIENCES = ("subscription_type", "last_failed_order", "last_order_OTIF", "last_order_issue")
+EXPERIENCES = ("subscription_type", *measures.LAST_ORDER_FLAGS)
 
 
 def monthly_churn(tables: Tables, today: datetime) -> DataFrame:
@@ -125,9 +125,13 @@ def churn_by_experience(tables: Tables, dates: RunDates) -> DataFrame:
 
     ``all`` marks a column that isn't grouped by. ``lift`` compares with the overall rate.
     """
+    tables = cohorts.for_training(tables, dates)
     # The cube copies each of its input rows 16 times, so it runs on the 16 finest cells.
     cells = materialize(
-        unfilled_training_features(tables, dates)
+        last_training_orders(tables, dates)
+        .transform(with_issues, tables.issues)
+        .transform(with_punctuality, tables.histories)
+        .withColumns(measures.last_order_flags())
         .groupBy(*EXPERIENCES)
         .agg(F.count("*").alias("periods"), F.count_if(has_label(CANCEL)).alias("cancels"))
     )
@@ -148,6 +152,7 @@ def churn_by_experience(tables: Tables, dates: RunDates) -> DataFrame:
 
 def issue_impact(tables: Tables, dates: RunDates) -> DataFrame:
     """Per kind of issue, the cancellation rate of training subscriptions with and without it."""
+    tables = cohorts.for_training(tables, dates)
     kinds = tables.issues.select("order_id", "issue_id").dropna().distinct()
     orders = tables.orders.join(kinds, "order_id", "left")
     met = materialize(

@@ -50,7 +50,7 @@ def membership_spells(tables: Tables, today: datetime) -> DataFrame:
 
 
 def survival_curve(tables: Tables, today: datetime) -> DataFrame:
-    """Kaplan-Meier curves of first and comeback spells; running spells are censored at ``today``."""
+    """Kaplan-Meier curves of first and comeback spells; running ones are censored at ``today``."""
     durations = (
         membership_spells(tables, today)
         .where(F.col("spell_start") <= moment(today))

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from renewcast.catalog import QUERIES
 from renewcast.plans import reporting, training
 from renewcast.plans.daily import DailyRun
-from renewcast.plans.run_folder import RunFolder, store
+from renewcast.plans.run_folder import RunFolder
 from renewcast.runtime import build_session
 from renewcast.settings import QUERY_DATES, QUERY_MODEL, ModelSettings, RunDates
 from renewcast.sources import files, snapshots
@@ -94,9 +94,9 @@ def report(spark: SparkSession, args: Arguments) -> None:
 
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Write features and risk reports for a range of past days with the run's saved model."""
-    run = RunFolder(args.run)
-    tables = _source(spark, args, run)
-    reporting.backfill_reports(tables, run, args.first_day, args.last_day, args.now)
+    run, days = RunFolder(args.run), (args.first_day, args.last_day)
+    features = reporting.backfill_features(_source(spark, args, run), run, *days, args.now)
+    reporting.backfill_reports(features, run, *days, args.now)
 
 
 def daily(spark: SparkSession, args: Arguments) -> None:
@@ -118,13 +118,16 @@ def stream(spark: SparkSession, args: Arguments) -> None:
 
 
 def query(spark: SparkSession, args: Arguments) -> None:
-    """Run a ready-made query; show its first rows, or store all of them as Parquet."""
+    """Run a ready-made query; show its first rows, or store all of them in a new Parquet folder."""
     function = QUERIES[args.name]
     args.now = args.now or args.as_of
     offered = {"dates": _overridden(QUERY_DATES, args), "settings": _overridden(QUERY_MODEL, args)}
     accepted = offered.keys() & inspect.signature(function).parameters.keys()
     result = function(spark, args.tables, **{name: offered[name] for name in accepted})
-    (store(result, args.out) if args.out else result).show(truncate=False)
+    if args.out:
+        result.write.parquet(args.out)
+    else:
+        result.show(truncate=False)
 
 
 def build_parser() -> argparse.ArgumentParser:

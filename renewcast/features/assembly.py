@@ -5,7 +5,7 @@ with cohort means, and only after that are subscriptions without a delivery drop
 take part in the means.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from renewcast.features import measures
 from renewcast.features.measures import amount_if, at_least_one
-from renewcast.functions.numbers import ratio, to_cents
+from renewcast.features.order_facts import counted_orders, with_all_facts
+from renewcast.functions.numbers import ColumnOrName, ratio, to_cents
 from renewcast.functions.orders import is_delivered
+from renewcast.runtime import together
+from renewcast.sources.tables import Tables
 
 FEATURES = (
     "last_order_rating",
@@ -55,6 +58,20 @@ UNWEIGHTED_COUNTING = Counting(weighted=False, needs_details=False)
 SCORING_COUNTING = Counting(weighted=False, needs_details=True)
 
 
+def cohort_facts(
+    tables: Tables, find_cohort: Callable[[], DataFrame], until: ColumnOrName = "end_date"
+) -> DataFrame:
+    """The facts of a cohort's orders from each period's start through ``until``."""
+    # Each of the three starts with a small job of its own: for an id range or for hot keys.
+    facts, cohort, busy = together(
+        tables.spark,
+        lambda: with_all_facts(tables.orders, tables),
+        find_cohort,
+        lambda: tables.busy_periods,
+    )
+    return counted_orders(facts, cohort, busy, until)
+
+
 def feature_totals(facts: DataFrame, keys: Sequence[str], counting: Counting) -> DataFrame:
     """Per ``keys``, the column ``last_order`` and the sums that the features are made of."""
     weight = at_least_one("detail_rows") if counting.weighted else F.lit(1)
@@ -74,17 +91,6 @@ def feature_totals(facts: DataFrame, keys: Sequence[str], counting: Counting) ->
     return measures.totals_with_times(facts, keys, amounts, last_order=measures.as_last_order())
 
 
-def with_own_features(totals: DataFrame, silent_until: Column) -> DataFrame:
-    """Keep the qualifying subscriptions and add the features that need no other subscription."""
-    return totals.where("qualifying_orders > 0").withColumns(
-        {
-            **measures.last_order_columns(silent_until),
-            "saving": (F.col("saving_cents") - to_cents("fee")) / 100,
-            "otif_late": ratio("late_orders", "timed_orders"),
-        }
-    )
-
-
 def with_features(totals: DataFrame, silent_until: Column, per_day: str | None = None) -> DataFrame:
     """Turn :func:`feature_totals` into all features but ``remaining_days_sub``, unrounded."""
     filled = measures.with_filled(
@@ -93,4 +99,10 @@ def with_features(totals: DataFrame, silent_until: Column, per_day: str | None =
         avg_rating=measures.average_rating_fill(),
         last_order_rating=measures.last_rating_fill(),
     )
-    return with_own_features(filled, silent_until)
+    return filled.where("qualifying_orders > 0").withColumns(
+        {
+            **measures.last_order_columns(silent_until),
+            "saving": (F.col("saving_cents") - to_cents("fee")) / 100,
+            "otif_late": ratio("late_orders", "timed_orders"),
+        }
+    )

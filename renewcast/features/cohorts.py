@@ -74,14 +74,20 @@ def is_long_over(today: datetime, end: str = "end_date") -> Column:
     return holds(F.col(end) <= moment(today - timedelta(days=LAPSE_DAYS)))
 
 
-def starts_in_training_window(dates: RunDates) -> Column:
-    return F.col("start_date").between(moment(dates.train_start), moment(dates.train_end))
-
-
 def has_label(label: str) -> Column:
     return F.col(LABEL) == label
 
 
+def is_decided_in_window(dates: RunDates) -> Column:
+    """A labelled period that started in the training window and was cancelled or renewed."""
+    in_window = F.col("start_date").between(moment(dates.train_start), moment(dates.train_end))
+    return in_window & ~has_label(LAPSED)
+
+
+def is_in_training_cohort(dates: RunDates) -> Column:
+    return is_decided_in_window(dates) & ~is_paused()
+
+
 def start_order() -> list[Column]:
     return [F.asc_nulls_last("start_date"), F.asc(PERIOD_ID)]
 
@@ -125,13 +131,18 @@ def churn_labels(tables: Tables, today: datetime, rules: CohortRules = TRAINING_
     ``cancel``: the period or, soon after it, its successor was cancelled. ``other``: the user's
     last period ran out long ago without a cancellation (``lapsed``). ``renew``: all the rest.
     """
+    return labelled_periods(tables, today, rules).select(*COHORT_COLUMNS, "lapsed", LABEL)
+
+
+def labelled_periods(tables: Tables, today: datetime, rules: CohortRules) -> DataFrame:
+    """:func:`churn_labels` along with each period's place and successors among those periods."""
     eligible = tables.periods.where(is_unpromoted() & is_paid()).join(
         chosen_plans(tables, rules.plan_ids), "subscription_id"
     )
     periods = _with_next_cancellation(_with_type(Sequences.by_key(eligible, tables.busy_users)))
     lapsed = F.col("is_last") & F.isnull("cancelled_at") & is_long_over(today)
     label = F.when(_ends_in_cancellation(rules), CANCEL).when(lapsed, LAPSED).otherwise(RENEW)
-    return periods.rows().select(*COHORT_COLUMNS, lapsed.alias("lapsed"), label.alias(LABEL))
+    return periods.rows().withColumns({"lapsed": lapsed, LABEL: label})
 
 
 def training_cohort(
@@ -141,7 +152,7 @@ def training_cohort(
 
     Labels come from each user's whole history, so moving the window never changes one.
     """
-    return _decided_in_window(tables, dates, rules).where(~is_paused())
+    return churn_labels(tables, dates.today, rules).where(is_in_training_cohort(dates))
 
 
 def for_training(tables: Tables, dates: RunDates) -> Tables:
@@ -157,7 +168,8 @@ def for_scoring(tables: Tables, first_as_of: datetime, last_as_of: datetime) ->
 def label_counts(tables: Tables, dates: RunDates, rules: CohortRules = TRAINING_RULES) -> DataFrame:
     """Count and share of each label in the training window, paused periods included."""
     labels = (CANCEL, RENEW)
-    counts = _decided_in_window(tables, dates, rules).agg(
+    decided = churn_labels(tables, dates.today, rules).where(is_decided_in_window(dates))
+    counts = decided.agg(
         F.count("*").alias("total"), *[F.count_if(has_label(name)).alias(name) for name in labels]
     )
     per_label = as_rows(
@@ -204,11 +216,6 @@ def scoring_cohort(
     )
 
 
-def _decided_in_window(tables: Tables, dates: RunDates, rules: CohortRules) -> DataFrame:
-    labelled = churn_labels(tables, dates.today, rules)
-    return labelled.where(~has_label(LAPSED) & starts_in_training_window(dates))
-
-
 def _with_type(periods: Sequences) -> Sequences:
     """A period is ``new`` if it is the user's first or the last before a long gap."""
     months_to_next = floor_months("start_date", "next_sub")

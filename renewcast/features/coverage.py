@@ -30,10 +30,9 @@ FUNNEL_STEPS = (
 
 def training_funnel(tables: Tables, dates: RunDates) -> DataFrame:
     """Subscriptions and users left after each filter on the way to the training features."""
+    tables = cohorts.for_training(tables, dates)
     labelled = materialize(cohorts.churn_labels(tables, dates.today))
-    decided = ~cohorts.has_label(cohorts.LAPSED)
-    in_window = decided & cohorts.starts_in_training_window(dates)
-    in_cohort = in_window & ~cohorts.is_paused()
+    in_cohort = cohorts.is_in_training_cohort(dates)
     ordered = (
         counted_orders(tables.orders, labelled.where(in_cohort), tables.busy_periods)
         .groupBy(PERIOD_ID, "user_id")
@@ -51,8 +50,8 @@ def training_funnel(tables: Tables, dates: RunDates) -> DataFrame:
                 labelled,
                 {
                     "on_plan": always,
-                    "not_lapsed": decided,
-                    "in_window": in_window,
+                    "not_lapsed": ~cohorts.has_label(cohorts.LAPSED),
+                    "in_window": cohorts.is_decided_in_window(dates),
                     "not_paused": in_cohort,
                 },
             ),
@@ -85,6 +84,7 @@ def scoring_exclusions(
     tables: Tables, as_of: datetime, rules: CohortRules = SCORING_RULES
 ) -> DataFrame:
     """For every active subscription: ``reported``, or the first reason why the report lacks it."""
+    tables = cohorts.for_scoring(tables, as_of, as_of)
     active = tables.periods.where(cohorts.is_active(as_of))
     detailed = tables.details.select("order_id").distinct().withColumn("detailed", F.lit(True))
     ordered = (

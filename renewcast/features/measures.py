@@ -28,6 +28,7 @@ TIME_COUNTS = {
     "payment_fail": "payment_declined_orders",
     "issue_count": "total_order_issues",
 }
+LAST_ORDER_FLAGS = ("last_failed_order", "last_order_OTIF", "last_order_issue")
 
 
 def amount_if(condition: Column, weight: Column | int = 1) -> Column:
@@ -85,32 +86,30 @@ def totals_with_times(
     )
 
 
-def as_last_order() -> Column:
-    """An order's facts as a struct whose greatest is the last order: by date, then id.
+def last_order_flags() -> dict[str, Column]:
+    """How an order went, as the three features that it gives as a subscription's last order.
 
     Unlike in the late rate, an order without a promised time is not on time here, and the offset
     of any top status counts.
     """
-    weight = at_least_one("issue_rows")
-    return F.struct(
-        "schedule_on",
-        "order_id",
-        (~holds(is_delivered("history_status"))).alias("failed"),
-        (F.isnotnull("expected_time") & ~is_off_time("top_diff")).alias("on_time"),
-        F.isnotnull("issue_id").alias("has_issue"),
-        "low_rating",
-        *[amount.alias(name) for name, amount in rating_amounts(weight).items()],
-    )
+    return {
+        "last_failed_order": ~holds(is_delivered("history_status")),
+        "last_order_OTIF": F.isnotnull("expected_time") & ~is_off_time("top_diff"),
+        "last_order_issue": F.isnotnull("issue_id"),
+    }
+
+
+def as_last_order() -> Column:
+    """An order's facts as a struct whose greatest is the last order: by date, then id."""
+    facts = {**last_order_flags(), **rating_amounts(weight=at_least_one("issue_rows"))}
+    named = [value.alias(name) for name, value in facts.items()]
+    return F.struct("schedule_on", "order_id", "low_rating", *named)
 
 
 def last_order_columns(silent_until: ColumnOrName) -> dict[str, Column]:
     """The features that describe the column ``last_order``, but for its rating."""
-    return {
-        "no_order_days": floor_days("last_order.schedule_on", silent_until),
-        "last_failed_order": F.col("last_order.failed"),
-        "last_order_OTIF": F.col("last_order.on_time"),
-        "last_order_issue": F.col("last_order.has_issue"),
-    }
+    flags = {name: F.col("last_order")[name] for name in LAST_ORDER_FLAGS}
+    return {"no_order_days": floor_days("last_order.schedule_on", silent_until), **flags}
 
 
 def own_rating() -> Column:
@@ -135,6 +134,7 @@ def with_filled(
     """Add a column for each ``(value, aggregate)``: the value, or if null the aggregate.
 
     The aggregate is taken over all rows, or separately for each day in the column ``per_day``.
+    The caller's date range bounds the number of those days, and so what is broadcast.
     """
     rows = materialize(rows)
     means = F.struct(*[mean.alias(name) for name, (_, mean) in fills.items()]).alias("_means")

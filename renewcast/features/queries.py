@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from renewcast.features import behaviour, cohorts, coverage, point_in_time, scoring, training
+from renewcast.features import (
+    behaviour,
+    cohorts,
+    coverage,
+    hindsight,
+    point_in_time,
+    scoring,
+    training,
+)
 from renewcast.features import order_facts as facts
 from renewcast.settings import QUERY_DATES, RunDates
 from renewcast.sources.tables import Tables
@@ -111,6 +119,16 @@ def point_in_time_features(
     return point_in_time.point_in_time_features(Tables.from_parquet(spark, folder), dates)
 
 
+def type_leakage(spark: SparkSession, folder: str, dates: RunDates = QUERY_DATES) -> DataFrame:
+    """How many training subscriptions are 'new' only in hindsight, and how often they cancel."""
+    return hindsight.type_leakage(Tables.from_parquet(spark, folder), dates)
+
+
+def feedback_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days after the delivery date ratings and issues come in."""
+    return hindsight.feedback_lag(Tables.from_parquet(spark, folder))
+
+
 def scoring_features(spark: SparkSession, folder: str, dates: RunDates = QUERY_DATES) -> DataFrame:
     """The 17 features of every active subscription as of the run date."""
     tables = Tables.from_parquet(spark, folder)

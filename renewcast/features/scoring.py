@@ -9,9 +9,14 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from renewcast.features.assembly import FEATURES, SCORING_COUNTING, feature_totals, with_features
+from renewcast.features.assembly import (
+    FEATURES,
+    SCORING_COUNTING,
+    cohort_facts,
+    feature_totals,
+    with_features,
+)
 from renewcast.features.cohorts import LABEL, for_scoring, scoring_cohort
-from renewcast.features.order_facts import counted_orders, with_all_facts
 from renewcast.functions.numbers import round_tenth
 from renewcast.functions.times import floor_days, moment, plus_days
 from renewcast.settings import midnight
@@ -77,8 +82,7 @@ def scoring_features_by_day(
 def _cohort_facts(tables: Tables, first: datetime, last: datetime, today: datetime) -> DataFrame:
     """The facts of the orders through ``last``, for the cohort of ``first``."""
     tables = for_scoring(tables, first, last)
-    facts, cohort = with_all_facts(tables.orders, tables), scoring_cohort(tables, first, today)
-    return counted_orders(facts, cohort, tables.busy_periods, until=moment(last))
+    return cohort_facts(tables, lambda: scoring_cohort(tables, first, today), until=moment(last))
 
 
 def _with_scoring_features(

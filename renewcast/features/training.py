@@ -9,13 +9,14 @@ from renewcast.features.assembly import (
     TRAINING_COUNTING,
     UNWEIGHTED_COUNTING,
     Counting,
+    cohort_facts,
     feature_totals,
     with_features,
-    with_own_features,
 )
 from renewcast.features.cohorts import LABEL, LAPSED, for_training, training_cohort
-from renewcast.features.order_facts import counted_orders, with_all_facts
+from renewcast.features.order_facts import counted_orders
 from renewcast.functions.orders import is_delivered
+from renewcast.functions.times import floor_days
 from renewcast.operators.skew import join_parent
 from renewcast.runtime import materialize
 from renewcast.settings import RunDates
@@ -52,14 +53,28 @@ def training_features_unweighted(tables: Tables, dates: RunDates) -> DataFrame:
     )
 
 
-def unfilled_training_features(tables: Tables, dates: RunDates) -> DataFrame:
-    """The training rows without the two filled-in ratings and ``remaining_days_sub``.
+def last_training_orders(tables: Tables, dates: RunDates) -> DataFrame:
+    """The subscriptions of :func:`training_features` with their last order and ``no_order_days``.
 
-    Nothing is stored on the way, so Spark skips every table that the caller's columns don't need.
+    For questions about the last order alone: it reads none of the orders' child tables.
     """
-    facts = _cohort_facts(for_training(tables, dates), dates)
-    totals = feature_totals(facts, _PERIOD_COLUMNS, TRAINING_COUNTING)
-    return with_own_features(totals, silent_until=F.col("end_date"))
+    tables = for_training(tables, dates)
+    return (
+        counted_orders(tables.orders, training_cohort(tables, dates), tables.busy_periods)
+        .groupBy(PERIOD_ID, "end_date", "subscription_type", LABEL)
+        .agg(
+            F.max(F.struct("schedule_on", "order_id")).alias("last"),
+            F.bool_or(is_delivered()).alias("has_delivery"),
+        )
+        .where("has_delivery")
+        .select(
+            PERIOD_ID,
+            "subscription_type",
+            LABEL,
+            "last.order_id",
+            floor_days("last.schedule_on", "end_date").alias("no_order_days"),
+        )
+    )
 
 
 def training_table(tables: Tables, dates: RunDates) -> DataFrame:
@@ -100,8 +115,7 @@ def training_table(tables: Tables, dates: RunDates) -> DataFrame:
 
 
 def _cohort_facts(tables: Tables, dates: RunDates) -> DataFrame:
-    facts = with_all_facts(tables.orders, tables)
-    return counted_orders(facts, training_cohort(tables, dates), tables.busy_periods)
+    return cohort_facts(tables, lambda: training_cohort(tables, dates))
 
 
 def _with_training_features(totals: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from renewcast.features.cohorts import CANCEL, LABEL, RENEW, has_label
 from renewcast.functions.numbers import ratio, round_tenth
-from renewcast.operators.sampling import uniform, with_random_position
+from renewcast.operators.sampling import among_lowest, draw, uniform
 from renewcast.runtime import materialize
 from renewcast.sources.tables import PERIOD_ID
 
@@ -97,12 +97,12 @@ def train_test_split(examples: DataFrame, seed: int) -> DataFrame:
     """
     balanced, kept_rows = _balance(examples, seed)
     test_rows = math.ceil(kept_rows * TEST_SHARE)
-    shuffled = with_random_position(balanced, PERIOD_ID, seed, "split_draw", within=("kept",))
-    return shuffled.select(
+    tested = among_lowest(balanced.where("kept"), draw(PERIOD_ID, seed, "test"), test_rows)
+    return balanced.select(
         *examples.columns,
         F.lit(kept_rows - test_rows).cast("long").alias("train_rows"),
         F.lit(test_rows).cast("long").alias("test_rows"),
-        _split(F.col("kept"), F.col("split_draw") <= test_rows),
+        _split(F.col("kept"), tested),
     )
 
 
@@ -117,14 +117,15 @@ def approx_balanced_split(examples: DataFrame, seed: int) -> DataFrame:
 
 
 def _balance(examples: DataFrame, seed: int) -> tuple[DataFrame, int]:
-    shuffled = with_random_position(examples, PERIOD_ID, seed, "balance_draw", within=(LABEL,))
-    sizes = label_sizes(shuffled)
-    sample_rows = min(sizes.values())
-    balanced = shuffled.select(
-        *examples.columns,
+    examples = materialize(examples)
+    sizes = label_sizes(examples)
+    sample_rows, is_commoner = min(sizes.values()), has_label(max(sizes, key=sizes.get))
+    sampled = among_lowest(examples.where(is_commoner), draw(PERIOD_ID, seed, "keep"), sample_rows)
+    balanced = examples.select(
+        "*",
         _own_label_size(sizes).alias("label_rows"),
         F.lit(sample_rows).cast("long").alias("sample_rows"),
-        (F.col("balance_draw") <= sample_rows).alias("kept"),
+        (~is_commoner | sampled).alias("kept"),
     )
     return balanced, 2 * sample_rows
 

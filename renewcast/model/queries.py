@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from renewcast.features import training
 from renewcast.features.cohorts import LABEL
-from renewcast.features.scoring import scoring_features
+from renewcast.features.scoring import scoring_features, scoring_features_by_day
 from renewcast.model import (
     baselines,
     diagnostics,
     examples,
     explanation,
+    outreach,
     risk,
     segments,
     validation,
@@ -78,7 +79,7 @@ def rule_baseline_metrics(
     spark: SparkSession, folder: str, dates: RunDates = QUERY_DATES
 ) -> DataFrame:
     """The metrics of a simple inactivity rule, as the baseline for the model."""
-    features = training.unfilled_training_features(Tables.from_parquet(spark, folder), dates)
+    features = training.last_training_orders(Tables.from_parquet(spark, folder), dates)
     return baselines.rule_baseline_metrics(features)
 
 
@@ -165,6 +166,30 @@ def risk_reasons(
     return explanation.risk_reasons(*_model_and_cohort(spark, folder, dates, settings, model_run))
 
 
+def outreach_changes(
+    spark: SparkSession,
+    folder: str,
+    dates: RunDates = QUERY_DATES,
+    settings: ModelSettings = QUERY_MODEL,
+    model_run: str | None = None,
+) -> DataFrame:
+    """Who joins or leaves the outreach list on each day of the month so far, and why."""
+    model, features = _model_and_cohort(spark, folder, dates, settings, model_run, by_day=True)
+    return outreach.outreach_changes(model.score(features), last_day=dates.as_of.date())
+
+
+def warning_lead_time(
+    spark: SparkSession,
+    folder: str,
+    dates: RunDates = QUERY_DATES,
+    settings: ModelSettings = QUERY_MODEL,
+    model_run: str | None = None,
+) -> DataFrame:
+    """For each cancellation of the month, how many days ahead the daily reports warned of it."""
+    model, features = _model_and_cohort(spark, folder, dates, settings, model_run, by_day=True)
+    return outreach.warning_lead_time(model.score(features))
+
+
 def feature_importance(
     spark: SparkSession,
     folder: str,
@@ -282,6 +307,7 @@ def _model_and_cohort(
     dates: RunDates,
     settings: ModelSettings,
     model_run: str | None,
+    by_day: bool = False,
 ) -> tuple[ChurnModel, DataFrame]:
     tables = Tables.from_parquet(spark, folder)
 
@@ -291,7 +317,10 @@ def _model_and_cohort(
             fit_and_save(training.training_features(tables, dates), run, settings)
         return ChurnModel.load(run.model)
 
-    model, features = together(
-        spark, saved_model, lambda: scoring_features(tables, dates.as_of, dates.today)
-    )
+    def cohort() -> DataFrame:
+        if by_day:
+            return scoring_features_by_day(tables, *dates.month_to_date, dates.today)
+        return scoring_features(tables, dates.as_of, dates.today)
+
+    model, features = together(spark, saved_model, cohort)
     return model, features

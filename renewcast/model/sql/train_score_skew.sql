@@ -8,7 +8,8 @@ WITH sides AS (
     SELECT *
     FROM (SELECT side, user_subscription_id AS id,
                  (COLUMNS('subscription_type|actual_Y') = 'renew')::DOUBLE,
-                 COLUMNS(* EXCLUDE (side, user_subscription_id, subscription_type, actual_Y))::DOUBLE
+                 COLUMNS(* EXCLUDE (side, user_subscription_id, subscription_type, actual_Y))
+                     ::DOUBLE
           FROM sides)
     UNPIVOT INCLUDE NULLS (x FOR feature IN (COLUMNS(* EXCLUDE (side, id))))
 ), pairs AS (

@@ -7,25 +7,44 @@ A hash of the id gives the same draw on any cluster and after any retry.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from renewcast.operators.sequences import Position, Sequences
+from renewcast.operators.sequences import with_position
 
+_BITS_PER_PASS = 10
 
-def _draw(seed: int, purpose: str, *columns: str) -> Column:
-    return F.xxhash64(F.lit(seed), F.lit(purpose), *columns)
+
+def draw(id_column: str, seed: int, purpose: str) -> Column:
+    """A random 64-bit number. The hash permutes 64-bit ids, so no two ids get the same one.
+
+    Draws for different purposes are independent.
+    """
+    return F.xxhash64(F.lit(seed), F.lit(purpose), F.col(id_column).cast("long"))
 
 
 def uniform(id_column: str, seed: int, purpose: str) -> Column:
-    """A number from 0 up to 1. Draws for different purposes are independent."""
-    return F.shiftrightunsigned(_draw(seed, purpose, id_column), 11) / float(2**53)
+    """A :func:`draw` as a number from 0 up to 1."""
+    return F.shiftrightunsigned(draw(id_column, seed, purpose), 11) / float(2**53)
 
 
-def with_random_position(
-    rows: DataFrame, id_column: str, seed: int, name: str, within: tuple[str, ...] = ()
-) -> DataFrame:
-    """Shuffle each of a few groups and add the row's place in it, from 1, as ``name``.
+def among_lowest(rows: DataFrame, draws: Column, count: int) -> Column:
+    """A condition met by exactly the ``count`` rows with the lowest draws: an exact sample.
 
-    The first ``m`` places are an exact sample without replacement. Shuffles under different names
-    are independent.
+    The rows are neither sorted nor shuffled. Each pass counts the draws by their next ten bits and
+    goes on with the one bucket that holds the cut, so ten billion rows take about four passes.
     """
-    order = [_draw(seed, name, *within, id_column), id_column]
-    return Sequences.few(rows, *within).scan(order, **{name: Position()}).rows()
+    for shift in [*range(64 - _BITS_PER_PASS, 0, -_BITS_PER_PASS), 0]:
+        bucket = F.shiftright(draws, shift)
+        for prefix, size in sorted(rows.groupBy(bucket).count().collect()):
+            if count <= size:
+                break
+            count -= size
+        else:
+            return F.lit(True)
+        if count in (0, size):
+            return bucket <= prefix if count else bucket < prefix
+        rows = rows.where(bucket == prefix)
+    raise ValueError("An exact sample needs unique ids.")
+
+
+def with_random_position(rows: DataFrame, id_column: str, seed: int, name: str) -> DataFrame:
+    """Shuffle the rows and add their places, from 1, as ``name``, which is the draw's purpose."""
+    return with_position(rows, [draw(id_column, seed, name)], name)

@@ -152,20 +152,21 @@ class DailyRun:
         raw = Tables.from_csv(spark, work.raw)
         model_path = self.archive.path(self.region, self.run_id, "model", MODEL_DATASET)
 
-        def keep_log(name: str) -> int:
-            return self._keep(spark.read.parquet(work.log(name)), "logs", name)
+        def keep_log(name: str) -> None:
+            self._keep(spark.read.parquet(work.log(name)), "logs", name)
 
-        def keep_raw(name: str) -> int:
-            return self._keep(raw[name], "raw", name)
+        def keep_raw(name: str) -> None:
+            self._keep(raw[name], "raw", name)
 
-        raw_counts, *_ = together(
+        together(
             spark,
             lambda: concurrently(spark, keep_raw, SOURCE_TABLES),
             lambda: concurrently(spark, keep_log, LOG_DATASETS),
             lambda: ChurnModel.load(work.model).save(model_path),
         )
-        report = reporting.read_risk_report(spark, work)
-        return sum(raw_counts) + self._keep(report, "process", REPORT_DATASET)
+        self._keep(reporting.read_risk_report(spark, work), "process", REPORT_DATASET)
+        kept = self.archive.inventory(run=(self.region, self.run_id))
+        return kept.where("folder != 'logs'").agg(F.sum("row_count")).first()[0]
 
     def archived_report(self) -> DataFrame:
         """The run's report as read back from the archive, with its region and run folder."""
@@ -178,6 +179,5 @@ class DailyRun:
     def _raw_tables(self) -> Tables:
         return Tables.from_csv(self.spark, self.work.raw, FEATURE_SOURCES)
 
-    def _keep(self, rows: DataFrame, folder: str, dataset: str) -> int:
+    def _keep(self, rows: DataFrame, folder: str, dataset: str) -> None:
         self.archive.put(rows, self.region, self.run_id, folder, dataset)
-        return self.archive.get(self.region, self.run_id, folder, dataset).count()

@@ -4,19 +4,18 @@ Each runs whatever must come before it, writes to ``target``, by default a scrat
 as long as the application, and returns what it stored.
 """
 
-from datetime import date, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from renewcast.features import training as features
+from renewcast.features.scoring import scoring_features
 from renewcast.functions.numbers import holds
 from renewcast.functions.times import moment
 from renewcast.plans import reporting, training
 from renewcast.plans.daily import DailyRun
 from renewcast.plans.incremental import CurrentSubscriptions, StoredOrderFacts
 from renewcast.plans.run_folder import RunFolder, store
-from renewcast.runtime import scratch_folder
+from renewcast.runtime import scratch_folder, together
 from renewcast.settings import (
     QUERY_DATES,
     QUERY_MODEL,
@@ -67,8 +66,12 @@ def risk_report(
 ) -> DataFrame:
     """Publish the cancellation risk of the subscriptions that end in 5 to 15 days."""
     tables, run = Tables.from_parquet(spark, folder), _run_folder(spark, target)
-    training.fit_and_save(features.training_features(tables, dates), run, settings)
-    return reporting.publish_risk_report(tables, run, dates.as_of, dates.now)
+    active, _ = together(
+        spark,
+        lambda: scoring_features(tables, dates.as_of, dates.today),
+        lambda: training.fit_and_save(features.training_features(tables, dates), run, settings),
+    )
+    return reporting.write_risk_report(active, run, dates.as_of, dates.now)
 
 
 def scoring_backfill(
@@ -76,7 +79,7 @@ def scoring_backfill(
 ) -> DataFrame:
     """Store the scoring features of every day of the month up to the run date."""
     tables, run = Tables.from_parquet(spark, folder), _run_folder(spark, target)
-    return reporting.backfill_features(tables, run, *_month_to_date(dates.as_of), dates.now)
+    return reporting.backfill_features(tables, run, *dates.month_to_date, dates.now)
 
 
 def risk_report_backfill(
@@ -88,8 +91,13 @@ def risk_report_backfill(
 ) -> DataFrame:
     """Write back-dated reports for the month up to the run date, with outcomes known since."""
     tables, run = Tables.from_parquet(spark, folder), _run_folder(spark, target)
-    training.fit_and_save(features.training_features(tables, dates), run, settings)
-    return reporting.backfill_reports(tables, run, *_month_to_date(dates.as_of), dates.now)
+    days = dates.month_to_date
+    by_day, _ = together(
+        spark,
+        lambda: reporting.backfill_features(tables, run, *days, dates.now),
+        lambda: training.fit_and_save(features.training_features(tables, dates), run, settings),
+    )
+    return reporting.backfill_reports(by_day, run, *days, dates.now)
 
 
 def daily_refresh(
@@ -119,7 +127,7 @@ def order_facts_merge(
 ) -> DataFrame:
     """Store order facts as known when the run's month began, then take in the rows since."""
     tables = Tables.from_parquet(spark, folder)
-    month_start, _ = _month_to_date(dates.as_of)
+    month_start, _ = dates.month_to_date
     is_new = holds(F.col("created_at") >= moment(month_start))
     timed = ("order_issue", "meal_ratings", "order_histories")
     facts = StoredOrderFacts(spark, target or scratch_folder(spark, "order-facts"))
@@ -131,7 +139,3 @@ def order_facts_merge(
 
 def _run_folder(spark: SparkSession, target: str | None) -> RunFolder:
     return RunFolder(target or scratch_folder(spark, "run"))
-
-
-def _month_to_date(as_of: datetime) -> tuple[date, date]:
-    return as_of.date().replace(day=1), as_of.date()

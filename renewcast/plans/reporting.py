@@ -21,31 +21,29 @@ from renewcast.sources.tables import Tables
 COHORT_METRICS_LOG = "cohort_metrics"
 
 
-def score_cohort(tables: Tables, run: RunFolder, as_of: datetime, now: datetime) -> DataFrame:
-    """The scoring features with the scores of the run's saved model."""
-    model, features = together(
-        tables.spark,
-        lambda: ChurnModel.load(run.model),
-        lambda: scoring_features(tables, as_of, midnight(now)),
-    )
-    return model.score(features)
-
-
 def publish_risk_report(
     tables: Tables, run: RunFolder, as_of: datetime, now: datetime
 ) -> DataFrame:
-    """Overwrite the run's CSV report and return it as read back.
+    """Describe the subscriptions active at ``as_of`` and :func:`write_risk_report` for them."""
+    return write_risk_report(scoring_features(tables, as_of, midnight(now)), run, as_of, now)
+
+
+def write_risk_report(
+    features: DataFrame, run: RunFolder, as_of: datetime, now: datetime
+) -> DataFrame:
+    """Score with the run's saved model, overwrite its CSV report and return that as read back.
 
     The logged metrics cover the whole scored cohort, in which open periods count as renewals.
     """
-    scored = score_cohort(tables, run, as_of, now)
+    spark = features.sparkSession
+    scored = ChurnModel.load(run.model).score(features)
     report = report_rows(scored, moment(as_of), now).select(*REPORT_SCHEMA)
     together(
-        tables.spark,
+        spark,
         lambda: store(label_metrics(scored), run.log(COHORT_METRICS_LOG)),
         lambda: csv_writer(report).save(run.report),
     )
-    return read_risk_report(tables.spark, run)
+    return read_risk_report(spark, run)
 
 
 def read_risk_report(spark: SparkSession, run: RunFolder) -> DataFrame:
@@ -64,21 +62,18 @@ def backfill_features(
 
 
 def backfill_reports(
-    tables: Tables, run: RunFolder, first_day: date, last_day: date, now: datetime
+    features: DataFrame, run: RunFolder, first_day: date, last_day: date, now: datetime
 ) -> DataFrame:
     """Write one CSV report per day of the range with the run's saved model, and read them back.
 
-    Outcomes are those known at ``now``, so the reports show how earlier warnings turned out.
+    ``features`` come from :func:`backfill_features`. Outcomes are those known at ``now``, so the
+    reports show how earlier warnings turned out.
     """
-    model, features = together(
-        tables.spark,
-        lambda: ChurnModel.load(run.model),
-        lambda: backfill_features(tables, run, first_day, last_day, now),
-    )
+    scored = ChurnModel.load(run.model).score(features)
     as_of = F.col("as_of").cast("timestamp_ntz")
-    reports = report_rows(model.score(features), as_of, now).select("as_of", *REPORT_SCHEMA)
+    reports = report_rows(scored, as_of, now).select("as_of", *REPORT_SCHEMA)
     folders = _replace_days(reports, _days(first_day, last_day), run.reports_by_day, csv_writer)
-    return read_csv(tables.spark, folders, REPORT_SCHEMA)
+    return read_csv(features.sparkSession, folders, REPORT_SCHEMA)
 
 
 def _days(first_day: date, last_day: date) -> list[date]:

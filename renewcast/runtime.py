@@ -1,7 +1,6 @@
 """Sessions, the cluster's shared scratch space, and running independent Spark jobs side by side."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -20,6 +19,7 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -51,9 +51,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Create a new folder in the shared space. It lasts until the application ends."""
-    path = files.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
-    files.create_temporary_folder(spark, path)
-    return path
+    return files.new_temporary_folder(spark, shared_folder(spark), purpose)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -63,7 +61,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions that a shuffle starts with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 @contextmanager

@@ -30,6 +30,11 @@ class RunDates:
     def today(self) -> datetime:
         return midnight(self.now)
 
+    @property
+    def month_to_date(self) -> tuple[date, date]:
+        """The first day of the month being scored, and the day being scored."""
+        return self.as_of.date().replace(day=1), self.as_of.date()
+
 
 @dataclass(frozen=True)
 class CohortRules:

@@ -5,7 +5,6 @@ with a third of the log, would leave nearly everything to one connection. Here t
 its rows in ever finer key ranges, and the slices are cut to hold about equally many rows.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime

@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Hadoop can address."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -26,13 +28,13 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
-def create_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that didn't exist before, to be removed when the application ends."""
-    system, location = _locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
+def new_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a folder with a new, random name. It alone is removed when the application ends."""
+    path = join(parent, f"{prefix}-{uuid.uuid4().hex}")
+    system, created = _locate(spark, path)
+    system.mkdirs(created)
+    system.deleteOnExit(created)
+    return path
 
 
 def _locate(spark: SparkSession, path: str):

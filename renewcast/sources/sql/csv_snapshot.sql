@@ -20,7 +20,8 @@ WITH marked AS (
     UNION ALL SELECT 'order_details', unnest(['order_id', 'user_delivery_time', 'total_saving'])
     UNION ALL SELECT 'order_issue', unnest(['order_id', 'issue_id', 'created_at', 'note'])
     UNION ALL SELECT 'meal_ratings', unnest(['order_id', 'rating', 'created_at', 'remark'])
-    UNION ALL SELECT 'order_histories', unnest(['order_id', 'status', 'expected_time', 'created_at'])
+    UNION ALL SELECT 'order_histories',
+        unnest(['order_id', 'status', 'expected_time', 'created_at'])
 )
 SELECT table_name, column_name, count(is_row) AS row_count,
        count(is_row) - count(cell) AS null_count,

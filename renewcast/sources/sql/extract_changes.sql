@@ -21,5 +21,6 @@ WITH exported AS (
 )
 SELECT region, run_at, id, change_type,
        if(change_type = 'changed', differing, NULL) AS changed_columns
-FROM compared JOIN (SELECT DISTINCT region, export_no, run_at FROM exported) USING (region, export_no)
+FROM compared
+JOIN (SELECT DISTINCT region, export_no, run_at FROM exported) USING (region, export_no)
 WHERE export_no > 1 AND differing <> ''

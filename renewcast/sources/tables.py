@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping
 from datetime import datetime
 from functools import cache, cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from renewcast.functions.times import moment
@@ -56,13 +56,17 @@ class Tables:
         Child tables have no delivery date, so they are narrowed to the range of these orders' ids.
         That never loses a row, and where ids grow with time, scans skip most of the files.
         """
-        orders = self["meal_orders"].where(F.col("schedule_on").between(moment(first), moment(last)))
-        in_range = F.col("order_id").between(*orders.agg(F.min("id"), F.max("id")).first())
+        scheduled = F.col("schedule_on").between(moment(first), moment(last))
+        orders = self["meal_orders"].where(scheduled)
+
+        @cache
+        def in_range() -> Column:
+            return F.col("order_id").between(*orders.agg(F.min("id"), F.max("id")).first())
 
         def open_table(name: str) -> DataFrame:
             if name == "meal_orders":
                 return orders
-            return self[name].where(in_range) if "order_id" in SOURCE_TABLES[name] else self[name]
+            return self[name].where(in_range()) if "order_id" in SOURCE_TABLES[name] else self[name]
 
         return Tables(self.spark, open_table)
 

@@ -18,7 +18,6 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": QUICK_JVM,
         },

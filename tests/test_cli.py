@@ -28,8 +28,9 @@ def test_the_jobs_hand_over_through_the_run_folder(spark, data_root, tmp_path):
 
 
 def test_a_query_takes_its_dates_from_the_command_line(spark, sample_folder, tmp_path):
-    call(f"query fee_movements --tables {sample_folder} --as-of 2023-03-15 --out {tmp_path}")
-    months = [row.month_start for row in spark.read.parquet(str(tmp_path)).collect()]
+    out = str(tmp_path / "fees")
+    call(f"query fee_movements --tables {sample_folder} --as-of 2023-03-15 --out {out}")
+    months = [row.month_start for row in spark.read.parquet(out).collect()]
     assert str(max(months)) == "2023-03-01"
 
 

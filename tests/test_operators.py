@@ -108,8 +108,8 @@ def test_latest_covering_equals_a_comparison_of_all_pairs(spark, points_per_task
     points = [(dice.choice([0, 0, 1, 2]), dice.randrange(300)) for _ in range(500)] + [(0, None)]
     spans = [(0, -1, None, 500), (0, -2, 20, 270)]
     for number in range(120):
-        start = dice.randrange(0, 300, 5)
-        spans.append((dice.choice([0, 1, 3]), number, start, start + dice.choice([-1, 0, 3, 9, 40])))
+        start, length = dice.randrange(0, 300, 5), dice.choice([-1, 0, 3, 9, 40])
+        spans.append((dice.choice([0, 1, 3]), number, start, start + length))
     expected = []
     for key, time in set(points[:-1]):
         covers = [(low, id_) for k, id_, low, high in spans[1:] if k == key and low <= time <= high]
@@ -159,3 +159,10 @@ def test_draws_depend_on_seed_and_purpose_but_not_on_layout(rows):
     assert shuffle(rows.orderBy("value").repartition(7), 7, "draw") == first
     assert shuffle(rows, 8, "draw") != first
     assert shuffle(rows, 7, "other_draw") != first
+
+
+@pytest.mark.parametrize("count", [0, 1, 777, 49_999, 50_000, 50_001])
+def test_an_exact_sample_is_the_start_of_the_sorted_draws(spark, count):
+    ids, draws = spark.range(-25_000, 25_000), sampling.draw("id", 7, "test")
+    sample = ids.where(sampling.among_lowest(ids, draws, count))
+    assert set(sample.collect()) == set(ids.orderBy(draws).limit(count).collect())

@@ -1,13 +1,13 @@
-"""The shape of the physical plans, so that a change can't quietly add a shuffle or lose a filter."""
+"""The shape of the physical plans, so that no change quietly adds a shuffle or loses a filter."""
 
 import re
 
 import pytest
 
-from renewcast.features import behaviour, cohorts, order_facts, training
+from renewcast.features import assembly, behaviour, cohorts, order_facts
 from renewcast.runtime import configured
 from renewcast.settings import QUERY_DATES
-from renewcast.sources.tables import Tables
+from renewcast.sources.tables import PERIOD_ID, Tables
 
 
 @pytest.fixture
@@ -41,7 +41,9 @@ def test_both_scans_of_a_cohort_share_one_shuffle(tables, plan_of):
 
 
 def test_features_scan_each_table_once_and_stay_in_the_jvm(tables, plan_of):
-    plan = plan_of(training.unfilled_training_features(tables, QUERY_DATES))
+    tables = cohorts.for_training(tables, QUERY_DATES)
+    facts = assembly.cohort_facts(tables, lambda: cohorts.training_cohort(tables, QUERY_DATES))
+    plan = plan_of(assembly.feature_totals(facts, [PERIOD_ID], assembly.TRAINING_COUNTING))
     assert plan.count("FileScan parquet") == 7
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition|note:|remark:", plan)
     assert "GreaterThanOrEqual(schedule_on," in plan
@@ -50,7 +52,7 @@ def test_features_scan_each_table_once_and_stay_in_the_jvm(tables, plan_of):
 
 def test_sums_reuse_the_partitioning_of_the_period_join(tables, plan_of):
     keys = shuffle_keys(plan_of(behaviour.activity_totals(tables)))
-    assert [key for key in keys if "user_subscription_id" in key] == ["user_subscription_id"] * 2
+    assert [key for key in keys if PERIOD_ID in key] == [PERIOD_ID] * 2
 
 
 def test_unused_facts_are_never_read(tables, plan_of):

@@ -91,7 +91,7 @@ def test_hourly_punctuality(spark, feed):
 
 
 def test_payment_retry_sessions(spark, feed):
-    attempts = {(order, time, status) for order, status, _, time in LOG if status in (6, 7) and time}
+    attempts = {(order, at, status) for order, status, _, at in LOG if status in (6, 7) and at}
     sessions = []
     for order, time, _ in sorted(attempts):
         if sessions and sessions[-1][0] == order and time - sessions[-1][2] <= 2 * QUARTER_HOUR:
