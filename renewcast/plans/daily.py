@@ -15,8 +15,8 @@ from renewcast.runtime import concurrently, together
 from renewcast.settings import ModelSettings, RunDates
 from renewcast.sources import files
 from renewcast.sources.archive import Archive, run_folder_name, run_path
-from renewcast.sources.schemas import FEATURE_SOURCES, SOURCE_TABLES, ddl
-from renewcast.sources.snapshots import write_snapshot
+from renewcast.sources.schemas import SOURCE_TABLES, ddl
+from renewcast.sources.snapshots import convert_snapshot, write_snapshot
 from renewcast.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -132,11 +132,10 @@ class DailyRun:
 
     def take_snapshot(self) -> int:
         write_snapshot(self.source, self.work.raw)
-        raw = self._raw_tables()
-        return sum(concurrently(self.spark, lambda name: raw[name].count(), SOURCE_TABLES))
+        return convert_snapshot(self.spark, self.work.raw, self.work.typed)
 
     def write_training_table(self) -> int:
-        return training.write_training_table(self._raw_tables(), self.work, self.dates).count()
+        return training.write_training_table(self._snapshot(), self.work, self.dates).count()
 
     def train_model(self) -> int:
         metrics = training.train_model(self.spark, self.work, self.settings)
@@ -144,12 +143,11 @@ class DailyRun:
 
     def publish_report(self) -> int:
         as_of, now = self.dates.as_of, self.dates.now
-        return reporting.publish_risk_report(self._raw_tables(), self.work, as_of, now).count()
+        return reporting.publish_risk_report(self._snapshot(), self.work, as_of, now).count()
 
     def archive_outputs(self) -> int:
         """Archive raw tables, model and logs, then the report; counts the raw and report rows."""
-        spark, work = self.spark, self.work
-        raw = Tables.from_csv(spark, work.raw)
+        spark, work, raw = self.spark, self.work, self._snapshot()
         model_path = self.archive.path(self.region, self.run_id, "model", MODEL_DATASET)
 
         def keep_log(name: str) -> None:
@@ -176,8 +174,8 @@ class DailyRun:
             "*",
         )
 
-    def _raw_tables(self) -> Tables:
-        return Tables.from_csv(self.spark, self.work.raw, FEATURE_SOURCES)
+    def _snapshot(self) -> Tables:
+        return Tables.from_parquet(self.spark, self.work.typed)
 
     def _keep(self, rows: DataFrame, folder: str, dataset: str) -> None:
         self.archive.put(rows, self.region, self.run_id, folder, dataset)

@@ -10,6 +10,7 @@ from renewcast.features.order_facts import (
     with_punctuality,
     with_ratings,
 )
+from renewcast.operators.pruning import key_span
 from renewcast.operators.reshape import union_all
 from renewcast.operators.skew import join_lookup
 from renewcast.runtime import materialize
@@ -111,11 +112,12 @@ class StoredOrderFacts:
         order already had must count once. Taking in the same arrivals again changes nothing.
         """
         new_rows = (arrivals.issues, arrivals.ratings, arrivals.histories)
-        named = union_all(rows.select("order_id") for rows in new_rows).distinct()
+        named = union_all(rows.select("order_id") for rows in new_rows)
         stored = materialize(self._table.lookup(named))
+        touched, nearby = stored.select("order_id"), key_span(stored, "order_id")
 
         def of_touched(rows: DataFrame) -> DataFrame:
-            return join_lookup(rows, stored.select("order_id"), ["order_id"], ["created_at"])
+            return join_lookup(rows.where(nearby), touched, ["order_id"], spread_by=["created_at"])
 
         former_tops = stored.select(
             "order_id", F.col("history_status").alias("status"), "expected_time", "created_at"

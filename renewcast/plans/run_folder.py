@@ -21,6 +21,10 @@ class RunFolder:
     def raw(self) -> str:
         return files.join(self.path, "raw")
 
+    @property
+    def typed(self) -> str:
+        return files.join(self.path, "typed")
+
     @property
     def training_table(self) -> str:
         return files.join(self.path, "training", "orders.parquet")

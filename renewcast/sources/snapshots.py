@@ -8,7 +8,7 @@ from renewcast.operators.reshape import as_rows, union_all
 from renewcast.runtime import concurrently
 from renewcast.sources import csv_files
 from renewcast.sources.schemas import SOURCE_TABLES
-from renewcast.sources.tables import Tables
+from renewcast.sources.tables import Tables, parquet_path
 
 
 def write_snapshot(source: Tables, folder: str) -> None:
@@ -18,6 +18,21 @@ def write_snapshot(source: Tables, folder: str) -> None:
     )
 
 
+def convert_snapshot(spark: SparkSession, folder: str, typed_folder: str) -> int:
+    """Read a snapshot with the declared schemas and store it as Parquet; returns its row count.
+
+    An unreadable value shows at once, and later jobs can skip columns and files instead of each
+    parsing all of the text again.
+    """
+    raw, typed = Tables.from_csv(spark, folder), Tables.from_parquet(spark, typed_folder)
+
+    def convert(name: str) -> int:
+        raw[name].write.mode("overwrite").parquet(parquet_path(typed_folder, name))
+        return typed[name].count()
+
+    return sum(concurrently(spark, convert, SOURCE_TABLES))
+
+
 def key_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per table of a snapshot: its columns and rows, and the spread of its key."""
 

@@ -4,10 +4,11 @@ from collections.abc import Callable, Mapping
 from datetime import datetime
 from functools import cache, cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from renewcast.functions.times import moment
+from renewcast.operators.pruning import key_span
 from renewcast.operators.skew import HotKeys, find_hot_keys
 from renewcast.sources import csv_files, files
 from renewcast.sources.schemas import SOURCE_TABLES, Schema, ddl
@@ -16,8 +17,12 @@ from renewcast.sources.schemas import SOURCE_TABLES, Schema, ddl
 PERIOD_ID = "user_subscription_id"
 
 
+def parquet_path(folder: str, name: str) -> str:
+    return files.join(folder, f"{name}.parquet")
+
+
 def read_parquet_table(spark: SparkSession, folder: str, name: str, schema: Schema) -> DataFrame:
-    return spark.read.schema(ddl(schema)).parquet(files.join(folder, f"{name}.parquet"))
+    return spark.read.schema(ddl(schema)).parquet(parquet_path(folder, name))
 
 
 class Tables:
@@ -53,20 +58,15 @@ class Tables:
     def for_orders_between(self, first: datetime, last: datetime) -> "Tables":
         """The tables with just the orders scheduled in this span, and all of their child rows.
 
-        Child tables have no delivery date, so they are narrowed to the range of these orders' ids.
-        That never loses a row, and where ids grow with time, scans skip most of the files.
+        Child tables have no delivery date, so their scans are narrowed by :func:`key_span`.
         """
         scheduled = F.col("schedule_on").between(moment(first), moment(last))
-        orders = self["meal_orders"].where(scheduled)
-
-        @cache
-        def in_range() -> Column:
-            return F.col("order_id").between(*orders.agg(F.min("id"), F.max("id")).first())
+        order_span = cache(lambda: key_span(self.orders.where(scheduled), "order_id"))
 
         def open_table(name: str) -> DataFrame:
-            if name == "meal_orders":
-                return orders
-            return self[name].where(in_range()) if "order_id" in SOURCE_TABLES[name] else self[name]
+            if "order_id" in SOURCE_TABLES[name]:
+                return self[name].where(order_span())
+            return self[name].where(scheduled) if name == "meal_orders" else self[name]
 
         return Tables(self.spark, open_table)
 

@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from renewcast.operators.pruning import key_span
 from renewcast.sources import files
 from renewcast.sources.schemas import Schema, ddl
 
@@ -53,8 +54,11 @@ class VersionedTable:
         return untouched.select(*self.schema).union(current.select(*self.schema))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The stored rows that match ``keys`` on all of its columns."""
-        return self.read().join(keys, keys.columns, "left_semi")
+        """The stored rows that match a row of ``keys``, whose columns are ids or text."""
+        if self.version() < 0:
+            return self.read()
+        nearby = self.read().where(key_span(keys, *keys.columns))
+        return nearby.join(keys.distinct(), keys.columns, "left_semi")
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -85,7 +89,7 @@ class VersionedTable:
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], version: int | None = None
     ) -> None:
         """Upsert what ``combine`` makes of ``rows`` and the stored rows of the same keys."""
-        known = self.lookup(rows.select(*self.key).distinct())
+        known = self.lookup(rows.select(*self.key))
         self.upsert(combine(known.unionByName(self._typed(rows))), version)
 
     def _live_folders(self) -> list[str]:

@@ -98,7 +98,7 @@ class PaymentRetrySessions(AccumulatingTable):
             F.max("created_at").alias("last_attempt"),
             F.count("*").alias("attempts"),
         )
-        known = self.table.lookup(batch.select("order_id").distinct())
+        known = self.table.lookup(batch.select("order_id"))
         pieces = slots.select(*self.schema, F.lit(True).alias("is_new")).unionByName(
             known.withColumn("is_new", F.lit(False))
         )

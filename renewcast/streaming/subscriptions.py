@@ -1,7 +1,8 @@
 """Live measures per subscription, in place of the daily recount.
 
-The joins to the fixed tables run inside each batch, where hot keys can be found and salted; a
-stream-static join would send all rows of an office subscription to one task.
+The joins to the fixed tables run inside each batch, where hot keys can be salted and scans
+narrowed to the batch's ids. A stream-static join would read both tables in full every time, and
+send all rows of an office subscription to one task.
 """
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from renewcast.features import measures
 from renewcast.features.order_facts import counted_orders
 from renewcast.functions.orders import valid_rating
+from renewcast.operators.pruning import key_span
 from renewcast.operators.skew import find_hot_keys
 from renewcast.runtime import cached
 from renewcast.sources.tables import PERIOD_ID, Tables
@@ -17,7 +19,8 @@ from renewcast.streaming.base import AccumulatingTable
 
 
 def _in_period(orders: DataFrame, fixed: Tables) -> DataFrame:
-    return counted_orders(orders, fixed.periods, find_hot_keys(orders, PERIOD_ID))
+    periods = fixed.periods.where(key_span(orders, PERIOD_ID))
+    return counted_orders(orders, periods, find_hot_keys(orders, PERIOD_ID))
 
 
 class ActivityCounters(AccumulatingTable):
@@ -98,8 +101,9 @@ class RatingAverages(AccumulatingTable):
             F.sum("rating").alias("rating_total"),
             F.min("rating").alias("low_rating"),
         )
+        orders = self.fixed.orders.where(key_span(batch, "order_id"))
         with (
-            cached(per_order.join(self.fixed.orders, "order_id")) as rated,
+            cached(per_order.join(orders, "order_id")) as rated,
             cached(self._add_up(_in_period(rated, self.fixed))) as totals,
         ):
             self.table.merge(totals, self._add_up, version)

@@ -10,6 +10,16 @@ from tests import made_up
 # Thousands of tiny jobs finish sooner without the optimising compiler.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
 
+# Tiny tables take the paths of huge ones: salted, sliced and never broadcast. The time zone has
+# daylight saving, which must not show in any result.
+AS_IF_LARGE = {
+    MIN_HOT_ROWS_SETTING: "8",
+    MAX_BROADCAST_ROWS_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.session.timeZone": "America/New_York",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -28,21 +38,19 @@ def spark():
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make tiny tables take the paths of huge ones: salted, sliced and never broadcast.
-
-    The time zone has daylight saving, which must not show in any result.
-    """
-    settings = {
-        MIN_HOT_ROWS_SETTING: "8",
-        MAX_BROADCAST_ROWS_SETTING: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.session.timeZone": "America/New_York",
-    }
-    with configured(spark, settings):
+    with configured(spark, AS_IF_LARGE):
         yield
 
 
+@pytest.fixture(scope="session")
+def large_session(spark):
+    """A second session that always acts as if its tables were large."""
+    session = spark.newSession()
+    for key, value in AS_IF_LARGE.items():
+        session.conf.set(key, value)
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
