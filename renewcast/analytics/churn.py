@@ -12,7 +12,7 @@ from renewcast.features.training import last_training_orders
 from renewcast.functions.numbers import money, ratio
 from renewcast.functions.times import days_apart, month_of, plus_days
 from renewcast.operators.sequences import Next, Sequences
-from renewcast.operators.skew import join_parent
+from renewcast.operators.skew import find_hot_keys, join_children, join_parent
 from renewcast.runtime import materialize
 from renewcast.settings import LAPSE_DAYS, WARNING_DAYS, RunDates
 from renewcast.sources.tables import PERIOD_ID, Tables
@@ -153,8 +153,9 @@ def churn_by_experience(tables: Tables, dates: RunDates) -> DataFrame:
 def issue_impact(tables: Tables, dates: RunDates) -> DataFrame:
     """Per kind of issue, the cancellation rate of training subscriptions with and without it."""
     tables = cohorts.for_training(tables, dates)
-    kinds = tables.issues.select("order_id", "issue_id").dropna().distinct()
-    orders = tables.orders.join(kinds, "order_id", "left")
+    kinds = tables.issues.select("order_id", "issue_id").dropna()
+    hot = find_hot_keys(kinds, "order_id", distinct=True)
+    orders = join_children(tables.orders, kinds.distinct(), hot, spread_by=["issue_id"])
     met = materialize(
         counted_orders(orders, cohorts.training_cohort(tables, dates), tables.busy_periods)
         .groupBy(PERIOD_ID, LABEL, "issue_id")

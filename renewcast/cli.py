@@ -9,13 +9,14 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
+from renewcast import files
 from renewcast.catalog import QUERIES
 from renewcast.plans import reporting, training
 from renewcast.plans.daily import DailyRun
 from renewcast.plans.run_folder import RunFolder
 from renewcast.runtime import build_session
 from renewcast.settings import QUERY_DATES, QUERY_MODEL, ModelSettings, RunDates
-from renewcast.sources import files, snapshots
+from renewcast.sources import snapshots
 from renewcast.sources.database import Database
 from renewcast.sources.schemas import FEATURE_SOURCES
 from renewcast.sources.tables import Tables

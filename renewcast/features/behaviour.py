@@ -19,7 +19,7 @@ from renewcast.features.order_facts import (
 from renewcast.functions.numbers import from_cents, money, ratio
 from renewcast.functions.orders import DELIVERED, is_delivered, valid_rating
 from renewcast.operators.sequences import Position, Sequences, with_position
-from renewcast.operators.skew import find_hot_keys, join_lookup, join_parent
+from renewcast.operators.skew import find_hot_keys, join_children, join_lookup, join_parent
 from renewcast.runtime import materialize
 from renewcast.sources.tables import PERIOD_ID, Tables
 
@@ -105,14 +105,15 @@ def filled_ratings(tables: Tables) -> DataFrame:
     An order without ratings has one row. ``rating_no`` numbers an order's values, null last.
     """
     values = tables.ratings.select("order_id", F.col("rating").alias("given_rating"))
+    hot = find_hot_keys(values, "order_id")
     numbered = (
-        Sequences.by_key(values, find_hot_keys(values, "order_id"))
+        Sequences.by_key(values, hot)
         .distinct()
         .scan([F.asc_nulls_last("given_rating")], rating_no=Position())
         .rows()
     )
     given = materialize(
-        in_own_period(tables.orders.join(numbered, "order_id", "left"), tables)
+        in_own_period(join_children(tables.orders, numbered, hot, ["rating_no"]), tables)
         .select("order_id", "rating_no", PERIOD_ID, "given_rating")
         .fillna(1, ["rating_no"])
     )

@@ -11,6 +11,7 @@ from renewcast.functions.numbers import holds, ratio
 from renewcast.functions.orders import is_delivered, is_off_time, valid_rating
 from renewcast.functions.rows import nulls_last
 from renewcast.functions.times import floor_days, minutes_between, plus_days
+from renewcast.operators.skew import find_hot_keys, join_children
 from renewcast.settings import WARNING_DAYS, RunDates
 from renewcast.sources.tables import PERIOD_ID, Tables
 
@@ -64,9 +65,10 @@ def _with_known_ratings(orders: DataFrame, ratings: DataFrame) -> DataFrame:
         .groupBy("order_id", "rating")
         .agg(F.min("created_at").alias("rated_at"))
     )
+    hot = find_hot_keys(ratings.select("order_id", "rating"), "order_id", distinct=True)
     rating = F.when(_known("rated_at"), F.col("rating"))
     return (
-        orders.join(first_given, "order_id", "left")
+        join_children(orders, first_given, hot, spread_by=["rating"])
         .groupBy(*orders.columns)
         .agg(F.sum(rating).alias("rating_sum"), F.count(rating).alias("valid_ratings"))
     )

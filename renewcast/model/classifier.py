@@ -32,7 +32,7 @@ def in_fixed_layout(rows: DataFrame, row_count: int) -> DataFrame:
     """Partition and sort subscriptions by id alone.
 
     MLlib samples and sums partition by partition. With a layout that depends only on the rows, the
-    same rows and seed give the same model wherever they came from.
+    same rows and seed give the same model wherever they came from, up to floating-point noise.
     """
     partitions = max(2, math.ceil(row_count / _ROWS_PER_FIT_TASK))
     return rows.repartition(partitions, PERIOD_ID).sortWithinPartitions(PERIOD_ID)

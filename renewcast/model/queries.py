@@ -1,7 +1,7 @@
 """Model queries over a folder of Parquet tables.
 
 Those that need a saved model load it from ``model_run``, the folder of a finished run. Without one
-they first fit and save their own; the same tables and seed always give the same model.
+they first fit and save their own; the same tables and seed give the same model.
 """
 
 from collections.abc import Sequence

@@ -32,6 +32,7 @@ def subscriber_segments(features: DataFrame, seed: int, segments: int = 5) -> Da
         clustered = k_means.fit(vectors).transform(vectors)
     else:
         clustered = points.withColumn("cluster", F.lit(0))
+    # From here on, the window and the broadcast hold one row per segment.
     largest_first = Window.orderBy(F.count("*").desc(), F.min(PERIOD_ID))
     centres = clustered.groupBy("cluster").agg(
         F.row_number().over(largest_first).alias("segment"),

@@ -1,8 +1,12 @@
 """Letting the scan of a large table skip what a join would discard anyway."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from renewcast.functions.times import moment
+
 
 def key_span(rows: DataFrame, *keys: str) -> Column:
     """A filter for other tables: each key lies between its least and greatest value in ``rows``.
@@ -12,6 +16,7 @@ def key_span(rows: DataFrame, *keys: str) -> Column:
     """
     spans = rows.agg(*[F.struct(F.min(key), F.max(key)) for key in keys]).first()
     within = F.lit(True)
-    for key, (least, greatest) in zip(keys, spans):
+    for key, span in zip(keys, spans):
+        least, greatest = (moment(end) if isinstance(end, datetime) else end for end in span)
         within &= F.col(key).between(least, greatest)
     return within

@@ -37,19 +37,20 @@ class HotKeys:
         return F.xxhash64(*self.columns).isin(*self.hashes)
 
 
-def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
+def find_hot_keys(rows: DataFrame, *columns: str, distinct: bool = False) -> HotKeys:
     """Sample the key columns for values that alone would fill half a shuffle partition.
 
-    Runs one small job. At most 4,096 keys can each hold that large a share, which bounds what is
-    collected.
+    With ``distinct``, repeated rows count once. Runs one small job. At most 4,096 keys can each
+    hold that large a share, which bounds what is collected.
     """
     spark = rows.sparkSession
     min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))
     shares = min(max(2 * shuffle_partitions(spark), _MIN_SHARES), _MAX_SHARES)
     fraction = min(1.0, _HITS_PER_HOT_KEY / min_rows)
+    sample = rows.sample(fraction, seed=0)
     hits = dict(
-        rows.select(F.xxhash64(*columns).alias("key"))
-        .sample(fraction, seed=0)
+        (sample.distinct() if distinct else sample)
+        .select(F.xxhash64(*columns).alias("key"))
         .rollup("key")
         .count()
         .where(F.col("count") >= min_rows * fraction)
@@ -82,6 +83,24 @@ def join_parent(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_children(
+    parents: DataFrame, children: DataFrame, hot: HotKeys, spread_by: Sequence[str]
+) -> DataFrame:
+    """Left join of ``parents`` to their many ``children``.
+
+    Adaptive execution can't split the right side of a left join. Here the children of hot keys find
+    their parent by :func:`join_parent`, and all other parents are joined plainly.
+    """
+    keys = list(hot.columns)
+    if not hot:
+        return parents.join(children, keys, "left")
+    crowded = children.where(hot.matches())
+    others = parents.join(F.broadcast(crowded.select(*keys).distinct()), keys, "left_anti")
+    return others.join(children.where(~hot.matches()), keys, "left").unionByName(
+        join_parent(crowded, parents.where(hot.matches()), hot, spread_by)
+    )
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from renewcast import files
 from renewcast.model.classifier import ChurnModel
 from renewcast.model.examples import TRAIN, in_split
 from renewcast.operators.reshape import constant_rows
@@ -13,7 +14,6 @@ from renewcast.plans import reporting, training
 from renewcast.plans.run_folder import RunFolder
 from renewcast.runtime import concurrently, together
 from renewcast.settings import ModelSettings, RunDates
-from renewcast.sources import files
 from renewcast.sources.archive import Archive, run_folder_name, run_path
 from renewcast.sources.schemas import SOURCE_TABLES, ddl
 from renewcast.sources.snapshots import convert_snapshot, write_snapshot

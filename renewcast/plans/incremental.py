@@ -116,15 +116,16 @@ class StoredOrderFacts:
         stored = materialize(self._table.lookup(named))
         touched, nearby = stored.select("order_id"), key_span(stored, "order_id")
 
-        def of_touched(rows: DataFrame) -> DataFrame:
-            return join_lookup(rows.where(nearby), touched, ["order_id"], spread_by=["created_at"])
+        def of_touched(rows: DataFrame, value: str) -> DataFrame:
+            values = rows.where(nearby).select("order_id", value).distinct()
+            return join_lookup(values, touched, ["order_id"], spread_by=[value])
 
         former_tops = stored.select(
             "order_id", F.col("history_status").alias("status"), "expected_time", "created_at"
         )
         self._table.upsert(
             stored.select(*self._FIXED, F.lit(True).alias("touched"))
-            .transform(with_issues, of_touched(everything.issues))
-            .transform(with_ratings, of_touched(everything.ratings))
+            .transform(with_issues, of_touched(everything.issues, "issue_id"))
+            .transform(with_ratings, of_touched(everything.ratings, "rating"))
             .transform(with_punctuality, former_tops.unionByName(arrivals.histories))
         )

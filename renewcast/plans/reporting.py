@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from renewcast import files
 from renewcast.features.scoring import scoring_features, scoring_features_by_day
 from renewcast.functions.times import moment
 from renewcast.model.classifier import ChurnModel
@@ -14,7 +15,6 @@ from renewcast.model.risk import REPORT_SCHEMA, report_rows
 from renewcast.plans.run_folder import RunFolder, store
 from renewcast.runtime import together
 from renewcast.settings import midnight
-from renewcast.sources import files
 from renewcast.sources.csv_files import csv_writer, read_csv
 from renewcast.sources.tables import Tables
 

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from renewcast.sources import files
+from renewcast import files
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

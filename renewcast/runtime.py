@@ -9,7 +9,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from renewcast.sources import files
+from renewcast import files
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")

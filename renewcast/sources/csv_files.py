@@ -6,7 +6,7 @@ Only the difference between null and empty text is lost: both come back as null.
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from renewcast.sources import files
+from renewcast import files
 from renewcast.sources.schemas import Schema, name_at_source
 
 # RFC 4180. By default Spark escapes quotes with backslashes and trims what it writes.

@@ -7,10 +7,11 @@ from functools import cache, cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from renewcast import files
 from renewcast.functions.times import moment
 from renewcast.operators.pruning import key_span
 from renewcast.operators.skew import HotKeys, find_hot_keys
-from renewcast.sources import csv_files, files
+from renewcast.sources import csv_files
 from renewcast.sources.schemas import SOURCE_TABLES, Schema, ddl
 
 # The key of a billing period, under the name that orders and all results use for it.

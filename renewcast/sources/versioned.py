@@ -12,8 +12,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from renewcast import files
 from renewcast.operators.pruning import key_span
-from renewcast.sources import files
 from renewcast.sources.schemas import Schema, ddl
 
 _VERSION_FOLDER = re.compile(r"(full|changes)-(\d+)")
@@ -54,7 +54,7 @@ class VersionedTable:
         return untouched.select(*self.schema).union(current.select(*self.schema))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The stored rows that match a row of ``keys``, whose columns are ids or text."""
+        """The stored rows that match a row of ``keys`` on all of its columns."""
         if self.version() < 0:
             return self.read()
         nearby = self.read().where(key_span(keys, *keys.columns))

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from renewcast import files
 from renewcast.functions.orders import delivery_offset, is_delivered, is_off_time
 from renewcast.functions.times import minutes_between, time_slot
-from renewcast.sources import files
 from renewcast.sources.schemas import ddl
 from renewcast.streaming.base import Pace, launch
+from renewcast.streaming.repeats import distinct_in_lanes
 
 COMPLAINT_WINDOW_MINUTES = 24 * 60
 
@@ -23,14 +24,14 @@ def late_delivery_alerts(histories: DataFrame, issues: DataFrame) -> DataFrame:
     missed = (
         histories.where(is_delivered() & is_off_time(delivery_offset()))
         .select("order_id", F.col("created_at").alias("delivered_at"))
-        .distinct()
+        .transform(distinct_in_lanes)
         .withColumn("day", time_slot("delivered_at", COMPLAINT_WINDOW_MINUTES))
     )
     day = time_slot("reported_at", COMPLAINT_WINDOW_MINUTES)
     complaints = (
         issues.select("order_id", "issue_id", F.col("created_at").alias("reported_at"))
         .dropna()
-        .distinct()
+        .transform(distinct_in_lanes)
         .withColumn("day", F.explode(F.array(day - 1, day)))
     )
     wait = minutes_between("delivered_at", "reported_at")

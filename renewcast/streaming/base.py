@@ -11,8 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from renewcast import files
 from renewcast.runtime import cached, configured
-from renewcast.sources import files
 from renewcast.sources.schemas import SOURCE_TABLES, Schema, ddl
 from renewcast.sources.versioned import VersionedTable
 

@@ -17,6 +17,7 @@ from renewcast.operators.sequences import Sequences
 from renewcast.operators.skew import find_hot_keys
 from renewcast.runtime import cached
 from renewcast.streaming.base import AccumulatingTable, LiveTable
+from renewcast.streaming.repeats import first_arrivals
 
 SESSION_GAP_MINUTES = 30
 
@@ -41,7 +42,7 @@ class TopStatus(LiveTable):
         )
 
 
-class HourlyPunctuality(LiveTable):
+class HourlyPunctuality(AccumulatingTable):
     """Distinct delivery confirmations per clock hour: early, late, on time or without a promise."""
 
     schema = {
@@ -55,20 +56,20 @@ class HourlyPunctuality(LiveTable):
     key = ("hour_start",)
 
     def changes(self, stream: DataFrame) -> DataFrame:
+        confirmations = stream.where(is_delivered() & F.isnotnull("created_at"))
+        return first_arrivals(confirmations.select("order_id", "expected_time", "created_at"))
+
+    def add(self, batch: DataFrame, version: int) -> None:
         early, late = is_too_early(delivery_offset()), is_too_late(delivery_offset())
-        return (
-            stream.where(is_delivered() & F.isnotnull("created_at"))
-            .select("order_id", "expected_time", "created_at")
-            .distinct()
-            .groupBy(hour_of("created_at").alias("hour_start"))
-            .agg(
-                F.count("*").alias("confirmations"),
-                F.count_if(F.isnull("expected_time")).alias("no_promise"),
-                F.count_if(early).alias("too_early"),
-                F.count_if(late).alias("too_late"),
-                F.count_if(~early & ~late).alias("on_time"),
-            )
+        hours = batch.groupBy(hour_of("created_at").alias("hour_start")).agg(
+            F.count("*").alias("confirmations"),
+            F.count_if(F.isnull("expected_time")).alias("no_promise"),
+            F.count_if(early).alias("too_early"),
+            F.count_if(late).alias("too_late"),
+            F.count_if(~early & ~late).alias("on_time"),
         )
+        totals = [F.sum(name).alias(name) for name in self.schema if name not in self.key]
+        self.table.merge(hours, lambda counts: counts.groupBy(*self.key).agg(*totals), version)
 
 
 class PaymentRetrySessions(AccumulatingTable):
@@ -90,7 +91,7 @@ class PaymentRetrySessions(AccumulatingTable):
 
     def changes(self, stream: DataFrame) -> DataFrame:
         attempts = stream.where(is_declined() & F.isnotnull("created_at"))
-        return attempts.select("order_id", "status", "created_at").distinct()
+        return first_arrivals(attempts.select("order_id", "status", "created_at"))
 
     def add(self, batch: DataFrame, version: int) -> None:
         slots = batch.groupBy("order_id", time_slot("created_at", SESSION_GAP_MINUTES)).agg(

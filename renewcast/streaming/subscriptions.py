@@ -16,6 +16,7 @@ from renewcast.operators.skew import find_hot_keys
 from renewcast.runtime import cached
 from renewcast.sources.tables import PERIOD_ID, Tables
 from renewcast.streaming.base import AccumulatingTable
+from renewcast.streaming.repeats import first_arrivals
 
 
 def _in_period(orders: DataFrame, fixed: Tables) -> DataFrame:
@@ -93,7 +94,7 @@ class RatingAverages(AccumulatingTable):
     def changes(self, stream: DataFrame) -> DataFrame:
         # State compares keys by their bytes; adding 0 makes -0.0 and 0.0 the same rating.
         rating = (valid_rating() + 0.0).alias("rating")
-        return stream.select("order_id", rating).dropna().distinct()
+        return first_arrivals(stream.select("order_id", rating).dropna())
 
     def add(self, batch: DataFrame, version: int) -> None:
         per_order = batch.groupBy("order_id").agg(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from renewcast.operators import intervals, sampling, statistics
 from renewcast.operators.sequences import MaxBefore, Next, Position, RunningSum, Sequences, Total
-from renewcast.operators.skew import HotKeys, find_hot_keys, join_lookup, join_parent
+from renewcast.operators.skew import HotKeys, find_hot_keys, join_children, join_lookup, join_parent
 from renewcast.runtime import configured
 from tests.comparing import assert_same_rows
 
@@ -39,6 +39,7 @@ def test_finds_exactly_the_hot_keys(rows):
     assert not find_hot_keys(rows, "id")
     assert not find_hot_keys(rows.limit(0), "key")
     assert find_hot_keys(rows.where("key = 0"), "key")
+    assert not find_hot_keys(rows.select("key"), "key", distinct=True)
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -50,6 +51,14 @@ def test_salted_and_lookup_joins_equal_a_plain_join(spark, rows, how):
     assert_same_rows(join_lookup(rows, parents, ["key"], ["id"], how).collect(), expected)
 
 
+def test_parents_keep_all_children_and_stay_without_any(spark, rows):
+    parents = spark.range(80).select(F.col("id").alias("key"), (-F.col("id")).alias("name"))
+    hot = find_hot_keys(rows, "key")
+    for children in (rows, rows.where("key > 0")):
+        joined = join_children(parents, children, hot, ["id"])
+        assert_same_rows(joined.collect(), parents.join(children, "key", "left").collect())
+
+
 def test_a_salted_join_leaves_no_task_with_the_whole_hot_key(spark):
     many = spark.range(30_000).withColumn("key", F.greatest(F.col("id") - 10_000, F.lit(0)))
     parents = spark.range(30_000).toDF("key")

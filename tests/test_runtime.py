@@ -1,8 +1,7 @@
 import pytest
 from pyspark import SparkContext
 
-from renewcast import runtime
-from renewcast.sources import files
+from renewcast import files, runtime
 
 
 def test_scratch_folders_are_new_and_inside_the_shared_folder(spark, tmp_path):
