@@ -19,6 +19,7 @@ from renewcast.functions.orders import is_delivered
 from renewcast.runtime import together
 from renewcast.sources.tables import Tables
 
+# The names of the 17 features, in the column order of every feature table.
 FEATURES = (
     "last_order_rating",
     "last_failed_order",

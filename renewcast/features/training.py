@@ -94,6 +94,7 @@ def training_table(tables: Tables, dates: RunDates) -> DataFrame:
         "start_date",
         "end_date",
         "cancelled_at",
+        # The cohort holds no promoted period.
         F.lit(None).cast("long").alias("promo_id"),
         "fee",
         F.when(F.col("lapsed"), LAPSED).alias("no_renew"),

@@ -12,19 +12,21 @@ from renewcast.operators.sampling import among_lowest, draw, uniform
 from renewcast.runtime import materialize
 from renewcast.sources.tables import PERIOD_ID
 
-MODEL_INPUTS = (
-    "last_failed_order",
-    "last_order_OTIF",
-    "last_order_issue",
-    "subscription_type",
-    "delivered_orders",
-    "avg_rating",
-    "total_order_issues",
-    "payment_declined_orders",
-    "total_cancel",
-    "no_order_days",
-    "otif_late",
-)
+# The model's inputs, in the order of its feature vector, with their types as features.
+INPUT_TYPES = {
+    "last_failed_order": "boolean",
+    "last_order_OTIF": "boolean",
+    "last_order_issue": "boolean",
+    "subscription_type": "string",
+    "delivered_orders": "bigint",
+    "avg_rating": "double",
+    "total_order_issues": "bigint",
+    "payment_declined_orders": "bigint",
+    "total_cancel": "bigint",
+    "no_order_days": "bigint",
+    "otif_late": "double",
+}
+MODEL_INPUTS = tuple(INPUT_TYPES)
 COUNT_INPUTS = ("delivered_orders", "total_order_issues", "payment_declined_orders", "total_cancel")
 
 TEST_SHARE = Fraction(1, 5)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from renewcast.features.cohorts import CANCEL, LABEL, NEW, RENEW, has_label
 from renewcast.model.classifier import ChurnModel
-from renewcast.model.examples import MODEL_INPUTS, as_number
+from renewcast.model.examples import INPUT_TYPES, MODEL_INPUTS, as_number
 from renewcast.model.risk import in_outreach_window
 from renewcast.operators.reshape import constant_rows
 from renewcast.operators.sampling import with_random_position
@@ -72,7 +72,7 @@ def risk_reasons(model: ChurnModel, features: DataFrame, reasons: int = 3) -> Da
         *[F.percentile_approx(as_number(name), 0.5).alias(name) for name in MODEL_INPUTS]
     ).first()
     typical = {name: F.lit(medians[name]).cast("double") for name in MODEL_INPUTS}
-    as_input = {name: typical[name].cast(features.schema[name].dataType) for name in MODEL_INPUTS}
+    as_input = {name: typical[name].cast(kind) for name, kind in INPUT_TYPES.items()}
     as_input["subscription_type"] = F.lit(RENEW if medians["subscription_type"] else NEW)
 
     reported = features.where(in_outreach_window()).select(

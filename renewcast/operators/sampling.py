@@ -28,19 +28,21 @@ def uniform(id_column: str, seed: int, purpose: str) -> Column:
 def among_lowest(rows: DataFrame, draws: Column, count: int) -> Column:
     """A condition met by exactly the ``count`` rows with the lowest draws: an exact sample.
 
-    The rows are neither sorted nor shuffled. Each pass counts the draws by their next ten bits and
-    goes on with the one bucket that holds the cut, so ten billion rows take about four passes.
+    The rows are neither sorted nor shuffled. Each pass counts the draws in the 1,024 buckets of
+    their next ten bits, and goes on with the one bucket that holds the cut. Ten billion rows take
+    about four passes.
     """
     for shift in [*range(64 - _BITS_PER_PASS, 0, -_BITS_PER_PASS), 0]:
         bucket = F.shiftright(draws, shift)
-        for prefix, size in sorted(rows.groupBy(bucket).count().collect()):
-            if count <= size:
+        sizes = sorted(rows.groupBy(bucket).count().collect())
+        if count >= sum(size for _, size in sizes):
+            return F.lit(True)
+        for prefix, size in sizes:
+            if count < size:
                 break
             count -= size
-        else:
-            return F.lit(True)
-        if count in (0, size):
-            return bucket <= prefix if count else bucket < prefix
+        if count == 0:
+            return bucket < prefix
         rows = rows.where(bucket == prefix)
     raise ValueError("An exact sample needs unique ids.")
 

@@ -192,18 +192,14 @@ def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str) ->
 def _scan_in_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], steps: dict[str, Step]
 ) -> DataFrame:
+    slice_of_row = F.struct(F.struct(*keys).alias("group"), F.spark_partition_id().alias("number"))
     # Range boundaries come from a sample, so the slices are fixed before they are read twice.
     sliced = materialize(
         rows.repartitionByRange(*keys, *order)
         .sortWithinPartitions(*keys, *order)
-        .withColumns(
-            {
-                _SLICE: F.struct(*keys, F.spark_partition_id().alias("number")),
-                _INDEX: F.monotonically_increasing_id(),
-            }
-        )
+        .withColumns({_SLICE: slice_of_row, _INDEX: F.monotonically_increasing_id()})
     )
-    slices = Window.partitionBy(*[f"{_SLICE}.{key}" for key in keys]).orderBy(f"{_SLICE}.number")
+    slices = Window.partitionBy(f"{_SLICE}.group").orderBy(f"{_SLICE}.number")
     # At most one row per shuffle partition plus one per large group, whatever the data's size.
     carries = sliced.groupBy(_SLICE).agg(
         *[step.carry(slices).alias(f"_carry_{name}") for name, step in steps.items()]

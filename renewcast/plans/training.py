@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from renewcast import files
 from renewcast.features.cohorts import LABEL, label_counts
 from renewcast.features.training import training_table
 from renewcast.model.classifier import ChurnModel
 from renewcast.model.examples import (
-    MODEL_INPUTS,
+    INPUT_TYPES,
     TEST,
     TRAIN,
     in_split,
@@ -19,7 +20,8 @@ from renewcast.operators.reshape import union_all
 from renewcast.plans.run_folder import RunFolder, store
 from renewcast.runtime import together
 from renewcast.settings import ModelSettings, RunDates
-from renewcast.sources.csv_files import csv_writer
+from renewcast.sources.csv_files import csv_writer, read_csv
+from renewcast.sources.schemas import ddl
 from renewcast.sources.tables import PERIOD_ID, Tables
 
 LABEL_COUNTS_LOG = "label_counts"
@@ -40,6 +42,14 @@ def write_training_table(
     return stored
 
 
+def read_training_features(spark: SparkSession, run: RunFolder) -> DataFrame:
+    """Each subscription's inputs and label from the run's training table, or else its CSV copy."""
+    schema = {PERIOD_ID: "bigint", **INPUT_TYPES, LABEL: "string"}
+    if files.exists(spark, run.training_table) or not files.exists(spark, run.training_csv):
+        return spark.read.schema(ddl(schema)).parquet(run.training_table).distinct()
+    return read_csv(spark, run.training_csv, schema).distinct()
+
+
 def fit_and_save(features: DataFrame, run: RunFolder, settings: ModelSettings) -> DataFrame:
     """Merge, balance and split the features, and save a model of the train rows.
 
@@ -55,9 +65,7 @@ def train_model(spark: SparkSession, run: RunFolder, settings: ModelSettings) ->
 
     The metrics are those of the model as loaded back, so they vouch for what was saved.
     """
-    orders = spark.read.parquet(run.training_table)
-    features = orders.select(PERIOD_ID, *MODEL_INPUTS, LABEL).distinct()
-    examples = fit_and_save(features, run, settings)
+    examples = fit_and_save(read_training_features(spark, run), run, settings)
     scored = ChurnModel.load(run.model).score(examples)
     metrics = union_all(
         label_metrics(scored.where(in_split(split))).select(F.lit(split).alias("split"), "*")

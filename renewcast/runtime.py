@@ -17,7 +17,6 @@ Result = TypeVar("Result")
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -26,7 +25,7 @@ SESSION_DEFAULTS = {
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the library's defaults; without ``master``, spark-submit decides."""
+    """A session with the library's settings, then ``conf``; all else is left to spark-submit."""
     builder = SparkSession.builder.appName("renewcast")
     if master:
         builder = builder.master(master)

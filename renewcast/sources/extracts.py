@@ -10,10 +10,11 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from renewcast import files
 from renewcast.functions.numbers import holds
 from renewcast.operators.reshape import as_rows
 from renewcast.operators.skew import join_lookup
-from renewcast.runtime import materialize
+from renewcast.runtime import materialize, together
 from renewcast.sources.csv_files import without_zero_fraction
 from renewcast.sources.schemas import EXTRACT_LINES, SOURCE_TABLES
 from renewcast.sources.tables import read_parquet_table
@@ -84,11 +85,6 @@ def good_rows(judged: DataFrame) -> DataFrame:
     return judged.where(_is_good()).select("line_id", "region", "run_id", "run_at", *FIELDS)
 
 
-def rejected_lines(judged: DataFrame) -> DataFrame:
-    """The other lines, unchanged, with their outcome."""
-    return judged.where(~_is_good()).select(*EXTRACT_LINES, "outcome")
-
-
 def write_by_run(rows: DataFrame, path: str) -> DataFrame:
     """Store rows by region and run, replacing only the runs among them, and read the store back."""
     writer = rows.write.partitionBy("region", "run_id").option("partitionOverwriteMode", "dynamic")
@@ -97,6 +93,26 @@ def write_by_run(rows: DataFrame, path: str) -> DataFrame:
     return stored.select(*rows.columns).fillna("", ["region", "run_id"])
 
 
+def ingest(lines: DataFrame, folder: str) -> DataFrame:
+    """Store the good lines typed under ``rows`` and the others under ``quarantine``.
+
+    Every line ends up in exactly one of the two. Returns the stored rows.
+    """
+    judged = judge_lines(lines)
+    rows, _ = together(
+        lines.sparkSession,
+        lambda: write_by_run(good_rows(judged), files.join(folder, "rows")),
+        lambda: quarantine(judged, folder),
+    )
+    return rows
+
+
+def quarantine(judged: DataFrame, folder: str) -> DataFrame:
+    """Store the rejected lines unchanged, with their outcome, and read them back."""
+    rejected = judged.where(~_is_good()).select(*EXTRACT_LINES, "outcome")
+    return write_by_run(rejected, files.join(folder, "quarantine"))
+
+
 def fault_counts(judged: DataFrame) -> DataFrame:
     """Per run: its lines by outcome, the ids on several good lines, and whether it is ``clean``."""
     outcomes = (GOOD, *FAULTS)

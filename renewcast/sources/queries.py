@@ -1,7 +1,7 @@
 """Snapshot, export and archive queries over a folder of Parquet tables.
 
-Each writes to ``target``, by default a scratch folder that lasts as long as the application, and
-reports on what it reads back from there.
+Those that store something write to ``target``, by default a scratch folder that lasts as long as
+the application.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,18 +23,14 @@ def csv_snapshot(spark: SparkSession, folder: str, target: str | None = None) ->
 
 def extract_ingest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Turn raw export lines into typed subscription rows, stored by region and run."""
-    judged = extracts.judge_lines(extracts.read_lines(spark, folder))
-    return extracts.write_by_run(
-        extracts.good_rows(judged), target or scratch_folder(spark, "exports")
-    )
+    lines = extracts.read_lines(spark, folder)
+    return extracts.ingest(lines, target or scratch_folder(spark, "exports"))
 
 
 def extract_validation(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Count each export's faults by kind, and put the rejected lines in quarantine."""
     judged = extracts.judge_lines(extracts.read_lines(spark, folder))
-    extracts.write_by_run(
-        extracts.rejected_lines(judged), target or scratch_folder(spark, "quarantine")
-    )
+    extracts.quarantine(judged, target or scratch_folder(spark, "exports"))
     return extracts.fault_counts(judged)
 
 

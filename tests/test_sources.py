@@ -124,7 +124,7 @@ def test_each_line_gets_the_first_outcome_that_applies(spark):
 def test_the_quarantine_holds_every_rejected_line_unchanged(spark, awkward_folder, tmp_path):
     lines = extracts.read_lines(spark, awkward_folder)
     judged = extracts.judge_lines(lines)
-    quarantine = extracts.write_by_run(extracts.rejected_lines(judged), str(tmp_path))
+    quarantine = extracts.quarantine(judged, str(tmp_path))
     rejected = lines.join(extracts.good_rows(judged), "line_id", "left_anti")
     assert_same_rows(quarantine.drop("outcome").collect(), rejected.collect())
 
