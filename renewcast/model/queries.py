@@ -4,8 +4,7 @@ Those that need a saved model load it from ``model_run``, the folder of a finish
 they first fit and save their own; the same tables and seed give the same model.
 """
 
-from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,10 +29,10 @@ from renewcast.runtime import scratch_folder, together
 from renewcast.settings import QUERY_DATES, QUERY_MODEL, ModelSettings, RunDates
 from renewcast.sources.tables import PERIOD_ID, Tables
 
-HOLDOUT_FROM = datetime(2024, 3, 1)
-CALIBRATED_FROM = datetime(2024, 4, 1)
-SKEW_AS_OF = datetime(2024, 4, 30)
-BACKTEST_MONTHS = tuple(date(2024, month, 1) for month in range(1, 6))
+# Counted back from the end of the training window, whose last month is the first of them.
+HOLDOUT_MONTHS = 3
+CALIBRATED_MONTHS = 2
+BACKTEST_MONTHS = 5
 
 
 def model_examples(spark: SparkSession, folder: str, dates: RunDates = QUERY_DATES) -> DataFrame:
@@ -108,10 +107,12 @@ def feature_drift(spark: SparkSession, folder: str, dates: RunDates = QUERY_DATE
     return diagnostics.feature_drift(examples.model_examples(past), active)
 
 
-def train_score_skew(
-    spark: SparkSession, folder: str, dates: RunDates = QUERY_DATES, as_of: datetime = SKEW_AS_OF
-) -> DataFrame:
-    """How the same subscriptions look under the training rules and under the scoring rules."""
+def train_score_skew(spark: SparkSession, folder: str, dates: RunDates = QUERY_DATES) -> DataFrame:
+    """How the same subscriptions look under the training rules and under the scoring rules.
+
+    They are scored on the eve of the training window's last month.
+    """
+    as_of = dates.training_month(0) - timedelta(days=1)
     return diagnostics.train_score_skew(*_both_feature_sets(spark, folder, dates, as_of))
 
 
@@ -208,9 +209,9 @@ def out_of_time_scores(
     folder: str,
     dates: RunDates = QUERY_DATES,
     settings: ModelSettings = QUERY_MODEL,
-    cut: datetime = HOLDOUT_FROM,
 ) -> DataFrame:
-    """Later subscriptions scored by a model fitted only on earlier ones."""
+    """The training window's last three months, scored by a model of only the earlier ones."""
+    cut = dates.training_month(HOLDOUT_MONTHS - 1)
     return validation.out_of_time_scores(_features(spark, folder, dates), cut, settings)
 
 
@@ -219,10 +220,9 @@ def risk_decile_lift(
     folder: str,
     dates: RunDates = QUERY_DATES,
     settings: ModelSettings = QUERY_MODEL,
-    cut: datetime = HOLDOUT_FROM,
 ) -> DataFrame:
     """How many cancellations outreach would reach in each tenth of the out-of-time scores."""
-    return validation.risk_decile_lift(out_of_time_scores(spark, folder, dates, settings, cut))
+    return validation.risk_decile_lift(out_of_time_scores(spark, folder, dates, settings))
 
 
 def threshold_sweep(
@@ -230,10 +230,9 @@ def threshold_sweep(
     folder: str,
     dates: RunDates = QUERY_DATES,
     settings: ModelSettings = QUERY_MODEL,
-    cut: datetime = HOLDOUT_FROM,
 ) -> DataFrame:
     """Outreach volume against missed cancellations, over a grid of risk thresholds."""
-    return validation.threshold_sweep(out_of_time_scores(spark, folder, dates, settings, cut))
+    return validation.threshold_sweep(out_of_time_scores(spark, folder, dates, settings))
 
 
 def calibrated_risk(
@@ -241,12 +240,13 @@ def calibrated_risk(
     folder: str,
     dates: RunDates = QUERY_DATES,
     settings: ModelSettings = QUERY_MODEL,
-    cut: datetime = HOLDOUT_FROM,
-    calibrated_from: datetime = CALIBRATED_FROM,
 ) -> DataFrame:
-    """Out-of-time scores turned into probabilities that match the real cancellation rate."""
-    scores = out_of_time_scores(spark, folder, dates, settings, cut)
-    return validation.calibrated_risk(scores, calibrated_from)
+    """Out-of-time scores turned into probabilities that match the real cancellation rate.
+
+    The mapping is learned on the first held-out month and applied to the other two.
+    """
+    scores = out_of_time_scores(spark, folder, dates, settings)
+    return validation.calibrated_risk(scores, dates.training_month(CALIBRATED_MONTHS - 1))
 
 
 def model_tuning(
@@ -265,9 +265,9 @@ def rolling_backtest(
     folder: str,
     dates: RunDates = QUERY_DATES,
     settings: ModelSettings = QUERY_MODEL,
-    months: Sequence[date] = BACKTEST_MONTHS,
 ) -> DataFrame:
-    """Monthly retraining replayed, to see whether the model holds up over time."""
+    """Retraining replayed over the window's last five months, to see if the model holds up."""
+    months = [dates.training_month(back).date() for back in reversed(range(BACKTEST_MONTHS))]
     return validation.rolling_backtest(_features(spark, folder, dates), months, settings)
 
 

@@ -35,6 +35,11 @@ class RunDates:
         """The first day of the month being scored, and the day being scored."""
         return self.as_of.date().replace(day=1), self.as_of.date()
 
+    def training_month(self, months_back: int) -> datetime:
+        """The start of the training window's last month, or of a month that many before it."""
+        year, month = divmod(self.train_end.year * 12 + self.train_end.month - 1 - months_back, 12)
+        return datetime(year, month + 1, 1)
+
 
 @dataclass(frozen=True)
 class CohortRules:

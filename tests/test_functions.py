@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from renewcast.functions import numbers, orders, times
+from renewcast.settings import QUERY_DATES
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -42,6 +43,11 @@ def test_calendar_parts_ignore_the_time_zone(spark):
     ) == [datetime(2024, 3, 10, 2), date(2024, 3, 1), "2024-3-10", datetime(2024, 3, 9, 2, 30)]
 
 
+def test_training_months_count_back_across_the_year():
+    months = [QUERY_DATES.training_month(back) for back in (0, 2, 5)]
+    assert months == [datetime(2024, 5, 1), datetime(2024, 3, 1), datetime(2023, 12, 1)]
+
+
 def test_rounding_is_half_to_even_in_double_arithmetic(spark):
     rounded = spark.range(-2_000, 2_000).select(numbers.round_tenth(F.col("id") / 100))
     assert [row[0] for row in rounded.collect()] == list((np.arange(-2_000, 2_000) / 100).round(1))
