@@ -3,7 +3,7 @@
 Every change is written to a new folder and counts only once a marker file follows it, so a stopped
 writer leaves the previous state readable. An upsert writes just the changed rows; every few
 versions the table is written in full, which keeps reads short. Nothing is ever removed: folders
-older than the newest ``full-`` one can be expired by the storage's own rules. One writer at a time.
+older than the newest committed ``full-`` one can safely be expired. One writer at a time.
 """
 
 import re
