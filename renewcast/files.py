@@ -22,6 +22,18 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and root, so that it means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; fails if it is there already."""
     system, location = _locate(spark, path)

@@ -59,6 +59,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet: smaller, and later reads can skip columns.
+
+    The shuffle files that led to the table are released as soon as it is written.
+    """
+    spark = rows.sparkSession
+    path = files.join(scratch_folder(spark, purpose), "rows")
+    with configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
