@@ -6,6 +6,7 @@ across a whole document before they are read as UTF-8.
 """
 
 import base64
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +18,11 @@ from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 from renewcast.llm.corpus import packed, unpacked, whole_text
 from renewcast.llm.tokenizing import BatchEncoder
 from renewcast.llm.workers import in_batches, list_offsets, share
+from renewcast.sources.schemas import Schema, ddl
 
 # How the public 50k byte-level vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_BATCH_BYTES = 2 << 20
-
 
 def byte_characters() -> list[str]:
     """The character for each byte: itself if visible in Latin-1, else the next one from U+0100."""
@@ -107,17 +107,14 @@ class ByteBpe:
 
         Tokens that share a character both span it. Null and empty texts get empty lists.
         """
-        shared = share(docs.sparkSession, (self.encoder, self.table))
-        names = ("ids", "starts", "ends")
-
-        def tokens(texts: pa.Array) -> pa.Array:
-            encoder, table = shared.value
-            ids = encoder.encode(texts)
-            return pa.StructArray.from_arrays([ids, *table.spans(ids)], names)
+        kinds = dict.fromkeys(("ids", "starts", "ends"), "array<int>")
+        return self._encoded(docs, kinds, lambda table, ids: [ids, *table.spans(ids)])
 
-        kind = ", ".join(f"{name} array<int>" for name in names)
-        encoded = packed(docs, tokens=in_batches(tokens, kind, whole_text(), _BATCH_BYTES))
-        return unpacked(encoded.select("row", "tokens.*"), *names)
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """Add the ``ids`` of :meth:`encode` and the ``decoded_bytes`` that :meth:`decode` makes of
+        them. One worker does both, where chaining the two would take two per task."""
+        kinds = {"ids": "array<int>", "decoded_bytes": "binary"}
+        return self._encoded(docs, kinds, lambda table, ids: [ids, table.decode(ids)])
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add ``decoded_bytes`` and ``decoded_text`` for the lists in ``ids``; null counts as empty.
@@ -126,7 +123,22 @@ class ByteBpe:
         where a list starts or ends in the middle of it.
         """
         table = share(rows.sparkSession, self.table)
-        data = in_batches(lambda ids: table.value.decode(ids), "binary", F.col("ids"), _BATCH_BYTES)
+        data = in_batches(lambda ids: table.value.decode(ids), "binary", F.col("ids"))
         return rows.withColumn("decoded_bytes", data).withColumn(
             "decoded_text", whole_text("decoded_bytes")
         )
+
+    def _encoded(
+        self,
+        docs: DataFrame,
+        kinds: Schema,
+        columns: Callable[[ByteTable, pa.ListArray], list[pa.Array]],
+    ) -> DataFrame:
+        shared = share(docs.sparkSession, (self.encoder, self.table))
+
+        def tokens(texts: pa.Array) -> pa.Array:
+            encoder, table = shared.value
+            return pa.StructArray.from_arrays(columns(table, encoder.encode(texts)), list(kinds))
+
+        encoded = packed(docs, tokens=in_batches(tokens, ddl(kinds), whole_text()))
+        return unpacked(encoded.select("row", "tokens.*"), *kinds)

@@ -73,8 +73,8 @@ def simhash_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's byte-level token ids, and of the bytes that they decode to."""
     codec = ByteBpe.from_ranks(tokenizer_file(BYTE_RANKS))
-    encoded = codec.encode(read_table(spark, folder, "documents"))
-    return codec.decode(encoded.select("doc_id", "ids")).select("doc_id", *round_trip_digests())
+    decoded = codec.round_trip(read_table(spark, folder, "documents"))
+    return decoded.select("doc_id", *round_trip_digests())
 
 
 def round_trip_digests() -> list[Column]:
