@@ -47,8 +47,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def byte_bpe(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every row, and decode it again: its ``ids`` with digests of them and of the bytes."""
     codec = ByteBpe.from_ranks(tokenizer_file(BYTE_RANKS))
-    decoded = codec.decode(codec.encode(docs).select("doc_id", "source", "ids"))
-    return decoded.select("doc_id", *round_trip_digests(), "source", "ids")
+    return codec.round_trip(docs).select("doc_id", *round_trip_digests(), "source", "ids")
 
 
 STAGES = [
