@@ -1,9 +1,5 @@
 """Ready-made corpus queries. Each takes a session and a folder of Parquet tables."""
 
-import zlib
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +15,6 @@ from renewcast.llm.simhash import simhash_groups
 from renewcast.llm.token_counts import with_token_counts
 from renewcast.llm.token_files import read_token_files, write_token_files
 from renewcast.llm.tokenizing import BatchEncoder, tokenizer_file
-from renewcast.llm.workers import in_batches
 from renewcast.runtime import scratch_folder
 
 TRAINING_MIX = Mix(weights=(5, 2, 1), share=1.0, max_epochs=3)
@@ -115,15 +110,6 @@ def token_files(spark: SparkSession, folder: str, target: str | None = None) ->
     target = target or scratch_folder(spark, "token-files")
     encoder = BatchEncoder.from_file(tokenizer_file(WORD_VOCABULARY))
     write_token_files(read_table(spark, folder, "documents"), target, encoder, END_OF_DOCUMENT)
-    return read_token_files(spark, target).select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        in_batches(_crc32_of_ids, "long", F.col("ids")).alias("ids_crc32"),
-    )
-
-
-def _crc32_of_ids(ids: pa.ListArray) -> pa.Array:
-    offsets = ids.offsets.to_numpy()
-    each = np.split(ids.flatten().to_numpy().astype("<u4"), offsets[1:-1] - offsets[0])
-    return pa.array([zlib.crc32(document) for document in each], pa.int64())
+    n_tokens = (F.octet_length("ids") / 4).cast("long").alias("n_tokens")
+    found = read_token_files(spark, target, as_bytes=True)
+    return found.select("doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32"))

@@ -20,7 +20,7 @@ from renewcast import files
 from renewcast.llm.corpus import whole_text
 from renewcast.llm.token_shards import DOCUMENT, ShardReader, ShardWriter
 from renewcast.llm.tokenizing import BatchEncoder
-from renewcast.llm.workers import BATCH_BYTES, balanced_slices, byte_sizes, list_offsets, share
+from renewcast.llm.workers import BATCH_BYTES, balanced_slices, byte_sizes, share
 from renewcast.operators.sequences import RunningSum, Sequences
 from renewcast.runtime import stored
 
@@ -82,12 +82,13 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_token_files(
-    spark: SparkSession, folder: str, doc_ids: Sequence[int] | None = None
+    spark: SparkSession, folder: str, doc_ids: Sequence[int] | None = None, as_bytes: bool = False
 ) -> DataFrame:
     """``doc_id``, ``start`` (the ids of all documents before it) and ``ids``; a task per shard.
 
     With ``doc_ids``, only the shards and frames that hold those documents are touched, and unknown
-    ids give no row. Every frame that is read is held against its checksum.
+    ids give no row. Every frame that is read is held against its checksum. The ids come as a list,
+    or ``as_bytes``: little-endian unsigned 32-bit integers, which a loader can view without a copy.
     """
     uri = files.full_uri(spark, folder)
     wanted = None if doc_ids is None else np.unique(np.asarray(doc_ids, np.int64))
@@ -97,11 +98,11 @@ def read_token_files(
         for shard in (row for batch in batches for row in batch.to_pylist()):
             if wanted is None or _may_hold(shard, wanted):
                 with system.open_input_file(f"{path}/{shard['file']}") as source:
-                    yield from _documents(ShardReader(source), shard["start"], wanted)
+                    yield from _documents(ShardReader(source), shard["start"], wanted, as_bytes)
 
     shards = read_manifest(spark, folder)
     return shards.repartitionByRange(max(1, shards.count()), "shard").mapInArrow(
-        read_shards, "doc_id long, start long, ids array<int>"
+        read_shards, f"doc_id long, start long, ids {'binary' if as_bytes else 'array<int>'}"
     )
 
 
@@ -138,17 +139,17 @@ def _may_hold(shard: dict, wanted: np.ndarray) -> bool:
 
 
 def _documents(
-    reader: ShardReader, start: int, wanted: np.ndarray | None
+    reader: ShardReader, start: int, wanted: np.ndarray | None, as_bytes: bool
 ) -> Iterator[pa.RecordBatch]:
     numbers = np.arange(len(reader.documents)) if wanted is None else reader.find(wanted)
     for part in balanced_slices(reader.documents["n_tokens"][numbers], BATCH_BYTES // 4):
         records = reader.documents[numbers[part]]
-        ids = np.concatenate(list(reader.read(numbers[part]))).astype(np.int32)
-        offsets = pa.array(list_offsets(records["n_tokens"]), pa.int32())
+        each = reader.read(numbers[part])
+        ids = [own.astype("<u4").tobytes() if as_bytes else own.astype(np.int32) for own in each]
         yield pa.record_batch(
             {
                 "doc_id": pa.array(records["doc_id"].copy(), mask=records["unnamed"].copy()),
                 "start": start + reader.starts[numbers[part]],
-                "ids": pa.ListArray.from_arrays(offsets, ids),
+                "ids": ids,
             }
         )
