@@ -6,7 +6,10 @@ operations. The ids equal those of the whole text, at a fraction of the time and
 """
 
 import os
+import re
+import string
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
@@ -17,13 +20,14 @@ from tokenizers import Encoding, Tokenizer
 from renewcast.llm.workers import balanced_slices, byte_sizes, list_offsets
 
 _LIBRARY_BATCH_BYTES = 128 << 10
-_MEMO_BYTES = 24 << 20
+_MEMO_BYTES = 32 << 20
 
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_BE_SPACE = b"\x09\x0a\x0b\x0c\x0d\x1c\x1d\x1e\x1f\x20\xc2\xe1\xe2\xe3"
 
 # Meets every kind of boundary, to find out at which of them a tokenizer may be cut.
 _PROBE = "It's one of the  best: 12 345 (été).\nNew York,\n\nin a \n b\n's ... - ! x\t y <s> z\n1 "
+_PROBE += " ".join(f"word{mark} a{mark}b{mark}{mark}" for mark in string.punctuation)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -31,28 +35,33 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def cut(texts: pa.Array, separators: bytes) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts without nulls before each separator that ends a stretch of white space.
+@dataclass(frozen=True)
+class Boundaries:
+    """Texts are cut before each of the ``spaces`` that ends a stretch of white space, and before
+    each of the ``marks`` that follows an ASCII letter."""
 
-    Returns the pieces, which share the texts' memory, and the list offsets of each text's pieces.
-    """
-    texts = texts.cast(pa.large_string())
-    _, offsets, content = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]]
-    edges = bounds - bounds[0]
+    spaces: bytes = b""
+    marks: bytes = b""
+
+    def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The pieces of texts without nulls, sharing their memory, and each text's list offsets."""
+        texts = texts.cast(pa.large_string())
+        _, offsets, content = texts.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        data, edges = content[int(bounds[0]) : int(bounds[-1])].to_pybytes(), bounds - bounds[0]
+
+        def among(wanted: bytes) -> np.ndarray:
+            return np.frombuffer(data.translate(bytes(byte in wanted for byte in range(256))), bool)
 
-    is_start = np.zeros(len(data) + 1, bool)
-    for separator in separators:
-        is_start[:-1] |= data == separator
-    is_start[edges - 1] = False
-    found = np.flatnonzero(is_start)
-    is_start[found] = np.isin(data[found + 1], list(_MAY_BE_SPACE), invert=True, kind="table")
-    is_start[edges] = True
+        is_start = np.zeros(len(data) + 1, bool)
+        is_start[:-2] = among(self.spaces)[:-1] & ~among(_MAY_BE_SPACE)[1:]
+        is_start[edges - 1] = False
+        is_start[1:-1] |= among(string.ascii_letters.encode())[:-1] & among(self.marks)[1:]
+        is_start[edges] = True
 
-    starts = np.flatnonzero(is_start) + bounds[0]
-    pieces = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), content)
-    return pieces, np.searchsorted(starts, bounds)
+        starts = np.flatnonzero(is_start) + bounds[0]
+        pieces = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), content)
+        return pieces, np.searchsorted(starts, bounds)
 
 
 class _Memo:
@@ -67,33 +76,39 @@ class _Memo:
         self._values = pa.array([], kind)
 
     def lookup(self, pieces: pa.Array) -> pa.Array:
-        known = len(self._pieces)
-        coded = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        new = coded.dictionary[known:]
+        coded = pieces.dictionary_encode()
+        # The batch's distinct pieces make the smaller hash table, so the memo probes them.
+        places = pc.index_in(self._pieces, coded.dictionary).fill_null(-1).to_numpy()
+        numbers = np.full(len(coded.dictionary), -1)
+        numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = coded.dictionary.filter(numbers < 0)
+        numbers[numbers < 0] = len(self._pieces) + np.arange(len(new))
+
         computed = [
             pa.array(self._compute(new[part].to_pylist()), self._values.type)
             for part in balanced_slices(byte_sizes(new), _LIBRARY_BATCH_BYTES)
         ]
-        values = pa.concat_arrays([self._values, *computed])
-        kept = len(values)
-        while coded.dictionary[:kept].nbytes + values[:kept].nbytes > _MEMO_BYTES:
-            kept = kept * 3 // 4
-        self._pieces, self._values = coded.dictionary[:kept], values[:kept]
-        return values.take(coded.indices[known:])
+        self._pieces = pa.concat_arrays([self._pieces, new])
+        self._values = pa.concat_arrays([self._values, *computed])
+        found = self._values.take(numbers).take(coded.indices)
+        while self._pieces.nbytes + self._values.nbytes > _MEMO_BYTES:
+            kept = len(self._pieces) * 3 // 4
+            self._pieces, self._values = self._pieces[:kept], self._values[:kept]
+        return found
 
 
 class BatchEncoder:
     """A tokenizer for Arrow arrays of texts. It adds no special tokens, and never truncates or pads.
 
-    It cuts at spaces and line feeds, at spaces only, or not at all: whichever is the first to leave
-    the ids of a probe text unchanged.
+    It never cuts at a place that occurs inside a token. Of the rest it takes the finest boundaries
+    that leave the ids of a probe text unchanged, which may be none.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = Tokenizer.from_str(tokenizer.to_str())
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.separators = next(filter(self._may_cut_at, (b" \n", b" ", b"")))
+        self.boundaries = next(filter(self._keeps_ids, self._finest_first()))
 
     @classmethod
     def from_file(cls, path: str) -> "BatchEncoder":
@@ -106,12 +121,12 @@ class BatchEncoder:
 
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of tokens of each text. No list of ids is ever built."""
-        pieces, first_piece = cut(texts, self.separators)
+        pieces, first_piece = self.boundaries.cut(texts)
         return pa.array(np.diff(list_offsets(self._lengths.lookup(pieces).to_numpy())[first_piece]))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        pieces, first_piece = cut(texts, self.separators)
+        pieces, first_piece = self.boundaries.cut(texts)
         ids = self._ids.lookup(pieces)
         offsets = list_offsets(pc.list_value_length(ids).to_numpy())[first_piece]
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids.flatten())
@@ -130,7 +145,16 @@ class BatchEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
 
-    def _may_cut_at(self, separators: bytes) -> bool:
-        pieces, _ = cut(pa.array([_PROBE]), separators)
+    def _finest_first(self) -> list[Boundaries]:
+        tokens = "\0".join(self._tokenizer.get_vocab())
+        inside = set(re.findall(r"(?<=[A-Za-z])[^A-Za-z]|(?<=[^\0])[ \n]", tokens))
+        choices = [(" \n", string.punctuation), (" \n", ""), (" ", ""), ("", "")]
+        return [
+            Boundaries(*(bytes(ord(c) for c in kind if c not in inside) for kind in choice))
+            for choice in choices
+        ]
+
+    def _keeps_ids(self, boundaries: Boundaries) -> bool:
+        pieces, _ = boundaries.cut(pa.array([_PROBE]))
         whole, *parts = self._run([_PROBE, *pieces.to_pylist()])
         return whole.ids == [token for part in parts for token in part.ids]

@@ -12,7 +12,7 @@ from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 from renewcast.llm import queries, tokenizing
 from renewcast.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, byte_characters
 from renewcast.llm.token_counts import with_token_counts
-from renewcast.llm.tokenizing import BatchEncoder, cut, tokenizer_file
+from renewcast.llm.tokenizing import BatchEncoder, Boundaries, tokenizer_file
 from renewcast.llm.workers import balanced_slices
 from tests.llm.made_up import ODD_TEXTS, documents, odd_rows, plan_of
 
@@ -51,10 +51,15 @@ def test_batches_are_balanced_by_bytes_not_rows():
     assert found == [[4, 4], [4], [30], [0, 1, 1, 1, 7], [1]]
 
 
-def test_texts_are_cut_before_the_last_of_a_run_of_spaces():
-    pieces, first = cut(pa.array(["skipped", "a  b\nc ", "", " d"])[1:], b" \n")
-    assert pieces.to_pylist() == ["a ", " b", "\nc ", " d"]
-    assert first.tolist() == [0, 3, 3, 4]
+def test_texts_are_cut_before_the_last_of_a_run_of_spaces_and_after_words():
+    texts = pa.array(["skipped", "a  b,,\nc ", "", " d 1, e", ","])[1:]
+    pieces, first = Boundaries(spaces=b" \n", marks=b",").cut(texts)
+    assert pieces.to_pylist() == ["a ", " b", ",,", "\nc ", " d", " 1,", " e", ","]
+    assert first.tolist() == [0, 4, 4, 7, 8]
+
+
+def test_a_special_token_is_never_cut(word_encoder):
+    assert b"." in word_encoder.boundaries.marks and b"|" not in word_encoder.boundaries.marks
 
 
 @settings(deadline=None, max_examples=300, database=None)
@@ -74,12 +79,12 @@ def test_a_full_memo_changes_nothing(word_library, sample_texts, monkeypatch):
         assert encoder.encode(pa.array([text])).to_pylist() == [word_library.encode(text).ids]
 
 
-def test_a_tokenizer_whose_tokens_span_spaces_is_not_cut():
+def test_a_tokenizer_whose_tokens_span_spaces_is_not_cut_there():
     tokenizer = Tokenizer(models.WordLevel({"?": 0, "of the": 1}, unk_token="?"))
     tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(r"of the|\S+"), "removed", invert=True)
     tokenizer.enable_truncation(2)
     encoder = BatchEncoder(tokenizer)
-    assert encoder.separators == b""
+    assert b" " not in encoder.boundaries.spaces
     assert encoder.encode(pa.array(["one of the few"])).to_pylist() == [[0, 1, 0]]
 
 
