@@ -22,6 +22,7 @@ from renewcast.runtime import materialize
 
 _SLICE = "_slice"
 _INDEX = "_index"
+_TASK = "_task"
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
@@ -204,7 +205,11 @@ def _scan_in_slices(
     carries = sliced.groupBy(_SLICE).agg(
         *[step.carry(slices).alias(f"_carry_{name}") for name, step in steps.items()]
     )
-    within = Window.partitionBy(_SLICE).orderBy(_INDEX)
+    within = Window.partitionBy(_TASK, _SLICE).orderBy(_INDEX)
     results = {name: step.resume(within, F.col(f"_carry_{name}")) for name, step in steps.items()}
+    if not all(isinstance(step, Position) for step in steps.values()):
+        # A window needs a shuffle. One by hash would put several slices into the same task.
+        numbered = sliced.withColumn(_TASK, F.col(f"{_SLICE}.number"))
+        sliced = numbered.repartitionById(max(1, sliced.rdd.getNumPartitions()), _TASK)
     joined = sliced.join(F.broadcast(carries), _SLICE)
-    return joined.withColumns(results).drop(_INDEX, *carries.columns)
+    return joined.withColumns(results).drop(_INDEX, _TASK, *carries.columns)

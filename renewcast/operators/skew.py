@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from renewcast.runtime import shuffle_partitions
@@ -15,7 +15,7 @@ MAX_BROADCAST_ROWS_SETTING = "spark.renewcast.maxBroadcastRows"
 _MIN_HOT_ROWS = 10_000
 _MAX_BROADCAST_ROWS = 100_000
 _HITS_PER_HOT_KEY = 64
-_MIN_SHARES, _MAX_SHARES = 32, 4096
+_MIN_SHARES = 32
 
 
 @dataclass(frozen=True)
@@ -40,12 +40,12 @@ class HotKeys:
 def find_hot_keys(rows: DataFrame, *columns: str, distinct: bool = False) -> HotKeys:
     """Sample the key columns for values that alone would fill half a shuffle partition.
 
-    With ``distinct``, repeated rows count once. Runs one small job. At most 4,096 keys can each
-    hold that large a share, which bounds what is collected.
+    With ``distinct``, repeated rows count once. Runs one small job. At most two keys per partition
+    can each hold that large a share, which bounds what is collected.
     """
     spark = rows.sparkSession
     min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))
-    shares = min(max(2 * shuffle_partitions(spark), _MIN_SHARES), _MAX_SHARES)
+    shares = max(2 * shuffle_partitions(spark), _MIN_SHARES)
     fraction = min(1.0, _HITS_PER_HOT_KEY / min_rows)
     sample = rows.sample(fraction, seed=0)
     hits = dict(
@@ -101,6 +101,11 @@ def join_children(
     )
 
 
+def may_broadcast(spark: SparkSession, row_count: int) -> bool:
+    """Whether a narrow table of this many rows may be sent to every executor."""
+    return row_count <= int(spark.conf.get(MAX_BROADCAST_ROWS_SETTING, str(_MAX_BROADCAST_ROWS)))
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -109,7 +114,6 @@ def join_lookup(
     how: str = "inner",
 ) -> DataFrame:
     """Join a narrow table that ought to be small: broadcast if a count confirms it, else salted."""
-    limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, str(_MAX_BROADCAST_ROWS)))
-    if lookup.count() <= limit:
+    if may_broadcast(rows.sparkSession, lookup.count()):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return join_parent(rows, lookup, find_hot_keys(rows, *keys), spread_by, how)
