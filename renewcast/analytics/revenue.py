@@ -2,25 +2,24 @@
 
 from datetime import datetime
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from renewcast.features.behaviour import delivered_savings, with_fee
 from renewcast.features.cohorts import is_long_over, is_paid, paid_periods, start_order
 from renewcast.functions.numbers import from_cents, holds, money, or_zero, ratio
 from renewcast.functions.times import moment, month_of, months_through, plus_days
+from renewcast.operators import linear
+from renewcast.operators.reshape import union_all
 from renewcast.operators.sequences import Next, Position, Sequences
 from renewcast.operators.statistics import with_rank_from_top
-from renewcast.runtime import materialize
+from renewcast.runtime import materialize, stored
 from renewcast.settings import LAPSE_DAYS
 from renewcast.sources.tables import Tables
 
 MAX_TENURE = 12
 DISCOUNT_PER_PERIOD = 0.99
 
-_MAX_STATES = 6_000
-
 
 def lifetime_value(tables: Tables, today: datetime) -> DataFrame:
     """Each user's fees and savings over the paid periods begun by ``today``, ranked by fees.
@@ -111,13 +110,13 @@ def expected_remaining_value(tables: Tables, today: datetime) -> DataFrame:
 
     Renewals form a Markov chain whose states are a plan and the number of the user's period, with
     12 standing for 12 or more. A closed period moves to the state of its successor if that starts
-    in time, and otherwise leaves the chain. Spark counts the moves over all periods; the resulting
-    system has twelve unknowns per plan and is solved directly.
+    in time, and otherwise leaves the chain. Tenure only rises, so just the states of the last
+    tenure depend on each other. They are solved first, and each earlier tenure follows from the next.
     """
     renewed = F.col("next.start_date") < plus_days("end_date", LAPSE_DAYS)
     closed = is_long_over(today)
     periods = with_fee(paid_periods(tables), tables)
-    moves = materialize(
+    moves = stored(
         Sequences.by_key(periods, tables.busy_users)
         .scan(start_order(), no=Position(), next=Next(F.struct("start_date", "subscription_id")))
         .rows()
@@ -127,38 +126,36 @@ def expected_remaining_value(tables: Tables, today: datetime) -> DataFrame:
             "fee",
             F.when(closed & holds(renewed), F.col("next.subscription_id")).alias("next_plan"),
         )
-        .agg(F.count_if(closed).alias("periods"))
+        .agg(F.count_if(closed).alias("periods")),
+        "moves",
     )
+    state = ["subscription_id", "tenure"]
     stayed = F.sum(F.when(F.isnotnull("next_plan"), F.col("periods")))
     return (
-        moves.groupBy("subscription_id", "tenure")
+        moves.groupBy(*state)
         .agg(
             F.sum("periods").alias("closed_periods"),
             or_zero(ratio(stayed, F.sum("periods"))).alias("stay_rate"),
         )
-        .withColumn("expected_fees", _state_values(moves, plan_count=tables.plans.count()))
+        .join(_state_values(moves), state)
     )
 
 
-def _state_values(moves: DataFrame, plan_count: int) -> Column:
-    """Solve ``v = fee + discount * P v`` and return the solution as a lookup by state."""
-    if plan_count * MAX_TENURE > _MAX_STATES:
-        raise ValueError(f"{plan_count} plans give more than {_MAX_STATES} states to solve for.")
-    counted = moves.collect()
-    plans = sorted({move.subscription_id for move in counted})
-    if not plans:
-        return F.lit(None).cast("double")
-    first_state = {plan: number * MAX_TENURE for number, plan in enumerate(plans)}
-    size = len(plans) * MAX_TENURE
-    fees, closed, flows = np.zeros(size), np.zeros(size), np.zeros((size, size))
-    for move in counted:
-        state = first_state[move.subscription_id] + move.tenure - 1
-        fees[state] = move.fee
-        closed[state] += move.periods
-        if move.next_plan is not None:
-            following = first_state[move.next_plan] + min(move.tenure, MAX_TENURE - 1)
-            flows[state, following] = move.periods
-    chances = flows / np.maximum(closed, 1)[:, np.newaxis]
-    values = np.linalg.solve(np.eye(size) - DISCOUNT_PER_PERIOD * chances, fees)
-    plan_number = F.array_position(F.lit(plans).cast("array<long>"), F.col("subscription_id")) - 1
-    return F.lit(values.tolist())[(plan_number * MAX_TENURE + F.col("tenure") - 1).cast("int")]
+def _state_values(moves: DataFrame) -> DataFrame:
+    """Solve ``v = fee + discount * P v`` for every plan and tenure that occurs."""
+    closed = F.sum("periods").over(Window.partitionBy("subscription_id", "tenure"))
+    plan, weight = F.col("subscription_id"), DISCOUNT_PER_PERIOD * ratio("periods", closed)
+    onward = moves.select("tenure", plan, "next_plan", weight.alias("weight")).dropna()
+    fees = moves.select("tenure", plan, F.lit(None), F.col("fee").cast("double")).distinct()
+    terms = stored(onward.union(fees).toDF("tenure", "state", "next", "weight"), "terms")
+
+    def of_tenure(tenure: int) -> DataFrame:
+        return terms.where(F.col("tenure") == tenure).drop("tenure")
+
+    values = {MAX_TENURE: linear.solve(of_tenure(MAX_TENURE))}
+    for tenure in reversed(range(1, MAX_TENURE)):
+        values[tenure] = stored(linear.substituted(of_tenure(tenure), values[tenure + 1]), "values")
+    return union_all(
+        solved.select("state", F.lit(tenure).alias("tenure"), "weight")
+        for tenure, solved in values.items()
+    ).toDF("subscription_id", "tenure", "expected_fees")
