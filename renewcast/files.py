@@ -1,14 +1,25 @@
 """The few file operations that DataFrames lack, on any file system that Hadoop can address."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
+# The characters that Spark writes as %XX in the name of a partition folder, and its name for "".
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+_EMPTY = "__HIVE_DEFAULT_PARTITION__"
+
 
 def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def partition(root: str, **values: str) -> str:
+    """The folder that Spark gives these partition values; none can lead outside of ``root``."""
+    escaped = (_ESCAPED.sub(lambda hit: f"%{ord(hit[0]):02X}", text) for text in values.values())
+    return join(root, *[f"{name}={text or _EMPTY}" for name, text in zip(values, escaped)])
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
@@ -40,6 +51,12 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself has written during this run."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
+
+
 def new_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a folder with a new, random name. It alone is removed when the application ends."""
     path = join(parent, f"{prefix}-{uuid.uuid4().hex}")

@@ -1,11 +1,18 @@
 """Letting the scan of a large table skip what a join would discard anyway."""
 
+import math
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from renewcast.functions.times import moment
+from renewcast.operators.skew import may_broadcast
+from renewcast.runtime import materialize
+
+# Bare keys are much narrower than the rows of a lookup table, so more of them may be broadcast.
+_KEYS_PER_LOOKUP_ROW = 10
 
 
 def key_span(rows: DataFrame, *keys: str) -> Column:
@@ -14,9 +21,30 @@ def key_span(rows: DataFrame, *keys: str) -> Column:
     It keeps every row that could match one of ``rows``, so it never changes a join's result. Where
     ids grow with time and ``rows`` are recent, Parquet statistics rule out most files unread.
     """
-    spans = rows.agg(*[F.struct(F.min(key), F.max(key)) for key in keys]).first()
+    return _span_and_count(rows, keys)[0]
+
+
+def restriction(keys: DataFrame, exact: bool = True) -> Callable[[DataFrame], DataFrame]:
+    """A step that keeps the rows of any table that match a row of ``keys`` on all of its columns.
+
+    Scans are narrowed to the keys' span. Few keys are broadcast, so that the other rows never leave
+    the scan. Many are joined from a checkpoint, which lets adaptive execution split a hot one; or,
+    if the result needn't be ``exact``, that shuffle is spared and the rest of the span stays.
+    """
+    within, count = _span_and_count(keys, keys.columns)
+    if may_broadcast(keys.sparkSession, math.ceil(count / _KEYS_PER_LOOKUP_ROW)):
+        wanted = F.broadcast(keys)
+    elif exact:
+        wanted = materialize(keys.distinct())
+    else:
+        return lambda rows: rows.where(within)
+    return lambda rows: rows.where(within).join(wanted, keys.columns, "left_semi")
+
+
+def _span_and_count(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, int]:
+    count, *spans = rows.agg(F.count("*"), *[F.struct(F.min(k), F.max(k)) for k in keys]).first()
     within = F.lit(True)
     for key, span in zip(keys, spans):
         least, greatest = (moment(end) if isinstance(end, datetime) else end for end in span)
         within &= F.col(key).between(least, greatest)
-    return within
+    return within, count

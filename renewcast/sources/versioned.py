@@ -1,68 +1,86 @@
 """A keyed Parquet table that takes upserts atomically, for clusters without a table format.
 
 Every change is written to a new folder and counts only once a marker file follows it, so a stopped
-writer leaves the previous state readable. An upsert writes just the changed rows; every few
-versions the table is written in full, which keeps reads short. Nothing is ever removed: folders
-older than the newest committed ``full-`` one can safely be expired. One writer at a time.
+writer leaves the previous state readable. An upsert writes just the changed rows. To keep reads
+short, recent changes are merged with each other, and with the whole table only once they amount to
+half of it; so the work follows the changes, not the table's size. One writer at a time.
 """
 
 import re
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from renewcast import files
-from renewcast.operators.pruning import key_span
+from renewcast.operators.pruning import restriction
 from renewcast.sources.schemas import Schema, ddl
 
-_VERSION_FOLDER = re.compile(r"(full|changes)-(\d+)")
+_FOLDER_NAME = re.compile(r"(full|changes)-(\d+)(?:-from-(\d+))?")
 _MARKER = "_COMMITTED"
 _MAX_CHANGE_SETS = 8
+_FULL = -1
 
 
-class VersionedTable:
-    """The table at ``path``, with one row per ``key``; key columns are never null."""
+class _Folder(NamedTuple):
+    """Holds the changes of the versions ``first`` to ``last``, or all rows as of ``last``."""
+
+    first: int
+    last: int
+
+    @property
+    def name(self) -> str:
+        if self.first == _FULL:
+            return f"full-{self.last:010d}"
+        return f"changes-{self.last:010d}" + f"-from-{self.first:010d}" * (self.first < self.last)
+
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, key: Sequence[str]):
+class VersionedTable:
+    """The table at ``path``, with one row per ``key``; key columns are never null.
+
+    A folder that this object wrote is removed ``retained_versions`` after it was superseded, which
+    gives readers time to finish. Folders of earlier runs are left; see :meth:`superseded`.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        key: Sequence[str],
+        retained_versions: int = 30,
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = list(key)
+        self.retained_versions = retained_versions
+        self._written_and_last_live: dict[_Folder, int] = {}
 
     def version(self) -> int:
         """The number of the last committed version; -1 while there is none."""
-        live = self._live_folders()
-        return _number(live[-1]) if live else -1
+        return _version(self._live())
 
     def read(self) -> DataFrame:
         """The rows as of the last committed version."""
-        live = [files.join(self.path, name) for name in self._live_folders()]
-        if not live:
-            blank = [F.lit(None).cast(kind).alias(name) for name, kind in self.schema.items()]
-            return self.spark.range(0).select(*blank).limit(0)
-        full = self.spark.read.schema(ddl(self.schema)).parquet(live[0])
-        if len(live) == 1:
-            return full
-        logged = ddl({**self.schema, "_removed": "boolean", "_version": "bigint"})
-        changes = self.spark.read.schema(logged).parquet(*live[1:])
-        if len(live) > 2:
-            newest = F.max_by(F.struct(*changes.columns), "_version").alias("newest")
-            changes = changes.groupBy(*self.key).agg(newest).select("newest.*")
-        untouched = full.join(changes.select(*self.key), self.key, "left_anti")
-        current = changes.where(~F.col("_removed"))
-        return untouched.select(*self.schema).union(current.select(*self.schema))
+        return self._rows(self._live(), lambda rows: rows)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The stored rows that match a row of ``keys`` on all of its columns."""
-        if self.version() < 0:
-            return self.read()
-        nearby = self.read().where(key_span(keys, *keys.columns))
-        return nearby.join(keys.distinct(), keys.columns, "left_semi")
+        live = self._live()
+        return self._rows(live, restriction(keys)) if live else self.read()
+
+    def superseded(self) -> list[str]:
+        """The folders of older versions that no new read needs, for a retention job to expire."""
+        live = self._live()
+        older = (folder for folder in self._folders() if folder.last < _version(live))
+        return sorted(self._path(folder) for folder in older if folder not in live)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(self._typed(rows), "full", self._next_version(version))
+        whole = _Folder(_FULL, self._next_version(self._live(), version))
+        self._expire([self._commit(self._typed(rows), whole)])
 
     def upsert(
         self, rows: DataFrame, version: int | None = None, remove: DataFrame | None = None
@@ -71,19 +89,18 @@ class VersionedTable:
 
         ``rows`` are evaluated exactly once.
         """
-        version = self._next_version(version)
-        live = self._live_folders()
+        live = self._live()
         if not live:
             self.replace(rows, version)
             return
+        version = self._next_version(live, version)
         changes = self._typed(rows).withColumn("_removed", F.lit(False))
         if remove is not None:
             removals = remove.select(*self.key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         stamped = changes.withColumn("_version", F.lit(version).cast("long"))
-        self._commit(stamped, "changes", version)
-        if len(live) >= _MAX_CHANGE_SETS:
-            self._commit(self.read(), "full", version)
+        live.append(self._commit(stamped, _Folder(version, version)))
+        self._expire(self._compacted(live) if len(live) > _MAX_CHANGE_SETS else live)
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], version: int | None = None
@@ -92,19 +109,67 @@ class VersionedTable:
         known = self.lookup(rows.select(*self.key))
         self.upsert(combine(known.unionByName(self._typed(rows))), version)
 
-    def _live_folders(self) -> list[str]:
-        """The newest committed full version, followed by the committed changes since."""
-        names = filter(_VERSION_FOLDER.fullmatch, files.children(self.spark, self.path))
-        live = []
-        for name in sorted(names, key=lambda name: (_number(name), name), reverse=True):
-            if files.exists(self.spark, files.join(self.path, name, _MARKER)):
-                live.insert(0, name)
-                if name.startswith("full"):
-                    break
+    def _rows(self, live: list[_Folder], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        if not live:
+            blank = [F.lit(None).cast(kind).alias(name) for name, kind in self.schema.items()]
+            return self.spark.range(0).select(*blank).limit(0)
+        full = narrow(self.spark.read.schema(ddl(self.schema)).parquet(self._path(live[0])))
+        if len(live) == 1:
+            return full.select(*self.schema)
+        changes = self._changes(live[1:], narrow)
+        untouched = full.join(changes.select(*self.key), self.key, "left_anti")
+        current = changes.where(~F.col("_removed"))
+        return untouched.select(*self.schema).union(current.select(*self.schema))
+
+    def _changes(
+        self, folders: list[_Folder], narrow: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """The newest change of each key in these folders."""
+        logged = ddl({**self.schema, "_removed": "boolean", "_version": "bigint"})
+        changes = narrow(self.spark.read.schema(logged).parquet(*map(self._path, folders)))
+        if len(folders) == 1:
+            return changes
+        newest = F.max_by(F.struct(*changes.columns), "_version").alias("newest")
+        return changes.groupBy(*self.key).agg(newest).select("newest.*")
+
+    def _compacted(self, live: list[_Folder]) -> list[_Folder]:
+        """Merge from the oldest folder that is at most twice as large as all later ones together.
+
+        A row is thus rewritten only when its folder grows by half.
+        """
+        sizes = [files.total_bytes(self.spark, self._path(folder)) for folder in live]
+        outgrown = (at for at in range(len(live)) if sizes[at] <= 2 * sum(sizes[at + 1 :]))
+        start = next(outgrown, len(live) - 2)
+        rows = self._changes(live[start:], lambda rows: rows) if start else self.read()
+        merged = _Folder(live[start].first, live[-1].last)
+        return [*live[:start], self._commit(rows.sortWithinPartitions(*self.key), merged)]
+
+    def _expire(self, live: list[_Folder]) -> None:
+        for folder, last_live in list(self._written_and_last_live.items()):
+            if folder in live:
+                self._written_and_last_live[folder] = _version(live)
+            elif _version(live) - last_live > self.retained_versions:
+                files.remove(self.spark, self._path(folder))
+                del self._written_and_last_live[folder]
+
+    def _folders(self) -> list[_Folder]:
+        names = filter(None, map(_FOLDER_NAME.fullmatch, files.children(self.spark, self.path)))
+        return [
+            _Folder(_FULL if kind == "full" else int(first or last), int(last))
+            for kind, last, first in (name.groups() for name in names)
+        ]
+
+    def _live(self) -> list[_Folder]:
+        """The newest committed full version, then the fewest committed folders of changes since."""
+        live: list[_Folder] = []
+        for folder in sorted(self._folders(), key=lambda folder: (-folder.last, folder.first)):
+            needed = not live or folder.last < live[0].first
+            if needed and files.exists(self.spark, files.join(self._path(folder), _MARKER)):
+                live.insert(0, folder)
         return live
 
-    def _next_version(self, wanted: int | None) -> int:
-        current = self.version()
+    def _next_version(self, live: list[_Folder], wanted: int | None) -> int:
+        current = _version(live)
         if wanted is not None and wanted <= current:
             raise ValueError(f"{self.path} is at version {current} and can't go back to {wanted}.")
         return current + 1 if wanted is None else wanted
@@ -112,11 +177,15 @@ class VersionedTable:
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.select([F.col(name).cast(kind) for name, kind in self.schema.items()])
 
-    def _commit(self, rows: DataFrame, kind: str, version: int) -> None:
-        folder = files.join(self.path, f"{kind}-{version:010d}")
-        rows.write.mode("overwrite").parquet(folder)
-        files.create_marker(self.spark, files.join(folder, _MARKER))
+    def _path(self, folder: _Folder) -> str:
+        return files.join(self.path, folder.name)
+
+    def _commit(self, rows: DataFrame, folder: _Folder) -> _Folder:
+        rows.write.mode("overwrite").parquet(self._path(folder))
+        files.create_marker(self.spark, files.join(self._path(folder), _MARKER))
+        self._written_and_last_live[folder] = folder.last
+        return folder
 
 
-def _number(folder_name: str) -> int:
-    return int(_VERSION_FOLDER.fullmatch(folder_name).group(2))
+def _version(live: list[_Folder]) -> int:
+    return live[-1].last if live else -1
