@@ -1,13 +1,18 @@
 """CSV with headers that keeps every value, and is read back by column name with declared types.
 
 Only the difference between null and empty text is lost: both come back as null.
+
+A file whose values may hold line breaks can only be read from its start, by one task. A caller who
+knows that they don't passes ``single_line``; the claim is checked, and the file is read in parallel.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from renewcast import files
-from renewcast.sources.schemas import Schema, name_at_source
+from renewcast.sources.schemas import Schema, name_at_source, quoted
 
 # RFC 4180. By default Spark escapes quotes with backslashes and trims what it writes.
 _DIALECT = {
@@ -18,12 +23,26 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# How values must be spelled where a cast alone would round them, or guess at or drop a part.
+_SPELLINGS = {
+    "decimal(12,2)": r"[-+]?\d*+(\.\d{0,2}0*+)?",
+    "double": r"(?i)[-+]?([\d.]++(e[-+]?\d++)?|nan|inf|infinity)",
+    "timestamp_ntz": r"[-+]?\d{4,6}-\d\d-\d\d([ T]\d\d:\d\d(:\d\d(\.\d{1,6}0*+)?)?)?",
+    "boolean": "(?i)(true|false)",
+}
+
 # A file with line breaks inside fields can't be split, so no file may grow too large for one task.
 _MAX_ROWS_PER_FILE = 2_000_000
 
+Paths = str | list[str]
+
 
 class MissingColumnError(ValueError):
-    """A CSV header lacks a declared column."""
+    """A CSV header lacks a column that the job needs."""
+
+
+class LineBreakError(ValueError):
+    """A CSV file that was declared free of line breaks has a value with one."""
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
@@ -49,52 +68,98 @@ def table_path(folder: str, name: str) -> str:
     return files.join(folder, f"{name}.csv")
 
 
-def read_table(spark: SparkSession, folder: str, name: str, schema: Schema) -> DataFrame:
-    """Read a snapshot's table, which may also go by its name in the source database."""
+def find_table(spark: SparkSession, folder: str, name: str) -> str:
+    """The path of a table, which may also go by its name in the source database."""
     path = table_path(folder, name)
-    if not files.exists(spark, path):
-        path = table_path(folder, name_at_source(name))
-    return read_csv(spark, path, schema)
+    return path if files.exists(spark, path) else table_path(folder, name_at_source(name))
 
 
-def read_text_columns(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def read_text_columns(spark: SparkSession, path: Paths) -> DataFrame:
     """Every column of the files as text. Files that disagree on the header fail the read."""
     return _reader(spark, multi_line=True).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str | list[str], schema: Schema) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: Paths, schema: Schema, single_line: bool = False
+) -> DataFrame:
     """The declared columns, found by name and typed; their order and other columns don't matter.
 
     A missing column raises :class:`MissingColumnError`. A value that doesn't parse fails the job
-    that reads it, naming the file, the column and the value.
+    that reads it, naming the file, the column and the value. So does a record that is cut short.
     """
+    text = _text(spark, path, schema, schema, single_line)
+    return text.select([_typed(name, kind) for name, kind in schema.items()])
+
+
+def read_whole_csv(
+    spark: SparkSession,
+    path: Paths,
+    known: Schema,
+    needed: Collection[str],
+    single_line: bool = False,
+) -> DataFrame:
+    """Every column of the files. The ``needed`` ones are held to the rules of :func:`read_csv`.
+
+    Other ``known`` columns may be absent, and get their type if all their values are readable. The
+    rest stays text, so nothing that the job doesn't use can stop it or get lost.
+    """
+    text = _text(spark, path, known, needed, single_line)
+    kinds = {name: known.get(name, "string") for name in text.columns}
+    optional = [name for name, kind in kinds.items() if kind != "string" and name not in needed]
+    if optional:
+        tests = [(F.col(name) != "") & F.isnull(_parsed(name, kinds[name])) for name in optional]
+        damaged = text.agg(*map(F.bool_or, tests)).first()
+        kinds |= {name: "string" for name, is_damaged in zip(optional, damaged) if is_damaged}
+    return text.select([_typed(name, kind) for name, kind in kinds.items()])
+
+
+def without_zero_fraction(text: Column) -> Column:
+    return F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
+
+
+def _text(
+    spark: SparkSession, path: Paths, known: Schema, needed: Collection[str], single_line: bool
+) -> DataFrame:
     text = read_text_columns(spark, path)
-    missing = [name for name in schema if name not in text.columns]
+    missing = [name for name in needed if name not in text.columns]
     if missing:
         raise MissingColumnError(f"{path} lacks the column(s) {', '.join(missing)}.")
-    if all(schema.get(name, "string") != "string" for name in text.columns):
-        # Without free text no field holds a line break, and large files can be split.
-        text = _reader(spark, multi_line=False).schema(text.schema).csv(path)
-    return text.select([_typed(name, kind).alias(name) for name, kind in schema.items()])
+    if single_line:
+        _refuse_line_breaks(spark, path)
+    elif any(known.get(name, "string") == "string" for name in text.columns):
+        return text
+    return _reader(spark, multi_line=False).schema(text.schema).csv(path)
+
+
+def _refuse_line_breaks(spark: SparkSession, path: Paths) -> None:
+    """The line on which a value breaks off has an odd number of quotes."""
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    broken = spark.read.text(path).where(quotes % 2 == 1)
+    if found := broken.select("_metadata.file_path", F.left(line, F.lit(200))).first():
+        raise LineBreakError(f"A value in {found[0]} goes on after the line {found[1]!r}.")
 
 
 def _reader(spark: SparkSession, multi_line: bool):
+    # With pruning, the parser wouldn't notice that a record has too few or too many fields.
     return spark.read.options(
-        **_DIALECT, multiLine=multi_line, enforceSchema=False, mode="FAILFAST"
+        **_DIALECT, multiLine=multi_line, enforceSchema=False, mode="FAILFAST", columnPruning=False
     )
 
 
-def _typed(name: str, kind: str) -> Column:
+def _parsed(name: str, kind: str) -> Column:
     text = F.col(name)
-    if kind == "string":
-        return F.nullif(text, F.lit(""))
+    if kind in _SPELLINGS:
+        return F.when(text.rlike(rf"\A{_SPELLINGS[kind]}\z"), text.try_cast(kind))
     # Exporters that hold a nullable integer as a float spell 12 as "12.0".
-    spelled = without_zero_fraction(text) if kind in ("int", "bigint") else text
+    return without_zero_fraction(text).try_cast(kind)
+
+
+def _typed(name: str, kind: str) -> Column:
+    text = F.col(quoted(name))
+    if kind == "string":
+        return F.nullif(text, F.lit("")).alias(name)
     complaint = F.format_string(
         f"Unreadable {kind} '%s' in column {name} of %s", text, "_metadata.file_path"
     )
-    return F.when(text != "", F.coalesce(spelled.try_cast(kind), F.raise_error(complaint)))
-
-
-def without_zero_fraction(text: Column) -> Column:
-    return F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
+    return F.when(text != "", F.coalesce(_parsed(name, kind), F.raise_error(complaint))).alias(name)

@@ -5,6 +5,7 @@ with a third of the log, would leave nearly everything to one connection. Here t
 its rows in ever finer key ranges, and the slices are cut to hold about equally many rows.
 """
 
+import hashlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -66,7 +67,8 @@ class Database:
         )
 
     def tables(self) -> Tables:
-        return Tables(self.spark, self.read)
+        # The origin is written to a run's journal, and an address can hold a password.
+        return Tables(self.spark, self.read, hashlib.sha256(self.url.encode()).hexdigest())
 
     def read(self, name: str) -> DataFrame:
         """Every row and column of a source table, with column names in lower case."""

@@ -4,8 +4,9 @@ Spark's CSV parser repairs broken quoting and turns bad values into nulls. An im
 neither, so lines are held to RFC 4180 and to strict spellings here, and each gets an outcome.
 """
 
+from collections.abc import Iterator
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from renewcast.sources.tables import read_parquet_table
 GOOD = "good"
 FAULTS = ("bad_header", "bad_shape", "bad_value", "missing_key")
 
+RUN = ("region", "run_id")
 FIELDS = SOURCE_TABLES["user_subscriptions"]
 VALUES = tuple(name for name in FIELDS if name != "id")
 
@@ -85,32 +87,28 @@ def good_rows(judged: DataFrame) -> DataFrame:
     return judged.where(_is_good()).select("line_id", "region", "run_id", "run_at", *FIELDS)
 
 
-def write_by_run(rows: DataFrame, path: str) -> DataFrame:
-    """Store rows by region and run, replacing only the runs among them, and read the store back."""
-    writer = rows.write.partitionBy("region", "run_id").option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").parquet(path)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return stored.select(*rows.columns).fillna("", ["region", "run_id"])
-
-
 def ingest(lines: DataFrame, folder: str) -> DataFrame:
     """Store the good lines typed under ``rows`` and the others under ``quarantine``.
 
-    Every line ends up in exactly one of the two. Returns the stored rows.
+    Every line ends up in exactly one of the two. A run that was ingested before is replaced in
+    both, and other runs are left alone. Returns the stored rows.
     """
-    judged = judge_lines(lines)
-    rows, _ = together(
-        lines.sparkSession,
-        lambda: write_by_run(good_rows(judged), files.join(folder, "rows")),
-        lambda: quarantine(judged, folder),
-    )
-    return rows
+    return _with_blank_names(_ingest(lines, folder))
+
+
+def ingest_run_by_run(lines: DataFrame, folder: str) -> Iterator[DataFrame]:
+    """:func:`ingest` the lines, and give each stored run as a scan of just its folder, oldest first."""
+    rows = _ingest(lines, folder)
+    runs = rows.groupBy(*RUN).agg(F.min("run_at").alias("run_at")).orderBy("run_at", *RUN)
+    for run in runs.toLocalIterator():
+        own = reduce(and_, [F.col(name).eqNullSafe(run[name]) for name in RUN])
+        yield _with_blank_names(rows.where(own))
 
 
 def quarantine(judged: DataFrame, folder: str) -> DataFrame:
     """Store the rejected lines unchanged, with their outcome, and read them back."""
     rejected = judged.where(~_is_good()).select(*EXTRACT_LINES, "outcome")
-    return write_by_run(rejected, files.join(folder, "quarantine"))
+    return _with_blank_names(_replace_runs(judged, rejected, files.join(folder, "quarantine")))
 
 
 def fault_counts(judged: DataFrame) -> DataFrame:
@@ -185,6 +183,34 @@ def changes_between_exports(rows: DataFrame) -> DataFrame:
     )
 
 
+def _ingest(lines: DataFrame, folder: str) -> DataFrame:
+    judged = judge_lines(lines)
+    rows, _ = together(
+        lines.sparkSession,
+        lambda: _replace_runs(judged, good_rows(judged), files.join(folder, "rows")),
+        lambda: quarantine(judged, folder),
+    )
+    return rows
+
+
+def _replace_runs(judged: DataFrame, rows: DataFrame, path: str) -> DataFrame:
+    """Make ``rows`` all that the store at ``path`` holds of the runs in ``judged``."""
+    spark = rows.sparkSession
+    if files.exists(spark, path):
+        # A dynamic overwrite passes over a run without rows, which would keep its old ones.
+        for run in judged.select(*RUN).subtract(rows.select(*RUN)).toLocalIterator():
+            if files.exists(spark, emptied := files.partition(path, **run.asDict())):
+                rows.drop(*RUN).limit(0).write.mode("overwrite").parquet(emptied)
+    writer = rows.write.partitionBy(*RUN).option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def _with_blank_names(rows: DataFrame) -> DataFrame:
+    """An empty region or run id is read back from its folder's name as null."""
+    return rows.fillna("", list(RUN))
+
+
 def _is_good() -> Column:
     return F.col("outcome") == GOOD
 

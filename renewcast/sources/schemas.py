@@ -54,6 +54,26 @@ FEATURE_SOURCES: dict[str, Schema] = {
     "meal_ratings": {"order_id": "bigint", "rating": "double"},
 }
 
+# Scoring keeps promoted periods, so it doesn't ask which they are.
+SCORING_SOURCES: dict[str, Schema] = {
+    table: {name: kind for name, kind in schema.items() if name != "promo_id"}
+    for table, schema in FEATURE_SOURCES.items()
+}
+
+# The retention team's own records, which are no part of a snapshot.
+OUTREACH_TABLES: dict[str, Schema] = {
+    "outreach_flags": {
+        "user_subscription_id": "bigint",
+        "flagged_on": "timestamp_ntz",
+        "priority": "int",
+    },
+    "outreach_contacts": {
+        "user_subscription_id": "bigint",
+        "contacted_at": "timestamp_ntz",
+        "offer": "string",
+    },
+}
+
 EXTRACT_LINES: Schema = {
     "line_id": "bigint",
     "region": "string",
@@ -64,8 +84,13 @@ EXTRACT_LINES: Schema = {
 }
 
 
+def quoted(name: str) -> str:
+    """A column's name in a form that may hold spaces, dots and any other character."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def ddl(schema: Schema) -> str:
-    return ", ".join(f"{name} {kind}" for name, kind in schema.items())
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in schema.items())
 
 
 def name_at_source(table: str) -> str:

@@ -7,7 +7,7 @@ from renewcast.functions.numbers import or_zero
 from renewcast.operators.reshape import as_rows, union_all
 from renewcast.runtime import concurrently
 from renewcast.sources import csv_files
-from renewcast.sources.schemas import SOURCE_TABLES
+from renewcast.sources.schemas import FEATURE_SOURCES, SOURCE_TABLES, quoted
 from renewcast.sources.tables import Tables, parquet_path
 
 
@@ -19,12 +19,13 @@ def write_snapshot(source: Tables, folder: str) -> None:
 
 
 def convert_snapshot(spark: SparkSession, folder: str, typed_folder: str) -> int:
-    """Read a snapshot with the declared schemas and store it as Parquet; returns its row count.
+    """Store every column of a snapshot as Parquet, known ones typed; returns its row count.
 
-    An unreadable value shows at once, and later jobs can skip columns and files instead of each
-    parsing all of the text again.
+    A missing or unreadable column that the features need shows at once, and later jobs can skip
+    columns and files instead of each parsing all of the text again.
     """
-    raw, typed = Tables.from_csv(spark, folder), Tables.from_parquet(spark, typed_folder)
+    raw = Tables.from_export(spark, folder, FEATURE_SOURCES)
+    typed = Tables.from_parquet(spark, typed_folder)
 
     def convert(name: str) -> int:
         raw[name].write.mode("overwrite").parquet(parquet_path(typed_folder, name))
@@ -52,27 +53,31 @@ def key_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def column_profile(tables: Tables) -> DataFrame:
-    """Per table and column: rows, nulls, exact distinct values and, for text, total code points.
+    """The :func:`profile_of` each of the seven tables."""
 
-    Equal profiles of a source and its copy show that no value was lost or bent on the way.
-    """
-
-    def profile(table: str) -> DataFrame:
-        columns = [
-            {
-                "table_name": table,
-                "column_name": name,
-                "row_count": F.count("*"),
-                "null_count": F.count_if(F.isnull(name)),
-                "distinct_count": F.count_distinct(name),
-                "text_length": _text_length(name, kind),
-            }
-            for name, kind in SOURCE_TABLES[table].items()
-        ]
-        return tables[table].agg(as_rows(columns))
+    def profile(name: str) -> DataFrame:
+        return profile_of(tables[name]).select(F.lit(name).alias("table_name"), "*")
 
     return union_all(concurrently(tables.spark, profile, SOURCE_TABLES))
 
 
+def profile_of(rows: DataFrame) -> DataFrame:
+    """Per column: rows, nulls, exact distinct values and, for text, total code points.
+
+    Equal profiles of a source and its copy show that no value was lost or bent on the way.
+    """
+    columns = [
+        {
+            "column_name": name,
+            "row_count": F.count("*"),
+            "null_count": F.count_if(F.isnull(quoted(name))),
+            "distinct_count": F.count_distinct(quoted(name)),
+            "text_length": _text_length(quoted(name), kind),
+        }
+        for name, kind in rows.dtypes
+    ]
+    return rows.agg(as_rows(columns))
+
+
 def _text_length(name: str, kind: str) -> Column:
     return or_zero(F.sum(F.length(name))) if kind == "string" else F.lit(None).cast("long")

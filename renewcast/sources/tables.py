@@ -1,6 +1,6 @@
 """The seven source tables as one object that every job starts from."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from datetime import datetime
 from functools import cache, cached_property
 
@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from renewcast import files
 from renewcast.functions.times import moment
-from renewcast.operators.pruning import key_span
+from renewcast.operators.pruning import key_span, restriction
 from renewcast.operators.skew import HotKeys, find_hot_keys
 from renewcast.sources import csv_files
-from renewcast.sources.schemas import SOURCE_TABLES, Schema, ddl
+from renewcast.sources.schemas import OUTREACH_TABLES, SOURCE_TABLES, Schema, ddl
 
 # The key of a billing period, under the name that orders and all results use for it.
 PERIOD_ID = "user_subscription_id"
@@ -30,24 +30,66 @@ class Tables:
     """Opens each table when it is first needed.
 
     ``tables[name]`` is a table as stored. The properties rename each ``id`` to the name that other
-    tables know it by, so that joins can go by column name.
+    tables know it by, so that joins can go by column name. ``origin`` tells one source from another.
     """
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
+    def __init__(
+        self, spark: SparkSession, open_table: Callable[[str], DataFrame], origin: str = ""
+    ):
         self.spark = spark
+        self.origin = origin
         self._open = cache(open_table)
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, folder: str) -> "Tables":
-        """Tables stored as ``<folder>/<name>.parquet``."""
-        return cls(spark, lambda name: read_parquet_table(spark, folder, name, SOURCE_TABLES[name]))
+    def from_parquet(cls, spark: SparkSession, folder: str, whole: bool = False) -> "Tables":
+        """Tables stored as ``<folder>/<name>.parquet``.
+
+        They have the declared columns, or if ``whole``, all that the files have.
+        """
+
+        def open_table(name: str) -> DataFrame:
+            schema = (SOURCE_TABLES | OUTREACH_TABLES)[name]
+            if whole:
+                found = spark.read.parquet(parquet_path(folder, name)).dtypes
+                schema = {column: schema.get(column, kind) for column, kind in found}
+            return read_parquet_table(spark, folder, name, schema)
+
+        return cls(spark, open_table, files.full_uri(spark, folder))
 
     @classmethod
     def from_csv(
-        cls, spark: SparkSession, folder: str, schemas: Mapping[str, Schema] = SOURCE_TABLES
+        cls,
+        spark: SparkSession,
+        folder: str,
+        schemas: Mapping[str, Schema] = SOURCE_TABLES,
+        single_line: Collection[str] = (),
     ) -> "Tables":
-        """Tables stored as ``<folder>/<name>.csv``, each a file or a folder of files."""
-        return cls(spark, lambda name: csv_files.read_table(spark, folder, name, schemas[name]))
+        """Just the columns in ``schemas`` of ``<folder>/<name>.csv``, a file or a folder of files.
+
+        The tables named in ``single_line`` have no line breaks in their values.
+        """
+
+        def open_table(name: str) -> DataFrame:
+            path = csv_files.find_table(spark, folder, name)
+            return csv_files.read_csv(spark, path, schemas[name], name in single_line)
+
+        return cls(spark, open_table, files.full_uri(spark, folder))
+
+    @classmethod
+    def from_export(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        needed: Mapping[str, Schema],
+        single_line: Collection[str] = (),
+    ) -> "Tables":
+        """Like :meth:`from_csv`, but with every other column of the files beside the ``needed``."""
+
+        def open_table(name: str) -> DataFrame:
+            path, known = csv_files.find_table(spark, folder, name), SOURCE_TABLES[name]
+            return csv_files.read_whole_csv(spark, path, known, needed[name], name in single_line)
+
+        return cls(spark, open_table, files.full_uri(spark, folder))
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._open(name)
@@ -71,6 +113,12 @@ class Tables:
 
         return Tables(self.spark, open_table)
 
+    def near_orders(self, orders: DataFrame) -> "Tables":
+        """The tables with all child rows of these orders, and as few others as can be had cheaply."""
+        narrow = restriction(orders.select("order_id"), exact=False)
+        children = [name for name, schema in SOURCE_TABLES.items() if "order_id" in schema]
+        return self.replacing(**{name: narrow(self[name]) for name in children})
+
     @property
     def plans(self) -> DataFrame:
         return self["subscriptions"].withColumnRenamed("id", "subscription_id")

@@ -7,7 +7,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from renewcast.sources.schemas import SOURCE_TABLES
+from tests.made_up import SCHEMAS
 
 _DUCKDB_TYPES = {
     "INTEGER": "int",
@@ -19,7 +19,7 @@ _DUCKDB_TYPES = {
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with the folder's tables as views."""
     connection = duckdb.connect()
-    for name in (*SOURCE_TABLES, "extract_lines"):
+    for name in SCHEMAS:
         connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
     return connection
 

@@ -9,9 +9,9 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from renewcast.sources.schemas import EXTRACT_LINES, SOURCE_TABLES
+from renewcast.sources.schemas import EXTRACT_LINES, OUTREACH_TABLES, SOURCE_TABLES
 
-SCHEMAS = {**SOURCE_TABLES, "extract_lines": EXTRACT_LINES}
+SCHEMAS = {**SOURCE_TABLES, **OUTREACH_TABLES, "extract_lines": EXTRACT_LINES}
 
 AWKWARD_TEXTS = (
     None,
@@ -120,6 +120,21 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             ),
         ),
         "extract_lines": _extract_lines(dice),
+        **_outreach(dice, periods),
+    }
+
+
+def _outreach(dice: _Dice, periods: list[tuple]) -> dict[str, list[tuple]]:
+    def records(count: int, days: Sequence[int], values: Sequence) -> list[tuple]:
+        about = [dice.skewed(periods) for _ in range(count)] + [(-999, 0, None, None)]
+        ends = [(period[0], period[3] or datetime(2024, 6, 20)) for period in about]
+        rows = [(id_, dice.maybe(dice.near(end, days)), dice.choice(values)) for id_, end in ends]
+        return dice.with_repeats(rows)
+
+    offers = [None, "", " ", "none", "all", "Gift", " gift ", "gift\t", "Été", "été", 'a,"b"']
+    return {
+        "outreach_flags": records(700, [-15, -10, -10, -5], [1, 1, 2, 3, None, *range(4, 30)]),
+        "outreach_contacts": records(500, [-26, -16, -15, -10, -5, 0, 1], offers),
     }
 
 

@@ -4,6 +4,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from renewcast import files
 from renewcast.runtime import configured
 from renewcast.sources import csv_files, extracts, snapshots
 from renewcast.sources.archive import Archive
@@ -54,6 +55,50 @@ def test_an_unreadable_value_is_named(spark, tmp_path):
         rows.collect()
 
 
+@pytest.mark.parametrize(
+    ("kind", "value"),
+    [
+        ("double", "4d"),
+        ("double", "0x1p3"),
+        ("decimal(12,2)", "12.345"),
+        ("decimal(12,2)", "1e-3"),
+        ("timestamp_ntz", "2024-06-01 1"),
+        ("timestamp_ntz", "2024-06"),
+        ("timestamp_ntz", "2024-06-01 12:00:00+04:00"),
+        ("timestamp_ntz", "2024-06-01 12:00:00.0000001"),
+    ],
+)
+def test_a_damaged_value_is_never_bent_into_shape(spark, tmp_path, kind, value):
+    # The values are damaged on purpose for the test.
+    rows = csv_files.read_csv(spark, csv_file(tmp_path, f"x\n{value}\n"), {"x": kind})
+    with pytest.raises(Exception, match="Unreadable"):
+        rows.collect()
+
+
+@pytest.mark.parametrize("text", ["id,fee\n1\n", "id,fee\n1,2,3\n", "id,fee,note\n1,2\n"])
+def test_a_record_of_the_wrong_length_fails_the_read(spark, tmp_path, text):
+    with pytest.raises(Exception, match="MALFORMED"):
+        csv_files.read_csv(spark, csv_file(tmp_path, text), PLAN).select("id").collect()
+
+
+def test_a_file_declared_free_of_line_breaks_is_split(spark, tmp_path):
+    lines = "".join(f'"a, ""quoted"" note",{number},1.50\r\n' for number in range(2_000))
+    path = csv_file(tmp_path, f"note,id,fee\r\n{lines}")
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        for single_line, tasks in ((False, [1]), (True, [8, 9])):
+            rows = csv_files.read_csv(spark, path, PLAN, single_line)
+            assert sorted(row.id for row in rows.collect()) == list(range(2_000))
+            assert rows.groupBy(F.spark_partition_id()).count().count() in tasks
+
+
+@pytest.mark.parametrize("line_break", ["\n", "\r", "\r\n"])
+def test_an_untrue_declaration_stops_the_read(spark, tmp_path, line_break):
+    # Read line by line, the note's second half would pass for a record of its own.
+    path = csv_file(tmp_path, f'id,fee,note\n1,2,"see{line_break}3,4,below"\n')
+    with pytest.raises(csv_files.LineBreakError, match="plans.csv"):
+        csv_files.read_csv(spark, path, PLAN, single_line=True)
+
+
 def test_files_with_different_headers_are_never_mixed_up(spark, tmp_path):
     csv_file(tmp_path, "id,fee\n1,2\n", "a.csv")
     csv_file(tmp_path, "fee,id\n3,4\n", "b.csv")
@@ -129,6 +174,22 @@ def test_the_quarantine_holds_every_rejected_line_unchanged(spark, awkward_folde
     assert_same_rows(quarantine.drop("outcome").collect(), rejected.collect())
 
 
+@pytest.mark.parametrize("region", ["coast/β", ""])
+def test_ingesting_a_run_again_replaces_it_in_both_stores(spark, tmp_path, region):
+    def ingest(*lines: tuple[int, str, str]) -> list[list[int]]:
+        at = datetime(2024, 6, 1)
+        rows = [(number, region, run, at, HEADER, line) for number, run, line in lines]
+        good = extracts.ingest(spark.createDataFrame(rows, ddl(EXTRACT_LINES)), str(tmp_path))
+        rejected = spark.read.schema("line_id long").parquet(str(tmp_path / "quarantine"))
+        return [sorted(row.line_id for row in side.collect()) for side in (good, rejected)]
+
+    # The second line is damaged on purpose for the test.
+    good, bad = "1,2,,,,,,", "1,x,,,,,,"
+    assert ingest((1, "15:00", good), (2, "other", good), (3, "other", bad)) == [[1, 2], [3]]
+    assert ingest((1, "15:00", bad)) == [[2], [1, 3]]
+    assert ingest((1, "15:00", good)) == [[1, 2], [3]]
+
+
 def test_archiving_again_replaces_only_that_dataset(spark, tmp_path):
     archive = Archive(spark, str(tmp_path))
     runs = [("007", "a:b"), ("007", "A:b"), ("../x y", "50%=*?[é]{}#"), ("", "_hidden")]
@@ -167,6 +228,30 @@ def test_upserts_and_removals_survive_compaction(spark, tmp_path):
     assert all("-0000000000" not in file for file in table.read().inputFiles())
 
 
+def test_small_batches_neither_rewrite_a_large_table_nor_pile_up(spark, tmp_path):
+    def open_table() -> VersionedTable:
+        schema = {"id": "bigint", "step": "bigint"}
+        return VersionedTable(spark, str(tmp_path), schema, key=["id"], retained_versions=2)
+
+    open_table().replace(spark.range(200_000).withColumn("step", F.lit(-1)))
+    table = open_table()
+    for step in range(30):
+        changed = spark.range(step, step + 3, numPartitions=1).withColumn("step", F.lit(step))
+        table.upsert(changed, remove=spark.range(100 + step, 101 + step, numPartitions=1))
+        names = files.children(spark, str(tmp_path))
+        assert [name for name in names if name.startswith("full")] == ["full-0000000000"]
+        assert len(names) <= 13
+
+    expected = [(id_, min(id_, 29) if id_ < 32 else -1) for id_ in (*range(100), *range(130, 150))]
+    assert_same_rows(open_table().lookup(spark.range(150)).collect(), expected)
+    assert (table.version(), table.read().count()) == (30, 200_000 - 30)
+
+    for step in range(10):
+        table.upsert(spark.range(200_000).withColumn("step", F.lit(step)))
+    assert table.read().groupBy("step").count().collect() == [(9, 200_000)]
+    assert str(tmp_path / "full-0000000000") in table.superseded()
+
+
 def test_a_stopped_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), {"id": "bigint"}, key=["id"])
     table.replace(spark.range(3))
