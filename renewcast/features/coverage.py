@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from renewcast.features import cohorts
@@ -80,6 +80,19 @@ def training_funnel(tables: Tables, dates: RunDates) -> DataFrame:
     )
 
 
+def why_not_in_cohort() -> Column:
+    """Why a period, left-joined to the scored plans' ``fee``, is never scored; else null.
+
+    Further reasons can be chained on with ``when``.
+    """
+    return (
+        F.when(~holds(cohorts.is_paid()), "not_paid")
+        .when(F.isnull("fee"), "other_plan")
+        .when(cohorts.is_cancelled_early(), "early_cancel")
+        .when(cohorts.is_paused(), "paused")
+    )
+
+
 def scoring_exclusions(
     tables: Tables, as_of: datetime, rules: CohortRules = SCORING_RULES
 ) -> DataFrame:
@@ -95,10 +108,7 @@ def scoring_exclusions(
     )
     remaining_days = floor_days(moment(as_of), "end_date")
     outcome = (
-        F.when(~holds(cohorts.is_paid()), "not_paid")
-        .when(F.isnull("fee"), "other_plan")
-        .when(cohorts.is_cancelled_early(), "early_cancel")
-        .when(cohorts.is_paused(), "paused")
+        why_not_in_cohort()
         .when(F.isnull("delivered"), "no_orders")
         .when(~F.col("delivered"), "no_delivery")
         .when(~remaining_days.between(*OUTREACH_DAYS), "outside_window")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from renewcast.features import cohorts
 from renewcast.functions.numbers import ratio
+from renewcast.functions.orders import valid_rating
 from renewcast.operators.reshape import union_all
 from renewcast.settings import TRAINING_RULES, RunDates
 from renewcast.sources.tables import Tables
@@ -39,11 +40,15 @@ def feedback_lag(tables: Tables) -> DataFrame:
 
     Training sees all feedback, but scoring only what has come in. ``cumulative_share`` tells how
     complete the feedback on an order of that age is. Orders and feedback without a time are left
-    out.
+    out. A row that says "not rated" is no rating, and one without a kind is no issue.
     """
+    given = {
+        "rating": tables.ratings.where(F.isnotnull(valid_rating())),
+        "issue": tables.issues.where(F.isnotnull("issue_id")),
+    }
     feedback = union_all(
         rows.select(F.lit(kind).alias("kind"), "order_id", "created_at")
-        for kind, rows in (("rating", tables.ratings), ("issue", tables.issues))
+        for kind, rows in given.items()
     )
     lags = (
         feedback.groupBy("kind", "order_id")

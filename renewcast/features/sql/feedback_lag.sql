@@ -1,7 +1,9 @@
 WITH lags AS (
     SELECT kind, min(created_at::DATE - schedule_on::DATE)::INT AS lag_days
     FROM (SELECT 'rating' AS kind, order_id, created_at FROM meal_ratings
-          UNION ALL SELECT 'issue', order_id, created_at FROM order_issue)
+          WHERE rating <> -1 AND NOT isnan(rating)
+          UNION ALL SELECT 'issue', order_id, created_at FROM order_issue
+          WHERE issue_id IS NOT NULL)
     JOIN meal_orders ON id = order_id
     GROUP BY kind, order_id
 )
