@@ -48,11 +48,21 @@ def label_metrics(scored: DataFrame, flagged: Column | None = None) -> DataFrame
     ``flagged`` says which rows are taken for cancellations; by default, ``predicted_Y`` does.
     """
     counts = scored.agg(*confusion_counts(predicts_cancel() if flagged is None else flagged))
-    tp, fp, fn, tn = (F.col(name) for name in counts.columns)
+    return _for_both_labels(counts)
+
+
+def label_metrics_by(scored: DataFrame, groups: DataFrame) -> DataFrame:
+    """:func:`label_metrics` for each row of ``groups``, even one without scored rows, in one pass."""
+    counts = scored.groupBy(*groups.columns).agg(*confusion_counts(predicts_cancel()))
+    return _for_both_labels(groups.join(counts, groups.columns, "left").fillna(0), *groups.columns)
+
+
+def _for_both_labels(counts: DataFrame, *keys: str) -> DataFrame:
+    tp, fp, fn, tn = (F.col(name) for name in ("tp", "fp", "fn", "tn"))
     both_ways = as_rows(
         [
             {"positive_label": CANCEL, "tp": tp, "fp": fp, "fn": fn, "tn": tn},
             {"positive_label": RENEW, "tp": tn, "fp": fn, "fn": fp, "tn": tp},
         ]
     )
-    return counts.select(both_ways).select("positive_label", *metric_columns())
+    return counts.select(*keys, both_ways).select(*keys, "positive_label", *metric_columns())

@@ -4,24 +4,29 @@ Both take scored features by day. A subscription is on a day's list if it is in
 predicted to cancel, and not yet cancelled at that day's midnight.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from renewcast.functions.numbers import holds
+from renewcast.features.cohorts import chosen_plans
+from renewcast.features.coverage import why_not_in_cohort
+from renewcast.functions.numbers import holds, or_zero
+from renewcast.functions.times import moment
 from renewcast.model.metrics import predicts_cancel
 from renewcast.model.risk import in_outreach_window
 from renewcast.operators.reshape import as_rows
-from renewcast.sources.tables import PERIOD_ID
+from renewcast.settings import OUTREACH_DAYS, SCORING_RULES
+from renewcast.sources.tables import PERIOD_ID, Tables
 
 _FLAGGED = "flagged"
 
 
-def outreach_changes(scored: DataFrame, last_day: date) -> DataFrame:
-    """One row per day on which a subscription joins or leaves the list, through ``last_day``.
+def outreach_changes(scored: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """One row per day of the range on which a subscription joins or leaves the list.
 
-    A subscription stays in the report for up to eleven days; staff need only the changes.
+    ``scored`` must begin a day before ``first_day``, whose changes are those since that day. A
+    subscription stays in the report for up to eleven days; staff need only the changes.
     ``change`` is ``flagged``, or the reason for leaving: ``cancelled``, ``left_window``,
     ``risk_fell`` or, when it has no score that day, ``not_scored``.
     """
@@ -54,27 +59,63 @@ def outreach_changes(scored: DataFrame, last_day: date) -> DataFrame:
         )
         .where(standing == _FLAGGED)
         .select(PERIOD_ID, changes)
-        .where(F.isnotnull("change"))
+        .where(F.isnotnull("change") & (F.col("as_of") >= first_day))
     )
 
 
-def warning_lead_time(scored: DataFrame) -> DataFrame:
-    """Each subscription that was scored before it was cancelled, and when it was first flagged.
+def cancellations(tables: Tables, first_day: date, last_day: date) -> DataFrame:
+    """All periods cancelled on these days; ``exclusion`` says why one can't have been scored."""
+    cancelled_at, end = F.col("cancelled_at"), last_day + timedelta(days=1)
+    return (
+        tables.periods.where((cancelled_at >= moment(first_day)) & (cancelled_at < moment(end)))
+        .join(chosen_plans(tables, SCORING_RULES.plan_ids), "subscription_id", "left")
+        .select(PERIOD_ID, "cancelled_at", "end_date", why_not_in_cohort().alias("exclusion"))
+    )
+
+
+def first_reportable_day(cancelled: DataFrame) -> date | None:
+    """The earliest day on which one of these :func:`cancellations` entered the outreach window."""
+    return cancelled.where(F.isnull("exclusion")).agg(F.min(_enters_window())).first()[0]
+
+
+def warning_lead_time(cancelled: DataFrame, scored: DataFrame) -> DataFrame:
+    """Each of the :func:`cancellations`, with the day on which it was first flagged beforehand.
 
-    ``reported_days`` counts the earlier days on which it was in the outreach window; at 0, no model
-    could have warned. ``lead_days`` runs from the first flag to the date of the cancellation, and
-    is null if it never was flagged in time.
+    ``scored`` must reach back to the :func:`first_reportable_day`. ``reported_days`` counts the
+    earlier days in the outreach window, and ``lead_days`` runs from the first flag to the date of
+    the cancellation. Without a flag it is null, and ``outcome`` tells why in place of ``warned``:
+    ``low_risk``, ``not_paid``, ``other_plan``, ``early_cancel``, ``paused``, ``before_window``, or
+    ``not_scored`` for a period that had no score yet, mostly for want of a delivery.
+
+    Back-dated scores see ratings and issues that came in later, which flatters the leads a little.
     """
-    first_flagged = F.min(F.when(_standing() == _FLAGGED, F.col("as_of")))
-    return (
+    warnings = (
         scored.where(F.isnotnull("cancelled_at") & ~_is_already_cancelled())
-        .groupBy(PERIOD_ID, "cancelled_at")
+        .groupBy(PERIOD_ID)
         .agg(
             F.count_if(in_outreach_window()).alias("reported_days"),
-            first_flagged.alias("first_flagged"),
-            F.datediff("cancelled_at", first_flagged).alias("lead_days"),
+            F.min(F.when(_standing() == _FLAGGED, F.col("as_of"))).alias("first_flagged"),
         )
     )
+    outcome = (
+        F.when(F.isnotnull("first_flagged"), "warned")
+        .when(F.col("reported_days") > 0, "low_risk")
+        .when(F.isnotnull("exclusion"), F.col("exclusion"))
+        .when(F.col("cancelled_at") <= _enters_window().cast("timestamp_ntz"), "before_window")
+        .otherwise("not_scored")
+    )
+    return cancelled.join(warnings, PERIOD_ID, "left").select(
+        PERIOD_ID,
+        "cancelled_at",
+        or_zero("reported_days").alias("reported_days"),
+        "first_flagged",
+        F.datediff("cancelled_at", "first_flagged").alias("lead_days"),
+        outcome.alias("outcome"),
+    )
+
+
+def _enters_window() -> Column:
+    return F.date_sub(F.to_date("end_date"), max(OUTREACH_DAYS))
 
 
 def _is_already_cancelled() -> Column:

@@ -4,7 +4,7 @@ Those that need a saved model load it from ``model_run``, the folder of a finish
 they first fit and save their own; the same tables and seed give the same model.
 """
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,11 +29,6 @@ from renewcast.runtime import scratch_folder, together
 from renewcast.settings import QUERY_DATES, QUERY_MODEL, ModelSettings, RunDates
 from renewcast.sources.tables import PERIOD_ID, Tables
 
-# Counted back from the end of the training window, whose last month is the first of them.
-HOLDOUT_MONTHS = 3
-CALIBRATED_MONTHS = 2
-BACKTEST_MONTHS = 5
-
 
 def model_examples(spark: SparkSession, folder: str, dates: RunDates = QUERY_DATES) -> DataFrame:
     """The eleven model inputs, rounded and encoded, with equal subscriptions merged."""
@@ -175,8 +170,10 @@ def outreach_changes(
     model_run: str | None = None,
 ) -> DataFrame:
     """Who joins or leaves the outreach list on each day of the month so far, and why."""
-    model, features = _model_and_cohort(spark, folder, dates, settings, model_run, by_day=True)
-    return outreach.outreach_changes(model.score(features), last_day=dates.as_of.date())
+    first_day, last_day = dates.month_to_date
+    days = first_day - timedelta(days=1), last_day
+    model, features = _model_and_cohort(spark, folder, dates, settings, model_run, days)
+    return outreach.outreach_changes(model.score(features), first_day, last_day)
 
 
 def warning_lead_time(
@@ -187,8 +184,11 @@ def warning_lead_time(
     model_run: str | None = None,
 ) -> DataFrame:
     """For each cancellation of the month, how many days ahead the daily reports warned of it."""
-    model, features = _model_and_cohort(spark, folder, dates, settings, model_run, by_day=True)
-    return outreach.warning_lead_time(model.score(features))
+    first_day, last_day = dates.month_to_date
+    cancelled = outreach.cancellations(Tables.from_parquet(spark, folder), first_day, last_day)
+    days = min(outreach.first_reportable_day(cancelled) or last_day, last_day), last_day
+    model, features = _model_and_cohort(spark, folder, dates, settings, model_run, days)
+    return outreach.warning_lead_time(cancelled, model.score(features))
 
 
 def feature_importance(
@@ -211,7 +211,7 @@ def out_of_time_scores(
     settings: ModelSettings = QUERY_MODEL,
 ) -> DataFrame:
     """The training window's last three months, scored by a model of only the earlier ones."""
-    cut = dates.training_month(HOLDOUT_MONTHS - 1)
+    cut = dates.training_month(validation.HOLDOUT_MONTHS - 1)
     return validation.out_of_time_scores(_features(spark, folder, dates), cut, settings)
 
 
@@ -246,7 +246,8 @@ def calibrated_risk(
     The mapping is learned on the first held-out month and applied to the other two.
     """
     scores = out_of_time_scores(spark, folder, dates, settings)
-    return validation.calibrated_risk(scores, dates.training_month(CALIBRATED_MONTHS - 1))
+    cut = dates.training_month(validation.CALIBRATED_MONTHS - 1)
+    return validation.calibrated_risk(scores, cut)
 
 
 def model_tuning(
@@ -267,7 +268,7 @@ def rolling_backtest(
     settings: ModelSettings = QUERY_MODEL,
 ) -> DataFrame:
     """Retraining replayed over the window's last five months, to see if the model holds up."""
-    months = [dates.training_month(back).date() for back in reversed(range(BACKTEST_MONTHS))]
+    months = sorted(dates.training_month(back).date() for back in range(validation.BACKTEST_MONTHS))
     return validation.rolling_backtest(_features(spark, folder, dates), months, settings)
 
 
@@ -307,7 +308,7 @@ def _model_and_cohort(
     dates: RunDates,
     settings: ModelSettings,
     model_run: str | None,
-    by_day: bool = False,
+    days: tuple[date, date] | None = None,
 ) -> tuple[ChurnModel, DataFrame]:
     tables = Tables.from_parquet(spark, folder)
 
@@ -318,8 +319,8 @@ def _model_and_cohort(
         return ChurnModel.load(run.model)
 
     def cohort() -> DataFrame:
-        if by_day:
-            return scoring_features_by_day(tables, *dates.month_to_date, dates.today)
+        if days:
+            return scoring_features_by_day(tables, *days, dates.today)
         return scoring_features(tables, dates.as_of, dates.today)
 
     model, features = together(spark, saved_model, cohort)

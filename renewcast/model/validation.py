@@ -26,6 +26,11 @@ from renewcast.sources.tables import PERIOD_ID
 TUNING_GRID = ((3, 0.1), (3, 0.3), (6, 0.1), (6, 0.3))
 THRESHOLD_PERCENTS = range(0, 101, 5)
 
+# Counted back from the end of the training window, whose last month is the first of them.
+HOLDOUT_MONTHS = 3
+CALIBRATED_MONTHS = 2
+BACKTEST_MONTHS = 5
+
 _CALIBRATION_BINS = 1_000
 
 
@@ -34,12 +39,17 @@ def is_settled_by(cut: date | datetime) -> Column:
     return F.col("end_date") <= moment(cut - timedelta(days=TRAINING_RULES.lookahead_days))
 
 
+def fit_on_history(features: DataFrame, cut: datetime, settings: ModelSettings) -> ChurnModel:
+    """A model of the dated training features settled by ``cut``, merged and balanced."""
+    return ChurnModel.fit(_balanced_history(features, cut, settings.seed), settings)
+
+
 def out_of_time_scores(features: DataFrame, cut: datetime, settings: ModelSettings) -> DataFrame:
     """Score the subscriptions that start from ``cut`` with a model of those settled by then.
 
     ``features`` are dated training features. The scored rows keep their true label balance.
     """
-    model = ChurnModel.fit(_balanced_history(features, cut, settings.seed), settings)
+    model = fit_on_history(features, cut, settings)
     later = with_training_resolution(features.where(F.col("start_date") >= moment(cut)))
     return model.score(later).select(PERIOD_ID, "start_date", LABEL, "cancel_prob", PREDICTION)
 

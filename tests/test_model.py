@@ -217,6 +217,13 @@ def test_tuning_shares_even_folds_and_marks_one_best_setting(split):
     assert (rows.is_best == (rows.setting_no == means.idxmax())).all() and means.max() > 60
 
 
+def test_the_default_grid_crosses_two_depths_with_two_rates(split):
+    tuned = validation.model_tuning(split.where("split = 'train'"), ModelSettings(trees=1))
+    settings = [(1, 3, 0.1), (2, 3, 0.3), (3, 6, 0.1), (4, 6, 0.3)]
+    tried = tuned.select("setting_no", "max_depth", "learning_rate", "fold").collect()
+    assert sorted(tried) == [(*setting, fold) for setting in settings for fold in (1, 2, 3)]
+
+
 def test_importance_is_zero_for_a_constant_input(model, split):
     test = split.where("split = 'test'").withColumn("avg_rating", F.lit(4.0))
     rows = frame(explanation.feature_importance(model, test, seed=7), "position")
