@@ -9,7 +9,7 @@ from renewcast.features import cohorts, measures
 from renewcast.features.cohorts import CANCEL, LABEL, LAPSED, RENEW, has_label
 from renewcast.features.order_facts import counted_orders, with_issues, with_punctuality
 from renewcast.features.training import last_training_orders
-from renewcast.functions.numbers import money, ratio
+from renewcast.functions.numbers import holds, money, ratio
 from renewcast.functions.times import days_apart, month_of, plus_days
 from renewcast.operators.sequences import Next, Sequences
 from renewcast.operators.skew import find_hot_keys, join_children, join_parent
@@ -100,19 +100,27 @@ def trial_conversion(tables: Tables, today: datetime) -> DataFrame:
     )
 
 
-def promo_renewal(tables: Tables, today: datetime) -> DataFrame:
-    """Per promotion, how often a closed paid period was continued, against the full-price rate."""
-    continued = F.col("next_start") < plus_days("end_date", LAPSE_DAYS)
-    rates = materialize(
+def closed_periods(tables: Tables, today: datetime) -> DataFrame:
+    """Paid periods that are long over; ``continued`` if the user's next one started in time."""
+    continued = holds(F.col("next_start") < plus_days("end_date", LAPSE_DAYS))
+    return (
         Sequences.by_key(cohorts.paid_periods(tables), tables.busy_users)
         .scan(cohorts.start_order(), next_start=Next("start_date"))
         .rows()
         .where(cohorts.is_long_over(today))
+        .withColumn("continued", continued)
+    )
+
+
+def promo_renewal(tables: Tables, today: datetime) -> DataFrame:
+    """Per promotion, how often a closed paid period was continued, against the full-price rate."""
+    rates = materialize(
+        closed_periods(tables, today)
         .groupBy("promo_id")
         .agg(
             F.count("*").alias("period_count"),
             F.count("cancelled_at").alias("cancelled_periods"),
-            F.count_if(continued).alias("continued_periods"),
+            F.count_if("continued").alias("continued_periods"),
         )
         .withColumn("renewal_rate", ratio("continued_periods", "period_count"))
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from renewcast.analytics import churn, memberships, quality, revenue, service
+from renewcast.analytics import churn, memberships, quality, revenue, service, uplift
 from renewcast.settings import QUERY_DATES, RunDates
 from renewcast.sources.tables import Tables
 
@@ -56,6 +56,11 @@ def promo_renewal(spark: SparkSession, folder: str, dates: RunDates = QUERY_DATE
     return churn.promo_renewal(Tables.from_parquet(spark, folder), dates.today)
 
 
+def outreach_uplift(spark: SparkSession, folder: str, dates: RunDates = QUERY_DATES) -> DataFrame:
+    """Renewal of flagged subscribers who were contacted against those who weren't, by offer."""
+    return uplift.outreach_uplift(Tables.from_parquet(spark, folder), dates.today)
+
+
 def churn_by_experience(
     spark: SparkSession, folder: str, dates: RunDates = QUERY_DATES
 ) -> DataFrame:
