@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields, replace
 from datetime import date, datetime
 
@@ -11,14 +11,18 @@ from pyspark.sql import SparkSession
 
 from renewcast import files
 from renewcast.catalog import QUERIES
+from renewcast.features.training import dated_training_features
 from renewcast.plans import reporting, training
 from renewcast.plans.daily import DailyRun
+from renewcast.plans.intake import take_in_export
+from renewcast.plans.promotion import ModelRegistry
 from renewcast.plans.run_folder import RunFolder
+from renewcast.plans.worklist import publish_worklist
 from renewcast.runtime import build_session
-from renewcast.settings import QUERY_DATES, QUERY_MODEL, ModelSettings, RunDates
+from renewcast.settings import ModelSettings, OutreachRules, RunDates
 from renewcast.sources import snapshots
 from renewcast.sources.database import Database
-from renewcast.sources.schemas import FEATURE_SOURCES
+from renewcast.sources.schemas import FEATURE_SOURCES, SCORING_SOURCES, SOURCE_TABLES, Schema
 from renewcast.sources.tables import Tables
 from renewcast.streaming.alerts import LateDeliveryAlerts
 from renewcast.streaming.base import Pace, read_stream
@@ -46,6 +50,14 @@ _OPTIONS = {
     "run-id": {"help": "the scheduler's id of the run; using it again resumes or replaces the run"},
     "tables": {"help": "a folder of Parquet source tables"},
     "csv-tables": {"help": "a folder of CSV source tables"},
+    "single-line": {
+        "nargs": "+",
+        "default": (),
+        "choices": SOURCE_TABLES,
+        "metavar": "TABLE",
+        "help": "CSV tables whose values hold no line breaks, so that one file is read in parallel",
+    },
+    "registry": {"help": "the folder of model versions, of which one is serving"},
     "out": {"help": "the folder to store the result in"},
     "landing": {"help": "the folder in which Parquet files arrive, one subfolder per table"},
     "every": {"help": "keep running, with batches this far apart, such as '1 minute'"},
@@ -55,21 +67,24 @@ _OPTIONS = {
     "now": {**_TIME, "help": "the time from which outcomes are judged (default: --as-of)"},
     "first-day": {**_DATE, "help": "the first day to report on"},
     "last-day": {**_DATE, "help": "the last day to report on"},
+    "cut": {**_TIME, "help": "learn from what was settled by then, and test on later starts"},
+    "rest-days": {"type": int, "help": "the days for which a contacted user is left alone"},
+    "control-share": {"type": float, "help": "the share of users who are never called"},
     "trees": {"type": int, "help": "the number of boosted trees"},
     "max-depth": {"type": int, "help": "the depth of each tree"},
     "learning-rate": {"type": float, "help": "the weight of each further tree"},
-    "seed": {"type": int, "help": "the seed of the balancing, the split and the fit"},
+    "seed": {"type": int, "help": "the seed of all random draws"},
     "also-csv": {"action": "store_true", "help": "write a CSV copy of the table too"},
     "fresh": {"action": "store_true", "help": "redo all stages of an unfinished run"},
 }
-_SOURCE = "tables csv-tables"
+_SOURCE = "tables csv-tables single-line"
 _MODEL = "trees max-depth learning-rate seed"
 
 
 def snapshot(spark: SparkSession, args: Arguments) -> None:
     """Copy the source tables, by default from the database, into the run's raw CSV folders."""
     raw = RunFolder(args.run).raw
-    snapshots.write_snapshot(_source(spark, args), raw)
+    snapshots.write_snapshot(_whole_source(spark, args), raw)
     snapshots.key_summary(spark, raw).show()
 
 
@@ -77,7 +92,8 @@ def training_table(spark: SparkSession, args: Arguments) -> None:
     """Write the run's training table, by default from its raw CSV."""
     dates = RunDates(args.train_start, args.train_end, as_of=args.now, now=args.now)
     run = RunFolder(args.run)
-    training.write_training_table(_source(spark, args, run), run, dates, args.also_csv)
+    tables = _source(spark, args, FEATURE_SOURCES)
+    training.write_training_table(tables, run, dates, args.also_csv)
     spark.read.parquet(run.log(training.LABEL_COUNTS_LOG)).show()
 
 
@@ -86,25 +102,48 @@ def train(spark: SparkSession, args: Arguments) -> None:
     training.train_model(spark, RunFolder(args.run), _overridden(ModelSettings(), args)).show()
 
 
+def promote(spark: SparkSession, args: Arguments) -> None:
+    """Fit a new model version, and let it serve if it is no worse than the serving one."""
+    dates = RunDates(args.train_start, args.train_end, as_of=args.now, now=args.now)
+    features = dated_training_features(_whole_source(spark, args), dates)
+    registry, settings = ModelRegistry(spark, args.registry), _overridden(ModelSettings(), args)
+    registry.challenge(args.run_id, features, args.cut, args.cut, settings)
+    registry.standing().show()
+
+
 def report(spark: SparkSession, args: Arguments) -> None:
-    """Write the run's risk report with its saved model, by default from its raw CSV."""
-    run, now = RunFolder(args.run), args.now or args.as_of
-    reporting.publish_risk_report(_source(spark, args, run), run, args.as_of, now)
+    """Write the run's risk report with its own or the serving model, by default from its raw CSV."""
+    run, tables = _scoring_run(spark, args), _source(spark, args, SCORING_SOURCES)
+    reporting.publish_risk_report(tables, run, args.as_of, args.now or args.as_of)
     spark.read.parquet(run.log(reporting.COHORT_METRICS_LOG)).show()
 
 
+def worklist(spark: SparkSession, args: Arguments) -> None:
+    """Turn the run's risk report into the day's call list and control group."""
+    reported = reporting.read_risk_report(spark, RunFolder(args.run))
+    tables, rules = Tables.from_parquet(spark, args.tables), _overridden(OutreachRules(), args)
+    publish_worklist(reported, tables, args.out, args.as_of, rules).groupBy("action").count().show()
+
+
 def backfill(spark: SparkSession, args: Arguments) -> None:
-    """Write features and risk reports for a range of past days with the run's saved model."""
-    run, days = RunFolder(args.run), (args.first_day, args.last_day)
-    features = reporting.backfill_features(_source(spark, args, run), run, *days, args.now)
+    """Write features, risk reports and metrics for a range of past days with a saved model."""
+    run, days = _scoring_run(spark, args), (args.first_day, args.last_day)
+    tables = _source(spark, args, SCORING_SOURCES)
+    features = reporting.backfill_features(tables, run, *days, args.now)
     reporting.backfill_reports(features, run, *days, args.now)
+    reporting.backfill_metrics(features, run, *days)
+
+
+def intake(spark: SparkSession, args: Arguments) -> None:
+    """Archive another system's CSV export, with all its columns and its scoring features."""
+    run = (files.join(args.root, "archive"), args.region, args.run_id)
+    take_in_export(spark, args.csv_tables, *run, args.as_of, args.single_line).show(100)
 
 
 def daily(spark: SparkSession, args: Arguments) -> None:
     """Run or resume the daily job: snapshot, training table, model, report and archive."""
-    dates = RunDates(args.train_start, args.train_end, args.as_of, args.now or args.as_of)
-    settings = _overridden(ModelSettings(), args)
-    run = DailyRun(_source(spark, args), args.root, args.region, args.run_id, dates, settings)
+    dates, settings = _dates(args), _overridden(ModelSettings(), args)
+    run = DailyRun(_whole_source(spark, args), args.root, args.region, args.run_id, dates, settings)
     run.execute(resume=not args.fresh)
     run.journal.finished().orderBy("stage_no").show()
 
@@ -113,7 +152,7 @@ def stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a stored table current from arriving files; continues where it last stopped."""
     kind, streamed = STREAMS[args.name]
     needs_tables = kind in (ActivityCounters, RatingAverages)
-    job = kind(_source(spark, args) if needs_tables else spark, args.out)
+    job = kind(_whole_source(spark, args) if needs_tables else spark, args.out)
     streams = [read_stream(spark, files.join(args.landing, name), name) for name in streamed]
     job.start(*streams, pace=Pace(args.every)).awaitTermination()
 
@@ -121,10 +160,14 @@ def stream(spark: SparkSession, args: Arguments) -> None:
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query; show its first rows, or store all of them in a new Parquet folder."""
     function = QUERIES[args.name]
-    args.now = args.now or args.as_of
-    offered = {"dates": _overridden(QUERY_DATES, args), "settings": _overridden(QUERY_MODEL, args)}
-    accepted = offered.keys() & inspect.signature(function).parameters.keys()
-    result = function(spark, args.tables, **{name: offered[name] for name in accepted})
+    accepted, options = inspect.signature(function).parameters, {}
+    if "dates" in accepted:
+        if not (args.train_start and args.train_end and args.as_of):
+            raise SystemExit(f"{args.name} needs --train-start, --train-end and --as-of.")
+        options["dates"] = _dates(args)
+    if "settings" in accepted:
+        options["settings"] = _overridden(ModelSettings(), args)
+    result = function(spark, args.tables, **options)
     if args.out:
         result.write.parquet(args.out)
     else:
@@ -147,8 +190,11 @@ def build_parser() -> argparse.ArgumentParser:
     add(snapshot, "run", _SOURCE)
     add(training_table, "run train-start train-end now", f"also-csv {_SOURCE}")
     add(train, "run", _MODEL)
-    add(report, "run as-of", f"now {_SOURCE}")
-    add(backfill, "run first-day last-day now", _SOURCE)
+    add(promote, "registry run-id train-start train-end cut now", f"{_SOURCE} {_MODEL}")
+    add(report, "run as-of", f"now registry {_SOURCE}")
+    add(worklist, "run tables out as-of", "rest-days control-share seed")
+    add(backfill, "run first-day last-day now", f"registry {_SOURCE}")
+    add(intake, "csv-tables root region run-id as-of", "single-line")
     add(daily, "root region run-id train-start train-end as-of", f"now fresh {_SOURCE} {_MODEL}")
     add(stream, "landing out", f"every {_SOURCE}").add_argument("name", choices=STREAMS)
     add(
@@ -168,17 +214,31 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.job(SparkSession.getActiveSession() or build_session(), args)
 
 
-def _source(spark: SparkSession, args: Arguments, run: RunFolder | None = None) -> Tables:
-    """The tables named on the command line, else the run's snapshot, else the database."""
+def _source(spark: SparkSession, args: Arguments, needed: Mapping[str, Schema]) -> Tables:
+    """The tables named on the command line, else the run's snapshot; of CSV only what is needed."""
     if args.tables:
         return Tables.from_parquet(spark, args.tables)
-    if run:
-        return Tables.from_csv(spark, args.csv_tables or run.raw, FEATURE_SOURCES)
+    folder = args.csv_tables or RunFolder(args.run).raw
+    return Tables.from_csv(spark, folder, needed, args.single_line)
+
+
+def _whole_source(spark: SparkSession, args: Arguments) -> Tables:
+    """Every column of the tables named on the command line, else of the database."""
+    if args.tables:
+        return Tables.from_parquet(spark, args.tables, whole=True)
     if args.csv_tables:
-        return Tables.from_csv(spark, args.csv_tables)
+        return Tables.from_export(spark, args.csv_tables, FEATURE_SOURCES, args.single_line)
     return Database.from_settings(spark).tables()
 
 
+def _scoring_run(spark: SparkSession, args: Arguments) -> RunFolder:
+    return RunFolder(args.run, args.registry and ModelRegistry(spark, args.registry).serving_path())
+
+
+def _dates(args: Arguments) -> RunDates:
+    return RunDates(args.train_start, args.train_end, args.as_of, args.now or args.as_of)
+
+
 def _overridden(defaults, args: Arguments):
     """A copy of the settings with those fields changed that the command line gives."""
     given = {field.name: getattr(args, field.name) for field in fields(defaults)}

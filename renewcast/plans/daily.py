@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +13,12 @@ from renewcast.model.examples import TRAIN, in_split
 from renewcast.operators.reshape import constant_rows
 from renewcast.plans import reporting, training
 from renewcast.plans.run_folder import RunFolder
-from renewcast.runtime import concurrently, together
+from renewcast.runtime import concurrently, scratch_folder, together
 from renewcast.settings import ModelSettings, RunDates
 from renewcast.sources.archive import Archive, run_folder_name, run_path
 from renewcast.sources.schemas import SOURCE_TABLES, ddl
 from renewcast.sources.snapshots import convert_snapshot, write_snapshot
-from renewcast.sources.tables import Tables
+from renewcast.sources.tables import Tables, parquet_path
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +26,8 @@ REPORT_DATASET = "risk_report"
 MODEL_DATASET = "classifier"
 LOG_DATASETS = (training.LABEL_COUNTS_LOG, training.MODEL_METRICS_LOG, reporting.COHORT_METRICS_LOG)
 
+_CONVERTED = "_CONVERTED"
+
 
 class Journal:
     """An append-only record of a run's attempts and of the stages that each one finished.
@@ -49,7 +52,7 @@ class Journal:
     def begin(self, parameters: str, stage_count: int, resume: bool) -> tuple[int, int]:
         """Open an attempt; returns its number and how many stages it may skip.
 
-        It resumes only a run that is unfinished and was begun with the same parameters.
+        It resumes only a run that is unfinished and was begun with the same source and settings.
         """
         last = None
         if files.exists(self.spark, self.path):
@@ -123,7 +126,7 @@ class DailyRun:
             "report": self.publish_report,
             "archive": self.archive_outputs,
         }
-        parameters = repr((self.dates, self.settings))
+        parameters = repr((self.source.origin, self.dates, self.settings))
         attempt, done = self.journal.begin(parameters, len(stages), resume)
         for stage_no, (stage, work) in list(enumerate(stages.items(), start=1))[done:]:
             row_count = work()
@@ -132,7 +135,7 @@ class DailyRun:
 
     def take_snapshot(self) -> int:
         write_snapshot(self.source, self.work.raw)
-        return convert_snapshot(self.spark, self.work.raw, self.work.typed)
+        return self._convert_snapshot()
 
     def write_training_table(self) -> int:
         return training.write_training_table(self._snapshot(), self.work, self.dates).count()
@@ -147,14 +150,14 @@ class DailyRun:
 
     def archive_outputs(self) -> int:
         """Archive raw tables, model and logs, then the report; counts the raw and report rows."""
-        spark, work, raw = self.spark, self.work, self._snapshot()
+        spark, work, typed = self.spark, self.work, self._typed_snapshot()
         model_path = self.archive.path(self.region, self.run_id, "model", MODEL_DATASET)
 
         def keep_log(name: str) -> None:
             self._keep(spark.read.parquet(work.log(name)), "logs", name)
 
         def keep_raw(name: str) -> None:
-            self._keep(raw[name], "raw", name)
+            self._keep(spark.read.parquet(parquet_path(typed, name)), "raw", name)
 
         together(
             spark,
@@ -175,7 +178,23 @@ class DailyRun:
         )
 
     def _snapshot(self) -> Tables:
-        return Tables.from_parquet(self.spark, self.work.typed)
+        return Tables.from_parquet(self.spark, self._typed_snapshot())
+
+    def _typed_snapshot(self) -> str:
+        """The snapshot as Parquet. It lasts only for this attempt, so a restart converts again."""
+        if not files.exists(self.spark, files.join(self._scratch, _CONVERTED)):
+            self._convert_snapshot()
+        return self._scratch
+
+    def _convert_snapshot(self) -> int:
+        row_count = convert_snapshot(self.spark, self.work.raw, self._scratch)
+        if not files.exists(self.spark, marker := files.join(self._scratch, _CONVERTED)):
+            files.create_marker(self.spark, marker)
+        return row_count
+
+    @cached_property
+    def _scratch(self) -> str:
+        return scratch_folder(self.spark, "typed-snapshot")
 
     def _keep(self, rows: DataFrame, folder: str, dataset: str) -> None:
         self.archive.put(rows, self.region, self.run_id, folder, dataset)

@@ -10,9 +10,8 @@ from renewcast.features.order_facts import (
     with_punctuality,
     with_ratings,
 )
-from renewcast.operators.pruning import key_span
+from renewcast.operators.pruning import restriction
 from renewcast.operators.reshape import union_all
-from renewcast.operators.skew import join_lookup
 from renewcast.runtime import materialize
 from renewcast.sources import extracts
 from renewcast.sources.tables import PERIOD_ID, Tables
@@ -45,12 +44,6 @@ class CurrentSubscriptions:
         seen = rows.withColumns({"first_seen": F.col("run_at"), "last_seen": F.col("run_at")})
         self._table.merge(seen, self._newest)
 
-    def merge_run_by_run(self, rows: DataFrame) -> None:
-        """Merge each run on its own, oldest first, so that a stop loses at most one run's work."""
-        runs = rows.groupBy("run_id").agg(F.min("run_at").alias("run_at")).collect()
-        for run in sorted(runs, key=lambda run: run.run_at):
-            self.merge(rows.where(F.col("run_id") == run.run_id))
-
     @staticmethod
     def _newest(versions: DataFrame) -> DataFrame:
         return (
@@ -106,26 +99,24 @@ class StoredOrderFacts:
         self._table.replace(facts.withColumn("touched", F.lit(False)))
 
     def update(self, arrivals: Tables, everything: Tables) -> None:
-        """Replace the facts of the stored orders that the new issues, ratings or log rows name.
+        """Store the :meth:`changes`. Taking in the same arrivals again changes nothing."""
+        self._table.upsert(self.changes(arrivals, everything))
+
+    def changes(self, arrivals: Tables, everything: Tables) -> DataFrame:
+        """The new facts of the stored orders that the new issues, ratings or log rows name.
 
         ``everything`` holds all issues and ratings so far, the arrivals included: a value that an
-        order already had must count once. Taking in the same arrivals again changes nothing.
+        order already had must count once. Those of other orders are dropped before any other work.
         """
         new_rows = (arrivals.issues, arrivals.ratings, arrivals.histories)
-        named = union_all(rows.select("order_id") for rows in new_rows)
-        stored = materialize(self._table.lookup(named))
-        touched, nearby = stored.select("order_id"), key_span(stored, "order_id")
-
-        def of_touched(rows: DataFrame, value: str) -> DataFrame:
-            values = rows.where(nearby).select("order_id", value).distinct()
-            return join_lookup(values, touched, ["order_id"], spread_by=[value])
-
+        named = materialize(union_all(rows.select("order_id") for rows in new_rows).distinct())
+        stored, of_touched = materialize(self._table.lookup(named)), restriction(named)
         former_tops = stored.select(
             "order_id", F.col("history_status").alias("status"), "expected_time", "created_at"
         )
-        self._table.upsert(
+        return (
             stored.select(*self._FIXED, F.lit(True).alias("touched"))
-            .transform(with_issues, of_touched(everything.issues, "issue_id"))
-            .transform(with_ratings, of_touched(everything.ratings, "rating"))
+            .transform(with_issues, of_touched(everything.issues))
+            .transform(with_ratings, of_touched(everything.ratings))
             .transform(with_punctuality, former_tops.unionByName(arrivals.histories))
         )

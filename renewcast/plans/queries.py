@@ -11,10 +11,13 @@ from renewcast.features import training as features
 from renewcast.features.scoring import scoring_features
 from renewcast.functions.numbers import holds
 from renewcast.functions.times import moment
+from renewcast.model.validation import HOLDOUT_MONTHS
 from renewcast.plans import reporting, training
 from renewcast.plans.daily import DailyRun
 from renewcast.plans.incremental import CurrentSubscriptions, StoredOrderFacts
+from renewcast.plans.promotion import ModelRegistry
 from renewcast.plans.run_folder import RunFolder, store
+from renewcast.plans.worklist import publish_worklist
 from renewcast.runtime import scratch_folder, together
 from renewcast.settings import (
     QUERY_DATES,
@@ -22,11 +25,15 @@ from renewcast.settings import (
     QUERY_REGION,
     QUERY_RUN_ID,
     ModelSettings,
+    OutreachRules,
     RunDates,
 )
 from renewcast.sources import extracts
 from renewcast.sources.tables import Tables
 
+# How many months of history the first serving model is behind its challenger.
+INCUMBENT_AGE_MONTHS = 6
+
 
 def training_features(
     spark: SparkSession, folder: str, target: str | None = None, dates: RunDates = QUERY_DATES
@@ -90,14 +97,57 @@ def risk_report_backfill(
     settings: ModelSettings = QUERY_MODEL,
 ) -> DataFrame:
     """Write back-dated reports for the month up to the run date, with outcomes known since."""
-    tables, run = Tables.from_parquet(spark, folder), _run_folder(spark, target)
-    days = dates.month_to_date
-    by_day, _ = together(
-        spark,
-        lambda: reporting.backfill_features(tables, run, *days, dates.now),
-        lambda: training.fit_and_save(features.training_features(tables, dates), run, settings),
-    )
-    return reporting.backfill_reports(by_day, run, *days, dates.now)
+    run = _run_folder(spark, target)
+    by_day = _month_and_model(Tables.from_parquet(spark, folder), run, dates, settings)
+    return reporting.backfill_reports(by_day, run, *dates.month_to_date, dates.now)
+
+
+def backfill_metrics(
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    dates: RunDates = QUERY_DATES,
+    settings: ModelSettings = QUERY_MODEL,
+) -> DataFrame:
+    """Store the saved model's metrics on every day of the month up to the run date."""
+    run = _run_folder(spark, target)
+    by_day = _month_and_model(Tables.from_parquet(spark, folder), run, dates, settings)
+    return reporting.backfill_metrics(by_day, run, *dates.month_to_date)
+
+
+def outreach_worklist(
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    dates: RunDates = QUERY_DATES,
+    settings: ModelSettings = QUERY_MODEL,
+    rules: OutreachRules = OutreachRules(),
+) -> DataFrame:
+    """Turn the risk report into a call list, sparing recent contacts and a control group."""
+    run = _run_folder(spark, target)
+    report = risk_report(spark, folder, run.path, dates, settings)
+    return publish_worklist(report, Tables.from_parquet(spark, folder), run.path, dates.as_of, rules)
+
+
+def model_promotion(
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    dates: RunDates = QUERY_DATES,
+    settings: ModelSettings = QUERY_MODEL,
+) -> DataFrame:
+    """Retrain, and let the candidate serve if it is no worse on the window's last three months.
+
+    An empty registry is first given an incumbent, fitted on what was settled half a year earlier.
+    """
+    registry = ModelRegistry(spark, target or scratch_folder(spark, "models"))
+    history = features.dated_training_features(Tables.from_parquet(spark, folder), dates)
+    cut = dates.training_month(HOLDOUT_MONTHS - 1)
+    if registry.comparisons().isEmpty():
+        earlier = dates.training_month(HOLDOUT_MONTHS - 1 + INCUMBENT_AGE_MONTHS)
+        registry.challenge("incumbent", history, earlier, cut, settings)
+    registry.challenge("candidate", history, cut, cut, settings)
+    return registry.standing()
 
 
 def daily_refresh(
@@ -108,7 +158,8 @@ def daily_refresh(
     settings: ModelSettings = QUERY_MODEL,
 ) -> DataFrame:
     """Run the whole daily job, and return the risk report from the archive."""
-    source, root = Tables.from_parquet(spark, folder), target or scratch_folder(spark, "daily")
+    source = Tables.from_parquet(spark, folder, whole=True)
+    root = target or scratch_folder(spark, "daily")
     run = DailyRun(source, root, QUERY_REGION, QUERY_RUN_ID, dates, settings)
     run.execute()
     return run.archived_report()
@@ -117,8 +168,9 @@ def daily_refresh(
 def subscription_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Merge each raw export into a stored table of current subscriptions."""
     table = CurrentSubscriptions(spark, target or scratch_folder(spark, "subscriptions"))
-    judged = extracts.judge_lines(extracts.read_lines(spark, folder))
-    table.merge_run_by_run(extracts.good_rows(judged))
+    lines = extracts.read_lines(spark, folder)
+    for run in extracts.ingest_run_by_run(lines, scratch_folder(spark, "exports")):
+        table.merge(run)
     return table.read()
 
 
@@ -137,5 +189,17 @@ def order_facts_merge(
     return facts.read()
 
 
+def _month_and_model(
+    tables: Tables, run: RunFolder, dates: RunDates, settings: ModelSettings
+) -> DataFrame:
+    """Fit and save the run's model while storing the month's features, and return those."""
+    by_day, _ = together(
+        tables.spark,
+        lambda: reporting.backfill_features(tables, run, *dates.month_to_date, dates.now),
+        lambda: training.fit_and_save(features.training_features(tables, dates), run, settings),
+    )
+    return by_day
+
+
 def _run_folder(spark: SparkSession, target: str | None) -> RunFolder:
     return RunFolder(target or scratch_folder(spark, "run"))

@@ -1,4 +1,4 @@
-"""The scoring jobs: today's risk report, and features and reports for a range of past days."""
+"""The scoring jobs: today's risk report, and features, reports and metrics of past days."""
 
 from collections.abc import Callable
 from datetime import date, datetime, timedelta
@@ -10,10 +10,10 @@ from renewcast import files
 from renewcast.features.scoring import scoring_features, scoring_features_by_day
 from renewcast.functions.times import moment
 from renewcast.model.classifier import ChurnModel
-from renewcast.model.metrics import label_metrics
+from renewcast.model.metrics import label_metrics, label_metrics_by
 from renewcast.model.risk import REPORT_SCHEMA, report_rows
 from renewcast.plans.run_folder import RunFolder, store
-from renewcast.runtime import together
+from renewcast.runtime import materialize, together
 from renewcast.settings import midnight
 from renewcast.sources.csv_files import csv_writer, read_csv
 from renewcast.sources.tables import Tables
@@ -36,7 +36,7 @@ def write_risk_report(
     The logged metrics cover the whole scored cohort, in which open periods count as renewals.
     """
     spark = features.sparkSession
-    scored = ChurnModel.load(run.model).score(features)
+    scored = ChurnModel.load(run.scoring_model).score(features)
     report = report_rows(scored, moment(as_of), now).select(*REPORT_SCHEMA)
     together(
         spark,
@@ -55,10 +55,7 @@ def backfill_features(
 ) -> DataFrame:
     """Store the scoring features of each day of the range, and return these days as stored."""
     features = scoring_features_by_day(tables, first_day, last_day, midnight(now))
-    days = _days(first_day, last_day)
-    folders = _replace_days(features, days, run.features_by_day, _parquet_writer)
-    reader = tables.spark.read.schema(features.schema).option("basePath", run.features_by_day)
-    return reader.parquet(*folders).select(*features.columns)
+    return _store_days(features, _days(first_day, last_day), run.features_by_day)
 
 
 def backfill_reports(
@@ -69,13 +66,29 @@ def backfill_reports(
     ``features`` come from :func:`backfill_features`. Outcomes are those known at ``now``, so the
     reports show how earlier warnings turned out.
     """
-    scored = ChurnModel.load(run.model).score(features)
+    scored = ChurnModel.load(run.scoring_model).score(features)
     as_of = F.col("as_of").cast("timestamp_ntz")
     reports = report_rows(scored, as_of, now).select("as_of", *REPORT_SCHEMA)
     folders = _replace_days(reports, _days(first_day, last_day), run.reports_by_day, csv_writer)
     return read_csv(features.sparkSession, folders, REPORT_SCHEMA)
 
 
+def backfill_metrics(
+    features: DataFrame, run: RunFolder, first_day: date, last_day: date
+) -> DataFrame:
+    """Store the saved model's metrics for each day of the range, and return these days as stored.
+
+    ``features`` come from :func:`backfill_features`. Each day gets what a run for that date would
+    log: its whole cohort counts, open periods as renewals. A day without subscriptions gets zeros.
+    """
+    days = _days(first_day, last_day)
+    calendar = features.sparkSession.range(len(days), numPartitions=1).select(
+        F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("as_of")
+    )
+    metrics = label_metrics_by(ChurnModel.load(run.scoring_model).score(features), calendar)
+    return _store_days(materialize(metrics), days, run.metrics_by_day)
+
+
 def _days(first_day: date, last_day: date) -> list[date]:
     return [first_day + timedelta(days=number) for number in range((last_day - first_day).days + 1)]
 
@@ -84,6 +97,12 @@ def _parquet_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("parquet").mode("overwrite")
 
 
+def _store_days(rows: DataFrame, days: list[date], path: str) -> DataFrame:
+    folders = _replace_days(rows, days, path, _parquet_writer)
+    reader = rows.sparkSession.read.schema(rows.schema).option("basePath", path)
+    return reader.parquet(*folders).select(*rows.columns)
+
+
 def _replace_days(
     rows: DataFrame, days: list[date], path: str, writer: Callable[[DataFrame], DataFrameWriter]
 ) -> list[str]:

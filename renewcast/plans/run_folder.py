@@ -15,16 +15,15 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class RunFolder:
+    """A run's own folder. With ``served_model``, it scores with the model saved there instead."""
+
     path: str
+    served_model: str | None = None
 
     @property
     def raw(self) -> str:
         return files.join(self.path, "raw")
 
-    @property
-    def typed(self) -> str:
-        return files.join(self.path, "typed")
-
     @property
     def training_table(self) -> str:
         return files.join(self.path, "training", "orders.parquet")
@@ -37,6 +36,10 @@ class RunFolder:
     def model(self) -> str:
         return files.join(self.path, "model", "classifier")
 
+    @property
+    def scoring_model(self) -> str:
+        return self.served_model or self.model
+
     @property
     def report(self) -> str:
         return files.join(self.path, "process", "risk_report.csv")
@@ -49,5 +52,9 @@ class RunFolder:
     def reports_by_day(self) -> str:
         return files.join(self.path, "backfill", "reports")
 
+    @property
+    def metrics_by_day(self) -> str:
+        return files.join(self.path, "backfill", "metrics")
+
     def log(self, name: str) -> str:
         return files.join(self.path, "logs", name)

@@ -15,8 +15,8 @@ from renewcast.model.examples import (
     model_examples,
     train_test_split,
 )
-from renewcast.model.metrics import label_metrics
-from renewcast.operators.reshape import union_all
+from renewcast.model.metrics import label_metrics_by
+from renewcast.operators.reshape import constant_rows
 from renewcast.plans.run_folder import RunFolder, store
 from renewcast.runtime import together
 from renewcast.settings import ModelSettings, RunDates
@@ -66,9 +66,6 @@ def train_model(spark: SparkSession, run: RunFolder, settings: ModelSettings) ->
     The metrics are those of the model as loaded back, so they vouch for what was saved.
     """
     examples = fit_and_save(read_training_features(spark, run), run, settings)
-    scored = ChurnModel.load(run.model).score(examples)
-    metrics = union_all(
-        label_metrics(scored.where(in_split(split))).select(F.lit(split).alias("split"), "*")
-        for split in (TRAIN, TEST)
-    )
+    scored = ChurnModel.load(run.model).score(examples.where(in_split(TRAIN) | in_split(TEST)))
+    metrics = label_metrics_by(scored, constant_rows(spark, [{"split": TRAIN}, {"split": TEST}]))
     return store(metrics.drop("positives"), run.log(MODEL_METRICS_LOG))

@@ -63,6 +63,16 @@ class ModelSettings:
     seed: int = 7
 
 
+@dataclass(frozen=True)
+class OutreachRules:
+    """A user is left alone for ``rest_days`` after a contact. ``control_share`` of all users are
+    never called, the same ones every day for the same ``seed``."""
+
+    rest_days: int = 11
+    control_share: float = 0.1
+    seed: int = 7
+
+
 TRAINING_RULES = CohortRules(plan_ids=(2, 6), lookahead_days=10)
 SCORING_RULES = CohortRules(plan_ids=(2,), lookahead_days=5)
 

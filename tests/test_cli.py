@@ -5,21 +5,26 @@ import pytest
 from renewcast import cli
 from renewcast.model.risk import REPORT_SCHEMA
 from renewcast.plans.run_folder import RunFolder
-from renewcast.sources.csv_files import read_text_columns
+from renewcast.runtime import materialize
+from renewcast.sources.csv_files import read_text_columns, table_path, write_table
 from renewcast.streaming.status_log import TopStatus
 from tests import made_up
 
+WINDOW = "--train-start 2023-01-01 --train-end 2024-05-15"
+
 
 def call(command: str) -> None:
     cli.main(shlex.split(command))
 
 
 def test_the_jobs_hand_over_through_the_run_folder(spark, data_root, tmp_path):
-    run, window = RunFolder(str(tmp_path)), "--train-start 2023-01-01 --train-end 2024-05-15"
+    run = RunFolder(str(tmp_path))
     call(f"snapshot --run {tmp_path} --tables {data_root / 'sf0.001'}")
-    call(f"training-table --run {tmp_path} {window} --now 2024-06-30T15:00 --also-csv")
+    call(f"training-table --run {tmp_path} {WINDOW} --now 2024-06-30T15:00 --also-csv")
     call(f"train --run {tmp_path} --trees 1 --max-depth 2")
-    call(f"report --run {tmp_path} --as-of 2024-06-30")
+    periods = read_text_columns(spark, table_path(run.raw, "user_subscriptions"))
+    write_table(materialize(periods.drop("promo_id")), run.raw, "user_subscriptions")
+    call(f"report --run {tmp_path} --as-of 2024-06-30 --single-line order_details")
     table = read_text_columns(spark, run.training_csv)
     assert len(table.columns) == 39
     assert table.count() == spark.read.parquet(run.training_table).count()
@@ -27,9 +32,24 @@ def test_the_jobs_hand_over_through_the_run_folder(spark, data_root, tmp_path):
     assert report.columns == list(REPORT_SCHEMA) and not report.isEmpty()
 
 
+def test_the_serving_model_feeds_reports_and_call_lists(spark, awkward_folder, tmp_path):
+    tables, registry = f"--tables {awkward_folder}", f"--registry {tmp_path / 'models'}"
+    run, day = RunFolder(str(tmp_path / "run")), "2024-06-30"
+    call(f"promote {registry} {tables} {WINDOW} --run-id first --cut 2024-03-01 --now {day} --trees 1")
+    call(f"report --run {run.path} {registry} {tables} --as-of {day}")
+    call(f"backfill --run {run.path} {registry} {tables} --first-day {day} --last-day {day} --now {day}")
+    call(f"worklist --run {run.path} {tables} --as-of {day} --out {tmp_path} --control-share 0")
+    logged = spark.read.parquet(run.log("cohort_metrics"))
+    assert set(spark.read.parquet(run.metrics_by_day).drop("as_of").collect()) == set(logged.collect())
+    assert not read_text_columns(spark, str(tmp_path / "calls")).isEmpty()
+    assert spark.read.parquet(str(tmp_path / "control")).isEmpty()
+
+
 def test_a_query_takes_its_dates_from_the_command_line(spark, sample_folder, tmp_path):
     out = str(tmp_path / "fees")
-    call(f"query fee_movements --tables {sample_folder} --as-of 2023-03-15 --out {out}")
+    with pytest.raises(SystemExit, match="--as-of"):
+        call(f"query fee_movements --tables {sample_folder} {WINDOW}")
+    call(f"query fee_movements --tables {sample_folder} {WINDOW} --as-of 2023-03-15 --out {out}")
     months = [row.month_start for row in spark.read.parquet(out).collect()]
     assert str(max(months)) == "2023-03-01"
 

@@ -1,15 +1,72 @@
-from datetime import date, datetime
+import math
+from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from renewcast.model import outreach
+from renewcast.analytics.queries import outreach_uplift
+from renewcast.model import outreach, queries
+from renewcast.model.classifier import ChurnModel
+from renewcast.plans.worklist import publish_worklist, worklist
+from renewcast.settings import QUERY_DATES, OutreachRules
+from renewcast.sources.csv_files import read_text_columns
+from renewcast.sources.tables import Tables
+from tests import made_up
 from tests.comparing import assert_same_rows
 
+REPORT = "user_subscription_id long, cancelled_at timestamp_ntz, cancel_prob double"
+
 
 def june(day: int) -> date:
     return date(2024, 6, day)
 
 
+def at(day: str | None) -> datetime | None:
+    return day and datetime.fromisoformat(f"2024-{day}")
+
+
+def period(id_: int, end: str, cancelled: str | None = None, user=None, trial=0, plan=2) -> tuple:
+    return id_, user or id_, at(end) - timedelta(days=30), at(end), at(cancelled), trial, plan, None
+
+
+class EveryoneButSeven:
+    """Stands in for the saved model: all subscriptions are at risk, but for number 7."""
+
+    def score(self, rows):
+        at_risk = F.col("user_subscription_id") != 7
+        verdict = F.when(at_risk, "cancel").otherwise("renew")
+        return rows.withColumns({"predicted_Y": verdict, "cancel_prob": at_risk.cast("double")})
+
+
+@pytest.fixture
+def around_the_first(tmp_path, monkeypatch) -> str:
+    monkeypatch.setattr(ChurnModel, "load", lambda path: EveryoneButSeven())
+    periods = [
+        period(1, "06-10"),
+        period(2, "06-05"),
+        period(3, "06-16"),
+        period(4, "06-08", cancelled="06-03 09:00"),
+        period(5, "06-20", cancelled="06-18"),
+        period(6, "07-10", cancelled="07-01"),
+        period(7, "06-25", cancelled="06-12 10:00"),
+        period(8, "07-20", cancelled="06-30 23:59"),
+        period(9, "06-20", cancelled="06-01", trial=1),
+        period(10, "06-20", cancelled="06-02", plan=6),
+        period(11, "06-12", cancelled="05-31 23:00"),
+    ]
+    # A later period keeps the first three from counting as lapsed. Number 5 has no delivery.
+    renewals = [period(100 + user, "07-25", user=user) for user in (1, 2, 3)]
+    orders = [(row[0], row[2], 5, row[0]) for row in periods if row[0] != 5]
+    tables = {
+        "subscriptions": [(2, Decimal(40)), (6, Decimal(70))],
+        "user_subscriptions": periods + renewals,
+        "meal_orders": orders,
+        "order_details": [(order[0], None, Decimal(1)) for order in orders],
+    }
+    return made_up.write_tables(tmp_path, tables)
+
+
 @pytest.fixture(scope="module")
 def scored(spark):
     """Per subscription: remaining days on June 1, cancellation, and its scores from then on."""
@@ -36,23 +93,139 @@ def scored(spark):
 
 def test_each_change_of_the_list_has_one_row_with_its_reason(scored):
     assert_same_rows(
-        outreach.outreach_changes(scored, last_day=june(4)).collect(),
+        outreach.outreach_changes(scored, first_day=june(2), last_day=june(4)).collect(),
         [
             (1, june(2), "flagged", 0.9),
             (1, june(3), "risk_fell", 0.2),
             (1, june(4), "flagged", 0.6),
-            (2, june(1), "flagged", 0.7),
             (2, june(3), "left_window", 0.7),
             (3, june(2), "flagged", 0.8),
             (3, june(4), "cancelled", 0.8),
-            (4, june(1), "flagged", 0.5),
             (4, june(3), "not_scored", None),
         ],
     )
 
 
+def test_the_first_of_the_month_is_compared_with_the_day_before(spark, around_the_first):
+    assert_same_rows(
+        queries.outreach_changes(spark, around_the_first, model_run="stand-in").collect(),
+        [
+            (1, june(6), "left_window", 1.0),
+            (2, june(1), "left_window", 1.0),
+            (3, june(1), "flagged", 1.0),
+            (3, june(12), "left_window", 1.0),
+            (4, june(4), "cancelled", 1.0),
+            (6, june(25), "flagged", 1.0),
+            (11, june(1), "cancelled", 1.0),
+        ],
+    )
+
+
+def test_every_cancellation_of_the_month_has_its_lead_or_a_reason(spark, around_the_first):
+    leads = queries.warning_lead_time(spark, around_the_first, model_run="stand-in")
+    assert_same_rows(
+        leads.drop("cancelled_at").collect(),
+        [
+            (4, 11, date(2024, 5, 24), 10, "warned"),
+            (5, 0, None, None, "not_scored"),
+            (7, 3, None, None, "low_risk"),
+            (8, 0, None, None, "before_window"),
+            (9, 0, None, None, "not_paid"),
+            (10, 0, None, None, "other_plan"),
+        ],
+    )
+
+
 def test_only_flags_before_the_cancellation_count_as_warnings(scored):
+    cancelled = scored.where("as_of = '2024-06-01' AND cancelled_at >= as_of").selectExpr(
+        "user_subscription_id",
+        "cancelled_at",
+        "as_of + int(remaining_days_sub) AS end_date",
+        "string(NULL) AS exclusion",
+    )
     assert_same_rows(
-        outreach.warning_lead_time(scored).drop("cancelled_at").collect(),
+        outreach.warning_lead_time(cancelled, scored).drop("cancelled_at", "outcome").collect(),
         [(3, 3, june(2), 1), (5, 1, None, None), (6, 0, None, None)],
     )
+
+
+def test_contacts_are_compared_with_uncontacted_periods_of_their_priority(spark, tmp_path):
+    priorities = {1: 1, 2: 1, 3: 2, 4: 1, 5: 2, 6: 3, 7: 1}
+    periods = [period(id_, "04-30", cancelled="04-20" if id_ == 7 else None) for id_ in priorities]
+    tables = {
+        "user_subscriptions": periods + [period(100 + n, "05-31", user=n) for n in (1, 3, 4, 6)],
+        "outreach_flags": [(id_, at("04-20"), priority) for id_, priority in priorities.items()]
+        + [(5, at("04-21"), 1), (5, None, 1), (5, at("04-20"), None)],
+        "outreach_contacts": [
+            (1, at("04-19"), "too early"),
+            (2, at("05-01"), "too late"),
+            (4, at("04-20"), " Gift "),
+            (4, at("04-21"), "a later one"),
+            (5, at("04-30"), "voucher"),
+            (5, at("04-30"), "gift"),
+            (6, at("04-25"), ""),
+            (7, at("04-25"), "gift"),
+        ],
+    }
+    assert_same_rows(
+        outreach_uplift(spark, made_up.write_tables(tmp_path, tables)).collect(),
+        [
+            (True, "all", 3, 2 / 3, 3, 2 / 3, 13 / 18, 12 / 13),
+            (False, "gift", 2, 1 / 2, 3, 2 / 3, 3 / 4, 2 / 3),
+            (False, "none", 1, 1.0, 3, 2 / 3, 2 / 3, 3 / 2),
+        ],
+    )
+
+
+def test_the_call_list_has_one_line_per_user(spark, tmp_path):
+    owners = {1: 10, 2: 10, 3: 10, 4: 20, 5: 20, 6: 30, 7: 40, 8: 50, 9: 60}
+    source = {
+        "user_subscriptions": [period(id_, "07-10", user=user) for id_, user in owners.items()],
+        "outreach_contacts": [
+            (5, at("06-19 00:00:01"), None),
+            (6, at("06-19"), None),
+            (6, at("06-30 00:00:01"), None),
+            (7, None, None),
+        ],
+    }
+    tables = Tables.from_parquet(spark, made_up.write_tables(tmp_path / "tables", source))
+    scores = {1: 0.99, 3: 0.7, 2: 0.7, 4: 0.9, 6: 0.7, 7: 0.49, 8: 0.8, 9: 0.5}
+    cancelled = {1: at("06-30"), 8: at("06-30 00:00:01")}
+    report = spark.createDataFrame([(n, cancelled.get(n), p) for n, p in scores.items()], REPORT)
+
+    def publish(day: str, control_share: float):
+        rules = OutreachRules(control_share=control_share)
+        return publish_worklist(report, tables, str(tmp_path), at(day), rules)
+
+    publish("06-01", control_share=1)
+    publish("06-30", control_share=1)
+    assert_same_rows(
+        publish("06-30", control_share=0).collect(),
+        [
+            (10, 2, 2, 0.7, None, "call", 2),
+            (20, 1, 4, 0.9, at("06-19 00:00:01"), "recently_contacted", None),
+            (30, 1, 6, 0.7, at("06-19"), "call", 3),
+            (40, 1, 7, 0.49, None, "low_risk", None),
+            (50, 1, 8, 0.8, None, "call", 1),
+            (60, 1, 9, 0.5, None, "call", 4),
+        ],
+    )
+    calls = read_text_columns(spark, str(tmp_path / "calls"))
+    assert [row.user_id for row in calls.orderBy("position").collect()] == ["50", "10", "30", "60"]
+    held_back = spark.read.parquet(str(tmp_path / "control"))
+    assert held_back.groupBy("as_of").count().collect() == [(june(1), 5)]
+
+
+def test_the_control_group_is_a_tenth_and_the_same_every_day(spark, tmp_path):
+    source = {"user_subscriptions": [period(n, "07-10", user=1 + n % 2_000) for n in range(4_000)]}
+    tables = Tables.from_parquet(spark, made_up.write_tables(tmp_path, source))
+
+    def control_group(periods: range, as_of: datetime, seed: int = 7) -> set[int]:
+        report = spark.createDataFrame([(id_, None, 0.9) for id_ in periods], REPORT)
+        users = worklist(report, tables, as_of, OutreachRules(seed=seed))
+        return {row.user_id for row in users.where("action = 'control'").collect()}
+
+    today = control_group(range(2_000), QUERY_DATES.as_of)
+    assert abs(len(today) - 200) <= math.sqrt(2_000)
+    assert control_group(range(2_000, 3_000), at("07-05")) == {u for u in today if u <= 1_000}
+    assert control_group(range(2_000), QUERY_DATES.as_of, seed=8) != today

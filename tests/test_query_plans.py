@@ -5,8 +5,10 @@ import re
 import pytest
 
 from renewcast.features import assembly, behaviour, cohorts, order_facts
+from renewcast.plans.incremental import StoredOrderFacts
 from renewcast.runtime import configured
 from renewcast.settings import QUERY_DATES
+from renewcast.sources import extracts
 from renewcast.sources.tables import PERIOD_ID, Tables
 
 
@@ -58,3 +60,20 @@ def test_sums_reuse_the_partitioning_of_the_period_join(tables, plan_of):
 def test_unused_facts_are_never_read(tables, plan_of):
     plan = plan_of(order_facts.order_facts(tables).select("order_id", "issue_id"))
     assert plan.count("FileScan parquet") == 2
+
+
+def test_an_update_drops_untouched_orders_right_after_the_scan(spark, tables, plan_of, tmp_path):
+    facts = StoredOrderFacts(spark, str(tmp_path))
+    facts.build(tables)
+    lines = plan_of(facts.changes(tables, everything=tables)).splitlines()
+    for name in ("meal_ratings", "order_issue"):
+        (scan,) = [at for at, line in enumerate(lines) if f"{name}.parquet" in line]
+        above = next(line for line in reversed(lines[:scan]) if not re.search("Filter|Project", line))
+        assert re.search("BroadcastHashJoin.*LeftSemi", above)
+
+
+def test_each_export_is_merged_from_its_own_folder(spark, awkward_folder, plan_of, tmp_path):
+    lines = extracts.read_lines(spark, awkward_folder)
+    runs = list(extracts.ingest_run_by_run(lines, str(tmp_path)))
+    assert [run.first().run_at.day for run in runs] == [9, 9, 16, 16, 24, 24]
+    assert all(re.search(r"PartitionFilters: \[\(region.*run_id", plan_of(run)) for run in runs)
