@@ -9,16 +9,12 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from renewcast.features.assembly import (
-    FEATURES,
-    SCORING_COUNTING,
-    cohort_facts,
-    feature_totals,
-    with_features,
-)
+from renewcast.features.assembly import FEATURES, SCORING_COUNTING, feature_totals, with_features
 from renewcast.features.cohorts import LABEL, for_scoring, scoring_cohort
+from renewcast.features.order_facts import counted_orders, with_all_facts
 from renewcast.functions.numbers import round_tenth
 from renewcast.functions.times import floor_days, moment, plus_days
+from renewcast.runtime import materialize, together
 from renewcast.settings import midnight
 from renewcast.sources.tables import PERIOD_ID, Tables
 
@@ -80,9 +76,19 @@ def scoring_features_by_day(
 
 
 def _cohort_facts(tables: Tables, first: datetime, last: datetime, today: datetime) -> DataFrame:
-    """The facts of the orders through ``last``, for the cohort of ``first``."""
-    tables = for_scoring(tables, first, last)
-    return cohort_facts(tables, lambda: scoring_cohort(tables, first, today), until=moment(last))
+    """The facts of the orders through ``last``, for the cohort of ``first``.
+
+    The cohort has only a part of those days' orders, so they are picked before any child is read.
+    """
+    recent = for_scoring(tables, first, last)
+    cohort, busy = together(
+        tables.spark, lambda: scoring_cohort(recent, first, today), lambda: recent.busy_periods
+    )
+    counted = counted_orders(recent.orders, cohort, busy, until=moment(last))
+    orders = materialize(
+        counted.select("order_id", "schedule_on", "status", *_PERIOD_COLUMNS, "scored_until")
+    )
+    return with_all_facts(orders, tables.near_orders(orders))
 
 
 def _with_scoring_features(

@@ -14,11 +14,11 @@ from renewcast.features.assembly import (
     with_features,
 )
 from renewcast.features.cohorts import LABEL, LAPSED, for_training, training_cohort
-from renewcast.features.order_facts import counted_orders
+from renewcast.features.order_facts import counted_orders, with_all_facts
 from renewcast.functions.orders import is_delivered
 from renewcast.functions.times import floor_days
-from renewcast.operators.skew import join_parent
-from renewcast.runtime import materialize
+from renewcast.operators.pruning import restriction
+from renewcast.runtime import materialize, together
 from renewcast.settings import RunDates
 from renewcast.sources.tables import PERIOD_ID, Tables
 
@@ -85,10 +85,16 @@ def training_table(tables: Tables, dates: RunDates) -> DataFrame:
     """
     period_columns = (*_PERIOD_COLUMNS, "user_id", "cancelled_at", "lapsed")
     tables = for_training(tables, dates)
-    facts = materialize(_cohort_facts(tables, dates).drop("subscription_id", "order_saving"))
-    features = _with_training_features(feature_totals(facts, period_columns, TRAINING_COUNTING))
-    orders = facts.drop(*period_columns[1:])
-    return join_parent(orders, features, tables.busy_periods, spread_by=["order_id"]).select(
+    cohort, busy = together(
+        tables.spark,
+        lambda: materialize(training_cohort(tables, dates).select(*period_columns)),
+        lambda: tables.busy_periods,
+    )
+    orders = restriction(cohort.select(PERIOD_ID), exact=False)(tables.orders)
+    # Kept before they meet their periods, the facts are shuffled in full only by the last join.
+    facts = materialize(with_all_facts(orders, tables).drop("order_saving"))
+    totals = feature_totals(counted_orders(facts, cohort, busy), period_columns, TRAINING_COUNTING)
+    return counted_orders(facts, _with_training_features(totals), busy).select(
         *TRAINING_COLUMNS,
         "user_id",
         "start_date",
