@@ -26,7 +26,7 @@ from renewcast.model.metrics import label_metrics
 from renewcast.plans.run_folder import RunFolder
 from renewcast.plans.training import fit_and_save
 from renewcast.runtime import scratch_folder, together
-from renewcast.settings import QUERY_DATES, QUERY_MODEL, ModelSettings, RunDates
+from renewcast.settings import QUERY_DATES, ModelSettings, RunDates
 from renewcast.sources.tables import PERIOD_ID, Tables
 
 
@@ -40,7 +40,7 @@ def balanced_sample(
     spark: SparkSession,
     folder: str,
     dates: RunDates = QUERY_DATES,
-    settings: ModelSettings = QUERY_MODEL,
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """The commoner label sampled down to exactly the size of the rarer one."""
     labelled = _examples(spark, folder, dates).select(PERIOD_ID, LABEL)
@@ -51,7 +51,7 @@ def train_test_split(
     spark: SparkSession,
     folder: str,
     dates: RunDates = QUERY_DATES,
-    settings: ModelSettings = QUERY_MODEL,
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """The balanced examples split at random into exactly 80% training and 20% test rows."""
     labelled = _examples(spark, folder, dates).select(PERIOD_ID, LABEL)
@@ -62,7 +62,7 @@ def approx_balanced_split(
     spark: SparkSession,
     folder: str,
     dates: RunDates = QUERY_DATES,
-    settings: ModelSettings = QUERY_MODEL,
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """The examples balanced and split by independent draws, with slightly inexact sizes."""
     labelled = _examples(spark, folder, dates).select(PERIOD_ID, LABEL)
@@ -115,7 +115,7 @@ def cohort_scores(
     spark: SparkSession,
     folder: str,
     dates: RunDates = QUERY_DATES,
-    settings: ModelSettings = QUERY_MODEL,
+    settings: ModelSettings = ModelSettings(),
     model_run: str | None = None,
 ) -> DataFrame:
     """Every active subscription scored by the saved model and ranked by cancellation risk."""
@@ -131,7 +131,7 @@ def cohort_metrics(
     spark: SparkSession,
     folder: str,
     dates: RunDates = QUERY_DATES,
-    settings: ModelSettings = QUERY_MODEL,
+    settings: ModelSettings = ModelSettings(),
     model_run: str | None = None,
 ) -> DataFrame:
     """The saved model's metrics on the scored cohort, in which open periods count as renewals."""
@@ -143,7 +143,7 @@ def revenue_at_risk(
     spark: SparkSession,
     folder: str,
     dates: RunDates = QUERY_DATES,
-    settings: ModelSettings = QUERY_MODEL,
+    settings: ModelSettings = ModelSettings(),
     model_run: str | None = None,
 ) -> DataFrame:
     """The renewal fees at stake by days until the period ends, weighted by the risk scores."""
@@ -155,7 +155,7 @@ def risk_reasons(
     spark: SparkSession,
     folder: str,
     dates: RunDates = QUERY_DATES,
-    settings: ModelSettings = QUERY_MODEL,
+    settings: ModelSettings = ModelSettings(),
     model_run: str | None = None,
 ) -> DataFrame:
     """For each reported subscription, the three inputs that raise its risk score the most."""
@@ -166,7 +166,7 @@ def outreach_changes(
     spark: SparkSession,
     folder: str,
     dates: RunDates = QUERY_DATES,
-    settings: ModelSettings = QUERY_MODEL,
+    settings: ModelSettings = ModelSettings(),
     model_run: str | None = None,
 ) -> DataFrame:
     """Who joins or leaves the outreach list on each day of the month so far, and why."""
@@ -180,7 +180,7 @@ def warning_lead_time(
     spark: SparkSession,
     folder: str,
     dates: RunDates = QUERY_DATES,
-    settings: ModelSettings = QUERY_MODEL,
+    settings: ModelSettings = ModelSettings(),
     model_run: str | None = None,
 ) -> DataFrame:
     """For each cancellation of the month, how many days ahead the daily reports warned of it."""
@@ -195,7 +195,7 @@ def feature_importance(
     spark: SparkSession,
     folder: str,
     dates: RunDates = QUERY_DATES,
-    settings: ModelSettings = QUERY_MODEL,
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """The model inputs ranked by what the saved model loses when each is scrambled."""
     run = RunFolder(scratch_folder(spark, "run"))
@@ -208,7 +208,7 @@ def out_of_time_scores(
     spark: SparkSession,
     folder: str,
     dates: RunDates = QUERY_DATES,
-    settings: ModelSettings = QUERY_MODEL,
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """The training window's last three months, scored by a model of only the earlier ones."""
     cut = dates.training_month(validation.HOLDOUT_MONTHS - 1)
@@ -219,7 +219,7 @@ def risk_decile_lift(
     spark: SparkSession,
     folder: str,
     dates: RunDates = QUERY_DATES,
-    settings: ModelSettings = QUERY_MODEL,
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """How many cancellations outreach would reach in each tenth of the out-of-time scores."""
     return validation.risk_decile_lift(out_of_time_scores(spark, folder, dates, settings))
@@ -229,7 +229,7 @@ def threshold_sweep(
     spark: SparkSession,
     folder: str,
     dates: RunDates = QUERY_DATES,
-    settings: ModelSettings = QUERY_MODEL,
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """Outreach volume against missed cancellations, over a grid of risk thresholds."""
     return validation.threshold_sweep(out_of_time_scores(spark, folder, dates, settings))
@@ -239,7 +239,7 @@ def calibrated_risk(
     spark: SparkSession,
     folder: str,
     dates: RunDates = QUERY_DATES,
-    settings: ModelSettings = QUERY_MODEL,
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """Out-of-time scores turned into probabilities that match the real cancellation rate.
 
@@ -254,7 +254,7 @@ def model_tuning(
     spark: SparkSession,
     folder: str,
     dates: RunDates = QUERY_DATES,
-    settings: ModelSettings = QUERY_MODEL,
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """Tree depth and learning rate chosen by three-fold cross-validation on the train rows."""
     split = examples.train_test_split(_examples(spark, folder, dates), settings.seed)
@@ -265,7 +265,7 @@ def rolling_backtest(
     spark: SparkSession,
     folder: str,
     dates: RunDates = QUERY_DATES,
-    settings: ModelSettings = QUERY_MODEL,
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """Retraining replayed over the window's last five months, to see if the model holds up."""
     months = sorted(dates.training_month(back).date() for back in range(validation.BACKTEST_MONTHS))
@@ -276,7 +276,7 @@ def subscriber_segments(
     spark: SparkSession,
     folder: str,
     dates: RunDates = QUERY_DATES,
-    settings: ModelSettings = QUERY_MODEL,
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """The active subscriptions clustered into five behaviour segments."""
     features = scoring_features(Tables.from_parquet(spark, folder), dates.as_of, dates.today)

@@ -21,7 +21,6 @@ from renewcast.plans.worklist import publish_worklist
 from renewcast.runtime import scratch_folder, together
 from renewcast.settings import (
     QUERY_DATES,
-    QUERY_MODEL,
     QUERY_REGION,
     QUERY_RUN_ID,
     ModelSettings,
@@ -56,7 +55,7 @@ def train_model(
     folder: str,
     target: str | None = None,
     dates: RunDates = QUERY_DATES,
-    settings: ModelSettings = QUERY_MODEL,
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """Fit and save the classifier from the stored training table, and evaluate both splits."""
     run = _run_folder(spark, target)
@@ -69,7 +68,7 @@ def risk_report(
     folder: str,
     target: str | None = None,
     dates: RunDates = QUERY_DATES,
-    settings: ModelSettings = QUERY_MODEL,
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """Publish the cancellation risk of the subscriptions that end in 5 to 15 days."""
     tables, run = Tables.from_parquet(spark, folder), _run_folder(spark, target)
@@ -94,7 +93,7 @@ def risk_report_backfill(
     folder: str,
     target: str | None = None,
     dates: RunDates = QUERY_DATES,
-    settings: ModelSettings = QUERY_MODEL,
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """Write back-dated reports for the month up to the run date, with outcomes known since."""
     run = _run_folder(spark, target)
@@ -107,7 +106,7 @@ def backfill_metrics(
     folder: str,
     target: str | None = None,
     dates: RunDates = QUERY_DATES,
-    settings: ModelSettings = QUERY_MODEL,
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """Store the saved model's metrics on every day of the month up to the run date."""
     run = _run_folder(spark, target)
@@ -120,7 +119,7 @@ def outreach_worklist(
     folder: str,
     target: str | None = None,
     dates: RunDates = QUERY_DATES,
-    settings: ModelSettings = QUERY_MODEL,
+    settings: ModelSettings = ModelSettings(),
     rules: OutreachRules = OutreachRules(),
 ) -> DataFrame:
     """Turn the risk report into a call list, sparing recent contacts and a control group."""
@@ -134,7 +133,7 @@ def model_promotion(
     folder: str,
     target: str | None = None,
     dates: RunDates = QUERY_DATES,
-    settings: ModelSettings = QUERY_MODEL,
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """Retrain, and let the candidate serve if it is no worse on the window's last three months.
 
@@ -155,7 +154,7 @@ def daily_refresh(
     folder: str,
     target: str | None = None,
     dates: RunDates = QUERY_DATES,
-    settings: ModelSettings = QUERY_MODEL,
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """Run the whole daily job, and return the risk report from the archive."""
     source = Tables.from_parquet(spark, folder, whole=True)

@@ -92,6 +92,5 @@ QUERY_DATES = RunDates(
     as_of=datetime(2024, 6, 30),
     now=datetime(2024, 6, 30),
 )
-QUERY_MODEL = ModelSettings(trees=10)
 QUERY_REGION = "home"
 QUERY_RUN_ID = "scheduled__2024-06-30T15:00:00+00:00"
