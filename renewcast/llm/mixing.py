@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from renewcast.llm.corpus import WORD, identity, one_row_each, unpacked
 from renewcast.operators.sequences import RunningSum, Sequences, Total, with_position
-from renewcast.operators.skew import find_hot_keys, join_lookup
+from renewcast.operators.skew import find_hot_keys, join_lookup, may_broadcast
 from renewcast.runtime import stored
 
 # Sums of decimals are exact, so they don't depend on how a source is cut into tasks.
@@ -121,7 +121,11 @@ def _sampled(docs: DataFrame, mix: Mix) -> DataFrame:
         key, "source_size", "target", expected.alias("expected")
     )
     rated = join_lookup(sized.select("*", key), targets, ["key"], ["identity"]).drop("key")
-    laid_out = Sequences.by_key(rated, find_hot_keys(sized, "source")).scan(
+    if may_broadcast(docs.sparkSession, totals.count()):
+        by_source = Sequences.few(rated, "source")
+    else:
+        by_source = Sequences.by_key(rated, find_hot_keys(sized, "source"))
+    laid_out = by_source.scan(
         ["size", F.xxhash64(F.lit(mix.seed), "identity"), "identity"], end=RunningSum("expected")
     )
     end = F.col("end") + _offset(mix)
