@@ -1,12 +1,13 @@
 """A quality score from compression: good text compresses better with a dictionary of good text.
 
 One zstandard dictionary is built from documents labelled good and one from those labelled bad. A
-text is compressed with each, and the normalised difference of the two sizes is turned into a
-probability by a logistic curve. The curve is fitted on differences that come from dictionaries
-which haven't seen the text, as those of new texts will.
+text is compressed with each, and the difference of the two sizes per byte of text is turned into a
+probability by isotonic regression. That is fitted on differences from dictionaries which haven't
+seen the text, as those of new texts will be.
 """
 
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -19,7 +20,10 @@ from pyspark.sql import functions as F
 from renewcast.llm.workers import in_batches, share
 
 # A dictionary helps only until a text has become its own, so texts are compressed in windows.
-_WINDOW_BYTES = 1024
+_WINDOW_BYTES = 512
+# A few words prove little, so each text counts as if so many bytes of typical good text followed.
+_DOUBT_BYTES = 32
+_TILT = 1e-6
 _LEVEL = 3
 _FOLDS = 4
 
@@ -27,11 +31,12 @@ _FOLDS = 4
 @dataclass(frozen=True)
 class FitSettings:
     """The fit takes a seeded sample of at most ``sample_rows`` whole texts and ``sample_bytes``
-    per label, and builds dictionaries of at most ``dictionary_bytes``."""
+    per label. Junk is the less varied, and a small dictionary keeps ordinary words out of it."""
 
     sample_rows: int = 2000
     sample_bytes: int = 8 << 20
-    dictionary_bytes: int = 64 << 10
+    good_dictionary_bytes: int = 256 << 10
+    bad_dictionary_bytes: int = 64 << 10
     seed: int = 0
 
 
@@ -43,11 +48,9 @@ def _windows(text: bytes) -> list[bytes]:
 
 def _dictionary(texts: Sequence[bytes], size: int) -> bytes:
     samples = [window for text in texts for window in _windows(text)]
-    if sum(map(len, samples)) > size:
-        try:
+    if sum(map(len, samples)) > size / 4:
+        with suppress(zstandard.ZstdError):
             return zstandard.train_dictionary(size, samples, k=256, d=6, level=_LEVEL).as_bytes()
-        except zstandard.ZstdError:
-            pass
     # With too little text to choose from, the text itself is the dictionary.
     return b"\n".join([b"", *samples])[:size]
 
@@ -58,14 +61,19 @@ class Dictionaries:
     bad: bytes
 
     @classmethod
-    def build(cls, good: Sequence[bytes], bad: Sequence[bytes], size: int) -> "Dictionaries":
-        return cls(_dictionary(good, size), _dictionary(bad, size))
+    def build(cls, good: list[bytes], bad: list[bytes], settings: FitSettings) -> "Dictionaries":
+        return cls(
+            _dictionary(good, settings.good_dictionary_bytes),
+            _dictionary(bad, settings.bad_dictionary_bytes),
+        )
 
-    def advantage(self, text: bytes) -> float:
-        """From -1 to 1: how much smaller the good dictionary makes the text. 0 if it is empty."""
-        windows = _windows(text)
-        good, bad = (sum(map(len, map(each.compress, windows))) for each in self._compressors)
-        return (bad - good) / max(1, bad + good)
+    def savings(self, texts: Sequence[bytes]) -> np.ndarray:
+        """For each text, how many bytes smaller the good dictionary makes it than the bad one."""
+        good, bad = (
+            np.array([sum(map(len, map(each.compress, _windows(text)))) for text in texts])
+            for each in self._compressors
+        )
+        return bad - good
 
     @cached_property
     def _compressors(self) -> list[zstandard.ZstdCompressor]:
@@ -80,37 +88,32 @@ class Dictionaries:
         return type(self), (self.good, self.bad)
 
 
-def _logistic(value: np.ndarray) -> np.ndarray:
-    return 0.5 * (1 + np.tanh(value / 2))
-
+def _per_byte(savings: np.ndarray, texts: Sequence[bytes], typical: float) -> np.ndarray:
+    return (savings + typical * _DOUBT_BYTES) / (np.array(list(map(len, texts))) + _DOUBT_BYTES)
 
-def _calibrate(good: Sequence[float], bad: Sequence[float]) -> tuple[float, float]:
-    """Slope and intercept by Platt's method, whose softened targets keep both finite."""
-    values = np.array([*good, *bad])
-    inputs = np.column_stack([values, np.ones(len(values))])
-    targets = np.repeat([1 - 1 / (len(good) + 2), 1 / (len(bad) + 2)], [len(good), len(bad)])
 
-    def loss(line: np.ndarray) -> float:
-        return np.sum(np.logaddexp(0, inputs @ line) - targets * (inputs @ line))
+def _rising_curve(values: np.ndarray, targets: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The corners of the closest curve that never falls, by pooling neighbours out of order."""
+    distinct, where = np.unique(values, return_inverse=True)
+    sums = np.bincount(where, targets * weights), np.bincount(where, weights)
+    pools = []
+    for high, total, weight in zip(distinct, *sums):
+        low = high
+        while pools and pools[-1][2] * weight >= total * pools[-1][3]:
+            low, _, earlier_total, earlier_weight = pools.pop()
+            total, weight = total + earlier_total, weight + earlier_weight
+        pools.append((low, high, total, weight))
+    return np.array([(end, total / weight) for *ends, total, weight in pools for end in ends])
 
-    line = np.zeros(2)
-    while True:
-        fitted = _logistic(inputs @ line)
-        curvature = (inputs.T * fitted * (1 - fitted)) @ inputs + 1e-9 * np.eye(2)
-        step = np.linalg.solve(curvature, inputs.T @ (targets - fitted))
-        better = min((line + step / 2**halved for halved in range(12)), key=loss)
-        if loss(better) > loss(line) - 1e-9:
-            return float(line[0]), float(line[1])
-        line = better
 
-
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class CompressionClassifier:
-    """Two dictionaries, and the line whose logistic curve turns their difference into a score."""
+    """Two dictionaries, the ``typical`` saving per byte of good text, and the corners of the
+    ``curve`` from a text's saving per byte to its score."""
 
     dictionaries: Dictionaries
-    slope: float
-    intercept: float
+    typical: float
+    curve: np.ndarray
 
     @classmethod
     def fit(
@@ -122,27 +125,40 @@ class CompressionClassifier:
         count once. Unless there are texts of both kinds, every score is the smoothed share of good
         ones, which is 0.5 without any.
         """
-        good, bad = _sample(docs, labels, settings)
+        agreed = _agreed(labels)
+        good, bad = _sample(docs, agreed, settings)
         if not good or not bad:
-            return cls(Dictionaries(b"", b""), 0.0, float(np.log((len(good) + 1) / (len(bad) + 1))))
-        unseen = [], []
+            prior = (len(good) + 1) / (len(good) + len(bad) + 2)
+            return cls(Dictionaries(b"", b""), 0.0, np.array([(0.0, prior)]))
+        unseen = np.zeros(len(good)), np.zeros(len(bad))
         for fold in range(_FOLDS):
             rest = ([t for n, t in enumerate(texts) if n % _FOLDS != fold] for texts in (good, bad))
-            trial = Dictionaries.build(*rest, settings.dictionary_bytes)
-            for found, texts in zip(unseen, (good, bad)):
-                found.extend(map(trial.advantage, texts[fold::_FOLDS]))
-        return cls(Dictionaries.build(good, bad, settings.dictionary_bytes), *_calibrate(*unseen))
-
-    def scores(self, texts: pa.Array) -> pa.Array:
-        found = np.array([self.dictionaries.advantage(text or b"") for text in texts.to_pylist()])
-        return pa.array(_logistic(self.slope * found + self.intercept))
+            trial = Dictionaries.build(*rest, settings)
+            for savings, texts in zip(unseen, (good, bad)):
+                savings[fold::_FOLDS] = trial.savings(texts[fold::_FOLDS])
+        typical = float(np.median(unseen[0] / list(map(len, good))))
+
+        # The sample is more balanced than the labels are, and too small to make anything certain.
+        labelled, sizes = dict(agreed.groupBy("quality").count().collect()), [len(good), len(bad)]
+        weights = np.repeat([labelled[1] / len(good), labelled[0] / len(bad)], sizes)
+        targets = np.repeat([1 - 1 / (len(good) + 2), 1 / (len(bad) + 2)], sizes)
+        values = _per_byte(np.concatenate(unseen), good + bad, typical)
+        curve = _rising_curve(values, targets, weights)
+        return cls(Dictionaries.build(good, bad, settings), typical, curve)
+
+    def scores(self, batch: pa.Array) -> pa.Array:
+        texts = [text or b"" for text in batch.to_pylist()]
+        values = _per_byte(self.dictionaries.savings(texts), texts, self.typical)
+        # The curve has flat stretches. A slight tilt keeps the texts on them in their order.
+        order = (1 + np.tanh(values)) / 2
+        return pa.array((1 - _TILT) * np.interp(values, *self.curve.T) + _TILT * order)
 
     def with_scores(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the probability that the whole ``text`` is good, without a shuffle.
 
-        Nothing but the text counts, so repeated rows score alike. A null or empty text favours
-        neither dictionary, and gets the score of a difference of 0. A column named ``score`` is
-        replaced. An empty table gives an empty table.
+        Nothing but the text counts, so repeated rows score alike. A null or empty text shows nothing
+        against it, and scores as typical good text; length is for the quality rules to judge. A
+        column named ``score`` is replaced. An empty table gives an empty table.
         """
         model = share(docs.sparkSession, self)
         data = F.col("text").cast("binary")
@@ -151,14 +167,18 @@ class CompressionClassifier:
         )
 
 
-def _sample(
-    docs: DataFrame, labels: DataFrame, settings: FitSettings
-) -> tuple[list[bytes], list[bytes]]:
-    agreed = (
-        labels.groupBy("doc_id")
+def _agreed(labels: DataFrame) -> DataFrame:
+    return (
+        labels.where(F.isnotnull("doc_id") & F.col("quality").isin(0, 1))
+        .groupBy("doc_id")
         .agg(F.min("quality").alias("quality"), F.max("quality").alias("highest"))
         .where(F.col("quality") == F.col("highest"))
     )
+
+
+def _sample(
+    docs: DataFrame, agreed: DataFrame, settings: FitSettings
+) -> tuple[list[bytes], list[bytes]]:
     good, bad = (
         agreed.where(F.col("quality") == label)
         .orderBy(F.xxhash64(F.lit(settings.seed), "doc_id"), "doc_id")

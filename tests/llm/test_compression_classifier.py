@@ -32,7 +32,7 @@ def model(spark):
     rng = random.Random(8)
     texts = [(n, (_shouting, prose)[n % 2](rng, 150)) for n in range(200)]
     labels = _labels(spark, [(n, n % 2) for n in range(200)])
-    settings = FitSettings(sample_rows=60, sample_bytes=40_000, dictionary_bytes=4096)
+    settings = FitSettings(60, 40_000, good_dictionary_bytes=4096, bad_dictionary_bytes=4096)
     return CompressionClassifier.fit(documents(spark, texts), labels, settings)
 
 
@@ -65,6 +65,15 @@ def test_the_end_of_a_long_text_counts_too(model):
     assert max(len(model.dictionaries.good), len(model.dictionaries.bad)) <= 4096
 
 
+def test_texts_that_tell_nothing_score_the_labels_own_share(spark):
+    rng = random.Random(11)
+    docs = documents(spark, [(n, prose(rng, 100)) for n in range(1000)])
+    labels = _labels(spark, [(n, int(n % 10 > 0)) for n in range(1000)])
+    model = CompressionClassifier.fit(docs, labels, FitSettings(100, 1 << 20, 4096, 4096))
+    scores = model.scores(pa.array([prose(rng, 100).encode() for _ in range(200)]))
+    assert scores.to_numpy().mean() == pytest.approx(0.9, abs=0.03)
+
+
 def test_odd_rows_all_get_a_probability(model, odd_docs, no_docs):
     scores = [row.score for row in model.with_scores(odd_docs).collect()]
     assert len(scores) == len(odd_rows()) and all(0 <= score <= 1 for score in scores)
