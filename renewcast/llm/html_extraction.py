@@ -9,6 +9,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import compress, dropwhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,13 +33,14 @@ _OTHER_BLOCKS = set(
 _BLOCKS = _FURNITURE | _PROSE | _CONTAINERS | _OTHER_BLOCKS
 _ENDED_BY_NEXT = set("dd dt li td th tr".split())
 
-# Words by which a class, id or role marks an element as page furniture.
+# Words by which a class, id or role marks an element as page furniture, or as the article's own.
 _FURNITURE_WORDS = set(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav "
     "navbar navigation newsletter notice pagination popup promo related replies reply share sidebar "
     "signup social sponsor sponsored subscribe widget".split()
 )
+_ARTICLE_WORDS = {"article", "entry", "post", "story"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -81,6 +83,7 @@ class _Element:
     furniture: bool = False
     unseen: bool = False
     in_article: bool = False
+    in_main: bool = False
     in_link: bool = False
     block: "_Element | None" = None
     # What lies within, and the nearest container of several lines; known when the page is read.
@@ -156,21 +159,30 @@ class _Stripper(HTMLParser):
         self._parts, self._linked = [], 0
 
 
-def _opened(tag: str, attributes: dict[str, str | None], parent: _Element) -> _Element:
-    names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
-    marks = _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
-    marks |= _FURNITURE & {tag}
-    if parent.in_article:
+def _is_furniture(tag: str, words: set[str], parent: _Element) -> bool:
+    if tag in ("html", "body", "main"):
+        return False
+    marks = (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE)
+    if parent.in_main or words & _ARTICLE_WORDS:
         marks.discard("header")
-    furniture = bool(marks) and tag not in ("html", "body", "main")
+    # An article within an article is a comment on it.
+    return bool(marks) or (tag == "article" and parent.in_article)
+
+
+def _opened(tag: str, attributes: dict[str, str | None], parent: _Element) -> _Element:
+    # The id of a heading or paragraph tells what it is about, not what it is.
+    naming = ("class", "role") if tag in _PROSE else ("class", "id", "role")
+    names = " ".join(filter(None, map(attributes.get, naming)))
+    furniture = _is_furniture(tag, set(map(str.lower, _NAME_WORD.findall(names))), parent)
     hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
     element = _Element(
         tag,
         parent,
         names,
         furniture=furniture,
-        unseen=parent.unseen or tag in _UNSEEN or bool(hidden) or (furniture and tag not in _BLOCKS),
+        unseen=bool(parent.unseen or tag in _UNSEEN or hidden or furniture and tag not in _BLOCKS),
         in_article=parent.in_article or tag == "article",
+        in_main=parent.in_main or tag in ("article", "main"),
         in_link=(parent.in_link and tag not in _CONTAINERS) or "href" in attributes,
         has_heading=tag == "h1",
         has_main=tag == "main",
@@ -191,7 +203,8 @@ def _settle(elements: list[_Element]) -> None:
     for element in inner:
         parent = element.parent
         # A form or a "with-sidebar" layout around the whole article isn't furniture.
-        wraps = element.has_main or (element.has_heading and 2 * element.letters > page.letters)
+        holds_article = element.tag == "article" or 2 * element.letters > page.letters
+        wraps = element.has_main or (element.has_heading and holds_article)
         element.furniture = parent.furniture or (element.furniture and not wraps)
         groups = element.tag in _CONTAINERS and (element.lines > 1 or element.tag == "article")
         element.region = element if groups and not parent.in_article else parent.region
@@ -218,7 +231,8 @@ def _weight(line: _Line | None) -> int:
     """A line's length. Text that the page itself calls an article or its title counts for more."""
     if line is None:
         return 0
-    return len(line.text) * (_ARTICLE_WEIGHT if line.block.in_article or line.block.has_heading else 1)
+    favoured = line.block.in_main or line.block.tag == "h1"
+    return len(line.text) * (_ARTICLE_WEIGHT if favoured else 1)
 
 
 def _continues(region: _Element, main: _Element) -> bool:
@@ -230,8 +244,21 @@ def _continues(region: _Element, main: _Element) -> bool:
     return region is main or (inside and main.tag not in ("", "html", "body"))
 
 
+def _without_fringe(article: list[_Line]) -> list[_Line]:
+    """An article that is written in paragraphs doesn't begin or end with loose boxes of text."""
+    loose = [line.block.tag == "div" and not line.block.in_article for line in article]
+    if 2 * sum(map(_weight, compress(article, loose))) >= sum(map(_weight, article)):
+        return article
+    own = [at for at, line in enumerate(article) if not loose[at] or line.block.lines > 1]
+    return article[own[0] : own[-1] + 1]
+
+
+def _from_title(hill: list[_Line]) -> list[_Line]:
+    return list(dropwhile(lambda line: line.block.tag != "h1", hill))
+
+
 def main_text(html: str, blocks: LineBlocks = LineBlocks()) -> str:
-    """The blocks of the page's heaviest hill, and of the hills that continue it, in page order."""
+    """The page's heaviest hill and those that continue it, with a title just before them."""
     lines = _laid_out(html, blocks.window)
     hills = [
         [lines[at] for at in hill if lines[at]] for hill in blocks.hills(list(map(_weight, lines)))
@@ -239,8 +266,11 @@ def main_text(html: str, blocks: LineBlocks = LineBlocks()) -> str:
     if not hills:
         return ""
     main = max(hills, key=lambda hill: sum(map(_weight, hill)))[0].block.region
-    article = (hill for hill in hills if _continues(hill[0].block.region, main))
-    return "\n\n".join(line.text for hill in article for line in hill)
+    chosen = [at for at, hill in enumerate(hills) if _continues(hill[0].block.region, main)]
+    article = _without_fringe([line for at in chosen for line in hills[at]])
+    if chosen[0] and not _from_title(article):
+        article = _from_title(hills[chosen[0] - 1]) + article
+    return "\n\n".join(line.text for line in article)
 
 
 def with_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> DataFrame:

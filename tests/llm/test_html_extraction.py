@@ -38,6 +38,12 @@ PAGES = {
     + "</article>",
     "in sections": f"<section><h1>Flood</h1><p>{FIRST}<p>Again.</section>"
     f"<section><p>{SECOND}<p>End.</section><div>Imprint</div>",
+    "title outside the text": f'<div>{OTHER}</div><div class="post-header"><h1>Flood</h1></div>'
+    f"<div>{BODY.removeprefix('<h1>Flood</h1>')}</div>",
+    "flat": f"<div>Welcome back</div>{BODY}<div>{OTHER}</div>",
+    "nested comments": f'<article class="has-comments">{BODY}<article>{OTHER}</article></article>'
+    f"<div>{f'<p>{OTHER}</p>' * 9}</div>",
+    "anchors": "<main>" + BODY.replace("<h1>", '<h1 id="social-impact">') + "</main>",
     "hidden parts": f"<title>{OTHER}</title><style>p{{}}</style><div>{BODY}<!-- <p>{OTHER}</p> -->"
     f'<script>let x = "</p>{OTHER}"</script><p hidden>{OTHER}</p>'
     f'<p style="display: none">{OTHER}</p></div>',
