@@ -90,9 +90,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings inside the block, and put the former ones back after it."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    current = {key: spark.conf.get(key, None) for key in settings}
+    # A value that is in force already may be another thread's, which must be free to take it back.
+    before = {key: value for key, value in current.items() if value != settings[key]}
+    for key in before:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
