@@ -12,20 +12,23 @@ from renewcast.streaming.base import Pace, launch
 from renewcast.streaming.repeats import distinct_in_lanes
 
 COMPLAINT_WINDOW_MINUTES = 24 * 60
+SALTS = 4
 
 
-def late_delivery_alerts(histories: DataFrame, issues: DataFrame) -> DataFrame:
+def late_delivery_alerts(histories: DataFrame, issues: DataFrame, salts: int = SALTS) -> DataFrame:
     """Each distinct missed delivery with each distinct issue of its order in the next 24 hours.
 
     Works on batches and on streams, where either side may arrive first. The join key includes the
     day, with each complaint filed under its own day and the one before. So the rows of a hot order
-    spread over many tasks, and only rows close in time are ever compared.
+    spread over many tasks, and only rows close in time are ever compared. Within a day, an order's
+    deliveries are dealt over ``salts`` tasks, each of which keeps a copy of its complaints.
     """
     missed = (
         histories.where(is_delivered() & is_off_time(delivery_offset()))
         .select("order_id", F.col("created_at").alias("delivered_at"))
         .transform(distinct_in_lanes)
         .withColumn("day", time_slot("delivered_at", COMPLAINT_WINDOW_MINUTES))
+        .withColumn("salt", F.pmod(F.hash("delivered_at"), F.lit(salts)))
     )
     day = time_slot("reported_at", COMPLAINT_WINDOW_MINUTES)
     complaints = (
@@ -33,17 +36,21 @@ def late_delivery_alerts(histories: DataFrame, issues: DataFrame) -> DataFrame:
         .dropna()
         .transform(distinct_in_lanes)
         .withColumn("day", F.explode(F.array(day - 1, day)))
+        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
     )
     wait = minutes_between("delivered_at", "reported_at")
     return (
-        missed.join(complaints, ["order_id", "day"])
+        missed.join(complaints, ["order_id", "day", "salt"])
         .where(wait.between(0, COMPLAINT_WINDOW_MINUTES))
         .select("order_id", "delivered_at", "issue_id", "reported_at", wait.alias("wait_minutes"))
     )
 
 
 class LateDeliveryAlerts:
-    """The alerts as a stored table at ``path``; Spark's file sink appends each exactly once."""
+    """The alerts as a stored table at ``path``; Spark's file sink appends each exactly once.
+
+    ``salts`` shapes the stored state, so it must stay the same across restarts.
+    """
 
     schema = {
         "order_id": "bigint",
@@ -53,14 +60,15 @@ class LateDeliveryAlerts:
         "wait_minutes": "double",
     }
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, salts: int = SALTS):
         self.spark = spark
         self.path = path
+        self.salts = salts
         self._alerts = files.join(path, "alerts")
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(ddl(self.schema)).parquet(self._alerts)
 
     def start(self, histories: DataFrame, issues: DataFrame, pace: Pace = Pace()) -> StreamingQuery:
-        writer = late_delivery_alerts(histories, issues).writeStream.format("parquet")
+        writer = late_delivery_alerts(histories, issues, self.salts).writeStream.format("parquet")
         return launch(histories.sparkSession, writer.option("path", self._alerts), self.path, pace)

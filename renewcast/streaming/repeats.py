@@ -28,8 +28,8 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 def distinct_in_lanes(stream: DataFrame) -> DataFrame:
     """Each distinct row once, for a stream-stream join, which no aggregate may precede.
 
-    Copies are first dropped within lanes that follow the input's partitions, and only what is left
-    meets in one place. That takes twice the state of :func:`first_arrivals`.
+    Copies are first dropped within lanes into which rows are dealt at random, and only what is left
+    meets in one place. That takes at least twice the state of :func:`first_arrivals`.
     """
-    in_lanes = stream.withColumn("_lane", F.spark_partition_id() % _LANES)
+    in_lanes = stream.withColumn("_lane", (F.rand(seed=0) * _LANES).cast("int"))
     return in_lanes.distinct().drop("_lane").distinct()
