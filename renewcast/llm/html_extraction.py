@@ -37,11 +37,14 @@ _ENDED_BY_NEXT = set("dd dt li td th tr".split())
 _FURNITURE_WORDS = set(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav "
-    "navbar navigation newsletter notice pagination popup promo related replies reply share sidebar "
-    "signup social sponsor sponsored subscribe widget".split()
+    "navbar navigation newsletter notice pagination popup promo related replies reply share "
+    "sidebar signup social sponsor sponsored subscribe widget".split()
 )
 _ARTICLE_WORDS = {"article", "entry", "post", "story"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
+# A number beyond Unicode, which Python refuses to read if it is very long.
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 _MAX_LINK_SHARE = 0.7
@@ -86,6 +89,7 @@ class _Element:
     in_main: bool = False
     in_link: bool = False
     block: "_Element | None" = None
+    first_line: int = 0
     # What lies within, and the nearest container of several lines; known when the page is read.
     lines: int = 0
     letters: int = 0
@@ -127,6 +131,7 @@ class _Stripper(HTMLParser):
             self._after_break = True
         if tag not in _VOID:
             self.top = _opened(tag, dict(attrs), self.top)
+            self.top.first_line = len(self.lines)
             self.elements.append(self.top)
             self._open[tag] += 1
 
@@ -150,6 +155,13 @@ class _Stripper(HTMLParser):
         # Browsers read "<![...>" as a comment, where the base class may give up on the page.
         return self.parse_bogus_comment(i, report)
 
+    def close(self):
+        # Browsers drop a tag or comment that never ends. The base class would try again at each
+        # later "<", in quadratic time.
+        if not _MARKUP_START.match(self.rawdata):
+            super().close()
+        self.end_line()
+
     def end_line(self):
         if text := " ".join("".join(self._parts).split()):
             block = self.top.block
@@ -213,9 +225,8 @@ def _settle(elements: list[_Element]) -> None:
 def _laid_out(html: str, gap: int) -> list[_Line | None]:
     """The page's lines: one blank line for furniture, and ``gap`` of them between containers."""
     stripper = _Stripper()
-    stripper.feed(html)
+    stripper.feed(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     stripper.close()
-    stripper.end_line()
     _settle(stripper.elements)
     lines, region = [None], None
     for line in stripper.lines:
@@ -236,11 +247,11 @@ def _weight(line: _Line | None) -> int:
 
 
 def _continues(region: _Element, main: _Element) -> bool:
-    """Whether a hill is part of the main one's article: inside its container, or in a twin of it."""
+    """Whether a region is part of the main one's article: within it, or a twin of it."""
     twin = (region.parent, region.tag, region.names) == (main.parent, main.tag, main.names)
     if twin and (main.tag == "section" or (main.names and main.tag != "article")):
         return True
-    inside = region.parent is not None and region.parent.region is main
+    inside = 0 <= region.first_line - main.first_line <= main.lines - region.lines
     return region is main or (inside and main.tag not in ("", "html", "body"))
 
 
@@ -258,18 +269,27 @@ def _from_title(hill: list[_Line]) -> list[_Line]:
 
 
 def main_text(html: str, blocks: LineBlocks = LineBlocks()) -> str:
-    """The page's heaviest hill and those that continue it, with a title just before them."""
+    """The article from its first surge to its last dive, with a title just before it.
+
+    Its hills are the page's heaviest, and those that continue that one.
+    """
     lines = _laid_out(html, blocks.window)
-    hills = [
-        [lines[at] for at in hill if lines[at]] for hill in blocks.hills(list(map(_weight, lines)))
-    ]
+    weights = list(map(_weight, lines))
+    hills = blocks.hills(weights)
     if not hills:
         return ""
-    main = max(hills, key=lambda hill: sum(map(_weight, hill)))[0].block.region
-    chosen = [at for at, hill in enumerate(hills) if _continues(hill[0].block.region, main)]
-    article = _without_fringe([line for at in chosen for line in hills[at]])
-    if chosen[0] and not _from_title(article):
-        article = _from_title(hills[chosen[0] - 1]) + article
+
+    def written(start: int, stop: int) -> list[_Line]:
+        return list(filter(None, lines[start:stop]))
+
+    regions = {hill: written(hill.start, hill.stop)[0].block.region for hill in hills}
+    main = regions[max(hills, key=lambda hill: sum(weights[hill.start : hill.stop]))]
+    own = [at for at, hill in enumerate(hills) if _continues(regions[hill], main)]
+    between = written(hills[own[0]].start, hills[own[-1]].stop)
+    article = _without_fringe([line for line in between if _continues(line.block.region, main)])
+    if own[0] and not _from_title(article):
+        before = hills[own[0] - 1]
+        article = _from_title(written(before.start, before.stop)) + article
     return "\n\n".join(line.text for line in article)
 
 

@@ -40,6 +40,7 @@ PAGES = {
     f"<section><p>{SECOND}<p>End.</section><div>Imprint</div>",
     "title outside the text": f'<div>{OTHER}</div><div class="post-header"><h1>Flood</h1></div>'
     f"<div>{BODY.removeprefix('<h1>Flood</h1>')}</div>",
+    "deeply nested": f"<div><h1>Flood</h1><p>{FIRST}<div><p>Again.<div><p>{SECOND}<p>End.",
     "flat": f"<div>Welcome back</div>{BODY}<div>{OTHER}</div>",
     "nested comments": f'<article class="has-comments">{BODY}<article>{OTHER}</article></article>'
     f"<div>{f'<p>{OTHER}</p>' * 9}</div>",
@@ -62,7 +63,8 @@ def test_hills_run_from_a_surge_to_the_next_dive():
 
 
 def test_references_white_space_and_unclosed_tags():
-    page = "<p>Fish &amp;\n\tchips&nbsp;&#233;<b>t&eacute;<br>here<p>1 &lt;b&gt; <a href=x>2</a><br><br>3"
+    page = "<p>Fish &amp;\n\tchips&nbsp;&#233;<b>t&eacute;<br>here"
+    page += "<p>1 &lt;b&gt; <a href=x>2</a><br><br>3"
     assert main_text(page) == "Fish & chips été here\n\n1 <b> 2\n\n3"
 
 
@@ -73,6 +75,15 @@ def test_broken_markup_never_raises(parts):
     assert text == text.strip()
 
 
+@pytest.mark.parametrize("opening", ["<a ", "<!--", "</", "<?", "<![", "<a b='"])
+def test_markup_that_never_ends_is_dropped_at_once(opening):
+    assert main_text("<p>1 < 2 &amp</p>" + opening * 100_000) == "1 < 2 &"
+
+
+def test_a_reference_beyond_unicode_is_the_replacement_character():
+    assert main_text(f"&#1114112; &#{'9' * 5000};") == "\ufffd \ufffd"
+
+
 def test_odd_pages(spark):
     deep = "<div>" * 20_000 + f"<p>{FIRST}</p>" * 5000
     rows = [(1, None), (2, ""), (3, "<br>"), (None, "plain"), (None, "plain"), (4, deep)]
