@@ -117,7 +117,7 @@ class ByteBpe:
         return self._encoded(docs, kinds, lambda table, ids: [ids, table.decode(ids)])
 
     def decode(self, rows: DataFrame) -> DataFrame:
-        """Add ``decoded_bytes`` and ``decoded_text`` for the lists in ``ids``; null counts as empty.
+        """Add ``decoded_bytes`` and ``decoded_text`` for the lists in ``ids``; null is empty.
 
         Null and unknown ids become U+FFFD. So does, in the text only, what is left of a character
         where a list starts or ends in the middle of it.

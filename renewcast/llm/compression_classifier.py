@@ -156,7 +156,7 @@ class CompressionClassifier:
     def with_scores(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the probability that the whole ``text`` is good, without a shuffle.
 
-        Nothing but the text counts, so repeated rows score alike. A null or empty text shows nothing
+        Only the text counts, so repeated rows score alike. A null or empty text shows nothing
         against it, and scores as typical good text; length is for the quality rules to judge. A
         column named ``score`` is replaced. An empty table gives an empty table.
         """

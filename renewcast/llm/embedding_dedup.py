@@ -178,7 +178,7 @@ def _described(nodes: DataFrame, index: PivotIndex) -> DataFrame:
 
 
 def _tiles(described: DataFrame, index: PivotIndex) -> DataFrame:
-    """The inverted lists, cut into blocks; each vector goes to its block's tile with every block."""
+    """The inverted lists, cut into blocks. A vector goes to each tile that has its block."""
     keys = ["dimensions", "pivot"]
     postings = described.withColumn("pivot", F.explode(F.slice("pivots", 1, index.listed_under)))
     blocks = F.ceil(F.count("*") / index.block_vectors).alias("blocks")
@@ -192,7 +192,9 @@ def _tiles(described: DataFrame, index: PivotIndex) -> DataFrame:
     )
 
 
-def _compare_tile(members: pa.Table, pivot: int, low: int, high: int, index: PivotIndex) -> pa.Table:
+def _compare_tile(
+    members: pa.Table, pivot: int, low: int, high: int, index: PivotIndex
+) -> pa.Table:
     nodes, copies, block = (members[name].to_numpy() for name in ("node", "copies", "block"))
     pivots, units = _matrix(members["pivots"]), _unit(_matrix(members["vector"]).astype(np.float64))
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)

@@ -108,11 +108,8 @@ def _offset(mix: Mix) -> Column:
 
 
 def _sampled(docs: DataFrame, mix: Mix) -> DataFrame:
-    size = F.coalesce(F.when(F.isnotnull("text"), F.regexp_count("text", F.lit(WORD))), F.lit(0))
-    sized = stored(
-        docs.select(identity("source").alias("identity"), "source", size.cast("long").alias("size")),
-        "sizes",
-    )
+    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("size")
+    sized = stored(docs.select(identity("source").alias("identity"), "source", size), "sizes")
     totals = stored(sized.groupBy("source").agg(F.sum("size").alias("source_size")), "totals")
     expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)).cast(_COPIES)
     # Boxed in a struct, a null source joins like any other.

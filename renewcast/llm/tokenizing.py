@@ -98,7 +98,7 @@ class _Memo:
 
 
 class BatchEncoder:
-    """A tokenizer for Arrow arrays of texts. It adds no special tokens, and never truncates or pads.
+    """A tokenizer for arrays of texts, without added special tokens, truncation or padding.
 
     It never cuts at a place that occurs inside a token. Of the rest it takes the finest boundaries
     that leave the ids of a probe text unchanged, which may be none.

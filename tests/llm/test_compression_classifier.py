@@ -60,7 +60,7 @@ def test_held_out_labels_have_no_influence(
 def test_the_end_of_a_long_text_counts_too(model):
     rng = random.Random(9)
     start = prose(rng, 2000)
-    clean, spoiled = model.scores(pa.array([start.encode(), (start + _shouting(rng, 9000)).encode()]))
+    clean, spoiled = model.scores(pa.array([start, start + _shouting(rng, 9000)], pa.binary()))
     assert clean.as_py() > 0.9 and spoiled.as_py() < 0.3
     assert max(len(model.dictionaries.good), len(model.dictionaries.bad)) <= 4096
 
@@ -87,7 +87,8 @@ def test_odd_rows_all_get_a_probability(model, odd_docs, no_docs):
 )
 def test_without_both_kinds_every_score_is_the_prior(spark, odd_docs, labels, expected):
     model = CompressionClassifier.fit(odd_docs, _labels(spark, labels))
-    assert all(row.score == pytest.approx(expected) for row in model.with_scores(odd_docs).collect())
+    scored = model.with_scores(odd_docs).collect()
+    assert all(row.score == pytest.approx(expected) for row in scored)
 
 
 def test_one_text_of_each_kind_is_enough_to_fit(spark, odd_docs):

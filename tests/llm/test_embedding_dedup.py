@@ -45,8 +45,8 @@ def test_a_crowd_in_tiles_counts_each_link_once(spark, as_if_large):
     crowd = centre + 0.08 * rng.standard_normal((450, 64))
     matrix = np.concatenate([rng.standard_normal((300, 64)), crowd, np.tile(centre, (150, 1))])
     matrix = rng.permutation(matrix)
-    for block_vectors in (60, 1024):
-        assert _found(spark, matrix, PivotIndex(block_vectors=block_vectors)) == _by_brute_force(matrix)
+    for index in (PivotIndex(block_vectors=60), PivotIndex()):
+        assert _found(spark, matrix, index) == _by_brute_force(matrix)
 
 
 def test_odd_vectors(spark):
@@ -77,4 +77,5 @@ def test_odd_vectors(spark):
 def test_the_sample_matches_brute_force(spark, sample_folder):
     table = pq.read_table(f"{sample_folder}/embeddings.parquet").sort_by("vec_id")
     matrix = np.array(table["embedding"].to_pylist())
-    assert sorted(queries.embedding_dedup(spark, sample_folder).collect()) == _by_brute_force(matrix)
+    found = queries.embedding_dedup(spark, sample_folder).collect()
+    assert sorted(found) == _by_brute_force(matrix)

@@ -63,7 +63,8 @@ def test_a_sliced_hot_source_is_sampled_as_in_one_piece(spark, large_session):
     )
     _assert_meets_targets(sliced)
     assert plain == sliced
-    assert sorted(mix_plan(documents(spark, _skewed_rows()), Mix((5, 2, 1), seed=1)).collect()) != plain
+    reseeded = mix_plan(documents(spark, _skewed_rows()), Mix((5, 2, 1), seed=1))
+    assert sorted(reseeded.collect()) != plain
 
 
 @pytest.mark.parametrize(

@@ -42,7 +42,7 @@ def test_a_repeated_passage_goes_and_its_document_stays(spark, sample_folder):
 
 
 @pytest.mark.parametrize("name", STAGES)
-def test_every_stage_takes_odd_rows_and_an_empty_table(spark, sample_folder, odd_docs, no_docs, name):
+def test_every_stage_takes_odd_rows_and_none(spark, sample_folder, odd_docs, no_docs, name):
     result = STAGES[name](spark, odd_docs, sample_folder)
     assert result.collect()
     if name != "byte_bpe":

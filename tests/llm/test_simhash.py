@@ -44,7 +44,7 @@ def test_anchors_find_every_link_once(spark, as_if_large, code, distance):
 
     found = simhash.fingerprint_links(_fingerprints(spark, values), distance, code).collect()
 
-    close = [pair for pair in combinations(values, 2) if (pair[0] ^ pair[1]).bit_count() <= distance]
+    close = [(a, b) for a, b in combinations(values, 2) if (a ^ b).bit_count() <= distance]
     assert sorted(found) == [(_signed(a), _signed(b)) for a, b in close]
 
 

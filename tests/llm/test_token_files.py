@@ -7,6 +7,7 @@ import zstandard
 from tokenizers import Tokenizer
 
 from renewcast.llm import queries
+from renewcast.llm.__main__ import main
 from renewcast.llm.token_files import read_token_files, write_token_files
 from renewcast.llm.token_shards import DOCUMENT, CorruptShardError, ShardReader, ShardWriter
 from renewcast.llm.tokenizing import BatchEncoder, tokenizer_file
@@ -108,3 +109,11 @@ def test_digests_of_the_sample(spark, as_if_large, sample_folder, sample_texts,
         for doc_id, start, ids in _stored(sample_texts.items(), library)
     ]
     assert sorted(queries.token_files(spark, sample_folder).collect()) == expected
+
+
+def test_the_command_line_leaves_token_files_and_their_listing(spark, data_root, tmp_path):
+    tables, target, out = map(str, (data_root / "sf0.001", tmp_path / "tokens", tmp_path / "list"))
+    main(["token_files", "--tables", tables, "--target", target, "--out", out])
+    (listed,) = spark.read.parquet(out).where("doc_id = 7").collect()
+    (found,) = read_token_files(spark, target, doc_ids=[7]).collect()
+    assert (found.start, len(found.ids)) == (listed.start, listed.n_tokens)
