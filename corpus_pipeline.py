@@ -30,7 +30,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove repeated lines and count ``n_chars`` anew. A document that loses every line goes."""
     removed = F.size("removed_lines")
-    cleaned = dedup_lines(docs.select(*COLUMNS)).where((removed == 0) | (removed < F.col("n_lines")))
+    emptied = (removed > 0) & (removed == F.col("n_lines"))
+    cleaned = dedup_lines(docs.select(*COLUMNS)).where(~emptied)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
