@@ -111,7 +111,7 @@ def expected_remaining_value(tables: Tables, today: datetime) -> DataFrame:
     Renewals form a Markov chain whose states are a plan and the number of the user's period, with
     12 standing for 12 or more. A closed period moves to the state of its successor if that starts
     in time, and otherwise leaves the chain. Tenure only rises, so just the states of the last
-    tenure depend on each other. They are solved first, and each earlier tenure follows from the next.
+    tenure depend on each other. They are solved first; each earlier tenure follows from the next.
     """
     renewed = F.col("next.start_date") < plus_days("end_date", LAPSE_DAYS)
     closed = is_long_over(today)

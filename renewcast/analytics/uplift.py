@@ -30,7 +30,8 @@ def outreach_uplift(tables: Tables, today: datetime) -> DataFrame:
     left_alone = cells.where(F.isnull("offer"))
     periods, rate = or_zero(F.sum("periods")), ratio(F.sum("renewed"), F.sum("periods"))
     peers = left_alone.select("priority", ratio("renewed", "periods").alias("peer_rate"))
-    contacted = join_lookup(cells.where(F.isnotnull("offer")), peers, ["priority"], ["offer"], "left")
+    reached = cells.where(F.isnotnull("offer"))
+    contacted = join_lookup(reached, peers, ["priority"], ["offer"], "left")
 
     uncontacted, baseline = left_alone.agg(periods, rate).first()
     baseline_rate = F.lit(baseline).cast("double")
@@ -50,7 +51,7 @@ def outreach_uplift(tables: Tables, today: datetime) -> DataFrame:
 
 
 def _flagged_with_offer(tables: Tables, today: datetime) -> DataFrame:
-    """Closed periods that were flagged before any cancellation; ``offer`` is null if uncontacted."""
+    """Closed periods flagged before any cancellation; ``offer`` is null if uncontacted."""
     first_flags = (
         tables["outreach_flags"]
         .where(F.isnotnull("flagged_on"))
@@ -65,8 +66,9 @@ def _flagged_with_offer(tables: Tables, today: datetime) -> DataFrame:
         .select(PERIOD_ID, "flagged_on", "end_date", "priority", "continued")
     )
     contacts = tables["outreach_contacts"]
+    busy = find_hot_keys(contacts, PERIOD_ID)
     first_offers = (
-        join_parent(contacts, flagged, find_hot_keys(contacts, PERIOD_ID), ["contacted_at", "offer"])
+        join_parent(contacts, flagged, busy, spread_by=["contacted_at", "offer"])
         .where(F.col("contacted_at").between(F.col("flagged_on"), F.col("end_date")))
         .groupBy(PERIOD_ID)
         .agg(F.min(F.struct("contacted_at", _plain_offer().alias("offer")))["offer"].alias("offer"))

@@ -112,7 +112,7 @@ def promote(spark: SparkSession, args: Arguments) -> None:
 
 
 def report(spark: SparkSession, args: Arguments) -> None:
-    """Write the run's risk report with its own or the serving model, by default from its raw CSV."""
+    """Write the run's risk report with its own or the serving model, by default from raw CSV."""
     run, tables = _scoring_run(spark, args), _source(spark, args, SCORING_SOURCES)
     reporting.publish_risk_report(tables, run, args.as_of, args.now or args.as_of)
     spark.read.parquet(run.log(reporting.COHORT_METRICS_LOG)).show()

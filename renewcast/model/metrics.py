@@ -52,7 +52,7 @@ def label_metrics(scored: DataFrame, flagged: Column | None = None) -> DataFrame
 
 
 def label_metrics_by(scored: DataFrame, groups: DataFrame) -> DataFrame:
-    """:func:`label_metrics` for each row of ``groups``, even one without scored rows, in one pass."""
+    """:func:`label_metrics` for each row of ``groups``, even one without rows, in one pass."""
     counts = scored.groupBy(*groups.columns).agg(*confusion_counts(predicts_cancel()))
     return _for_both_labels(groups.join(counts, groups.columns, "left").fillna(0), *groups.columns)
 

@@ -123,9 +123,9 @@ def outreach_worklist(
     rules: OutreachRules = OutreachRules(),
 ) -> DataFrame:
     """Turn the risk report into a call list, sparing recent contacts and a control group."""
-    run = _run_folder(spark, target)
+    tables, run = Tables.from_parquet(spark, folder), _run_folder(spark, target)
     report = risk_report(spark, folder, run.path, dates, settings)
-    return publish_worklist(report, Tables.from_parquet(spark, folder), run.path, dates.as_of, rules)
+    return publish_worklist(report, tables, run.path, dates.as_of, rules)
 
 
 def model_promotion(

@@ -1,7 +1,6 @@
 """The two training jobs: write the training table, then fit and save a model from it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from renewcast import files
 from renewcast.features.cohorts import LABEL, label_counts

@@ -24,8 +24,8 @@ def worklist(report: DataFrame, tables: Tables, as_of: datetime, rules: Outreach
     """Each user with a reported subscription that isn't cancelled yet, and what to do about them.
 
     A user is represented by their riskiest subscription. ``action`` is the first that applies of
-    ``recently_contacted`` (about any of their subscriptions), ``low_risk``, ``control`` and ``call``.
-    ``position`` numbers the calls, riskiest first.
+    ``recently_contacted`` (about any of their subscriptions), ``low_risk``, ``control`` and
+    ``call``. ``position`` numbers the calls, riskiest first.
     """
     owners = tables.periods.select(PERIOD_ID, "user_id")
     riskiest = F.min_by(PERIOD_ID, F.struct(-F.col("cancel_prob"), PERIOD_ID))

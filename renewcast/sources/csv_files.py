@@ -3,7 +3,7 @@
 Only the difference between null and empty text is lost: both come back as null.
 
 A file whose values may hold line breaks can only be read from its start, by one task. A caller who
-knows that they don't passes ``single_line``; the claim is checked, and the file is read in parallel.
+knows that they don't passes ``single_line``; that is checked, and the file is read in parallel.
 """
 
 from collections.abc import Collection

@@ -97,7 +97,7 @@ def ingest(lines: DataFrame, folder: str) -> DataFrame:
 
 
 def ingest_run_by_run(lines: DataFrame, folder: str) -> Iterator[DataFrame]:
-    """:func:`ingest` the lines, and give each stored run as a scan of just its folder, oldest first."""
+    """:func:`ingest` the lines, and give each stored run as a scan of its folder, oldest first."""
     rows = _ingest(lines, folder)
     runs = rows.groupBy(*RUN).agg(F.min("run_at").alias("run_at")).orderBy("run_at", *RUN)
     for run in runs.toLocalIterator():

@@ -30,7 +30,7 @@ class Tables:
     """Opens each table when it is first needed.
 
     ``tables[name]`` is a table as stored. The properties rename each ``id`` to the name that other
-    tables know it by, so that joins can go by column name. ``origin`` tells one source from another.
+    tables know it by, so that joins can go by column name. ``origin`` tells sources apart.
     """
 
     def __init__(
@@ -114,7 +114,7 @@ class Tables:
         return Tables(self.spark, open_table)
 
     def near_orders(self, orders: DataFrame) -> "Tables":
-        """The tables with all child rows of these orders, and as few others as can be had cheaply."""
+        """The tables with all child rows of these orders, and as few others as is cheap."""
         narrow = restriction(orders.select("order_id"), exact=False)
         children = [name for name, schema in SOURCE_TABLES.items() if "order_id" in schema]
         return self.replacing(**{name: narrow(self[name]) for name in children})

@@ -35,12 +35,14 @@ def test_the_jobs_hand_over_through_the_run_folder(spark, data_root, tmp_path):
 def test_the_serving_model_feeds_reports_and_call_lists(spark, awkward_folder, tmp_path):
     tables, registry = f"--tables {awkward_folder}", f"--registry {tmp_path / 'models'}"
     run, day = RunFolder(str(tmp_path / "run")), "2024-06-30"
-    call(f"promote {registry} {tables} {WINDOW} --run-id first --cut 2024-03-01 --now {day} --trees 1")
+    fit, days = f"{WINDOW} --cut 2024-03-01 --trees 1", f"--first-day {day} --last-day {day}"
+    call(f"promote {registry} {tables} {fit} --run-id first --now {day}")
     call(f"report --run {run.path} {registry} {tables} --as-of {day}")
-    call(f"backfill --run {run.path} {registry} {tables} --first-day {day} --last-day {day} --now {day}")
+    call(f"backfill --run {run.path} {registry} {tables} {days} --now {day}")
     call(f"worklist --run {run.path} {tables} --as-of {day} --out {tmp_path} --control-share 0")
     logged = spark.read.parquet(run.log("cohort_metrics"))
-    assert set(spark.read.parquet(run.metrics_by_day).drop("as_of").collect()) == set(logged.collect())
+    backfilled = spark.read.parquet(run.metrics_by_day).drop("as_of")
+    assert set(backfilled.collect()) == set(logged.collect())
     assert not read_text_columns(spark, str(tmp_path / "calls")).isEmpty()
     assert spark.read.parquet(str(tmp_path / "control")).isEmpty()
 

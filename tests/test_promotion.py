@@ -1,7 +1,6 @@
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from renewcast.features.training import dated_training_features
 from renewcast.model.classifier import ChurnModel
@@ -55,7 +54,7 @@ def test_unfitted_and_unmeasured_models(registry, features):
         registry.serving_path()
 
     registry.challenge("untested", features, CUT, TOO_LATE, WEAK)
-    one_label = features.where((F.col("actual_Y") == "renew") | (F.col("start_date") < "2024-03-01"))
+    one_label = features.where("actual_Y = 'renew' OR start_date < '2024-03-01'")
     registry.challenge("one label", one_label, CUT, CUT, STRONG)
     assert {row.auc for row in standing(registry).values()} == {None}
 
@@ -70,8 +69,9 @@ def test_a_job_that_stops_midway_leaves_the_previous_model_serving(registry, fea
 
     registry.challenge("first", features, CUT, CUT, WEAK)
     before = registry.serving_path()
+    stopping = StopsAfterSaving(registry.spark, registry.path)
     with pytest.raises(OSError):
-        StopsAfterSaving(registry.spark, registry.path).challenge("next", features, CUT, CUT, STRONG)
+        stopping.challenge("next", features, CUT, CUT, STRONG)
     assert (registry.serving_path(), list(standing(registry))) == (before, ["first"])
     registry.challenge("next", features, CUT, CUT, STRONG)
     assert serving(registry) == ["next"]

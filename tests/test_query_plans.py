@@ -68,8 +68,8 @@ def test_an_update_drops_untouched_orders_right_after_the_scan(spark, tables, pl
     lines = plan_of(facts.changes(tables, everything=tables)).splitlines()
     for name in ("meal_ratings", "order_issue"):
         (scan,) = [at for at, line in enumerate(lines) if f"{name}.parquet" in line]
-        above = next(line for line in reversed(lines[:scan]) if not re.search("Filter|Project", line))
-        assert re.search("BroadcastHashJoin.*LeftSemi", above)
+        above = [line for line in lines[:scan] if not re.search("Filter|Project", line)]
+        assert re.search("BroadcastHashJoin.*LeftSemi", above[-1])
 
 
 def test_each_export_is_merged_from_its_own_folder(spark, awkward_folder, plan_of, tmp_path):
