@@ -1,7 +1,5 @@
 """Edit distance between strings as built-in expressions, exact up to a small bound."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,28 +7,38 @@ from renewcast.llm.corpus import let
 
 MAX_BOUND = 30
 
+_FIRST_LOOK_LETTERS = 8
+_PARITY_WORDS = 4
+
 
 def banded_distance(one: Column, other: Column, bound: int) -> Column:
     """The Levenshtein distance in code points if it is at most ``bound``, else ``bound + 1``.
 
-    What the strings share at their start and end is set aside first, since it costs no edit.
+    What the strings share at their start and end is set aside, since it costs no edit. The letters
+    right after the first difference are tried by themselves, which settles most distant pairs.
     """
     if not 0 <= bound <= MAX_BOUND:
         raise ValueError(f"The band must fit one machine word, so the bound is 0 to {MAX_BOUND}.")
 
     def without_start(pair: Column) -> Column:
-        shared = _shared_length(pair, F.left)
+        shared = _shared_letters(pair, at_end=False)
         return let(shared, lambda n: F.transform(pair, lambda text: F.substr(text, n + 1)))
 
-    def letters_before_end(pair: Column) -> Column:
-        shared = _shared_length(pair, F.right)
-        return let(
-            shared,
+    def without_last(pair: Column, count: Column) -> Column:
+        """The distance without so many last letters of both, which is never more than with them."""
+        rests = let(
+            count,
             lambda n: F.transform(pair, lambda text: letters(F.left(text, F.length(text) - n))),
         )
+        return let(rests, lambda rest: _bit_parallel(rest[0], rest[1], bound))
 
-    middles = let(let(F.array(one, other), without_start), letters_before_end)
-    distance = let(middles, lambda pair: _bit_parallel(pair[0], pair[1], bound))
+    def measure(pair: Column) -> Column:
+        shortest = F.least(F.length(pair[0]), F.length(pair[1]))
+        first_look = without_last(pair, F.greatest(shortest - _FIRST_LOOK_LETTERS, F.lit(0)))
+        whole = without_last(pair, _shared_letters(pair, at_end=True))
+        return F.when(first_look > bound, bound + 1).otherwise(whole)
+
+    distance = let(let(F.array(one, other), without_start), measure)
     return F.when(F.abs(F.length(one) - F.length(other)) > bound, bound + 1).otherwise(distance)
 
 
@@ -40,40 +48,54 @@ def letters(text: Column) -> Column:
 
 
 def letter_pair_parity(text: Column) -> Column:
-    """64 bits, one of which each pair of neighbouring letters flips. An edit flips at most four."""
-
-    def parity(found: Column) -> Column:
-        bits = F.transform(found, lambda letter, at: F.xxhash64(letter, F.get(found, at + 1)))
-        one = F.lit(1).cast("long")
-        return F.aggregate(
-            bits,
-            F.lit(0).cast("long"),
-            lambda flipped, bit: flipped.bitwiseXOR(
-                F.call_function("shiftleft", one, bit.bitwiseAND(63).cast("int"))
-            ),
-        )
+    """A few 64-bit words. Each pair of neighbouring letters flips one bit of one of them."""
+
+    def numbered_pairs(found: Column) -> Column:
+        return F.transform(found, lambda letter, at: F.hash(letter, F.get(found, at + 1)))
+
+    def word(pairs: Column, number: int) -> Column:
+        def flip(flipped: Column, pair: Column) -> Column:
+            is_own = F.shiftrightunsigned(pair, 6) % _PARITY_WORDS == number
+            return flipped.bitwiseXOR(F.call_function("shiftleft", is_own.cast("long"), pair))
+
+        return F.aggregate(pairs, F.lit(0).cast("long"), flip)
 
-    return let(letters(text), parity)
+    pairs = let(letters(text), numbered_pairs)
+    return let(pairs, lambda found: F.array(*[word(found, n) for n in range(_PARITY_WORDS)]))
 
 
 def may_be_within(one_parity: Column, other_parity: Column, edits: Column) -> Column:
-    """False only if texts with these :func:`letter_pair_parity` values need more edits."""
-    return F.bit_count(one_parity.bitwiseXOR(other_parity)) <= 4 * edits
+    """False only if texts with these :func:`letter_pair_parity` values need more edits.
+
+    An edit ends at most two pairs of letters, and begins at most two.
+    """
+    words = range(_PARITY_WORDS)
+    return sum(F.bit_count(one_parity[n].bitwiseXOR(other_parity[n])) for n in words) <= 4 * edits
 
 
-def _shared_length(pair: Column, side: Callable[[Column, Column], Column]) -> Column:
-    """How many letters two strings share on one side, by binary search."""
+def _shared_letters(pair: Column, at_end: bool) -> Column:
+    """Nearly all the letters that two strings share on one side, by binary search on their bytes.
+
+    The search can stop inside a letter, whose pieces count as one letter at the start of a text and
+    as up to three at its end. That many are given back.
+    """
 
-    def search(shortest: Column) -> Column:
-        def extend(length: Column, power: Column) -> Column:
-            more = length + F.call_function("shiftleft", F.lit(1), power)
-            same = (more <= shortest) & (side(pair[0], more) == side(pair[1], more))
-            return F.when(same, more).otherwise(length)
+    def side(data: Column, size: Column) -> Column:
+        return F.substring(data, -size if at_end else F.lit(1), size)
+
+    def search(both: Column) -> Column:
+        shortest = F.least(F.length(both[0]), F.length(both[1]))
+
+        def extend(size: Column, power: Column) -> Column:
+            more = size + F.call_function("shiftleft", F.lit(1), power)
+            same = (more <= shortest) & (side(both[0], more) == side(both[1], more))
+            return F.when(same, more).otherwise(size)
 
         powers = F.sequence(F.log2(shortest + 1).cast("int"), F.lit(0), F.lit(-1))
-        return F.aggregate(powers, F.lit(0), extend)
+        shared = let(F.aggregate(powers, F.lit(0), extend), lambda size: side(both[0], size))
+        return F.greatest(F.length(shared.cast("string")) - (3 if at_end else 1), F.lit(0))
 
-    return let(F.least(F.length(pair[0]), F.length(pair[1])), search)
+    return let(pair.cast("array<binary>"), search)
 
 
 def _bit_parallel(rows: Column, columns: Column, bound: int) -> Column:
@@ -100,9 +122,9 @@ def _bit_parallel(rows: Column, columns: Column, bound: int) -> Column:
     def step(before: Column, at: Column) -> Column:
         rises, falls = before["rises"], before["falls"]
         matches = sum(
-            F.when(F.get(rows, at + (bit - bound)) == columns[at], 1 << bit).otherwise(0).cast("long")
+            F.when(F.get(rows, at + (bit - bound)) == columns[at], 1 << bit).otherwise(0)
             for bit in range(2 * bound + 1)
-        )
+        ).cast("long")
 
         def free_diagonals(equal: Column) -> Column:
             carried = (equal.bitwiseAND(rises) + rises).bitwiseXOR(rises)

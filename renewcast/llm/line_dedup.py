@@ -7,30 +7,37 @@ the index with the few substrings that could be such a segment of a line of its
 little less, and what it finds is verified by edit distance.
 
 Equal lines are folded on the map side, and index and probes carry only hashes. Texts are fetched
-just for lines that meet another. The last join asks only whether an earlier match exists, so no
-pairs are produced, and a segment that many lines share is dealt over tasks in blocks.
+just for lines that meet another. Where a crowd of lines shares a segment, as those of one template
+do, they are split anew at the places where they differ. Any crowd that is left is dealt over tasks
+in blocks. The last join asks only whether an earlier match exists, so no pairs are produced.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from renewcast.llm.corpus import WORD, identity, let, once, packed, unpacked
-from renewcast.llm.edit_distance import banded_distance, letter_pair_parity, may_be_within
+from renewcast.llm.edit_distance import banded_distance, letter_pair_parity, letters, may_be_within
+from renewcast.operators.skew import join_lookup
 from renewcast.runtime import stored
 
+# So many lines of a crowd show where it varies. They affect only the speed, as any cuts are valid.
+_SPECIMENS = 32
+
 
 @dataclass(frozen=True)
 class LineMatching:
     """Two lines match within ``max_edits``, and one edit per ``letters_per_edit`` of the shorter.
 
-    The second limit keeps "Yes." apart from "No.". ``block_lines`` is how many lines with a common
-    segment one task holds; it has no effect on results.
+    The second limit keeps "Yes." apart from "No.". More than ``crowd_lines`` with a common segment
+    are split anew, and a task holds ``block_lines`` of them; neither has an effect on results.
     """
 
     max_edits: int = 2
     letters_per_edit: int = 10
+    crowd_lines: int = 256
     block_lines: int = 2048
 
     def __post_init__(self):
@@ -40,34 +47,30 @@ class LineMatching:
     def allowed_edits(self, length: Column) -> Column:
         return F.least(F.lit(self.max_edits), F.floor(length / self.letters_per_edit)).cast("int")
 
-    def segments(self, line: Column, length: Column) -> Column:
-        """The keys under which a line is indexed. Together they identify it."""
-        return F.array(*[self._key(line, length, n, 0) for n in range(self.max_edits + 1)])
+    def even_cuts(self, length: Column) -> list[Column]:
+        """The bounds of segments of nearly equal length, from 0 to ``length``."""
+        count = self.max_edits + 1
+        return [(length.cast("long") * n / count).cast("int") for n in range(count + 1)]
+
+    def segments(self, line: Column, cuts: Sequence[Column], family: Column) -> Column:
+        """The keys under which a line is indexed in its ``family``, whose lines share cuts."""
+        return F.array(*[_key(line, cuts, family, n, 0) for n in range(self.max_edits + 1)])
 
-    def probes(self, line: Column, length: Column) -> Column:
-        """The keys beside its own under which a match that is no longer can be indexed.
+    def probes(self, line: Column, cuts: Sequence[Column], family: Column, fewer: int) -> Column:
+        """The keys, beside the line's own, of a match in a family with ``fewer`` letters.
 
         Some segment n survives with at most n edits before it and the others after it, which limits
         how far it can have moved from either end of the line.
         """
         edits = self.max_edits
         keys = [
-            self._key(line, length - fewer, n, shift)
-            for fewer in range(edits + 1)
+            _key(line, cuts, family, n, shift)
             for n in range(edits + 1)
             for shift in range(max(-n, fewer - (edits - n)), min(n, fewer + (edits - n)) + 1)
             if fewer or shift
         ]
         return F.array(*keys).cast("array<long>")
 
-    def _key(self, line: Column, indexed_length: Column, number: int, shift: int) -> Column:
-        start, end = (
-            (indexed_length.cast("long") * n / (self.max_edits + 1)).cast("int")
-            for n in (number, number + 1)
-        )
-        text = F.substring(line, start + (shift + 1), end - start)
-        return F.xxhash64(indexed_length, F.lit(number), text)
-
 
 def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """Remove from ``text`` each line that matches an earlier one, in the order of id and position.
@@ -84,7 +87,8 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
     lines = stored(_distinct_lines(docs, matching), "lines")
     meetings = stored(_meetings(lines), "meetings")
     suspects = stored(_with_texts(lines.join(meetings, "line", "semi"), docs, matching), "suspects")
-    near = _near_copies(meetings.join(suspects, "line"), matching).withColumn("near", F.lit(True))
+    entries = _with_crowds_split(meetings, suspects, matching).join(suspects, "line")
+    near = _near_copies(entries, matching).withColumn("near", F.lit(True))
     firsts = (
         lines.join(near, "line", "left")
         .groupBy("place.identity")
@@ -115,20 +119,30 @@ def _split(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
+def _key(line: Column, cuts: Sequence[Column], family: Column, number: int, shift: int) -> Column:
+    start, end = cuts[number], cuts[number + 1]
+    return F.xxhash64(family, F.lit(number), F.substring(line, start + (shift + 1), end - start))
+
+
 def _distinct_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
-    """A number, the first place, and the keys of each distinct line. Short ones have no probes."""
+    """A number, the first place, and the keys of each distinct line. Short ones have no probes.
+
+    A line's segments together identify it, so its text needn't be shuffled.
+    """
     text, length = F.col("text"), F.col("length")
+    probes = [
+        matching.probes(text, matching.even_cuts(length - fewer), length - fewer, fewer)
+        for fewer in range(matching.max_edits + 1)
+    ]
     return (
         docs.select(identity().alias("identity"), "text")
         .select("identity", F.posexplode(_split(text)).alias("position", "text"))
         .where(text.rlike(WORD))
         .withColumn("length", F.length(text))
-        .groupBy(matching.segments(text, length).alias("segments"))
+        .groupBy(matching.segments(text, matching.even_cuts(length), length).alias("segments"))
         .agg(
             F.min(F.struct("identity", "position")).alias("place"),
-            F.first(F.when(matching.allowed_edits(length) > 0, matching.probes(text, length))).alias(
-                "probes"
-            ),
+            F.first(F.when(matching.allowed_edits(length) > 0, F.concat(*probes))).alias("probes"),
         )
         .withColumn("line", F.monotonically_increasing_id())
     )
@@ -181,6 +195,53 @@ def _with_texts(lines: DataFrame, docs: DataFrame, matching: LineMatching) -> Da
     )
 
 
+def _with_crowds_split(
+    meetings: DataFrame, suspects: DataFrame, matching: LineMatching
+) -> DataFrame:
+    """Index the lines at each crowded key once more, as a family with cuts of its own."""
+    is_crowded = F.col("crowd") > matching.crowd_lines
+    if meetings.where(is_crowded).isEmpty():
+        return meetings
+    members = meetings.where(is_crowded).join(suspects.select("line", "text"), "line")
+    is_specimen = F.col("indexed") & (F.pmod(F.xxhash64("line"), "crowd") < _SPECIMENS)
+    families = (
+        members.where("indexed")
+        .groupBy("key", F.length("text").alias("length"))
+        .agg(F.collect_list(F.when(is_specimen, letters(F.col("text")))).alias("specimens"))
+        .select("key", "length", _cuts_by_variety(matching).alias("cuts"))
+    )
+
+    text, family, none = F.col("text"), F.col("key"), F.array().cast("array<long>")
+    cuts = [F.col("cuts")[n] for n in range(matching.max_edits + 2)]
+    surplus, own = F.length(text) - F.col("length"), matching.segments(text, cuts, family)
+    probes = [
+        F.when(surplus == fewer, matching.probes(text, cuts, family, fewer)).otherwise(none)
+        for fewer in range(matching.max_edits + 1)
+    ]
+    unmoved = F.when(~F.col("indexed") & (surplus == 0), own).otherwise(none)
+    keyed = join_lookup(members, stored(families, "families"), ["key"], ["line"]).select(
+        "line",
+        F.when(F.col("indexed"), own).otherwise(none).alias("segments"),
+        F.concat(unmoved, *probes).alias("probes"),
+    )
+    return meetings.where(~is_crowded).unionByName(stored(_meetings(keyed), "meetings"))
+
+
+def _cuts_by_variety(matching: LineMatching) -> Column:
+    """Cuts that give each segment an equal share of what varies among the ``specimens``."""
+    length = F.col("length")
+
+    def once_per_bit(at: Column) -> Column:
+        kinds = F.size(F.array_distinct(F.transform("specimens", lambda line: line[at])))
+        return F.array_repeat(at, F.log2(F.greatest(kinds, F.lit(1))).cast("int"))
+
+    def cuts(places: Column) -> Column:
+        inner = [F.get(places, rank) for rank in matching.even_cuts(F.size(places))[1:-1]]
+        return F.array(F.lit(0), *[F.coalesce(place, F.lit(0)) for place in inner], length)
+
+    return let(F.flatten(F.transform(F.sequence(F.lit(0), length - 1), once_per_bit)), cuts)
+
+
 def _near_copies(entries: DataFrame, matching: LineMatching) -> DataFrame:
     """The lines that match an earlier line with which they share a key."""
     blocks = F.ceil(F.col("crowd") / matching.block_lines)
@@ -201,7 +262,7 @@ def _near_copies(entries: DataFrame, matching: LineMatching) -> DataFrame:
         return later.alias("later").join(earlier.alias("earlier").hint("merge"), match, "semi")
 
     # Only the shorter of two lines is found in the index, and it may be the earlier or the later.
-    found = preceded(visitors, holders).unionByName(preceded(holders, visitors.where("not indexed")))
+    found = preceded(visitors, holders).union(preceded(holders, visitors.where("not indexed")))
     return found.select("line").distinct()
 
 

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from renewcast.llm import queries
+from renewcast.llm import line_dedup, queries
 from renewcast.llm.edit_distance import banded_distance, letter_pair_parity, may_be_within
 from renewcast.llm.line_dedup import LineMatching, dedup_lines
 from tests.llm.made_up import WORD, documents, odd_rows, plan_of
@@ -50,16 +50,18 @@ def _by_brute_force(texts: dict[int, str], matching: LineMatching) -> list[tuple
     return expected
 
 
-@pytest.mark.parametrize("bound", [0, 1, 2, 5])
+@pytest.mark.parametrize("bound", [0, 1, 2, 5, 20])
 def test_banded_distance_equals_levenshtein_up_to_its_bound(spark, bound):
     rng, alphabet = random.Random(bound), "abé🙂 "
-    originals = ["".join(rng.choices(alphabet, k=rng.choice([0, 1, 2, 5, 9, 90]))) for _ in range(3000)]
-    pairs = [(text, _edited(rng, text, rng.randint(0, 7), alphabet)) for text in originals]
+    originals = ["".join(rng.choices(alphabet, k=length)) for length in [0, 1, 2, 5, 9, 90] * 500]
+    most = 2 * bound + 4
+    pairs = [(text, _edited(rng, text, rng.randint(0, most), alphabet)) for text in originals]
     one, other = F.col("one"), F.col("other")
+    exact = F.levenshtein(one, other)
     found = spark.createDataFrame(pairs, "one string, other string").select(
         banded_distance(one, other, bound),
-        F.least(F.levenshtein(one, other), F.lit(bound + 1)),
-        may_be_within(letter_pair_parity(one), letter_pair_parity(other), F.levenshtein(one, other)),
+        F.least(exact, F.lit(bound + 1)),
+        may_be_within(letter_pair_parity(one), letter_pair_parity(other), exact),
     )
     assert set(found.collect()) == {(distance, distance, True) for distance in range(bound + 2)}
 
@@ -83,7 +85,14 @@ def test_first_occurrences_and_blank_lines_stay(spark):
 
 
 @pytest.mark.parametrize(
-    "matching", [LineMatching(block_lines=8), LineMatching(3, 4), LineMatching(0, 1)], ids=str
+    "matching",
+    [
+        LineMatching(block_lines=8),
+        LineMatching(crowd_lines=0),
+        LineMatching(3, 4, crowd_lines=3, block_lines=8),
+        LineMatching(0, 1),
+    ],
+    ids=str,
 )
 def test_crowds_of_similar_lines_match_brute_force(spark, as_if_large, matching):
     rng, alphabet = random.Random(4), "abcé🙂 "
@@ -99,6 +108,25 @@ def test_crowds_of_similar_lines_match_brute_force(spark, as_if_large, matching)
     assert sorted(found.collect()) == _by_brute_force(texts, matching)
 
 
+@pytest.mark.parametrize("template", ["{}{} " + "-" * 90, "{} " + "-" * 90 + " {}"], ids=["1", "2"])
+def test_lines_of_one_template_are_not_all_compared(spark, monkeypatch, template):
+    rng, crowds, verify = random.Random(5), [], line_dedup._near_copies
+
+    def watched(entries, matching):
+        crowds.append(entries.agg(F.max("crowd")).first()[0])
+        return verify(entries, matching)
+
+    monkeypatch.setattr(line_dedup, "_near_copies", watched)
+    lines = [template.format(rng.randbytes(8).hex(), rng.randbytes(8).hex()) for _ in range(5_000)]
+    lines += [_edited(rng, line, 2, "xyz") for line in lines[:100]]
+
+    cleaned = dedup_lines(documents(spark, enumerate(lines)))
+
+    assert sorted(row.doc_id for row in cleaned.collect() if row.text) == list(range(5_000))
+    # Only edited lines of another length still meet, being too few to be split anew.
+    assert crowds[0] <= 100
+
+
 def test_the_smallest_sample_matches_brute_force(spark, data_root):
     folder = str(data_root / "sf0.001")
     texts = dict(duckdb.sql(f"SELECT doc_id, text FROM '{folder}/documents.parquet'").fetchall())
