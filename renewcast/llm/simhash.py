@@ -21,7 +21,7 @@ from renewcast.llm.components import with_component_ids
 from renewcast.llm.corpus import identity, one_row_each, unpacked
 from renewcast.llm.workers import in_batches
 from renewcast.operators.skew import find_hot_keys, join_parent
-from renewcast.runtime import stored
+from renewcast.runtime import shuffle_partitions, stored
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
@@ -104,7 +104,9 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int, code: HammingC
     flips = code.flips(fingerprints.sparkSession, code.covering_radius + max_distance)
     residents = fingerprints.select(code.home(value).alias("anchor"), value.alias("resident"))
     visitors = (
-        fingerprints.join(F.broadcast(flips), code.syndrome(value) == F.col("syndrome"))
+        # Few bytes become many here, so they are dealt over all tasks first.
+        fingerprints.repartition(shuffle_partitions(fingerprints.sparkSession), value)
+        .join(F.broadcast(flips), code.syndrome(value) == F.col("syndrome"))
         .select(value, F.explode("flips").alias("flip"))
         .select(code.covered_bits(value).bitwiseXOR(F.col("flip")).alias("anchor"), value)
     )
