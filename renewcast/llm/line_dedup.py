@@ -165,11 +165,12 @@ def _meetings(lines: DataFrame) -> DataFrame:
         ~alone | (F.col("line") != F.col("holder"))
     )
     # Lines that share a key find each other. A lone holder is named by the probes that find it.
-    prober = F.struct("line", "indexed")
-    holder = F.struct(F.col("holder").alias("line"), F.lit(True).alias("indexed"))
+    # With the key inside, the aggregate gets its own shuffle, which leaves a hot key free to split.
+    prober = F.struct("key", "line", "indexed")
+    holder = F.struct("key", F.col("holder").alias("line"), F.lit(True).alias("indexed"))
     parties = F.when(alone, F.array(prober, holder)).otherwise(F.array(prober))
     return (
-        hits.select("key", "crowd", F.inline(parties))
+        hits.select("crowd", F.inline(parties))
         .groupBy("key", "crowd", "line")
         .agg(F.bool_or("indexed").alias("indexed"))
     )
