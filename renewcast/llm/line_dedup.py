@@ -9,7 +9,7 @@ little less, and what it finds is verified by edit distance.
 Equal lines are folded on the map side, and index and probes carry only hashes. Texts are fetched
 just for lines that meet another. Where a crowd of lines shares a segment, as those of one template
 do, they are split anew at the places where they differ. Any crowd that is left is dealt over tasks
-in blocks. The last join asks only whether an earlier match exists, so no pairs are produced.
+in blocks. Removal asks only whether an earlier match exists, so it produces no pairs.
 """
 
 from collections.abc import Sequence
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from renewcast.llm.corpus import WORD, identity, let, once, packed, unpacked
 from renewcast.llm.edit_distance import banded_distance, letter_pair_parity, letters, may_be_within
+from renewcast.operators.reshape import union_all
 from renewcast.operators.skew import join_lookup
 from renewcast.runtime import stored
 
@@ -85,10 +86,7 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
     they bear a new column's name. An empty table gives an empty table.
     """
     lines = stored(_distinct_lines(docs, matching), "lines")
-    meetings = stored(_meetings(lines), "meetings")
-    suspects = stored(_with_texts(lines.join(meetings, "line", "semi"), docs, matching), "suspects")
-    entries = _with_crowds_split(meetings, suspects, matching).join(suspects, "line")
-    near = _near_copies(entries, matching).withColumn("near", F.lit(True))
+    near = _near_copies(_entries(lines, docs, matching), matching).withColumn("near", F.lit(True))
     firsts = (
         lines.join(near, "line", "left")
         .groupBy("place.identity")
@@ -115,6 +113,32 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
     return unpacked(result, "n_lines", "removed_lines", "n_near_lines")
 
 
+def line_links(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
+    """Every pair of different lines that match, each line named by its first occurrence.
+
+    Returns ``doc_id``, ``position``, ``earlier_doc_id``, ``earlier_position`` and ``distance``,
+    which explain the near copies that :func:`dedup_lines` removes. Odd rows are treated as there.
+    """
+    entries = _entries(stored(_distinct_lines(docs, matching), "lines"), docs, matching)
+    return union_all(
+        pairs.select(
+            "later.place.identity.doc_id",
+            "later.place.position",
+            F.col("earlier.place.identity.doc_id").alias("earlier_doc_id"),
+            F.col("earlier.place.position").alias("earlier_position"),
+            _distance(matching).alias("distance"),
+        )
+        for pairs in _joined_to_earlier(entries, matching, "inner")
+    ).distinct()
+
+
+def _entries(lines: DataFrame, docs: DataFrame, matching: LineMatching) -> DataFrame:
+    """The lines that meet another, with their texts, once for each key at which they do."""
+    meetings = stored(_meetings(lines), "meetings")
+    suspects = stored(_with_texts(lines.join(meetings, "line", "semi"), docs, matching), "suspects")
+    return _with_crowds_split(meetings, suspects, matching).join(suspects, "line")
+
+
 def _split(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
@@ -244,27 +268,32 @@ def _cuts_by_variety(matching: LineMatching) -> Column:
 
 
 def _near_copies(entries: DataFrame, matching: LineMatching) -> DataFrame:
-    """The lines that match an earlier line with which they share a key."""
+    return union_all(_joined_to_earlier(entries, matching, "semi")).select("line").distinct()
+
+
+def _distance(matching: LineMatching) -> Column:
+    return banded_distance(F.col("later.text"), F.col("earlier.text"), matching.max_edits)
+
+
+def _joined_to_earlier(entries: DataFrame, matching: LineMatching, how: str) -> list[DataFrame]:
+    """Joins of ``later`` entries to the ``earlier`` ones that they match at a common key."""
     blocks = F.ceil(F.col("crowd") / matching.block_lines)
     holders = entries.where("indexed").withColumn("block", F.pmod(F.xxhash64("line"), blocks))
     visitors = entries.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
     edits = F.least("later.edits", "earlier.edits")
-    distance = banded_distance(F.col("later.text"), F.col("earlier.text"), matching.max_edits)
     plausible = may_be_within(F.col("later.parity"), F.col("earlier.parity"), edits) & (
         F.col("earlier.place") < F.col("later.place")
     )
     match = [
         F.col("later.key") == F.col("earlier.key"),
         F.col("later.block") == F.col("earlier.block"),
-        F.when(plausible, distance).otherwise(matching.max_edits + 1) <= edits,
+        F.when(plausible, _distance(matching)).otherwise(matching.max_edits + 1) <= edits,
     ]
-
-    def preceded(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        return later.alias("later").join(earlier.alias("earlier").hint("merge"), match, "semi")
-
     # Only the shorter of two lines is found in the index, and it may be the earlier or the later.
-    found = preceded(visitors, holders).union(preceded(holders, visitors.where("not indexed")))
-    return found.select("line").distinct()
+    return [
+        later.alias("later").join(earlier.alias("earlier").hint("merge"), match, how)
+        for later, earlier in [(visitors, holders), (holders, visitors.where("not indexed"))]
+    ]
 
 
 def _rewritten(text: Column, originals: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from renewcast.llm import line_dedup, queries
 from renewcast.llm.edit_distance import banded_distance, letter_pair_parity, may_be_within
-from renewcast.llm.line_dedup import LineMatching, dedup_lines
+from renewcast.llm.line_dedup import LineMatching, dedup_lines, line_links
 from tests.llm.made_up import WORD, documents, odd_rows, plan_of
 
 
@@ -127,6 +127,24 @@ def test_lines_of_one_template_are_not_all_compared(spark, monkeypatch, template
     assert crowds[0] <= 100
 
 
+def test_no_link_between_different_lines_is_lost(spark, no_docs):
+    rng, lines = random.Random(6), ["the same old line, once again"]
+    for _ in range(200):
+        lines.append(_edited(rng, rng.choice(lines), 1, "ab"))
+    firsts = [{"id": lines.index(line), "line": line} for line in set(lines)]
+    database = duckdb.connect()
+    database.register("lines", pa.Table.from_pylist(firsts))
+    expected = database.sql(
+        "SELECT b.id, 0, a.id, 0, levenshtein(a.line, b.line) AS distance FROM lines a, lines b"
+        " WHERE a.id < b.id AND distance <= 2 ORDER BY ALL"
+    ).fetchall()
+
+    found = line_links(documents(spark, enumerate(lines)), LineMatching(crowd_lines=8))
+
+    assert sorted(found.collect()) == expected and len(expected) > len(lines)
+    assert line_links(no_docs).collect() == []
+
+
 def test_the_smallest_sample_matches_brute_force(spark, data_root):
     folder = str(data_root / "sf0.001")
     texts = dict(duckdb.sql(f"SELECT doc_id, text FROM '{folder}/documents.parquet'").fetchall())
