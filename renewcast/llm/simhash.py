@@ -4,6 +4,9 @@ The anchors are the words of a Hamming code, a covering code of radius 1: every
 anchor, its home, within one bit. Two fingerprints within the threshold therefore both lie within
 radius plus threshold of either one's home. Each distinct fingerprint is sent to all anchors in that
 reach and compared with those at home there, which finds every link (Afrati et al., 2014).
+
+At a distance of 2, a 31-bit code makes 156 copies of a fingerprint. Only where near copies crowd one
+of its anchors does a 63-bit code take over, which makes 652 but whose anchors can't be crowded.
 """
 
 from dataclasses import dataclass
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 from renewcast.llm.components import with_component_ids
 from renewcast.llm.corpus import identity, one_row_each, unpacked
 from renewcast.llm.workers import in_batches
+from renewcast.operators.reshape import union_all
 from renewcast.operators.skew import find_hot_keys, join_parent
 from renewcast.runtime import shuffle_partitions, stored
 
@@ -86,36 +90,66 @@ class HammingCode:
 SHORT_CODE, LONG_CODE = HammingCode(5), HammingCode(6)
 
 
-def choose_code(fingerprints: DataFrame) -> HammingCode:
-    """The cheaper code, unless it would crowd an anchor more than the longer one ever can.
+def fingerprint_links(fingerprints: DataFrame, max_distance: int, code: HammingCode) -> DataFrame:
+    """Each pair of the distinct ``fingerprint`` values within ``max_distance`` bits, once."""
+    pairs = _meetings(fingerprints, fingerprints, max_distance, code)
+    return pairs.where(F.col("resident") < F.col("fingerprint"))
+
+
+def crowded_fingerprints(fingerprints: DataFrame) -> DataFrame:
+    """Those whose home under the short code has more residents than the long code ever gives."""
+    homed = fingerprints.withColumn("home", SHORT_CODE.home(F.col("fingerprint")))
+    crowds = homed.groupBy("home").count().where(F.col("count") > _MAX_AT_HOME)
+    return homed.join(stored(crowds, "crowds"), "home", "semi").select("fingerprint")
+
+
+def balanced_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+    """The :func:`fingerprint_links`, each in either order, with at most 128 at home at any anchor.
 
-    At a distance of 2 the 31-bit code makes 156 copies of a fingerprint and the 63-bit code 652.
-    Either finds all links, and no copy meets more than 128 others.
+    Crowds and their neighbours meet under the long code, and all others under the short one. So a
+    large group of near copies doesn't raise the cost of the rest of the corpus.
     """
-    homes = fingerprints.groupBy(SHORT_CODE.home(F.col("fingerprint"))).count()
-    return SHORT_CODE if homes.where(F.col("count") > _MAX_AT_HOME).isEmpty() else LONG_CODE
+    crowded = crowded_fingerprints(fingerprints)
+    if crowded.isEmpty():
+        return fingerprint_links(fingerprints, max_distance, SHORT_CODE)
+    crowded = stored(crowded, "crowded")
+    others = stored(fingerprints.join(crowded, "fingerprint", "anti"), "uncrowded")
+    return union_all(
+        [
+            fingerprint_links(others, max_distance, SHORT_CODE),
+            fingerprint_links(crowded, max_distance, LONG_CODE),
+            _meetings(crowded, _neighbours(others, crowded, max_distance), max_distance, LONG_CODE),
+        ]
+    )
 
 
-def fingerprint_links(fingerprints: DataFrame, max_distance: int, code: HammingCode) -> DataFrame:
-    """Each pair of the distinct ``fingerprint`` values within ``max_distance`` bits, once."""
+def _neighbours(others: DataFrame, crowded: DataFrame, max_distance: int) -> DataFrame:
+    """The ``others`` that are close to a crowd in the short code's bits, where it has 32 values."""
+    bits = SHORT_CODE.covered_bits(F.col("fingerprint"))
+    patterns = (side.select(bits.alias("fingerprint")).distinct() for side in (others, crowded))
+    reached = _meetings(*patterns, max_distance, SHORT_CODE).select("resident")
+    return others.join(reached, bits == F.col("resident"), "semi")
+
+
+def _meetings(
+    residents: DataFrame, visitors: DataFrame, max_distance: int, code: HammingCode
+) -> DataFrame:
+    """Each ``resident`` with each visiting ``fingerprint`` that is close to it."""
     if not 0 <= max_distance <= _MAX_DISTANCE:
         raise ValueError(f"Anchor points serve distances of 0 to {_MAX_DISTANCE} bits.")
-    value = F.col("fingerprint")
-    flips = code.flips(fingerprints.sparkSession, code.covering_radius + max_distance)
-    residents = fingerprints.select(code.home(value).alias("anchor"), value.alias("resident"))
-    visitors = (
+    spark, value = visitors.sparkSession, F.col("fingerprint")
+    flips = code.flips(spark, code.covering_radius + max_distance)
+    at_home = residents.select(code.home(value).alias("anchor"), value.alias("resident"))
+    copies = (
         # Few bytes become many here, so they are dealt over all tasks first.
-        fingerprints.repartition(shuffle_partitions(fingerprints.sparkSession), value)
+        visitors.repartition(shuffle_partitions(spark), value)
         .join(F.broadcast(flips), code.syndrome(value) == F.col("syndrome"))
         .select(value, F.explode("flips").alias("flip"))
         .select(code.covered_bits(value).bitwiseXOR(F.col("flip")).alias("anchor"), value)
     )
     close = F.bit_count(value.bitwiseXOR(F.col("resident"))) <= max_distance
-    return (
-        visitors.join(residents.hint("shuffle_hash"), "anchor")
-        .where((F.col("resident") < value) & close)
-        .select("resident", "fingerprint")
-    )
+    pairs = copies.join(at_home.hint("shuffle_hash"), "anchor").where(close)
+    return pairs.select("resident", "fingerprint")
 
 
 def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
@@ -151,7 +185,6 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     marked = stored(docs.select(identity().alias("identity"), value.alias("node")), "fingerprints")
     nodes = stored(marked.groupBy("node").agg(F.min("identity").alias("first_id")), "distinct")
     distinct = nodes.select(F.col("node").alias("fingerprint"))
-    links = fingerprint_links(distinct, max_distance, choose_code(distinct))
-    components = with_component_ids(nodes, links).drop("first_id")
+    components = with_component_ids(nodes, balanced_links(distinct, max_distance)).drop("first_id")
     grouped = join_parent(marked, components, find_hot_keys(marked, "node"), ["identity"])
     return grouped.withColumnRenamed("node", "fingerprint")

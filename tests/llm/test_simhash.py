@@ -48,10 +48,31 @@ def test_anchors_find_every_link_once(spark, as_if_large, code, distance):
     assert sorted(found) == [(_signed(a), _signed(b)) for a, b in close]
 
 
-def test_a_crowded_anchor_calls_for_the_longer_code(spark):
-    assert simhash.choose_code(_fingerprints(spark, range(200))) is simhash.SHORT_CODE
-    crowded = _fingerprints(spark, [n << 40 for n in range(200)])
-    assert simhash.choose_code(crowded) is simhash.LONG_CODE
+def test_only_a_crowded_anchor_calls_for_the_longer_code(spark):
+    spread, crowd = range(3 << 20, (3 << 20) + 200), [n << 40 | 7 for n in range(200)]
+    assert simhash.crowded_fingerprints(_fingerprints(spark, spread)).collect() == []
+    found = simhash.crowded_fingerprints(_fingerprints(spark, [*spread, *crowd])).collect()
+    assert sorted(row.fingerprint for row in found) == crowd
+
+
+@pytest.mark.parametrize("distance", [2, 3])
+def test_links_within_between_and_beside_crowds_are_found_once(spark, as_if_large, distance):
+    rng = random.Random(4)
+    centre = rng.getrandbits(64)
+    values = [centre ^ n << 56 ^ low for n in range(150) for low in (0, 3)]
+    values += [rng.getrandbits(64) for _ in range(50)]
+    for _ in range(900):
+        flips = rng.sample(range(64), rng.randint(1, 3))
+        values.append(rng.choice(values) ^ sum(1 << bit for bit in flips))
+    values = sorted(set(values), key=_signed)
+    fingerprints = _fingerprints(spark, values)
+
+    found = simhash.balanced_links(fingerprints, distance).collect()
+
+    close = [(a, b) for a, b in combinations(values, 2) if (a ^ b).bit_count() <= distance]
+    assert sorted(map(sorted, found)) == [[_signed(a), _signed(b)] for a, b in close]
+    crowded = {row.fingerprint for row in simhash.crowded_fingerprints(fingerprints).collect()}
+    assert {len(crowded.intersection(link)) for link in found} == {0, 1, 2}
 
 
 def test_groups_of_the_sample_match_brute_force(spark, sample_folder, sample_texts):
