@@ -5,13 +5,14 @@ lists of the first few. Within a list, pairs that share enough reference points
 are verified in double precision (Chávez et al., 2008; Tellez et al., 2011).
 
 The reference points are seeded random directions, so the chance of finding a pair depends only on
-its angle, and can be measured beforehand whatever the data. A pair counts only in the lowest list
-that holds both. Long lists are compared in tiles of bounded size, which return a count and one link
-per vector, never their pairs.
+its angle, and can be measured beforehand whatever the data. Tasks draw them a block at a time, so
+their number can grow with the table. A pair counts only in the lowest list that holds both. Long
+lists are compared in tiles of bounded size, which return a count and one link per vector, never
+their pairs.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from renewcast.llm.components import with_component_ids
-from renewcast.llm.workers import in_batches
+from renewcast.llm.workers import balanced_slices, in_batches
 from renewcast.operators.skew import find_hot_keys, join_lookup, join_parent
 from renewcast.runtime import stored
 
 _CELLS_AT_ONCE = 1 << 21
-_MAX_PIVOT_CELLS = 1 << 24
+_PIVOTS_AT_ONCE = 1 << 12
 _TRIAL_PAIRS = 500
+_WIDENINGS = (1, 1.5, 2, 3)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -52,10 +54,11 @@ def _shared_pivots(left: np.ndarray, right: np.ndarray, below: float = math.inf)
 class PivotIndex:
     """Vectors link at a cosine of ``threshold`` or more.
 
-    A vector is described by ``described_by`` pivots and listed under the first ``listed_under``.
-    Candidates share a list and ``min_shared`` pivots. There are only as many pivots as let trial
-    pairs right at the threshold be found with ``min_recall``; closer pairs are found more surely.
-    A task compares two blocks of about ``block_vectors``.
+    A vector is described by its ``described_by`` nearest ``pivots`` and listed under the first
+    ``listed_under``. Candidates share a list and ``min_shared`` pivots. :meth:`sized_for` fits the
+    first three to a table, so that trial pairs right at the threshold are found with
+    ``min_recall``; closer pairs are found more surely. A task compares two blocks of about
+    ``block_vectors``.
     """
 
     threshold: float = 0.9
@@ -65,6 +68,7 @@ class PivotIndex:
     min_recall: float = 0.97
     block_vectors: int = 1024
     seed: int = 0
+    pivots: int = 1
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1:
@@ -72,14 +76,28 @@ class PivotIndex:
         if not 0 < max(self.listed_under, self.min_shared) <= self.described_by < 256:
             raise ValueError("Needs listed_under and min_shared <= described_by < 256.")
 
-    def pivot_count(self, n_vectors: int, dimensions: int) -> int:
-        """Enough pivots for lists of about the square root of ``n_vectors``, recall permitting."""
-        count = min(self.listed_under * math.isqrt(n_vectors), _MAX_PIVOT_CELLS // dimensions)
-        while count > self.listed_under and self.trial_recall(count, dimensions) < self.min_recall:
-            count //= 2
-        return max(count, 1)
-
-    def trial_recall(self, count: int, dimensions: int) -> float:
+    def sized_for(self, n_vectors: int, dimensions: int) -> "PivotIndex":
+        """The index with enough pivots for lists of about the square root of ``n_vectors``.
+
+        More pivots part more of the close pairs, which longer descriptions make up for. Only if
+        three times their length falls short, as at low thresholds, are there fewer and longer lists.
+        """
+        for factor in _WIDENINGS:
+            index = replace(
+                self,
+                described_by=min(255, math.ceil(factor * self.described_by)),
+                listed_under=min(255, math.ceil(factor * self.listed_under)),
+                pivots=math.ceil(factor * self.listed_under) * math.isqrt(n_vectors),
+            )
+            if index.trial_recall(dimensions) >= self.min_recall:
+                return index
+        while index.pivots > index.listed_under:
+            index = replace(index, pivots=index.pivots // 2)
+            if index.trial_recall(dimensions) >= self.min_recall:
+                break
+        return index
+
+    def trial_recall(self, dimensions: int) -> float:
         """The share of random pairs with a cosine of just ``threshold`` that become candidates."""
         if dimensions == 1:
             return 1.0
@@ -87,21 +105,27 @@ class PivotIndex:
         one, aside = map(_unit, random.standard_normal((2, _TRIAL_PAIRS, dimensions)))
         aside = _unit(aside - one * np.sum(one * aside, axis=1, keepdims=True))
         other = self.threshold * one + math.sqrt(1 - self.threshold**2) * aside
-        same = self.describe(one, count)[:, :, None] == self.describe(other, count)[:, None, :]
+        left, right = np.split(self.describe(np.concatenate([one, other])), 2)
+        same = left[:, :, None] == right[:, None, :]
         listed = same[:, : self.listed_under, : self.listed_under].any(axis=(1, 2))
-        return float(np.mean(listed & (same.sum(axis=(1, 2)) >= min(self.min_shared, count))))
+        return float(np.mean(listed & (same.sum(axis=(1, 2)) >= min(self.min_shared, self.pivots))))
 
-    def describe(self, units: np.ndarray, count: int) -> np.ndarray:
-        """The numbers of each unit vector's nearest among ``count`` pivots, nearest first."""
+    def describe(self, units: np.ndarray) -> np.ndarray:
+        """The numbers of each unit vector's nearest pivots, nearest first."""
         random = np.random.default_rng([self.seed, units.shape[1], 0])
-        pivots = _unit(random.standard_normal((count, units.shape[1]), np.float32))
-        keep, found = min(self.described_by, count), []
-        for rows in np.array_split(units, math.ceil(len(units) * count / _CELLS_AT_ONCE)):
-            distance = -(rows.astype(np.float32) @ pivots.T)
-            nearest = np.argpartition(distance, keep - 1, axis=1)[:, :keep]
-            order = np.take_along_axis(distance, nearest, axis=1).argsort(axis=1, kind="stable")
-            found.append(np.take_along_axis(nearest, order, axis=1))
-        return np.concatenate(found).astype(np.int32)
+        opposite, keep = -units.astype(np.float32), min(self.described_by, self.pivots)
+        numbers = np.zeros((len(units), keep), np.int32)
+        least = np.full(numbers.shape, np.inf, np.float32)
+        for first in range(0, self.pivots, _PIVOTS_AT_ONCE):
+            count = min(_PIVOTS_AT_ONCE, self.pivots - first)
+            block = _unit(random.standard_normal((count, units.shape[1]), np.float32))
+            for rows in balanced_slices(np.full(len(units), count), _CELLS_AT_ONCE):
+                distance = np.hstack([least[rows], opposite[rows] @ block.T])
+                nearest = np.argpartition(distance, keep - 1, axis=1)[:, :keep]
+                earlier = np.take_along_axis(numbers[rows], nearest.clip(max=keep - 1), axis=1)
+                numbers[rows] = np.where(nearest < keep, earlier, first + nearest - keep)
+                least[rows] = np.take_along_axis(distance, nearest, axis=1)
+        return np.take_along_axis(numbers, least.argsort(axis=1, kind="stable"), axis=1)
 
     def candidates(self, left: np.ndarray, right: np.ndarray, pivot: int) -> np.ndarray:
         """Which pairs of descriptions the list of this pivot has to verify."""
@@ -126,12 +150,16 @@ def embedding_groups(vectors: DataFrame, index: PivotIndex = PivotIndex()) -> Da
         .withColumn("node", F.monotonically_increasing_id()),
         "vectors",
     ).where(F.isnotnull("content"))
+    nodes = nodes.withColumn("dimensions", F.size("vector"))
+    lengths = nodes.groupBy("dimensions").count().collect()
+    indexes = {dimensions: index.sized_for(n, dimensions) for dimensions, n in lengths}
 
     def compare(key: tuple, members: pa.Table) -> pa.Table:
-        _, pivot, low, high = (part.as_py() for part in key)
-        return _compare_tile(members.sort_by("node"), pivot, low, high, index)
+        dimensions, pivot, low, high = (part.as_py() for part in key)
+        return _compare_tile(members.sort_by("node"), pivot, low, high, indexes[dimensions])
 
-    tiles = _tiles(_described(nodes, index), index).groupBy("dimensions", "pivot", "low", "high")
+    postings = _postings(nodes.select("node", "copies", "vector", "dimensions"), indexes)
+    tiles = _tiles(postings, index.block_vectors).groupBy("dimensions", "pivot", "low", "high")
     found = stored(tiles.applyInArrow(compare, "node long, root long, linked long"), "tile-links")
     counted = nodes.drop("vector").join(
         found.groupBy("node").agg(F.sum("linked").alias("linked")), "node", "left"
@@ -158,10 +186,8 @@ def _content(vector: Column) -> Column:
     return F.when(finite & F.exists(vector, lambda x: x != 0), key)
 
 
-def _described(nodes: DataFrame, index: PivotIndex) -> DataFrame:
-    nodes = nodes.select("node", "copies", "vector", F.size("vector").alias("dimensions"))
-    lengths = nodes.groupBy("dimensions").count().collect()
-    counts = {dimensions: index.pivot_count(n, dimensions) for dimensions, n in lengths}
+def _postings(nodes: DataFrame, indexes: dict[int, PivotIndex]) -> DataFrame:
+    """Each vector with its description in the index for its length, once per list that it is in."""
 
     def describe(vectors: pa.Array) -> pa.Array:
         sizes = pc.list_value_length(vectors).to_numpy()
@@ -169,19 +195,24 @@ def _described(nodes: DataFrame, index: PivotIndex) -> DataFrame:
         for dimensions in np.unique(sizes):
             rows = np.flatnonzero(sizes == dimensions)
             units = _unit(_matrix(vectors.take(rows)).astype(np.float64))
-            for row, pivots in zip(rows, index.describe(units, counts[dimensions])):
+            for row, pivots in zip(rows, indexes[dimensions].describe(units)):
                 found[row] = pivots
         return pa.array(found, pa.list_(pa.int32()))
 
     pivots = in_batches(describe, "array<int>", F.col("vector"))
-    return stored(nodes.withColumn("pivots", pivots), "described")
+    described = stored(nodes.withColumn("pivots", pivots), "described")
+    widths = F.map_from_arrays(
+        F.lit(list(indexes)).cast("array<int>"),
+        F.lit([index.listed_under for index in indexes.values()]).cast("array<int>"),
+    )
+    listed = F.slice("pivots", 1, widths[F.col("dimensions")])
+    return described.withColumn("pivot", F.explode(listed))
 
 
-def _tiles(described: DataFrame, index: PivotIndex) -> DataFrame:
+def _tiles(postings: DataFrame, block_vectors: int) -> DataFrame:
     """The inverted lists, cut into blocks. A vector goes to each tile that has its block."""
     keys = ["dimensions", "pivot"]
-    postings = described.withColumn("pivot", F.explode(F.slice("pivots", 1, index.listed_under)))
-    blocks = F.ceil(F.count("*") / index.block_vectors).alias("blocks")
+    blocks = F.ceil(F.count("*") / block_vectors).alias("blocks")
     lists = stored(postings.groupBy(*keys).agg(blocks), "pivot-lists")
     return (
         join_lookup(postings, lists, keys, ["node"])

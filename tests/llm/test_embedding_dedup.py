@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from renewcast.llm import queries
+from renewcast.llm import embedding_dedup, queries
 from renewcast.llm.embedding_dedup import PivotIndex, embedding_groups
 from tests.llm.made_up import least_reachable, with_clashing_columns
 
@@ -49,6 +49,42 @@ def test_a_crowd_in_tiles_counts_each_link_once(spark, as_if_large):
         assert _found(spark, matrix, index) == _by_brute_force(matrix)
 
 
+def _pairs_at(cosine: float, count: int) -> tuple[np.ndarray, np.ndarray]:
+    planes = np.linalg.qr(np.random.default_rng(5).standard_normal((count, 64, 2))).Q
+    return planes[:, :, 0], cosine * planes[:, :, 0] + math.sqrt(1 - cosine**2) * planes[:, :, 1]
+
+
+def test_lists_stay_short_and_recall_high_for_a_billion_vectors():
+    index = PivotIndex().sized_for(10**9, 64)
+    assert 10**9 * index.listed_under / index.pivots < 1.01 * math.sqrt(10**9)
+
+    listed = slice(index.listed_under)
+    found = [
+        bool({*one[listed]} & {*other[listed]}) and len({*one} & {*other}) >= index.min_shared
+        for one, other in zip(*map(index.describe, _pairs_at(0.9, 300)))
+    ]
+    assert np.mean(found) >= 0.95
+
+
+def test_pivots_drawn_in_blocks_give_the_same_descriptions(monkeypatch):
+    index, (units, _) = PivotIndex(pivots=500), _pairs_at(0.9, 40)
+    at_once = index.describe(units)
+    monkeypatch.setattr(embedding_dedup, "_PIVOTS_AT_ONCE", 17)
+    monkeypatch.setattr(embedding_dedup, "_CELLS_AT_ONCE", 100)
+    assert index.describe(units).tolist() == at_once.tolist()
+
+
+def test_an_index_that_is_too_narrow_widens_for_the_lengths_that_need_it(spark):
+    narrow = PivotIndex(described_by=6, listed_under=2, min_shared=1)
+    assert narrow.sized_for(800, 64).listed_under > narrow.sized_for(2, 2).listed_under == 2
+    vectors = [*np.concatenate(_pairs_at(0.901, 400)).tolist(), [1.0, 1.0], [1.0, 1.1]]
+
+    found = sorted(embedding_groups(_vectors(spark, enumerate(vectors)), narrow).collect())
+
+    links = [row.n_links for row in found]
+    assert max(links) == 1 and sum(links[:800]) >= 0.95 * 800 and links[800:] == [1, 1]
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [
