@@ -22,6 +22,7 @@ from renewcast.llm.token_shards import DOCUMENT, ShardReader, ShardWriter
 from renewcast.llm.tokenizing import BatchEncoder
 from renewcast.llm.workers import BATCH_BYTES, balanced_slices, byte_sizes, share
 from renewcast.operators.sequences import RunningSum, Sequences
+from renewcast.operators.skew import find_hot_keys
 from renewcast.runtime import stored
 
 _SHARD = "shard long, file string, first_id long, last_id long, n_documents long, n_tokens long"
@@ -35,9 +36,9 @@ def write_token_files(
     There is one shuffle, and one shard per shuffle partition. Ids take two bytes if the vocabulary
     allows it, else four. Returns the manifest. A folder that has one already is refused.
 
-    A null or empty text is stored as its end id alone. Rows with the same id are all stored, in the
-    order of their texts, and rows without an id come last. Other columns are ignored. An empty
-    table gives an empty manifest.
+    A null or empty text is stored as its end id alone. Rows with the same id are all stored,
+    ordered by how their texts begin and then by a hash, over several shards if they are many. Rows
+    without an id come last. Other columns are ignored. An empty table gives an empty manifest.
     """
     spark = docs.sparkSession
     if files.exists(spark, files.join(folder, "manifest")):
@@ -61,15 +62,7 @@ def write_token_files(
             documents = writer.finish()
         yield _manifest_row(shard, name, documents)
 
-    by_id = F.col("doc_id").asc_nulls_last()
-    shards = stored(
-        docs.select(F.col("doc_id").cast("long"), "text")
-        .repartitionByRange(by_id)
-        .sortWithinPartitions(by_id, "text")
-        .select("doc_id", whole_text().alias("text"))
-        .mapInArrow(write_shard, _SHARD),
-        "shards",
-    )
+    shards = stored(_in_file_order(docs).mapInArrow(write_shard, _SHARD), "shards")
     placed = Sequences.few(shards).scan(["shard"], start=RunningSum("n_tokens")).rows()
     placed = placed.withColumn("start", F.col("start") - F.col("n_tokens"))
     placed.write.parquet(files.join(folder, "manifest"))
@@ -106,6 +99,23 @@ def read_token_files(
     )
 
 
+def _in_file_order(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` in sorted ranges. Only the rows of a hot id need more than their id
+    to find their range, so choosing the ranges reads no other text."""
+    rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    by_id = F.col("doc_id").asc_nulls_last()
+    tie = F.struct(F.left("text", F.lit(32)).alias("opening"), F.xxhash64("text").alias("content"))
+    if hot := find_hot_keys(rows.select("doc_id"), "doc_id"):
+        # Equal rows differ only in their number, which is stored so that a retry finds it again.
+        place = F.struct(tie.alias("tie"), F.monotonically_increasing_id().alias("number"))
+        crowded = stored(rows.where(hot.matches()).withColumn("place", place), "hot-ids")
+        rows = rows.where(~hot.matches()).unionByName(crowded, allowMissingColumns=True)
+        ranges = rows.repartitionByRange(by_id, "place")
+    else:
+        ranges = rows.repartitionByRange(by_id)
+    return ranges.withColumn("tie", tie).sortWithinPartitions(by_id, "tie").select("doc_id", "text")
+
+
 def _encoded(
     batch: pa.RecordBatch, encoder: BatchEncoder, end_id: int
 ) -> tuple[np.ndarray, np.ndarray]:

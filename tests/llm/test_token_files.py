@@ -11,7 +11,7 @@ from renewcast.llm.__main__ import main
 from renewcast.llm.token_files import read_token_files, write_token_files
 from renewcast.llm.token_shards import DOCUMENT, CorruptShardError, ShardReader, ShardWriter
 from renewcast.llm.tokenizing import BatchEncoder, tokenizer_file
-from tests.llm.made_up import odd_rows
+from tests.llm.made_up import documents, odd_rows
 
 
 @pytest.fixture(scope="module")
@@ -98,6 +98,20 @@ def test_odd_rows_round_trip_over_several_shards(spark, as_if_large, odd_docs, l
         write_token_files(odd_docs, folder, encoder, end_id=2)
 
 
+@pytest.mark.parametrize("hot_id", [30, None])
+def test_the_rows_of_a_hot_id_fill_several_shards(spark, as_if_large, library, tmp_path, hot_id):
+    rows = [(n, f"text {n}") for n in range(60)]
+    rows += [(hot_id, "one and the same")] * 240 + [(hot_id, f"variant {n}") for n in range(100)]
+
+    manifest = write_token_files(documents(spark, rows), str(tmp_path), BatchEncoder(library), 2)
+
+    assert max(shard.n_documents for shard in manifest.collect()) < 150
+    expected = _stored(rows, library)
+    assert read_token_files(spark, str(tmp_path)).orderBy("start").collect() == expected
+    some = read_token_files(spark, str(tmp_path), doc_ids=[30]).orderBy("start")
+    assert some.collect() == [row for row in expected if row[0] == 30]
+
+
 def test_an_empty_table_gives_an_empty_corpus(spark, no_docs, library, tmp_path):
     assert write_token_files(no_docs, str(tmp_path), BatchEncoder(library), 2).count() == 0
     assert read_token_files(spark, str(tmp_path)).collect() == []
