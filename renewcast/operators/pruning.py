@@ -3,9 +3,13 @@
 import math
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from renewcast.functions.times import moment
 from renewcast.operators.skew import may_broadcast
@@ -14,24 +18,31 @@ from renewcast.runtime import materialize
 # Bare keys are much narrower than the rows of a lookup table, so more of them may be broadcast.
 _KEYS_PER_LOOKUP_ROW = 10
 
+_MAX_GAPS = 31
+_BINS_PER_DOUBLING = 16
 
-def key_span(rows: DataFrame, *keys: str) -> Column:
+
+def key_span(rows: DataFrame, *keys: str, skip_gaps: bool = False) -> Column:
     """A filter for other tables: each key lies between its least and greatest value in ``rows``.
 
     It keeps every row that could match one of ``rows``, so it never changes a join's result. Where
     ids grow with time and ``rows`` are recent, Parquet statistics rule out most files unread.
+
+    In a batch of arrivals, a single late row stretches the span over years. With ``skip_gaps`` one
+    more small job finds the widest gaps between the values of each integer key, and leaves them out.
     """
-    return _span_and_count(rows, keys)[0]
+    return _span_and_count(rows, keys, skip_gaps)[0]
 
 
 def restriction(keys: DataFrame, exact: bool = True) -> Callable[[DataFrame], DataFrame]:
     """A step that keeps the rows of any table that match a row of ``keys`` on all of its columns.
 
-    Scans are narrowed to the keys' span. Few keys are broadcast, so that the other rows never leave
-    the scan. Many are joined from a checkpoint, which lets adaptive execution split a hot one; or,
-    if the result needn't be ``exact``, that shuffle is spared and the rest of the span stays.
+    Scans are narrowed to the keys' span, without its gaps if ``exact``. Few keys are broadcast, so
+    that the other rows never leave the scan. Many are joined from a checkpoint, which lets adaptive
+    execution split a hot one; or, if the result needn't be ``exact``, that shuffle is spared and the
+    rest of the span stays.
     """
-    within, count = _span_and_count(keys, keys.columns)
+    within, count = _span_and_count(keys, keys.columns, skip_gaps=exact)
     if may_broadcast(keys.sparkSession, math.ceil(count / _KEYS_PER_LOOKUP_ROW)):
         wanted = F.broadcast(keys)
     elif exact:
@@ -41,10 +52,38 @@ def restriction(keys: DataFrame, exact: bool = True) -> Callable[[DataFrame], Da
     return lambda rows: rows.where(within).join(wanted, keys.columns, "left_semi")
 
 
-def _span_and_count(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, int]:
-    count, *spans = rows.agg(F.count("*"), *[F.struct(F.min(k), F.max(k)) for k in keys]).first()
+def _span_and_count(rows: DataFrame, keys: Sequence[str], skip_gaps: bool) -> tuple[Column, int]:
+    integers = [key for key in keys if isinstance(rows.schema[key].dataType, IntegralType)]
+    with_gaps = integers if skip_gaps else []
+    summaries = [
+        F.percentile_approx(key, 0.5, 100) if key in with_gaps else F.struct(F.min(key), F.max(key))
+        for key in keys
+    ]
+    count, *found = rows.agg(F.count("*"), *summaries).first()
     within = F.lit(True)
-    for key, span in zip(keys, spans):
-        least, greatest = (moment(end) if isinstance(end, datetime) else end for end in span)
-        within &= F.col(key).between(least, greatest)
+    for key, summary in zip(keys, found):
+        spans = _stretches(rows, key, summary or 0) if key in with_gaps else [summary]
+        within &= reduce(or_, (_between(key, span) for span in spans), F.lit(False))
     return within, count
+
+
+def _between(key: str, span: Sequence) -> Column:
+    return F.col(key).between(*(moment(end) if isinstance(end, datetime) else end for end in span))
+
+
+def _stretches(rows: DataFrame, key: str, median: int) -> list[tuple[int, int]]:
+    """A few spans that hold all values of the key between them.
+
+    Values are binned by the logarithm of their distance from the median. So stray ids don't blur the
+    view of the rest, and 64 bits give at most 2,051 bins to collect.
+    """
+    distance = F.col(key).cast("double") - float(median)
+    number = F.signum(distance) * F.ceil(_BINS_PER_DOUBLING * F.log2(1 + F.abs(distance)))
+    binned = rows.where(F.isnotnull(key)).groupBy(number).agg(F.min(key), F.max(key))
+    bins = sorted((least, greatest) for _, least, greatest in binned.collect())
+    if not bins:
+        return []
+    gaps = [(below[1], above[0]) for below, above in pairwise(bins)]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[:_MAX_GAPS])
+    ends = [bins[0][0], *(end for gap in widest for end in gap), bins[-1][1]]
+    return list(zip(ends[::2], ends[1::2]))

@@ -20,7 +20,7 @@ from renewcast.streaming.repeats import first_arrivals
 
 
 def _in_period(orders: DataFrame, fixed: Tables) -> DataFrame:
-    periods = fixed.periods.where(key_span(orders, PERIOD_ID))
+    periods = fixed.periods.where(key_span(orders, PERIOD_ID, skip_gaps=True))
     return counted_orders(orders, periods, find_hot_keys(orders, PERIOD_ID))
 
 
@@ -102,7 +102,7 @@ class RatingAverages(AccumulatingTable):
             F.sum("rating").alias("rating_total"),
             F.min("rating").alias("low_rating"),
         )
-        orders = self.fixed.orders.where(key_span(batch, "order_id"))
+        orders = self.fixed.orders.where(key_span(batch, "order_id", skip_gaps=True))
         with (
             cached(per_order.join(orders, "order_id")) as rated,
             cached(self._add_up(_in_period(rated, self.fixed))) as totals,
