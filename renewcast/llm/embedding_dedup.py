@@ -80,7 +80,7 @@ class PivotIndex:
         """The index with enough pivots for lists of about the square root of ``n_vectors``.
 
         More pivots part more of the close pairs, which longer descriptions make up for. Only if
-        three times their length falls short, as at low thresholds, are there fewer and longer lists.
+        three times their length falls short, as at low thresholds, do the lists get longer.
         """
         for factor in _WIDENINGS:
             index = replace(

@@ -5,8 +5,8 @@ anchor, its home, within one bit. Two fingerprints within the threshold therefor
 radius plus threshold of either one's home. Each distinct fingerprint is sent to all anchors in that
 reach and compared with those at home there, which finds every link (Afrati et al., 2014).
 
-At a distance of 2, a 31-bit code makes 156 copies of a fingerprint. Only where near copies crowd one
-of its anchors does a 63-bit code take over, which makes 652 but whose anchors can't be crowded.
+At a distance of 2, a 31-bit code makes 156 copies of a fingerprint. Only where near copies crowd
+one of its anchors does a 63-bit code take over, which makes 652 but whose anchors can't be crowded.
 """
 
 from dataclasses import dataclass
