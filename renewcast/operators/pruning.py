@@ -29,7 +29,7 @@ def key_span(rows: DataFrame, *keys: str, skip_gaps: bool = False) -> Column:
     ids grow with time and ``rows`` are recent, Parquet statistics rule out most files unread.
 
     In a batch of arrivals, a single late row stretches the span over years. With ``skip_gaps`` one
-    more small job finds the widest gaps between the values of each integer key, and leaves them out.
+    more small job finds the widest gaps between each integer key's values, and leaves them out.
     """
     return _span_and_count(rows, keys, skip_gaps)[0]
 
@@ -39,8 +39,8 @@ def restriction(keys: DataFrame, exact: bool = True) -> Callable[[DataFrame], Da
 
     Scans are narrowed to the keys' span, without its gaps if ``exact``. Few keys are broadcast, so
     that the other rows never leave the scan. Many are joined from a checkpoint, which lets adaptive
-    execution split a hot one; or, if the result needn't be ``exact``, that shuffle is spared and the
-    rest of the span stays.
+    execution split a hot one; or, if the result needn't be ``exact``, that shuffle is spared and
+    the rest of the span stays.
     """
     within, count = _span_and_count(keys, keys.columns, skip_gaps=exact)
     if may_broadcast(keys.sparkSession, math.ceil(count / _KEYS_PER_LOOKUP_ROW)):
@@ -74,8 +74,8 @@ def _between(key: str, span: Sequence) -> Column:
 def _stretches(rows: DataFrame, key: str, median: int) -> list[tuple[int, int]]:
     """A few spans that hold all values of the key between them.
 
-    Values are binned by the logarithm of their distance from the median. So stray ids don't blur the
-    view of the rest, and 64 bits give at most 2,051 bins to collect.
+    Values are binned by the logarithm of their distance from the median. So stray ids don't blur
+    the view of the rest, and 64 bits give at most 2,051 bins to collect.
     """
     distance = F.col(key).cast("double") - float(median)
     number = F.signum(distance) * F.ceil(_BINS_PER_DOUBLING * F.log2(1 + F.abs(distance)))
