@@ -23,7 +23,7 @@ from renewcast.operators.reshape import as_rows
 from renewcast.operators.sequences import Next, RunningSum, Sequences, Total
 from renewcast.operators.skew import find_hot_keys, join_parent
 from renewcast.operators.statistics import exact_median
-from renewcast.runtime import materialize
+from renewcast.runtime import bounded_tasks, materialize
 from renewcast.sources.tables import PERIOD_ID, Tables
 
 DELAY_STEP_MINUTES = 5
@@ -102,6 +102,11 @@ def status_transitions(tables: Tables) -> DataFrame:
 
     Repeated log rows count once. Rows of the same moment follow each other by status.
     """
+    with bounded_tasks(tables.spark, tables.histories.count()):
+        return materialize(_status_transitions(tables))
+
+
+def _status_transitions(tables: Tables) -> DataFrame:
     log = tables.histories.select("order_id", "status", "created_at").dropna()
     steps = materialize(
         Sequences.by_key(log, find_hot_keys(tables.histories, "order_id"))

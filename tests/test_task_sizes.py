@@ -6,8 +6,12 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
+from renewcast.catalog import QUERIES
+from renewcast.plain_sql import statements
 from renewcast.runtime import ROWS_PER_TASK_SETTING, bounded_tasks, configured, shuffle_partitions
 from renewcast.sources import snapshots
+from renewcast.sources.tables import Tables
+from tests.comparing import assert_matches_sql
 
 TASKS = 24
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
@@ -41,6 +45,16 @@ def spreading(spark):
     return block
 
 
+@pytest.fixture
+def assert_spreads(spark, awkward_folder, spreading):
+    def check(query: str, table: str) -> None:
+        with spreading(Tables.from_parquet(spark, awkward_folder)[table].count()):
+            result = QUERIES[query](spark, awkward_folder)
+            assert_matches_sql(result, awkward_folder, statements()[query])
+
+    return check
+
+
 def test_bounds_keep_finer_settings_and_last_until_the_last_block_ends(spark):
     with configured(spark, {SPLIT_BYTES: "1GB", MERGED_BYTES: "64k"}):
         before = spark.conf.getAll
@@ -66,3 +80,7 @@ def test_a_profile_spreads_its_distinct_values(spark, spreading):
         ("id", 1000, 0, 1000, None),
         ("note", 1000, 990, 1, 20),
     ]
+
+
+def test_transitions_spread_with_the_status_log(assert_spreads):
+    assert_spreads("status_transitions", "order_histories")
