@@ -9,7 +9,7 @@ from renewcast import files
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite the Parquet table at ``path`` and return the rows as read back from it."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

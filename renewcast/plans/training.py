@@ -17,7 +17,7 @@ from renewcast.model.examples import (
 from renewcast.model.metrics import label_metrics_by
 from renewcast.operators.reshape import constant_rows
 from renewcast.plans.run_folder import RunFolder, store
-from renewcast.runtime import together
+from renewcast.runtime import bounded_tasks, together
 from renewcast.settings import ModelSettings, RunDates
 from renewcast.sources.csv_files import csv_writer, read_csv
 from renewcast.sources.schemas import ddl
@@ -31,11 +31,12 @@ def write_training_table(
     tables: Tables, run: RunFolder, dates: RunDates, also_csv: bool = False
 ) -> DataFrame:
     """Overwrite the run's training table, log the label counts, and return the stored table."""
-    stored, _ = together(
-        tables.spark,
-        lambda: store(training_table(tables, dates), run.training_table),
-        lambda: store(label_counts(tables, dates), run.log(LABEL_COUNTS_LOG)),
-    )
+    with bounded_tasks(tables.spark, tables.order_count):
+        stored, _ = together(
+            tables.spark,
+            lambda: store(training_table(tables, dates), run.training_table),
+            lambda: store(label_counts(tables, dates), run.log(LABEL_COUNTS_LOG)),
+        )
     if also_csv:
         csv_writer(stored).save(run.training_csv)
     return stored

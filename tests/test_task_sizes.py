@@ -84,3 +84,7 @@ def test_a_profile_spreads_its_distinct_values(spark, spreading):
 
 def test_transitions_spread_with_the_status_log(assert_spreads):
     assert_spreads("status_transitions", "order_histories")
+
+
+def test_the_training_table_spreads_with_the_orders(assert_spreads):
+    assert_spreads("training_table", "meal_orders")
