@@ -18,6 +18,10 @@ from renewcast.runtime import materialize
 # Bare keys are much narrower than the rows of a lookup table, so more of them may be broadcast.
 _KEYS_PER_LOOKUP_ROW = 10
 
+# From the finest sieve, which lets 1% of the other keys through, to one that lets 60% through.
+_KEYS_PER_SIEVE_WORD = (4, 8, 16, 32)
+_BITS_PER_KEY = 4
+
 _MAX_GAPS = 31
 _BINS_PER_DOUBLING = 16
 
@@ -40,16 +44,38 @@ def restriction(keys: DataFrame, exact: bool = True) -> Callable[[DataFrame], Da
     Scans are narrowed to the keys' span, without its gaps if ``exact``. Few keys are broadcast, so
     that the other rows never leave the scan. Many are joined from a checkpoint, which lets adaptive
     execution split a hot one; or, if the result needn't be ``exact``, that shuffle is spared and
-    the rest of the span stays.
+    some other rows stay: those that pass a :func:`_sieve`, or the rest of the span if even a coarse
+    sieve is too large to broadcast.
     """
     within, count = _span_and_count(keys, keys.columns, skip_gaps=exact)
-    if may_broadcast(keys.sparkSession, math.ceil(count / _KEYS_PER_LOOKUP_ROW)):
-        wanted = F.broadcast(keys)
+
+    def fits(row_count: int) -> bool:
+        return may_broadcast(keys.sparkSession, math.ceil(row_count / _KEYS_PER_LOOKUP_ROW))
+
+    sieve_sizes = [math.ceil(count / per_word) for per_word in _KEYS_PER_SIEVE_WORD]
+    if fits(count):
+        wanted, matches = F.broadcast(keys), keys.columns
     elif exact:
-        wanted = materialize(keys.distinct())
+        wanted, matches = materialize(keys.distinct()), keys.columns
+    elif words := next(filter(fits, sieve_sizes), None):
+        wanted, matches = _sieve(keys, words)
     else:
         return lambda rows: rows.where(within)
-    return lambda rows: rows.where(within).join(wanted, keys.columns, "left_semi")
+    return lambda rows: rows.where(within).join(wanted, matches, "left_semi")
+
+
+def _sieve(keys: DataFrame, words: int) -> tuple[DataFrame, Column]:
+    """A Bloom filter of the keys as a table of 64-bit words, and the condition to join it on.
+
+    A key's hash picks one word and a few of its bits. Every key passes, and few others do.
+    """
+    hashed = F.xxhash64(*[F.col(field.name).try_cast(field.dataType) for field in keys.schema])
+    word = F.pmod(F.shiftright(hashed, 6 * _BITS_PER_KEY), words)
+    places = [F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY)]
+    flags = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
+    bits = reduce(lambda left, right: left.bitwiseOR(right), flags)
+    masks = materialize(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_mask")))
+    return F.broadcast(masks), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_mask")) == bits)
 
 
 def _span_and_count(rows: DataFrame, keys: Sequence[str], skip_gaps: bool) -> tuple[Column, int]:

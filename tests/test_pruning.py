@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from renewcast.operators.pruning import key_span, restriction
+from renewcast.operators.skew import MAX_BROADCAST_ROWS_SETTING
+from renewcast.runtime import configured
 from renewcast.sources.versioned import VersionedTable
 
 
@@ -52,3 +54,14 @@ def test_a_restriction_matches_on_all_columns(spark, as_if_large):
     wanted = [("north", 1), ("north", 999), ("south", 500)]
     keys = spark.createDataFrame([*wanted, ("west", 1), (None, 2), ("north", None)], rows.columns)
     assert sorted(restriction(keys)(rows).collect()) == wanted
+
+
+@pytest.mark.parametrize("kind", ["long", "int"])
+def test_keys_too_many_to_broadcast_still_keep_most_other_rows_out(spark, kind):
+    wanted = range(-20_000, 20_000, 20)
+    rows = spark.range(-20_000, 20_000).select(F.col("id").cast(kind))
+    with configured(spark, {MAX_BROADCAST_ROWS_SETTING: "100"}):
+        narrow = restriction(_keys(spark, [*wanted, 0, None]), exact=False)
+    kept = [row.id for row in narrow(rows).collect()]
+    assert set(wanted) <= set(kept)
+    assert len(set(kept)) == len(kept) < 1.5 * len(wanted)
