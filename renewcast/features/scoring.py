@@ -14,7 +14,7 @@ from renewcast.features.cohorts import LABEL, for_scoring, scoring_cohort
 from renewcast.features.order_facts import counted_orders, with_all_facts
 from renewcast.functions.numbers import round_tenth
 from renewcast.functions.times import floor_days, moment, plus_days
-from renewcast.runtime import materialize, together
+from renewcast.runtime import bounded_tasks, materialize, together
 from renewcast.settings import midnight
 from renewcast.sources.tables import PERIOD_ID, Tables
 
@@ -29,9 +29,10 @@ def scoring_features(tables: Tables, as_of: datetime, today: datetime) -> DataFr
     Every order from the period's start through ``as_of`` counts once. The late rate is in percent;
     it, the saving and both ratings have one decimal.
     """
-    facts = _cohort_facts(tables, as_of, as_of, today)
-    totals = feature_totals(facts, _PERIOD_COLUMNS, SCORING_COUNTING)
-    return _with_scoring_features(totals, moment(as_of)).select(*SCORING_COLUMNS, "fee")
+    with bounded_tasks(tables.spark, tables.order_count):
+        facts = _cohort_facts(tables, as_of, as_of, today)
+        totals = feature_totals(facts, _PERIOD_COLUMNS, SCORING_COUNTING)
+        return _with_scoring_features(totals, moment(as_of)).select(*SCORING_COLUMNS, "fee")
 
 
 def scoring_features_by_day(

@@ -88,3 +88,7 @@ def test_transitions_spread_with_the_status_log(assert_spreads):
 
 def test_the_training_table_spreads_with_the_orders(assert_spreads):
     assert_spreads("training_table", "meal_orders")
+
+
+def test_scoring_features_spread_with_the_orders(assert_spreads):
+    assert_spreads("scoring_features", "meal_orders")
