@@ -11,7 +11,7 @@ from renewcast.plain_sql import statements
 from renewcast.runtime import ROWS_PER_TASK_SETTING, bounded_tasks, configured, shuffle_partitions
 from renewcast.sources import snapshots
 from renewcast.sources.tables import Tables
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 TASKS = 24
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
@@ -92,3 +92,9 @@ def test_the_training_table_spreads_with_the_orders(assert_spreads):
 
 def test_scoring_features_spread_with_the_orders(assert_spreads):
     assert_spreads("scoring_features", "meal_orders")
+
+
+def test_segments_spread_with_the_orders_and_stay_the_same(spark, awkward_folder, spreading):
+    expected = QUERIES["subscriber_segments"](spark, awkward_folder).collect()
+    with spreading(Tables.from_parquet(spark, awkward_folder).orders.count()):
+        assert_same_rows(QUERIES["subscriber_segments"](spark, awkward_folder).collect(), expected)
