@@ -18,7 +18,7 @@ from renewcast.features.order_facts import counted_orders, with_all_facts
 from renewcast.functions.orders import is_delivered
 from renewcast.functions.times import floor_days
 from renewcast.operators.pruning import restriction
-from renewcast.runtime import materialize, together
+from renewcast.runtime import bounded_tasks, materialize, together
 from renewcast.settings import RunDates
 from renewcast.sources.tables import PERIOD_ID, Tables
 
@@ -31,8 +31,9 @@ def dated_training_features(
     tables: Tables, dates: RunDates, counting: Counting = TRAINING_COUNTING
 ) -> DataFrame:
     """:func:`training_features` along with each period's dates and the sums behind the features."""
-    facts = _cohort_facts(for_training(tables, dates), dates)
-    return _with_training_features(feature_totals(facts, _PERIOD_COLUMNS, counting))
+    with bounded_tasks(tables.spark, tables.order_count):
+        facts = _cohort_facts(for_training(tables, dates), dates)
+        return _with_training_features(feature_totals(facts, _PERIOD_COLUMNS, counting))
 
 
 def training_features(tables: Tables, dates: RunDates) -> DataFrame:
@@ -122,7 +123,10 @@ def training_table(tables: Tables, dates: RunDates) -> DataFrame:
 
 
 def _cohort_facts(tables: Tables, dates: RunDates) -> DataFrame:
-    return cohort_facts(tables, lambda: training_cohort(tables, dates))
+    """Orders outside the cohort are dropped at their scan, not after being given their facts."""
+    cohort = materialize(training_cohort(tables, dates).select(*_PERIOD_COLUMNS))
+    orders = restriction(cohort.select(PERIOD_ID), exact=False)(tables["meal_orders"])
+    return cohort_facts(tables.replacing(meal_orders=orders), lambda: cohort)
 
 
 def _with_training_features(totals: DataFrame) -> DataFrame:

@@ -98,3 +98,7 @@ def test_segments_spread_with_the_orders_and_stay_the_same(spark, awkward_folder
     expected = QUERIES["subscriber_segments"](spark, awkward_folder).collect()
     with spreading(Tables.from_parquet(spark, awkward_folder).orders.count()):
         assert_same_rows(QUERIES["subscriber_segments"](spark, awkward_folder).collect(), expected)
+
+
+def test_training_features_spread_with_the_orders(assert_spreads):
+    assert_spreads("training_features", "meal_orders")
