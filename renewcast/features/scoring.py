@@ -45,6 +45,11 @@ def scoring_features_by_day(
     """
     if last_day < first_day:
         raise ValueError(f"The range ends on {last_day}, before its first day {first_day}.")
+    with bounded_tasks(tables.spark, tables.order_count):
+        return _features_by_day(tables, first_day, last_day, today)
+
+
+def _features_by_day(tables: Tables, first_day: date, last_day: date, today: datetime) -> DataFrame:
     keys = (*_PERIOD_COLUMNS, "scored_until")
     facts = _cohort_facts(tables, midnight(first_day), midnight(last_day), today)
     counted_from = F.greatest(-floor_days("schedule_on", moment(first_day)), F.lit(0))

@@ -102,3 +102,7 @@ def test_segments_spread_with_the_orders_and_stay_the_same(spark, awkward_folder
 
 def test_training_features_spread_with_the_orders(assert_spreads):
     assert_spreads("training_features", "meal_orders")
+
+
+def test_a_backfill_spreads_with_the_orders(assert_spreads):
+    assert_spreads("scoring_backfill", "meal_orders")
