@@ -68,6 +68,23 @@ def test_bounds_keep_finer_settings_and_last_until_the_last_block_ends(spark):
         assert spark.conf.getAll == before
 
 
+def test_merged_partitions_keep_their_size_as_the_input_grows(spark):
+    def largest_partition(row_count: int) -> int:
+        keys = spark.range(0, row_count, numPartitions=2).select(F.xxhash64("id")).distinct()
+        with bounded_tasks(spark, row_count):
+            sizes = keys.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+            return sizes.agg(F.max("count")).first()[0]
+
+    settings = {
+        ROWS_PER_TASK_SETTING: "1000",
+        MERGED_BYTES: "1GB",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    }
+    with configured(spark, settings):
+        assert largest_partition(120_000) < 1.25 * largest_partition(20_000)
+
+
 def test_a_profile_spreads_its_distinct_values(spark, spreading):
     number = F.col("id")
     rows = spark.range(0, 1000, numPartitions=2).select(
