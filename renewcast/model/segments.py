@@ -9,7 +9,7 @@ from renewcast.features.cohorts import LABEL
 from renewcast.model.classifier import in_fixed_layout
 from renewcast.model.examples import COUNT_INPUTS, as_damped_number
 from renewcast.operators.statistics import standardized
-from renewcast.runtime import materialize
+from renewcast.runtime import bounded_tasks, materialize
 from renewcast.sources.tables import PERIOD_ID
 
 SEGMENT_INPUTS = ("avg_rating", "otif_late", "no_order_days", *COUNT_INPUTS)
@@ -25,7 +25,8 @@ def subscriber_segments(features: DataFrame, seed: int, segments: int = 5) -> Da
     scaled = standardized(features, {name: as_damped_number(name) for name in SEGMENT_INPUTS})
     points = materialize(in_fixed_layout(features.select(PERIOD_ID, LABEL, *scaled), row_count))
     # MLlib can't make more clusters than there are distinct points, nor fewer than two.
-    segments = points.select(*SEGMENT_INPUTS).distinct().limit(segments).count()
+    with bounded_tasks(features.sparkSession, row_count):
+        segments = points.select(*SEGMENT_INPUTS).distinct().limit(segments).count()
     if segments > 1:
         vectors = points.withColumn("features", array_to_vector(F.array(*SEGMENT_INPUTS)))
         k_means = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster")

@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from renewcast.catalog import QUERIES
+from renewcast.features.cohorts import LABEL, RENEW
+from renewcast.model.segments import SEGMENT_INPUTS, subscriber_segments
 from renewcast.plain_sql import statements
 from renewcast.runtime import ROWS_PER_TASK_SETTING, bounded_tasks, configured, shuffle_partitions
 from renewcast.sources import snapshots
-from renewcast.sources.tables import Tables
+from renewcast.sources.tables import PERIOD_ID, Tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 TASKS = 24
@@ -117,6 +119,19 @@ def test_segments_spread_with_the_orders_and_stay_the_same(spark, awkward_folder
         assert_same_rows(QUERIES["subscriber_segments"](spark, awkward_folder).collect(), expected)
 
 
+def test_segments_spread_their_distinct_points(spark, spreading):
+    number = F.col("id")
+    features = spark.range(0, 1000, numPartitions=2).select(
+        number.alias(PERIOD_ID),
+        F.lit(RENEW).alias(LABEL),
+        *[number.alias(name) for name in SEGMENT_INPUTS],
+    )
+    with spreading(1000):
+        rows = subscriber_segments(features, seed=7).collect()
+    assert sorted(row[PERIOD_ID] for row in rows) == list(range(1000))
+    assert {row.segment for row in rows} == {1, 2, 3, 4, 5}
+
+
 def test_training_features_spread_with_the_orders(assert_spreads):
     assert_spreads("training_features", "meal_orders")
 
